@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -42,30 +43,31 @@ FEDERAL_HOLIDAYS = (
 )
 
 
-def _first_match(day: Column, holidays: list[Holiday]) -> Column:
-    year, weekday, month_day = F.year(day), F.weekday(day), F.month(day) * 100 + F.dayofmonth(day)
-    names = []
+def _name_on(day: str, holidays: Iterable[Holiday]) -> str:
+    """SQL for the name of the holiday that falls on the date expression ``day``."""
+    cases = []
     for holiday in holidays:
-        earliest = holiday.month * 100 + holiday.day
         if holiday.weekday is None:
-            falls_on_day = month_day == earliest
+            within_month = f"day({day}) = {holiday.day}"
         else:
-            falls_on_day = month_day.between(earliest, earliest + 6) & (weekday == holiday.weekday)
-        names.append(F.when(falls_on_day & year.between(holiday.since, holiday.until), holiday.name))
-    return F.coalesce(*names)
+            within_month = f"day({day}) IN {tuple(range(holiday.day, holiday.day + 7))}"
+            within_month += f" AND weekday({day}) = {holiday.weekday}"
+        in_force = f"year({day}) >= {holiday.since} AND year({day}) <= {holiday.until}"
+        name = holiday.name.replace("'", "''")
+        cases.append(f"WHEN month({day}) = {holiday.month} AND {within_month} AND {in_force} THEN '{name}'")
+    return f"CASE {' '.join(cases)} END"
 
 
-def us_holiday_name(day: Column) -> Column:
-    """The holiday that falls or is observed on ``day``, or null.
+def us_holiday_name(column: str) -> Column:
+    """The holiday that falls or is observed on the day in ``column``, or null.
 
     A Saturday holiday is also observed on the Friday before, and a Sunday holiday on the Monday after.
     """
-    weekday = F.weekday(day)
-    weekend_day = F.date_add(day, F.when(weekday == FRIDAY, 1).when(weekday == MONDAY, -1))
-    fixed = [holiday for holiday in FEDERAL_HOLIDAYS if holiday.weekday is None]
-    observed = F.concat(_first_match(weekend_day, fixed), F.lit(" (observed)"))
-    return F.coalesce(_first_match(day, list(FEDERAL_HOLIDAYS)), observed)
+    day = f"`{column}`"
+    weekend_day = f"date_add({day}, CASE weekday({day}) WHEN {FRIDAY} THEN 1 WHEN {MONDAY} THEN -1 END)"
+    observed = _name_on(weekend_day, (holiday for holiday in FEDERAL_HOLIDAYS if holiday.weekday is None))
+    return F.expr(f"coalesce({_name_on(day, FEDERAL_HOLIDAYS)}, {observed} || ' (observed)')")
 
 
-def is_us_holiday(day: Column) -> Column:
-    return us_holiday_name(day).isNotNull()
+def is_us_holiday(column: str) -> Column:
+    return us_holiday_name(column).isNotNull()

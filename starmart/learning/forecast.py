@@ -21,7 +21,7 @@ HALF_LIFE_DAYS = 14
 PRIOR_RENTALS = 100
 
 
-def _kind_of_day(day: Column) -> Column:
+def _kind_of_day(day: str) -> Column:
     return F.when(is_us_holiday(day), HOLIDAY_KIND).otherwise(F.weekday(day))
 
 
@@ -32,8 +32,8 @@ def forecast_demand(counts: DataFrame, history_start: date | None, start: date,
     categories. A level favors recent days, and a small category's leans on its long-run share.
     """
     counts = counts.where(F.col("rental_date") < start)
-    day, count = F.col("rental_date"), F.col("rental_count")
-    recency = F.pow(0.5, F.datediff(F.lit(start), day) / HALF_LIFE_DAYS)
+    count = F.col("rental_count")
+    recency = F.pow(0.5, F.datediff(F.lit(start), "rental_date") / HALF_LIFE_DAYS)
     sums = F.sum(count).alias("rentals"), F.sum(count * recency).alias("recent")
 
     calendar = date_spine(counts.sparkSession, history_start, start - timedelta(days=1)).toDF("rental_date")
@@ -41,7 +41,7 @@ def forecast_demand(counts: DataFrame, history_start: date | None, start: date,
     kinds = (
         calendar.join(totals, "rental_date", "left")
         .fillna(0)
-        .groupBy(_kind_of_day(day).alias("kind"))
+        .groupBy(_kind_of_day("rental_date").alias("kind"))
         .agg(*sums, F.count("*").alias("days"), F.sum(recency).alias("recent_days"))
         .collect()
     )
@@ -53,7 +53,7 @@ def forecast_demand(counts: DataFrame, history_start: date | None, start: date,
 
     usual = F.col("rentals") / rentals * sum(k.recent for k in kinds)
     level = usual * (F.col("recent") + PRIOR_RENTALS) / (usual + PRIOR_RENTALS) / exposure
-    factor = F.get(literal_array(factors, "double"), _kind_of_day(F.col("forecast_date")))
+    factor = F.get(literal_array(factors, "double"), _kind_of_day("forecast_date"))
     return (
         counts.groupBy("category_id")
         .agg(*sums)

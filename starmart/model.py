@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,10 @@ class Table:
         """The same table with more columns at the end."""
         return replace(self, ddl=f"{self.ddl}, {ddl}")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, without: Container[str | None] = ()) -> DataFrame:
         """Select this table's columns from ``rows``, in order and cast to the declared types."""
-        return rows.select([F.col(name).cast(kind) for name, kind in self.types.items()])
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items() if name not in without]
+        return rows.selectExpr(*casts)
 
 
 COUNTRY = Table("country", "country_id bigint, country string", ("country_id",))

@@ -17,14 +17,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def status_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
-    """A job's status records as a DataFrame that needs no Python worker to be read."""
+def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
+    """A few records, such as a job's outcomes, as a DataFrame that needs no Python worker to be read."""
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, f"struct<{ddl}>")))
 
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return status_frame(spark, [], ddl).where(F.lit(False))
+    return small_frame(spark, [], ddl).where(F.lit(False))
 
 
 def columns_first(rows: DataFrame, *names: str) -> DataFrame:

@@ -26,7 +26,7 @@ def date_rows(days: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     Holidays are the US federal ones, unless ``holidays`` lists other days in a ``date`` column.
     """
     day = F.col("date")
-    is_holiday = is_us_holiday(day) if holidays is None else day.isin(holidays.select("date").dropna())
+    is_holiday = is_us_holiday("date") if holidays is None else day.isin(holidays.select("date").dropna())
     return days.select(
         date_key(day).alias("date_key"),
         day,
@@ -48,7 +48,7 @@ def rental_calendar(rentals: DataFrame, holidays: DataFrame | None = None) -> Da
 def us_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     """The ``date`` and ``holiday`` name of every actual and observed federal holiday in a range of years."""
     days = date_spine(spark, date(first_year, 1, 1), date(last_year, 12, 31))
-    return days.withColumn("holiday", us_holiday_name(F.col("date"))).dropna()
+    return days.withColumn("holiday", us_holiday_name("date")).dropna()
 
 
 def refresh_period(as_of: date) -> tuple[date, date]:

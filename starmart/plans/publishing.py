@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.model import DIM_CUSTOMER, DIM_DATE, DIM_FILM, FACT_RENTALS, LAKE_FACT, RENTAL, SOURCE_TABLES, Table
-from starmart.operators.frames import columns_first, status_frame, union_all
+from starmart.operators.frames import columns_first, small_frame, union_all
 from starmart.plans.date_dimension import rental_calendar
 from starmart.plans.export import export_tables
 from starmart.plans.lake_load import LAKE_STAR, refresh_star
 from starmart.runtime import run_each, scratch_folder
 from starmart.sources.catalog import Catalog, Dataset, scratch_catalog
-from starmart.sources.lake import DAY_PARTITION, MONTH_PARTITION, compact_by_month, read_dataset, write_all_days
+from starmart.sources.lake import DAY_PARTITION, MONTH_PARTITION, compact_by_month, read_dataset, write_days
 from starmart.sources.landing import LandingArea
 from starmart.sources.operational import parquet_source
 from starmart.sources.warehouse import Warehouse, scratch_warehouse
@@ -41,7 +41,7 @@ def publish_star(warehouse: Warehouse) -> None:
     state = warehouse.snapshot()
 
     def publish(table: Table) -> None:
-        write_all_days(state.read(table), PUBLISHED_BY[table.name], published_location(warehouse, table))
+        write_days(state.read(table), PUBLISHED_BY[table.name], published_location(warehouse, table), whole=True)
 
     run_each(warehouse.spark, publish, LAKE_STAR)
 
@@ -107,7 +107,7 @@ def external_tables_register(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog = scratch_catalog(spark)
     register_star(_published_star(spark, source_dir), catalog)
     return union_all(
-        catalog.table(name).agg(
+        catalog.whole_table(name).agg(
             F.lit(name).alias("table_name"),
             F.lit(catalog.properties(name)["classification"]).alias("classification"),
             F.count("*").alias("row_count"),
@@ -132,7 +132,7 @@ def star_tables_create(spark: SparkSession, source_dir: str) -> DataFrame:
             {"table_name": name, "column_name": column, "position": position, "data_type": kind}
             for position, (column, kind) in enumerate(table.dtypes, start=1)
         ]
-        described = status_frame(spark, columns, "table_name string, column_name string, position int, data_type string")
+        described = small_frame(spark, columns, "table_name string, column_name string, position int, data_type string")
         return described.withColumn("row_count", table.agg(F.count("*")).scalar())
 
     return union_all(map(describe, catalog.table_names()))
@@ -142,7 +142,7 @@ def lake_month_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the rentals by day, compact them into months and describe each month as readers then see it."""
     folder = scratch_folder(spark, "lake")
     daily, monthly = f"{folder}/by_day", f"{folder}/by_month"
-    write_all_days(parquet_source(spark, source_dir)["rental"], "rental_date", daily)
+    write_days(parquet_source(spark, source_dir)["rental"], "rental_date", daily)
     compact_by_month(spark, daily, RENTAL.ddl, monthly)
     return (
         read_dataset(spark, daily, RENTAL.ddl)

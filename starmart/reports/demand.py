@@ -38,8 +38,8 @@ def daily_rental_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def holiday_weekend_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's rentals per holiday, weekend day and workday, and the ``lift`` over its workdays."""
     source = parquet_source(spark, source_dir)
-    day = F.col("rental_date")
-    day_type = F.when(is_us_holiday(day), "holiday").when(is_weekend(day), "weekend").otherwise(WORKDAY)
+    holiday, weekend = is_us_holiday("rental_date"), is_weekend(F.col("rental_date"))
+    day_type = F.when(holiday, "holiday").when(weekend, "weekend").otherwise(WORKDAY)
     calendar = date_spine(spark, *day_span(source["rental"], "rental_date")).toDF("rental_date")
     day_types = calendar.groupBy(day_type.alias("day_type")).agg(F.count("*").alias("day_count"))
 

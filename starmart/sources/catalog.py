@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from starmart.files import Folder
 from starmart.model import Table
 from starmart.runtime import run_each
-from starmart.sources.lake import holds_data, is_visible
+from starmart.sources.lake import few_listing_tasks, holds_data, is_visible
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,8 @@ def inspect_dataset(spark: SparkSession, location: str) -> Dataset:
         partitioned_by.append(partitions[0].split("=")[0])
         folder /= partitions[0]
     nested = not partitioned_by and any(map(is_visible, folder.folders()))
-    schema = spark.read.options(mergeSchema=True, recursiveFileLookup=nested).parquet(location).schema
+    with few_listing_tasks(spark):
+        schema = spark.read.options(mergeSchema=True, recursiveFileLookup=nested).parquet(location).schema
     return Dataset(location, schema, partitioned_by, nested)
 
 
@@ -72,8 +73,15 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name))
 
+    def whole_table(self, name: str) -> DataFrame:
+        """A table whose files are listed now, once, for queries that will scan every partition anyway."""
+        rows = self.table(name)
+        with few_listing_tasks(self.spark):
+            rows.inputFiles()
+        return rows
+
     def read(self, table: Table) -> DataFrame:
-        return self.table(table.name).select(table.columns)
+        return self.whole_table(table.name).select(table.columns)
 
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.database)}").collect()

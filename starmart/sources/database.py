@@ -14,12 +14,13 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starmart.model import Table
 from starmart.runtime import is_local, scratch_folder
 from starmart.sources.dialects import dialect_of
-from starmart.sources.transactions import Transaction
+from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
 TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
@@ -198,7 +199,7 @@ class DatabaseTransaction(Transaction):
         return [f"DELETE FROM {self._dialect.quote(table.name)}" for table in cleared] + [sql for _, sql in writes]
 
     def _stored(self, table: Table) -> DataFrame:
-        return self._database.read(table)
+        return self._database.read(table).withColumn(ORIGIN, F.lit(None).cast("string"))
 
     def _is_empty(self, table: Table) -> bool:
         if any(written == table for written, _ in self._writes):
@@ -209,11 +210,11 @@ class DatabaseTransaction(Transaction):
     def _clear(self, table: Table) -> None:
         self._cleared.append(table)
 
-    def _insert(self, table: Table, rows: DataFrame) -> None:
-        self._writes.append((table, self._dialect.insert_from(table, self._staging.stage(table, rows))))
-
-    def _update(self, table: Table, rows: DataFrame) -> None:
-        self._writes.append((table, self._dialect.update_from(table, self._staging.stage(table, rows))))
+    def _write(self, table: Table, changes: Changes) -> None:
+        if changes.inserts is not None:
+            self._writes.append((table, self._dialect.insert_from(table, self._staging.stage(table, changes.inserts))))
+        if changes.updates is not None:
+            self._writes.append((table, self._dialect.update_from(table, self._staging.stage(table, changes.updates))))
 
 
 def configured_database(spark: SparkSession, role: str) -> Database:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.files import Folder
-from starmart.functions.arrays import literal_array
-from starmart.operators.frames import empty_frame
+from starmart.functions.dates import day_of
+from starmart.operators.frames import empty_frame, small_frame
 from starmart.runtime import task_count
 
 DAY_PARTITION = "date_partition"
@@ -18,37 +21,68 @@ MONTH_PARTITION = "month_partition"
 # The folder name that stands for a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 SUCCESSOR_FILE = "_successor.json"
+
+MIN_FILE_ROWS, MAX_FILE_ROWS = 10_000, 10_000_000
 COMPACT_FILE_BYTES = 512 * 1024**2
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = RLock()
+
 
-def write_days(rows: DataFrame, time: str, location: str, drop_undated: bool = False) -> None:
-    """Store rows under the day of their ``time``, replacing those days whole and leaving all others alone.
+def write_days(rows: DataFrame, time: str, location: str, whole: bool = False, drop_undated: bool = False) -> None:
+    """Store rows under the day of their ``time``, replacing those days and leaving all others alone.
 
-    Undated rows form a null partition unless they are dropped.
+    Days are swapped in at the end of the write, so readers keep the old ones until then. Undated rows form a
+    null partition unless they are dropped. If ``rows`` are the ``whole`` dataset and a stored day has none of
+    them, the dataset is started afresh, because that day would otherwise linger.
     """
-    _write(rows.dropna(subset=time) if drop_undated else rows, time, location, "dynamic")
+    folder = Folder(rows.sparkSession, location)
+    if folder.holds(SUCCESSOR_FILE):
+        raise ValueError(f"{location} has been compacted and no longer has readers")
+    rows = (rows.dropna(subset=time) if drop_undated else rows).withColumn(DAY_PARTITION, day_of(time))
+    day_folder = _folder_name(F.col(DAY_PARTITION))
+    sizes = dict(rows.groupBy(DAY_PARTITION).count().select(day_folder, "count").collect())
+
+    # A quiet day becomes one file. A day that would hold up its task is split into several.
+    fair_share = sum(sizes.values()) / task_count(rows.sparkSession)
+    file_rows = min(max(fair_share, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    files = {day: math.ceil(size / file_rows) for day, size in sizes.items()}
+
+    stored = {name.partition("=")[2] for name in folder.folders() if is_visible(name)} if whole else set()
+    writer = _spread(rows, day_folder, files, F.xxhash64("*")).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if stored <= sizes.keys() else "static")
+    writer.partitionBy(DAY_PARTITION).parquet(location)
 
 
-def write_all_days(rows: DataFrame, time: str, location: str) -> None:
-    """Make ``rows`` the whole dataset.
+def _folder_name(partition: Column) -> Column:
+    return F.coalesce(partition.cast("string"), F.lit(NULL_FOLDER))
 
-    Days are swapped in at the end of the write, so readers keep the old ones until then. Only if a stored day
-    has no rows any more is the dataset started afresh, because that day would otherwise linger.
-    """
-    stored = {name for name in Folder(rows.sparkSession, location).folders() if name.startswith(DAY_PARTITION)}
-    if stored:
-        days = rows.select(F.col(time).cast("date").cast("string")).distinct().collect()
-        stored -= {f"{DAY_PARTITION}={day or NULL_FOLDER}" for (day,) in days}
-    _write(rows, time, location, "static" if stored else "dynamic")
 
+def _spread(rows: DataFrame, folder: Column, files: Mapping[str, int], salt: Column) -> DataFrame:
+    """Shuffle rows so that each folder is written by at most its number of ``files`` tasks, on the whole cluster."""
+    spark = rows.sparkSession
+    tasks = max(task_count(spark), sum(count for count in files.values() if count > 1))
+    split = [{"_folder": name, "_files": count} for name, count in files.items() if count > 1]
+    if not split:
+        return rows.repartition(tasks, folder)
+    # One row per day or month at most.
+    plan = F.broadcast(small_frame(spark, split, "_folder string, _files int"))
+    planned = rows.withColumns({"_folder": folder, "_salt": salt}).join(plan, "_folder", "left")
+    return planned.repartition(tasks, "_folder", F.pmod("_salt", "_files")).drop("_folder", "_salt", "_files")
 
-def _write(rows: DataFrame, time: str, location: str, overwrite_mode: str) -> None:
-    if Folder(rows.sparkSession, location).holds(SUCCESSOR_FILE):
-        raise ValueError(f"{location} has been compacted and no longer has readers")
-    # Rebalancing gives a quiet day one file and splits a busy one over as many tasks as its size needs.
-    by_day = rows.withColumn(DAY_PARTITION, F.col(time).cast("date")).hint("rebalance", DAY_PARTITION)
-    writer = by_day.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(DAY_PARTITION).parquet(location)
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, list folders with one task per core rather than Spark's one task per folder."""
+    with _LISTING_LOCK:
+        if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
+            yield
+            return
+        spark.conf.set(LISTING_TASKS_SETTING, task_count(spark))
+        try:
+            yield
+        finally:
+            spark.conf.unset(LISTING_TASKS_SETTING)
 
 
 def read_dataset(spark: SparkSession, location: str, ddl: str) -> DataFrame:
@@ -57,7 +91,8 @@ def read_dataset(spark: SparkSession, location: str, ddl: str) -> DataFrame:
     ddl = f"{ddl}, {DAY_PARTITION} date"
     if folder.holds(SUCCESSOR_FILE):
         return _read_months(spark, folder.read_json(SUCCESSOR_FILE)["location"], ddl)
-    return spark.read.schema(ddl).parquet(location)
+    with few_listing_tasks(spark):
+        return spark.read.schema(ddl).parquet(location)
 
 
 def _read_months(spark: SparkSession, location: str, ddl: str) -> DataFrame:
@@ -73,7 +108,7 @@ def compact_by_month(
     """
     daily = read_dataset(spark, location, ddl)
     month = F.date_format(DAY_PARTITION, "yyyy-MM")
-    folder_name = F.coalesce(month, F.lit(NULL_FOLDER))
+    folder_name = _folder_name(month)
     months = (
         daily.groupBy(folder_name.alias("month"), "_metadata.file_path", "_metadata.file_size")
         .count()
@@ -81,15 +116,9 @@ def compact_by_month(
         .agg(F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         .collect()
     )
-    wanted = [{"month": m.month, "files": min(m.files, math.ceil(m.bytes / file_bytes))} for m in months]
-    files_in_month = F.map_from_entries(literal_array(wanted, "struct<month string, files int>"))[folder_name]
-    (
-        daily.withColumns({MONTH_PARTITION: month, "_file": F.pmod(F.xxhash64("_metadata.file_path"), files_in_month)})
-        .repartition(max(task_count(spark), sum(entry["files"] for entry in wanted)), MONTH_PARTITION, "_file")
-        .drop("_file")
-        .write.partitionBy(MONTH_PARTITION)
-        .parquet(successor)
-    )
+    files = {m.month: min(m.files, math.ceil(m.bytes / file_bytes)) for m in months}
+    monthly = _spread(daily, folder_name, files, F.xxhash64("_metadata.file_path")).withColumn(MONTH_PARTITION, month)
+    monthly.sortWithinPartitions(MONTH_PARTITION, DAY_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(successor)
 
     written = _read_months(spark, successor, ddl).fillna({MONTH_PARTITION: NULL_FOLDER})
     if dict(written.groupBy(MONTH_PARTITION).count().collect()) != {m.month: m.rows for m in months}:
@@ -117,7 +146,8 @@ def read_declared(spark: SparkSession, location: str, ddl: str) -> DataFrame:
     """
     if not holds_data(spark, location):
         return empty_frame(spark, ddl)
-    files = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(location)
+    with few_listing_tasks(spark):
+        files = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(location)
     stored = {name.lower(): F.col(f"`{name}`") for name in files.columns}
     return files.select(
         [stored.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(ddl)]

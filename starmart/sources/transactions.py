@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Set
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,18 @@ from starmart.runtime import cached
 
 log = logging.getLogger(__name__)
 
+# The column that says in which part of a table, such as a file, a stored row lies. Null if there are no parts.
+ORIGIN = "_origin"
+
+
+@dataclass
+class Changes:
+    """Complete rows to write to a table, and the ``origins`` of the stored rows that the updates replace."""
+
+    inserts: DataFrame | None = None
+    updates: DataFrame | None = None
+    origins: Set[str] = frozenset()
+
 
 class Transaction(ABC):
     """Changes to any number of tables that readers see together or not at all.
@@ -37,10 +51,10 @@ class Transaction(ABC):
         """Add ``rows``. Unless they bring surrogate keys, they get the next ones by ascending natural key."""
         self.create(table)
         if table.surrogate is None or table.surrogate in rows.columns:
-            self._insert(table, rows)
+            self._write(table, Changes(inserts=rows))
         else:
-            with cached(rows.select([name for name in table.columns if name != table.surrogate])) as new_rows:
-                self._insert_in_key_order(table, new_rows)
+            with cached(table.conform(rows, without=[table.surrogate])) as new_rows:
+                self._write(table, Changes(inserts=self._in_key_order(table, new_rows)))
 
     def upsert(self, table: Table, rows: DataFrame, on_match: OnMatch = OVERWRITE) -> None:
         """Insert the rows whose natural key is new and apply ``on_match`` to the others.
@@ -49,39 +63,43 @@ class Transaction(ABC):
         row that would stay the same is not written, so repeating an upsert writes nothing.
         """
         self.create(table)
-        supplied = {name: kind for name, kind in table.types.items() if name in rows.columns}
-        supplied.pop(table.surrogate, None)
-        with cached(rows.select([F.col(name).cast(kind) for name, kind in supplied.items()])) as arriving:
+        lacking = [name for name in table.columns if name not in rows.columns or name == table.surrogate]
+        with cached(table.conform(rows, without=lacking)) as arriving:
             if self._is_empty(table):
-                blanks = {name: F.lit(None) for name in table.columns if name not in supplied}
-                self._insert_in_key_order(table, arriving.withColumns(blanks))
+                new_rows = arriving.withColumns({name: F.lit(None) for name in lacking})
+                self._write(table, Changes(inserts=self._in_key_order(table, new_rows)))
             else:
                 self._merge(table, arriving, on_match)
 
     def _merge(self, table: Table, arriving: DataFrame, on_match: OnMatch) -> None:
-        # Rows are stored in key order, so a range filter skips most of a large table. Running it first also
+        # Rows are stored in key order, so a range filter skips most of a large table. Finding the range also
         # fills the cache, which tells the optimizer whether the arriving keys are few enough to broadcast.
         leading = table.key[0]
         low, high = arriving.agg(F.min(leading), F.max(leading)).first()
         stored = self._stored(table).where(F.col(leading).between(F.lit(low), F.lit(high)))
-        with cached(changed_rows(stored, arriving, table.key, on_match)) as changes:
-            counts = dict(changes.groupBy("action").count().collect())
-            if INSERTED in counts:
-                self._insert_in_key_order(table, changes.where(F.col("action") == INSERTED))
-            if UPDATED in counts:
-                self._update(table, changes.where(F.col("action") == UPDATED))
-        log.info("%s: %d inserted, %d updated", table.name, counts.get(INSERTED, 0), counts.get(UPDATED, 0))
-
-    def _insert_in_key_order(self, table: Table, rows: DataFrame) -> None:
+
+        with cached(changed_rows(stored, arriving, table.key, on_match)) as changed:
+            tally = changed.groupBy("action", ORIGIN).count().collect()
+            inserted, updated = (sum(n for action, _, n in tally if action == kind) for kind in (INSERTED, UPDATED))
+            changes = Changes(origins={origin for _, origin, _ in tally if origin})
+            if inserted:
+                changes.inserts = self._in_key_order(table, changed.where(F.col("action") == INSERTED))
+            if updated:
+                changes.updates = changed.where(F.col("action") == UPDATED)
+            if tally:
+                self._write(table, changes)
+        log.info("%s: %d inserted, %d updated", table.name, inserted, updated)
+
+    def _in_key_order(self, table: Table, new_rows: DataFrame) -> DataFrame:
+        """Arrange rows by natural key, and number them if the table has a surrogate key."""
         if table.surrogate is None:
-            self._insert(table, rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key))
-        else:
-            after = 0 if self._is_empty(table) else highest(self._stored(table), table.surrogate)
-            self._insert(table, assign_keys(rows, *table.key, table.surrogate, after))
+            return new_rows.orderBy(*table.key)
+        after = 0 if self._is_empty(table) else highest(self._stored(table), table.surrogate)
+        return assign_keys(new_rows, *table.key, table.surrogate, after)
 
     @abstractmethod
     def _stored(self, table: Table) -> DataFrame:
-        """The table's rows, with any further columns that :meth:`_update` needs to find them again."""
+        """The table's rows, each with its ``ORIGIN``."""
 
     @abstractmethod
     def _is_empty(self, table: Table) -> bool:
@@ -92,12 +110,8 @@ class Transaction(ABC):
         """Leave all stored rows out of the next state."""
 
     @abstractmethod
-    def _insert(self, table: Table, rows: DataFrame) -> None:
-        """Add complete rows."""
-
-    @abstractmethod
-    def _update(self, table: Table, rows: DataFrame) -> None:
-        """Put complete rows in place of the stored ones with the same natural key."""
+    def _write(self, table: Table, changes: Changes) -> None:
+        """Add the inserts, and put the updates in place of the stored rows with the same natural key."""
 
 
 class Store(Protocol):

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.files import Folder
 from starmart.model import Table
-from starmart.operators.frames import empty_frame
+from starmart.operators.frames import empty_frame, union_all
 from starmart.runtime import scratch_folder
-from starmart.sources.transactions import Transaction
+from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
 
 @dataclass
@@ -112,7 +112,7 @@ class WarehouseTransaction(Snapshot, Transaction):
         return self._scan(table, sorted(before - after)), self._scan(table, sorted(after - before))
 
     def _stored(self, table: Table) -> DataFrame:
-        return self.read(table).select("*", "_metadata.file_name")
+        return self.read(table).selectExpr("*", f"_metadata.file_name AS {ORIGIN}")
 
     def _is_empty(self, table: Table) -> bool:
         return not self._commit.files[table.name]
@@ -121,20 +121,20 @@ class WarehouseTransaction(Snapshot, Transaction):
         self._commit.schemas[table.name] = table.ddl
         self._commit.files[table.name] = []
 
-    def _insert(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: Table, changes: Changes) -> None:
+        """Write one new folder. Of the stored files, only those that hold an updated row are written again."""
+        stored = self._commit.files[table.name]
+        parts = [] if changes.inserts is None else [changes.inserts]
+        if changes.updates is not None:
+            outdated = self._scan(table, [path for path in stored if basename(path) in changes.origins])
+            parts.append(outdated.join(changes.updates.select(*table.key), list(table.key), "left_anti"))
+            parts.append(changes.updates.hint("rebalance"))
+
         path = f"{table.name}/{self._before.version + 1}-{uuid4().hex}"
         folder = self._root / path
-        table.conform(rows).write.parquet(str(folder))
-        self._commit.files[table.name] += [f"{path}/{name}" for name in folder.files() if name.endswith(".parquet")]
-
-    def _update(self, table: Table, rows: DataFrame) -> None:
-        """Rewrite only the files that hold a changed row."""
-        touched = {row.file_name for row in rows.select("file_name").distinct().collect()}
-        files = self._commit.files[table.name]
-        self._commit.files[table.name] = [path for path in files if basename(path) not in touched]
-        rewritten = self._scan(table, [path for path in files if basename(path) in touched])
-        neighbours = rewritten.join(rows.select(*table.key), list(table.key), "left_anti")
-        self._insert(table, neighbours.unionByName(table.conform(rows).repartitionByRange(*table.key)))
+        union_all(map(table.conform, parts)).write.parquet(str(folder))
+        written = [f"{path}/{name}" for name in folder.files() if name.endswith(".parquet")]
+        self._commit.files[table.name] = [path for path in stored if basename(path) not in changes.origins] + written
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
