@@ -116,6 +116,7 @@ FACT_RENTALS = Table(
     surrogate="rental_key",
     parents=(DIM_CUSTOMER, DIM_FILM, DIM_DATE),
 )
+CORE_STAR = (DIM_CUSTOMER, DIM_FILM, DIM_DATE, FACT_RENTALS)
 
 # The direct load records which run inserted each fact.
 DIRECT_FACT = FACT_RENTALS.plus("first_load int")
@@ -125,6 +126,7 @@ LAKE_CUSTOMER = DIM_CUSTOMER.plus("create_date date")
 LAKE_FILM = DIM_FILM.plus("language_id bigint, original_language_id bigint, last_update date")
 LAKE_CATEGORY = DIM_CATEGORY.plus("last_update date")
 LAKE_FACT = FACT_RENTALS.plus("customer_name string, film_title string")
+LAKE_STAR = (LAKE_CUSTOMER, LAKE_FILM, LAKE_CATEGORY, DIM_DATE, LAKE_FACT)
 
 # The longest text, in code points, that the warehouse allows in a column.
 MAX_LENGTHS = {

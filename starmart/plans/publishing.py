@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.model import DIM_CUSTOMER, DIM_DATE, DIM_FILM, FACT_RENTALS, LAKE_FACT, RENTAL, SOURCE_TABLES, Table
+from starmart.model import CORE_STAR, DIM_DATE, LAKE_FACT, LAKE_STAR, RENTAL, SOURCE_TABLES, Table
 from starmart.operators.frames import columns_first, small_frame, union_all
 from starmart.plans.date_dimension import rental_calendar
 from starmart.plans.export import export_tables
-from starmart.plans.lake_load import LAKE_STAR, refresh_star
+from starmart.plans.lake_load import refresh_star
 from starmart.runtime import run_each, scratch_folder
 from starmart.sources.catalog import Catalog, Dataset, scratch_catalog
 from starmart.sources.lake import DAY_PARTITION, MONTH_PARTITION, compact_by_month, read_dataset, write_days
@@ -66,7 +66,7 @@ def register_star(warehouse: Warehouse, catalog: Catalog) -> None:
 def create_star_tables(catalog: Catalog, location: str) -> None:
     """Create a database with empty star tables for SQL users to fill. Whatever exists keeps its rows."""
     catalog.create_database(location)
-    for table in (DIM_CUSTOMER, DIM_FILM, DIM_DATE, FACT_RENTALS):
+    for table in CORE_STAR:
         catalog.create_table(table)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, day_of
-from starmart.model import MAX_LENGTHS, Table
+from starmart.model import LAKE_STAR, MAX_LENGTHS, Table
 from starmart.operators.constraints import Constraints, count_violations, missing_parents
 from starmart.operators.frames import union_all
 from starmart.plans.dimensions import language_names
-from starmart.plans.lake_load import LAKE_STAR, refresh_star
+from starmart.plans.lake_load import refresh_star
 from starmart.plans.lookups import category_links, geography
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.transactions import Store
@@ -64,7 +64,8 @@ def audit_star(store: Store, tables: Sequence[Table]) -> DataFrame:
         )
         for table in tables
     }
-    return count_violations({table.name: store.read(table) for table in tables}, constraints)
+    state = store.snapshot()
+    return count_violations({table.name: state.read(table) for table in tables}, constraints)
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:

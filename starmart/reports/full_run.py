@@ -72,7 +72,7 @@ def run_source_to_reports(source: Source, lake_root: str, catalog: Catalog, run_
     its session.
     """
     register_star(build_lake(source, lake_root, run_id), catalog)
-    return standard_reports(Star.stored(catalog.read))
+    return standard_reports(Star.stored(catalog))
 
 
 def source_to_reports_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import DIM_CUSTOMER, DIM_DATE, DIM_FILM, FACT_RENTALS, Table
+from starmart.model import DIM_CUSTOMER, DIM_DATE, DIM_FILM, FACT_RENTALS
 from starmart.plans.date_dimension import rental_calendar
 from starmart.plans.dimensions import direct_customers, direct_films
 from starmart.plans.facts import match_rentals
 from starmart.plans.lookups import rental_days
 from starmart.sources.operational import Source
+from starmart.sources.transactions import Readable
 
 
 @dataclass(frozen=True)
@@ -24,9 +24,9 @@ class Star:
     dates: DataFrame
 
     @classmethod
-    def stored(cls, read: Callable[[Table], DataFrame]) -> Star:
-        """A loaded star of either profile, given the ``read`` method of a warehouse, database or catalog."""
-        return cls(read(FACT_RENTALS), read(DIM_CUSTOMER), read(DIM_FILM), read(DIM_DATE))
+    def stored(cls, tables: Readable) -> Star:
+        """A loaded star of either profile."""
+        return cls(*map(tables.read, (FACT_RENTALS, DIM_CUSTOMER, DIM_FILM, DIM_DATE)))
 
     @classmethod
     def over(cls, source: Source) -> Star:

@@ -41,6 +41,10 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         return table.conform(self.read_table(table.name))
 
+    def snapshot(self) -> Database:
+        """The database itself: separate connections cannot share a snapshot, so read between loads."""
+        return self
+
     def read_table(self, name: str) -> DataFrame:
         """Every row and column of a table, in parallel if its primary key starts with an integer."""
         return self._scan(self.dialect.quote(name), self._key_ranges(name))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.model import FEEDS, SOURCE_TABLES
 from starmart.sources.database import Database
 
+DECLARED = SOURCE_TABLES | FEEDS
+
 
 class Source:
     """Tables by name, such as ``source["rental"]``. Each is opened on first use."""
@@ -37,7 +39,7 @@ def parquet_source(spark: SparkSession, folder: str, declared: bool = True) -> S
     """
 
     def open_table(name: str) -> DataFrame:
-        reader = spark.read.schema((SOURCE_TABLES | FEEDS)[name].ddl) if declared else spark.read
+        reader = spark.read.schema(DECLARED[name].ddl) if declared else spark.read
         prefix = "" if name in FEEDS else "src_"
         return reader.parquet(f"{folder}/{prefix}{name}.parquet")
 
@@ -47,5 +49,5 @@ def parquet_source(spark: SparkSession, folder: str, declared: bool = True) -> S
 def database_source(database: Database, declared: bool = True) -> Source:
     """The tables of a relational database, each read over several connections."""
     if declared:
-        return Source(database.spark, lambda name: database.read(SOURCE_TABLES[name]))
+        return Source(database.spark, lambda name: database.read(DECLARED[name]))
     return Source(database.spark, database.read_table)

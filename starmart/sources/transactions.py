@@ -114,13 +114,20 @@ class Transaction(ABC):
         """Add the inserts, and put the updates in place of the stored rows with the same natural key."""
 
 
-class Store(Protocol):
+class Readable(Protocol):
+    """Anything that holds declared tables: a store, one snapshot of it, or a ``Catalog``."""
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows."""
+
+
+class Store(Readable, Protocol):
     """Somewhere to keep tables: a ``Warehouse`` or a ``Database``."""
 
     spark: SparkSession
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's committed rows."""
+    def snapshot(self) -> Readable:
+        """The most consistent view that the store can give of several tables."""
 
     def transaction(self) -> AbstractContextManager[Transaction]:
         """Commits when the block ends; an error leaves every table as it was."""

@@ -48,3 +48,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         else:
             differing = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if pair[0] != pair[1]]
             assert not differing, f"{field.name} differs in {len(differing)} rows, such as {differing[:3]}"
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """All rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
