@@ -123,7 +123,12 @@ def holidays(spark: SparkSession, store: str, as_of: datetime | None = None) ->
 
 
 def append_rentals(
-    spark: SparkSession, source: str, store: str, count: int = DAILY_RENTALS, seed: int = 0, as_of: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    count: int = DAILY_RENTALS,
+    seed: int = 0,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Append rentals that are drawn by observed popularity to the store's rental table."""
     copies = _source(spark, source)["inventory"]

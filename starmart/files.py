@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder that may or may not exist yet. ``folder / name`` is a child and ``str(folder)`` its location."""
@@ -15,7 +20,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, PATH_CLASS)
         self._path = self._new_path(self._location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -43,6 +48,16 @@ class Folder:
         self._system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def child_for_block(self, label: str) -> Iterator[Folder]:
+        """Make a folder under a fresh name that disappears when the block ends."""
+        child = self.temporary_child(label)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+            self._system.cancelDeleteOnExit(child._path)
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._new_path(self._path, name))
         try:
@@ -67,3 +82,13 @@ class Folder:
 
     def _entries(self) -> list[Any]:
         return list(self._system.listStatus(self._path)) if self._system.exists(self._path) else []
+
+
+def total_size_is_below(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
+    """Whether the files together have fewer than ``limit`` bytes. Stops looking as soon as they have more."""
+    for uri in uris:
+        path = getattr(spark._jvm, PATH_CLASS)(unquote(uri))
+        limit -= path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+        if limit <= 0:
+            return False
+    return True

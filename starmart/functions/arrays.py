@@ -1,4 +1,4 @@
-"""Constant arrays and searching in them."""
+"""Constant arrays."""
 
 from __future__ import annotations
 
@@ -14,16 +14,3 @@ def literal_array(values: Sequence[Any], element_type: str) -> Column:
     """A typed array constant; dicts stand for structs. It reaches Spark in one call however long it is."""
     text = json.dumps(list(values), default=lambda moment: moment.isoformat())
     return F.from_json(F.lit(text), f"array<{element_type}>", {"mode": "FAILFAST"})
-
-
-def count_below(value: Column, cuts: Sequence[Any], element_type: str) -> Column:
-    """How many of the ascending ``cuts`` are below ``value``, found by binary search."""
-    if not cuts:
-        return F.lit(0)
-    table = literal_array(cuts, element_type)
-    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(
-        literal_array(steps, "int"),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(table, passed + step - 1) < value, passed + step).otherwise(passed),
-    )

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
 from starmart.plans.lookups import rental_days, with_due_date
 from starmart.runtime import materialize
 from starmart.sources.operational import parquet_source
@@ -44,7 +45,7 @@ def predict_lateness(past: DataFrame, loans: DataFrame) -> DataFrame:
     outcomes = materialize(outcomes, "outcomes")
     overall = outcomes.agg((F.sum("late") + 1) / (F.sum("loans") + 2)).first()[0] or 0.5
     terms_rate = (F.sum("late") + TERMS_PRIOR_LOANS * overall) / (F.sum("loans") + TERMS_PRIOR_LOANS)
-    rates = outcomes.groupBy(*TERMS).agg(terms_rate.alias("rate"))
+    rates = materialize(outcomes.groupBy(*TERMS).agg(terms_rate.alias("rate")), "rates")
 
     habits = (
         outcomes.where(F.col("customer_id").isNotNull())
@@ -61,7 +62,7 @@ def predict_lateness(past: DataFrame, loans: DataFrame) -> DataFrame:
     habits = habits.select("customer_id", (_odds(own_rate) / _odds(expected)).alias("habit"))
 
     odds = _odds(F.coalesce("rate", F.lit(overall))) * F.coalesce("habit", F.lit(1.0))
-    scored = loans.join(rates, TERMS, "left").join(habits, "customer_id", "left")
+    scored = lookup(loans.join(rates, TERMS, "left"), habits, "customer_id", "rental_id", "left", like=loans)
     return scored.select(*loans.columns, (odds / (1 + odds)).alias("late_probability"))
 
 

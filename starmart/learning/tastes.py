@@ -65,9 +65,9 @@ def _peer_charts(picks: DataFrame) -> DataFrame:
         .withColumn("score", (F.coalesce("picks", F.lit(0)) + prior) / (F.col("group_picks") + PRIOR_PICKS))
         .select("cluster", "film_id", "score", (-F.col("score")).alias("descending"))
     )
-    charts = materialize(charts, "charts")
+    charts = materialize(charts, "scores")
     ranked = Timelines(charts, "cluster", ["descending", "film_id"]).scan(charts, slot=count_before())
-    return ranked.select("cluster", "slot", "film_id", "score")
+    return materialize(ranked.select("cluster", "slot", "film_id", "score"), "charts")
 
 
 def recommend(history: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime import cached, materialize, run_each, task_count
+from starmart.runtime import materialize, run_each, task_count
+
+# An attempt ends when no center moves further than this in a pass.
+SETTLED_DISTANCE = 1e-3
 
 
 def k_means(points: DataFrame, key: str, clusters: int, seed: int = 0, starts: int = 1, passes: int = 50) -> DataFrame:
@@ -16,13 +19,16 @@ def k_means(points: DataFrame, key: str, clusters: int, seed: int = 0, starts: i
     spark = points.sparkSession
     # Seeding samples rows by position, so a fixed order makes the result independent of the input's layout.
     ordered = points.repartition(task_count(spark), key).sortWithinPartitions(key)
-    with cached(ordered.withColumn("features", array_to_vector(F.col("point")))) as rows:
+    rows = ordered.withColumn("features", array_to_vector(F.col("point"))).persist()
+    try:
         if rows.isEmpty():
             return points.withColumn("cluster", F.lit(0))
-        attempts = [KMeans(k=clusters, seed=seed + n, maxIter=passes, predictionCol="cluster") for n in range(starts)]
-        models = run_each(spark, lambda attempt: attempt.fit(rows), attempts)
+        settings = {"k": clusters, "maxIter": passes, "tol": SETTLED_DISTANCE, "predictionCol": "cluster"}
+        models = run_each(spark, lambda start: KMeans(seed=seed + start, **settings).fit(rows), range(starts))
         best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
         return materialize(best.transform(rows).drop("features"), "clusters")
+    finally:
+        rows.unpersist()
 
 
 def with_center_distance(points: DataFrame) -> DataFrame:

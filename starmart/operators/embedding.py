@@ -11,7 +11,7 @@ from starmart.runtime import materialize
 
 
 def spectral_embedding(
-    links: DataFrame, row: str, column: str, dimensions: int = 8, passes: int = 3, seed: int = 0
+    links: DataFrame, row: str, column: str, dimensions: int = 8, passes: int = 2, seed: int = 0
 ) -> DataFrame:
     """Give each ``row`` a unit-length ``point`` that is near the points of rows with similar ``column`` values.
 

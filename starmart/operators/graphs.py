@@ -84,8 +84,9 @@ def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
 
 
 def _walk(scores: DataFrame, moves: DataFrame, landing: float) -> DataFrame:
+    # Scores leave each step partitioned by node. Hashing them there spares the links a sort in every step.
     return (
-        moves.join(scores.select(F.col("node").alias("source"), "score"), "source")
+        moves.join(scores.select(F.col("node").alias("source"), "score").hint("shuffle_hash"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg(
             (F.sum(F.col("score") * F.col("chance")) + landing).alias("score"),

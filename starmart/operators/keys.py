@@ -1,8 +1,7 @@
 """Gap-free numbering and running totals over a whole table, without sending it through one task.
 
 The ordering column is cut at its quantiles. Each slice is totalled, the totals become constant offsets, and a
-window inside each slice does the rest. A row's slice depends only on its own value, so a retried task numbers
-its rows exactly as the lost one did.
+window inside each slice does the rest.
 """
 
 from __future__ import annotations
@@ -12,29 +11,26 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.arrays import count_below, literal_array
-from starmart.runtime import task_count
-
-# Slices reach tasks by hash; having several per task evens out the collisions.
-SLICES_PER_TASK = 4
+from starmart.functions.arrays import literal_array
+from starmart.operators.slices import SLICE, slice_count, with_slice
 
 
 def with_running_offset(rows: DataFrame, order_by: str, weight: Column, name: str) -> tuple[DataFrame, int]:
     """Add the total ``weight`` of all rows with a lower ``order_by``, and return the grand total with it.
 
-    ``order_by`` must be numeric, unique and never null. ``rows`` is read three times, so cache it if it is costly.
+    ``order_by`` must be numeric, unique and never null. ``rows`` is read three times, so materialize a costly one.
     """
-    slices = SLICES_PER_TASK * task_count(rows.sparkSession)
+    slices = slice_count(rows.sparkSession)
     quantiles = rows.approxQuantile(order_by, [cut / slices for cut in range(1, slices)], 0.25 / slices)
     cuts = sorted(set(quantiles))
-    sliced = rows.withColumn("_slice", count_below(F.col(order_by).cast("double"), cuts, "double"))
+    sliced = with_slice(rows, F.col(order_by).cast("double"), cuts, "double")
 
-    totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
+    totals = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect())
     offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts) + 1)), initial=0))
 
-    so_far = Window.partitionBy("_slice").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.get(literal_array(offsets, "bigint"), F.col("_slice")) + F.sum(weight).over(so_far) - weight
-    return sliced.withColumn(name, offset).drop("_slice"), offsets[-1]
+    so_far = Window.partitionBy(SLICE).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.get(literal_array(offsets, "bigint"), F.col(SLICE)) + F.sum(weight).over(so_far) - weight
+    return sliced.withColumn(name, offset).drop(SLICE), offsets[-1]
 
 
 def assign_keys(rows: DataFrame, order_by: str, name: str, after: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cleansing import first_failure
+from starmart.operators.joins import lookup
 from starmart.plans.lookups import rental_days
 from starmart.sources.operational import parquet_source
 
@@ -20,12 +21,15 @@ def match_rentals(
     found = F.lit(True)
     stock = copies.select("inventory_id", "film_id", found.alias("has_copy"))
     stock = stock.join(films.withColumn("has_film", found), "film_id", how)
-    return rentals.join(stock, "inventory_id", how).join(customers.withColumn("has_customer", found), "customer_id", how)
+    stocked = lookup(rentals, stock, "inventory_id", "rental_id", how)
+    return lookup(stocked, customers.withColumn("has_customer", found), "customer_id", "rental_id", how, like=rentals)
 
 
 def with_date_key(rentals: DataFrame, dates: DataFrame, day: str = "rental_date", name: str = "date_key") -> DataFrame:
     """Look up a day in the date dimension. The key is null for a null day and for one that is not stored."""
-    return rentals.join(dates.select(F.col("date").alias(day), F.col("date_key").alias(name)), day, "left")
+    # Eight bytes per calendar day, however many rentals there are.
+    keys = F.broadcast(dates.select(F.col("date").alias(day), F.col("date_key").alias(name)))
+    return rentals.join(keys, day, "left")
 
 
 def reject_reason(*required_dates: str) -> Column:

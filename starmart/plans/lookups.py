@@ -1,7 +1,7 @@
 """The joins through the normalised source tables that loads and reports share.
 
 Small tables are joined to each other first, so the rental table is shuffled at most once per key that it holds.
-None is forced to broadcast: Spark does that by measured size, and splits a skewed shuffle join at run time.
+None is forced to broadcast: Spark does that by measured size. Beyond it, the rentals of hot keys are salted.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
+from starmart.operators.joins import lookup
 from starmart.sources.operational import Source
 
 
@@ -41,12 +42,13 @@ def dated(rentals: DataFrame) -> DataFrame:
 
 def with_copy(rentals: DataFrame, source: Source, attribute: str) -> DataFrame:
     """The rentals whose copy has a ``film_id`` or ``store_id``, as asked for, with that column added."""
-    return rentals.join(source["inventory"].select("inventory_id", attribute).dropna(), "inventory_id")
+    return lookup(rentals, source["inventory"].select("inventory_id", attribute).dropna(), "inventory_id", "rental_id")
 
 
 def with_film_details(rentals: DataFrame, source: Source, details: DataFrame) -> DataFrame:
     """Each rental once for every row of ``details`` that has its copy's ``film_id``."""
-    return rentals.join(source["inventory"].select("inventory_id", "film_id").join(details, "film_id"), "inventory_id")
+    copies = source["inventory"].select("inventory_id", "film_id").join(details, "film_id")
+    return lookup(rentals, copies, "inventory_id", "rental_id")
 
 
 def with_categories(rentals: DataFrame, source: Source) -> DataFrame:

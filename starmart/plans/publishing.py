@@ -10,7 +10,7 @@ from starmart.model import CORE_STAR, DIM_DATE, LAKE_FACT, LAKE_STAR, RENTAL, SO
 from starmart.operators.frames import columns_first, small_frame, union_all
 from starmart.plans.date_dimension import rental_calendar
 from starmart.plans.export import export_tables
-from starmart.plans.lake_load import refresh_star
+from starmart.plans.lake_load import refresh_from_landing, refresh_star
 from starmart.runtime import run_each, scratch_folder
 from starmart.sources.catalog import Catalog, Dataset, scratch_catalog
 from starmart.sources.lake import DAY_PARTITION, MONTH_PARTITION, compact_by_month, read_dataset, write_days
@@ -48,7 +48,7 @@ def publish_star(warehouse: Warehouse) -> None:
 
 def load_lake(landing: LandingArea, warehouse: Warehouse, raw_codes: bool = False) -> None:
     """The lake load: cleanse the landed files, rebuild the star from them alone and publish it."""
-    refresh_star(landing.source(), warehouse, raw_codes)
+    refresh_from_landing(landing.source(), warehouse, raw_codes)
     publish_star(warehouse)
 
 

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from starmart.model import RENTAL, Table
 from starmart.operators.changes import KEEP_STORED, OnMatch, label_changes, latest_per_key, net_counts
+from starmart.operators.frames import union_all
 from starmart.plans.facts import reject_reason
 from starmart.plans.rental_feed import (
     CHANGE_DDL,
     QUARANTINE,
+    RENTAL_VERSIONS,
     match_landed,
     monthly_batches,
-    quarantine,
     record_versions,
     unreadable_field,
+    usable_rows,
+    with_original_text,
 )
-from starmart.runtime import cached
-from starmart.sources.landing import cleanse, cleanse_keeping_text, current_rows
+from starmart.runtime import materialized
+from starmart.sources.landing import cleanse, current_rows
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.transactions import Store
 from starmart.sources.warehouse import Warehouse, scratch_warehouse
@@ -50,29 +53,29 @@ def merge_late_changes(store: Store, landed: DataFrame) -> None:
 
     A row without a return never reopens a rental.
     """
-    judged = cleanse_keeping_text(landed, RENTAL).withColumn("reject_reason", unreadable_field())
-    usable = latest_per_key(judged.where(F.col("reject_reason").isNull()), ["rental_id"])
     keep_known_return = OnMatch(combine={"return_date": lambda stored, arriving: F.coalesce(arriving, stored)})
-    with store.transaction() as transaction:
-        transaction.upsert(CURRENT_RENTALS, usable, keep_known_return)
-        quarantine(transaction, judged)
+    with store.transaction() as transaction, usable_rows(transaction, landed, unreadable_field()) as usable:
+        transaction.upsert(CURRENT_RENTALS, latest_per_key(usable, ["rental_id"]), keep_known_return)
 
 
 def split_rejects(store: Store, landed: DataFrame, source: Source) -> None:
     """Store each rental's latest row as accepted, or in the quarantine with the first check that it fails.
 
-    Rows without a readable id cannot be told to belong together, so each is rejected on its own.
+    Rows without a readable id cannot be told to belong together, so each is rejected on its own. The checks run
+    on narrow, typed rows; the original text is fetched afterwards for the few that fail.
     """
     no_id = F.col("rental_id") == 0
-    rows = cleanse_keeping_text(landed, RENTAL).withColumn("stray_row", F.when(no_id, F.col("change_id")))
-    candidates = latest_per_key(rows, ["rental_id", "stray_row"])
-    judged = match_landed(
-        candidates, source["inventory"], source["customer"].select("customer_id"), source["film"].select("film_id")
-    ).withColumn("reject_reason", F.when(no_id, "id").otherwise(reject_reason("rental_date", "return_date")))
-    accepted = F.col("reject_reason").isNull()
-    with store.transaction() as transaction, cached(judged):
-        transaction.replace(ACCEPTED_RENTALS, judged.where(accepted))
-        transaction.replace(QUARANTINE, judged.where(~accepted))
+    rows = RENTAL_VERSIONS.conform(cleanse(landed, RENTAL)).withColumn("stray_row", F.when(no_id, F.col("change_id")))
+    customers, films = source["customer"].select("customer_id"), source["film"].select("film_id")
+    with store.transaction() as transaction, materialized(latest_per_key(rows, ["rental_id", "stray_row"])) as latest:
+        checked = match_landed(latest.where(~no_id), source["inventory"], customers, films)
+        checked = checked.withColumn("reject_reason", reject_reason("rental_date", "return_date"))
+        transaction.replace(ACCEPTED_RENTALS, checked.where(F.col("reject_reason").isNull()))
+
+        strays = latest.where(no_id).withColumn("reject_reason", F.lit("id"))
+        texts = with_original_text(landed).drop(*RENTAL.columns)
+        with materialized(union_all([checked.where(F.col("reject_reason").isNotNull()), strays])) as rejected:
+            transaction.replace(QUARANTINE, QUARANTINE.conform(rejected.join(texts, "change_id")).distinct())
 
 
 def _count_per_day(rentals: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def refresh_daily_counts(warehouse: Warehouse, landed: DataFrame) -> None:
 
 def landing_rental_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landed row with typed ids and days: 0 and null stand for what cannot be read."""
-    cleansed = cleanse_keeping_text(parquet_source(spark, source_dir)["landing_rental"], RENTAL)
+    cleansed = cleanse(with_original_text(parquet_source(spark, source_dir)["landing_rental"]), RENTAL)
     return cleansed.withColumn("last_update", F.col("last_update_text")).select("change_id", *RENTAL.columns).fillna("")
 
 

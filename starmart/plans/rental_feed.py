@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from starmart.functions.dates import month_start
 from starmart.model import RENTAL, Table
 from starmart.operators.changes import KEEP_STORED, OnMatch
 from starmart.plans.facts import match_rentals
-from starmart.sources.landing import cleanse, current_rows, original_text_ddl
+from starmart.runtime import materialized
+from starmart.sources.landing import cleanse, current_rows
 from starmart.sources.transactions import Transaction
 from starmart.sources.warehouse import WarehouseTransaction
 
@@ -23,13 +25,19 @@ CHANGE_DDL = (
     "change_id bigint, rental_id bigint, rental_date date, inventory_id bigint, customer_id bigint, return_date date"
 )
 RENTAL_VERSIONS = Table("rental_versions", CHANGE_DDL, ("rental_id",))
+ORIGINAL_TEXTS = {f"{name}_text": name for name in RENTAL.columns}
 QUARANTINE = Table(
     "quarantined_rentals",
-    f"{CHANGE_DDL}, reject_reason string, extract_date date, {original_text_ddl(RENTAL)}",
+    f"{CHANGE_DDL}, reject_reason string, extract_date date, " + ", ".join(f"{n} string" for n in ORIGINAL_TEXTS),
     ("change_id",),
 )
 
 
+def with_original_text(landed: DataFrame) -> DataFrame:
+    """Copy each landed field to ``<column>_text``, where cleansing leaves it alone."""
+    return landed.withColumns({copy: F.col(name) for copy, name in ORIGINAL_TEXTS.items()})
+
+
 def latest_versions(landed: DataFrame) -> DataFrame:
     """The latest cleansed row of every rental whose id is readable."""
     return current_rows(cleanse(landed, RENTAL), RENTAL)
@@ -56,10 +64,18 @@ def match_landed(rentals: DataFrame, copies: DataFrame, customers: DataFrame, fi
     )
 
 
-def quarantine(transaction: Transaction, judged: DataFrame) -> None:
-    """Keep, once each and with their original text, the rows that have a ``reject_reason``."""
-    rejected = QUARANTINE.conform(judged.where(F.col("reject_reason").isNotNull()))
-    transaction.upsert(QUARANTINE, rejected.distinct(), KEEP_STORED)
+@contextmanager
+def usable_rows(transaction: Transaction, landed: DataFrame, reject_reason: Column) -> Iterator[DataFrame]:
+    """Cleanse ``landed`` in one pass and give the block the rows that have no ``reject_reason``.
+
+    The others go to the quarantine, once each and with their original text.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    checked = cleanse(with_original_text(landed), RENTAL).withColumn("reject_reason", reject_reason)
+    checked = checked.withColumns({name: F.when(rejected, F.col(name)) for name in ORIGINAL_TEXTS})
+    with materialized(QUARANTINE.conform(checked)) as rows:
+        transaction.upsert(QUARANTINE, rows.where(rejected).distinct(), KEEP_STORED)
+        yield RENTAL_VERSIONS.conform(rows.where(~rejected))
 
 
 def record_versions(transaction: WarehouseTransaction, landed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -41,12 +41,9 @@ def landing_source_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rentals that only the source table or only the feed has, and those whose latest landed row differs."""
     source = parquet_source(spark, source_dir)
     values = F.struct(*COMPARED)
-    sides = (
-        rental_days(source)
-        .fillna(0)
-        .select("rental_id", values.alias("source"))
-        .join(latest_versions(source["landing_rental"]).select("rental_id", values.alias("landed")), "rental_id", "full")
-    )
+    source_side = rental_days(source).fillna(0).select("rental_id", values.alias("source"))
+    landed_side = latest_versions(source["landing_rental"]).select("rental_id", values.alias("landed"))
+    sides = source_side.join(landed_side, "rental_id", "full")
     in_source, landed = F.col("source"), F.col("landed")
     status = first_failure(only_source=landed.isNull(), only_landing=in_source.isNull(), different=in_source != landed)
     changed = F.concat_ws(",", *[F.when(~in_source[name].eqNullSafe(landed[name]), name) for name in COMPARED])

@@ -11,8 +11,8 @@ WITH fields AS (
                 WHEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
                      AND text NOT LIKE '0000%' AND try_cast(text[1:10] AS DATE) IS NOT NULL THEN 'valid'
                 ELSE 'damaged' END AS state
-    FROM landing_rental UNPIVOT INCLUDE NULLS (
-        text FOR column_name IN (rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update)))
+    FROM landing_rental UNPIVOT INCLUDE NULLS (text FOR column_name IN (
+        rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update)))
 SELECT extract_date, column_name, count(*) FILTER (state = 'valid') AS valid_count,
        count(*) FILTER (state = 'missing') AS missing_count, count(*) FILTER (state = 'damaged') AS damaged_count,
        max(length(text))::INT AS max_length

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start, seconds_between
 from starmart.operators.graphs import connected_components
+from starmart.operators.joins import lookup
 from starmart.operators.timelines import Timelines, max_before, sum_before
 from starmart.plans.lookups import category_links, rental_days
 from starmart.sources.operational import parquet_source
@@ -20,8 +21,7 @@ def customer_activity_profile(spark: SparkSession, source_dir: str, as_of: date
     """For every customer: how recently, how often and how widely they rent, and their favorite category."""
     source = parquet_source(spark, source_dir)
     per_film = (
-        rental_days(source)
-        .join(source["inventory"], "inventory_id", "left")
+        lookup(rental_days(source), source["inventory"], "inventory_id", "rental_id", "left")
         .groupBy("customer_id", "film_id")
         .agg(
             F.count("*").alias("rentals"),

@@ -11,7 +11,7 @@ from starmart.files import Folder
 from starmart.model import SOURCE_TABLES
 from starmart.operators.frames import union_all
 from starmart.plans.export import export_tables
-from starmart.plans.lake_load import refresh_star
+from starmart.plans.lake_load import refresh_from_landing
 from starmart.plans.publishing import publish_star, register_star
 from starmart.reports import standard
 from starmart.reports.star import Star
@@ -52,7 +52,7 @@ def build_lake(source: Source, lake_root: str, run_id: str) -> Warehouse:
 
     stages = {
         "export": export,
-        "refresh": lambda: refresh_star(landing.source(fractional_seconds=True), warehouse),
+        "refresh": lambda: refresh_from_landing(landing.source(fractional_seconds=True), warehouse),
         "publish": lambda: publish_star(warehouse),
     }
     progress = root / "_runs" / run_id

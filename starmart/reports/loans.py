@@ -57,8 +57,9 @@ def overlapping_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     moments = F.posexplode(F.array("return_date", "rental_date")).alias("is_start", "time")
     events = loans.select("rental_id", "inventory_id", "return_date", moments)
     is_start = F.col("is_start") == 1
+    change = F.when(is_start, 1).otherwise(-1)
     swept = Timelines(events, "inventory_id", ["time", "is_start", "rental_id"]).scan(
-        events, blocking_count=sum_before(F.when(is_start, 1).otherwise(-1)), busy_until=max_before(F.col("return_date"))
+        events, blocking_count=sum_before(change), busy_until=max_before(F.col("return_date"))
     )
     blocked = swept.where(is_start & (F.col("blocking_count") > 0))
     return blocked.select("rental_id", "inventory_id", "blocking_count", "busy_until")

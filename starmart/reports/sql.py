@@ -163,8 +163,8 @@ SELECT customer_id, min(member) AS cluster_id, count(*) AS cluster_size FROM rea
 
 TOP_FILMS_PER_CATEGORY = f"""
 SELECT category_id, rental_month,
-       (row_number() OVER (PARTITION BY category_id, rental_month ORDER BY rental_count DESC, film_id))::INT AS position,
-       film_id, title, rental_count
+       (row_number() OVER (PARTITION BY category_id, rental_month ORDER BY rental_count DESC, film_id))::INT
+       AS position, film_id, title, rental_count
 FROM (SELECT category_id, date_trunc('month', rental_date)::DATE AS rental_month, film_id, count(*) AS rental_count
       FROM ({CATEGORY_RENTALS}) WHERE rental_date IS NOT NULL GROUP BY ALL)
 JOIN src_film USING (film_id)

@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -43,35 +44,40 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach and that lasts as long as the application."""
+def _scratch_root(spark: SparkSession) -> Folder:
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
         if not is_local(spark):
             raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="starmart-")
         spark.sparkContext.setCheckpointDir(shared)
-    return str(Folder(spark, shared).temporary_child(label))
+    return Folder(spark, shared)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that every executor can reach and that lasts as long as the application."""
+    return str(_scratch_root(spark).temporary_child(label))
+
+
+def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage by writing ``rows`` to shared scratch space.
+    """Compute ``rows`` once and cut their lineage, by writing them to shared scratch space.
 
-    The result survives the loss of any executor, and the optimizer sees its true size.
+    Unlike a cache, the result survives the loss of any executor and takes none of their memory. The optimizer
+    sees its true size.
     """
-    location = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _written_to(_scratch_root(rows.sparkSession).temporary_child(label), rows)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost partitions are computed again from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files last only for the block, so a long-running job leaves none behind."""
+    with _scratch_root(rows.sparkSession).child_for_block("step") as folder:
+        yield _written_to(folder, rows)
 
 
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

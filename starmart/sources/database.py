@@ -26,6 +26,20 @@ SETTINGS_PREFIX = "spark.starmart.jdbc."
 TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
+def _shift_times(rows: DataFrame, source_zone: str, target_zone: str) -> DataFrame:
+    """Cancel out that Spark hands JDBC a wall-clock time as if it were UTC, while JDBC reads it in the JVM's zone.
+
+    A time that the JVM's zone skips for daylight saving cannot pass; that is an error rather than a changed value.
+    """
+    shifted = {}
+    for name in [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]:
+        there = F.convert_timezone(F.lit(source_zone), F.lit(target_zone), name)
+        back = F.convert_timezone(F.lit(target_zone), F.lit(source_zone), there)
+        refusal = F.raise_error(f"{name} holds a time that does not exist in {source_zone}; run the JVMs in UTC")
+        shifted[name] = F.when(back != F.col(name), refusal).otherwise(there)
+    return rows.withColumns(shifted) if shifted else rows
+
+
 class Database:
     """A database at a JDBC ``url``. ``properties`` hold the login, and ``connections`` caps parallel transfers."""
 
@@ -37,6 +51,7 @@ class Database:
         self._url = url
         self._properties = {**self.dialect.connection_properties, **(properties or {})}
         self._connections = connections
+        self._machine_zone = spark._jvm.java.util.TimeZone.getDefault().getID()
 
     def read(self, table: Table) -> DataFrame:
         return table.conform(self.read_table(table.name))
@@ -74,12 +89,12 @@ class Database:
             yield transaction
             self.execute(*transaction.statements())
 
-    def execute(self, *statements: str) -> int:
-        """Run statements in one transaction and return the number of rows they changed."""
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
         with self._connect() as connection:
-            changed = sum(connection.createStatement().executeLargeUpdate(sql) for sql in statements)
+            for statement in statements:
+                connection.createStatement().execute(statement)
             connection.commit()
-            return changed
 
     def number(self, query: str) -> int | None:
         """The integer that a query answers with, or None for null or no row."""
@@ -95,12 +110,13 @@ class Database:
 
     def send(self, name: str, rows: DataFrame) -> None:
         """Insert rows from tasks. Each task commits on its own, so a retried one may insert its rows again."""
-        writer = rows.repartition(self._connections).write.mode("append")
+        writer = _shift_times(rows, self._machine_zone, "UTC").repartition(self._connections).write.mode("append")
         writer.jdbc(self._url, self.dialect.quote(name), properties=TRANSFER_OPTIONS | self._properties)
 
     def _scan(self, relation: str, ranges: list[str] | None) -> DataFrame:
         options = TRANSFER_OPTIONS | self._properties
-        return self.spark.read.jdbc(self._url, relation, predicates=ranges, properties=options)
+        rows = self.spark.read.jdbc(self._url, relation, predicates=ranges, properties=options)
+        return _shift_times(rows, "UTC", self._machine_zone)
 
     def _leading_key(self, name: str) -> str | None:
         with self._connect() as connection:
@@ -156,14 +172,16 @@ class StagingArea:
 
     def stage(self, table: Table, rows: DataFrame) -> str:
         """Store ``rows``, which are unique by key, exactly once each, and return the staging table's name."""
+        expected, distinct_keys = rows.agg(F.count("*"), F.count_distinct(*table.key)).first()
+        if distinct_keys != expected:
+            raise ValueError(f"the rows for {table.name} repeat or lack a value of {table.key}")
         database, name = self._database, f"staging_{uuid4().hex}"
         database.execute(database.dialect.create_table(table, name, with_keys=False))
         self._names.append(name)
         rows = table.conform(rows)
         database.send(name, rows)
-        while self._remove_repeats(table, name):
-            if not rows.groupBy(*table.key).count().where("count > 1").isEmpty():
-                raise ValueError(f"the rows for {table.name} repeat a value of {table.key}")
+        while database.number(f"SELECT COUNT(*) FROM {database.dialect.quote(name)}") > expected:
+            self._remove_repeats(table, name)
             stored_keys = database.read_table(name).select(*table.key)
             database.send(name, table.conform(rows.join(stored_keys, list(table.key), "left_anti")))
         return name
@@ -172,14 +190,12 @@ class StagingArea:
         for name in set(self._names).intersection(self._database.table_names()):
             self._database.execute(f"DROP TABLE {self._database.dialect.quote(name)}")
 
-    def _remove_repeats(self, table: Table, name: str) -> int:
+    def _remove_repeats(self, table: Table, name: str) -> None:
         """Delete all copies of the rows that a task committed just before it was lost and run again."""
         dialect = self._database.dialect
         staging, leading, key = dialect.quote(name), dialect.quote(table.key[0]), dialect.quote_all(table.key)
-        repeated = f"SELECT {leading} FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1"
-        if not self._database.number(f"SELECT COUNT(*) FROM ({repeated}) repeats"):
-            return 0
-        return self._database.execute(f"DELETE FROM {staging} WHERE {leading} IN (SELECT * FROM ({repeated}) repeats)")
+        repeats = f"(SELECT {leading} FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1) repeats"
+        self._database.execute(f"DELETE FROM {staging} WHERE {leading} IN (SELECT {leading} FROM {repeats})")
 
 
 class DatabaseTransaction(Transaction):

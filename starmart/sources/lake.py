@@ -22,8 +22,9 @@ MONTH_PARTITION = "month_partition"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 SUCCESSOR_FILE = "_successor.json"
 
-MIN_FILE_ROWS, MAX_FILE_ROWS = 10_000, 10_000_000
-COMPACT_FILE_BYTES = 512 * 1024**2
+# The range within which a folder is split into several files.
+DAILY_FILE_ROWS = (10_000, 10_000_000)
+MONTHLY_FILE_BYTES = (8 * 1024**2, 512 * 1024**2)
 
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = RLock()
@@ -42,11 +43,7 @@ def write_days(rows: DataFrame, time: str, location: str, whole: bool = False, d
     rows = (rows.dropna(subset=time) if drop_undated else rows).withColumn(DAY_PARTITION, day_of(time))
     day_folder = _folder_name(F.col(DAY_PARTITION))
     sizes = dict(rows.groupBy(DAY_PARTITION).count().select(day_folder, "count").collect())
-
-    # A quiet day becomes one file. A day that would hold up its task is split into several.
-    fair_share = sum(sizes.values()) / task_count(rows.sparkSession)
-    file_rows = min(max(fair_share, MIN_FILE_ROWS), MAX_FILE_ROWS)
-    files = {day: math.ceil(size / file_rows) for day, size in sizes.items()}
+    files = _file_counts(rows.sparkSession, sizes, *DAILY_FILE_ROWS)
 
     stored = {name.partition("=")[2] for name in folder.folders() if is_visible(name)} if whole else set()
     writer = _spread(rows, day_folder, files, F.xxhash64("*")).write.mode("overwrite")
@@ -58,6 +55,15 @@ def _folder_name(partition: Column) -> Column:
     return F.coalesce(partition.cast("string"), F.lit(NULL_FOLDER))
 
 
+def _file_counts(spark: SparkSession, sizes: Mapping[str, int], least: int, most: int) -> dict[str, int]:
+    """A quiet folder gets one file, and one that would hold up its task is split.
+
+    A file's size is about one task's fair share of the whole, kept between ``least`` and ``most``.
+    """
+    file_size = min(max(sum(sizes.values()) / task_count(spark), least), most)
+    return {name: math.ceil(size / file_size) for name, size in sizes.items()}
+
+
 def _spread(rows: DataFrame, folder: Column, files: Mapping[str, int], salt: Column) -> DataFrame:
     """Shuffle rows so that each folder is written by at most its number of ``files`` tasks, on the whole cluster."""
     spark = rows.sparkSession
@@ -99,9 +105,7 @@ def _read_months(spark: SparkSession, location: str, ddl: str) -> DataFrame:
     return spark.read.schema(f"{ddl}, {MONTH_PARTITION} string").parquet(location)
 
 
-def compact_by_month(
-    spark: SparkSession, location: str, ddl: str, successor: str, file_bytes: int = COMPACT_FILE_BYTES
-) -> None:
+def compact_by_month(spark: SparkSession, location: str, ddl: str, successor: str) -> None:
     """Rewrite a dataset's daily files as few large ones per month in the new folder ``successor``.
 
     Readers switch over only after every month's row count has been confirmed. The daily files stay.
@@ -116,7 +120,8 @@ def compact_by_month(
         .agg(F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         .collect()
     )
-    files = {m.month: min(m.files, math.ceil(m.bytes / file_bytes)) for m in months}
+    wanted = _file_counts(spark, {m.month: m.bytes for m in months}, *MONTHLY_FILE_BYTES)
+    files = {m.month: min(m.files, wanted[m.month]) for m in months}
     monthly = _spread(daily, folder_name, files, F.xxhash64("_metadata.file_path")).withColumn(MONTH_PARTITION, month)
     monthly.sortWithinPartitions(MONTH_PARTITION, DAY_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(successor)
 

@@ -94,16 +94,6 @@ def cleanse(text: DataFrame, table: Table, fractional_seconds: bool = False) ->
     return text.withColumns({name: cleansed(F.col(name), kind) for name, kind in table.types.items()})
 
 
-def original_text_ddl(table: Table) -> str:
-    """The columns that :func:`cleanse_keeping_text` adds."""
-    return ", ".join(f"{name}_text string" for name in table.columns)
-
-
-def cleanse_keeping_text(text: DataFrame, table: Table) -> DataFrame:
-    """Like :func:`cleanse`, with each field's original in ``<column>_text`` for a quarantine."""
-    return cleanse(text.withColumns({f"{name}_text": F.col(name) for name in table.columns}), table)
-
-
 def current_rows(cleansed: DataFrame, table: Table) -> DataFrame:
     """One row per readable id; in a change feed, that with the highest ``change_id``. Id 0 is never a row."""
     for name in table.key:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.model import Table
 from starmart.operators.changes import INSERTED, OVERWRITE, UPDATED, OnMatch, changed_rows
 from starmart.operators.keys import assign_keys, highest
-from starmart.runtime import cached
+from starmart.runtime import materialized
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class Transaction(ABC):
         if table.surrogate is None or table.surrogate in rows.columns:
             self._write(table, Changes(inserts=rows))
         else:
-            with cached(table.conform(rows, without=[table.surrogate])) as new_rows:
+            with materialized(table.conform(rows, without=[table.surrogate])) as new_rows:
                 self._write(table, Changes(inserts=self._in_key_order(table, new_rows)))
 
     def upsert(self, table: Table, rows: DataFrame, on_match: OnMatch = OVERWRITE) -> None:
@@ -64,7 +64,7 @@ class Transaction(ABC):
         """
         self.create(table)
         lacking = [name for name in table.columns if name not in rows.columns or name == table.surrogate]
-        with cached(table.conform(rows, without=lacking)) as arriving:
+        with materialized(table.conform(rows, without=lacking)) as arriving:
             if self._is_empty(table):
                 new_rows = arriving.withColumns({name: F.lit(None) for name in lacking})
                 self._write(table, Changes(inserts=self._in_key_order(table, new_rows)))
@@ -72,13 +72,12 @@ class Transaction(ABC):
                 self._merge(table, arriving, on_match)
 
     def _merge(self, table: Table, arriving: DataFrame, on_match: OnMatch) -> None:
-        # Rows are stored in key order, so a range filter skips most of a large table. Finding the range also
-        # fills the cache, which tells the optimizer whether the arriving keys are few enough to broadcast.
+        # Rows are stored in key order, so a range filter skips most of a large table.
         leading = table.key[0]
         low, high = arriving.agg(F.min(leading), F.max(leading)).first()
         stored = self._stored(table).where(F.col(leading).between(F.lit(low), F.lit(high)))
 
-        with cached(changed_rows(stored, arriving, table.key, on_match)) as changed:
+        with materialized(changed_rows(stored, arriving, table.key, on_match)) as changed:
             tally = changed.groupBy("action", ORIGIN).count().collect()
             inserted, updated = (sum(n for action, _, n in tally if action == kind) for kind in (INSERTED, UPDATED))
             changes = Changes(origins={origin for _, origin, _ in tally if origin})

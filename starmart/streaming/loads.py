@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.cleansing import is_missing
 from starmart.functions.dates import date_key
-from starmart.model import CUSTOMER_FEED, DIM_CUSTOMER, DIM_FILM, LANDING_RENTAL, RENTAL, Table
+from starmart.model import CUSTOMER_FEED, DIM_CUSTOMER, DIM_FILM, LANDING_RENTAL, Table
 from starmart.operators.changes import KEEP_STORED
 from starmart.plans.customer_changes import CUSTOMER_CONTACTS, latest_edits
 from starmart.plans.facts import reject_reason
@@ -15,13 +15,13 @@ from starmart.plans.rental_feed import (
     CHANGE_DDL,
     NEWER_CHANGE_WINS,
     QUARANTINE,
+    RENTAL_VERSIONS,
     latest_versions,
     match_landed,
-    quarantine,
     unreadable_field,
+    usable_rows,
 )
-from starmart.runtime import cached
-from starmart.sources.landing import cleanse_keeping_text
+from starmart.runtime import materialized
 from starmart.sources.operational import Source
 from starmart.sources.warehouse import Warehouse, WarehouseTransaction
 from starmart.streaming.runner import StreamJob
@@ -42,10 +42,8 @@ def landing_ingest() -> StreamJob:
     def apply(transaction: WarehouseTransaction, landed: DataFrame) -> None:
         lost_return = F.col("return_date").isNull() & ~is_missing(F.col("return_date_text"))
         reason = F.coalesce(unreadable_field(), F.when(lost_return, "return_date"))
-        with cached(cleanse_keeping_text(landed, RENTAL).withColumn("reject_reason", reason)) as judged:
-            clean = CLEAN_CHANGES.conform(judged.where(F.col("reject_reason").isNull()))
+        with usable_rows(transaction, landed, reason) as clean:
             transaction.upsert(CLEAN_CHANGES, clean.distinct(), KEEP_STORED)
-            quarantine(transaction, judged)
 
     return StreamJob("landing_ingest", LANDING_RENTAL, [CLEAN_CHANGES, QUARANTINE], apply)
 
@@ -60,10 +58,10 @@ def fact_load(source: Source) -> StreamJob:
     def apply(transaction: WarehouseTransaction, landed: DataFrame) -> None:
         customers = transaction.read(DIM_CUSTOMER).select("customer_id", "customer_key")
         films = transaction.read(DIM_FILM).select("film_id", "film_key")
-        versions = match_landed(latest_versions(landed), source["inventory"], customers, films).withColumns(
-            {"date_key": date_key(F.col("rental_date")), "reject_reason": reject_reason("rental_date")}
-        )
-        transaction.upsert(LIVE_FACTS, versions, NEWER_CHANGE_WINS)
+        derived = {"date_key": date_key(F.col("rental_date")), "reject_reason": reject_reason("rental_date")}
+        with materialized(RENTAL_VERSIONS.conform(latest_versions(landed))) as versions:
+            facts = match_landed(versions, source["inventory"], customers, films).withColumns(derived)
+            transaction.upsert(LIVE_FACTS, facts, NEWER_CHANGE_WINS)
 
     return StreamJob("fact_load", LANDING_RENTAL, [LIVE_FACTS], apply)
 

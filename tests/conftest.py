@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.runtime import session_builder
+from starmart.runtime import run_each, session_builder
 from starmart.sources.database import Database, scratch_database
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.warehouse import Warehouse
@@ -18,6 +18,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any result that treats wall-clock times as instants.
@@ -43,10 +45,21 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["supplied", "awkward", "empty"])
-def tables(request) -> str:
-    """Each folder of source tables in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def on_all_tables(spark, supplied, awkward, empty) -> Callable[[Callable[[str], None]], None]:
+    """Run a check on each folder of source tables, side by side to save time."""
+
+    def run(check: Callable[[str], None]) -> None:
+        def check_naming_folder(folder: str) -> None:
+            try:
+                check(folder)
+            except Exception as error:
+                error.add_note(f"on the tables in {folder}")
+                raise
+
+        run_each(spark, check_naming_folder, [awkward, supplied, empty])
+
+    return run
 
 
 @pytest.fixture

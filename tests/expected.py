@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -53,3 +55,14 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as sorted tuples, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def exact_page_rank(nodes: Iterable[int], links: Mapping[tuple[int, int], int]) -> np.ndarray:
+    """The scores of the sorted ``nodes``, from a dense linear solve."""
+    index = {node: position for position, node in enumerate(sorted(nodes))}
+    weights = np.zeros((len(index), len(index)))
+    for (source, target), weight in links.items():
+        weights[index[source], index[target]] = weight
+    weights[weights.sum(axis=1) == 0] = 1
+    chances = weights / weights.sum(axis=1, keepdims=True)
+    return np.linalg.solve(np.eye(len(index)) - 0.85 * chances.T, np.full(len(index), 0.15) / len(index))

@@ -118,7 +118,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     customers, late_customers, films, copies = ids(40), [-7, 4, 500, 501], ids(25), ids(70)
     rentals = [rental(rental_id) for rental_id in ids(900)]
     versions = rentals[20:] + [rental(pick(rentals)[0] + pick([0, 0, 1])) for _ in range(400)]
-    links = [(film_id, pick([*categories, UNKNOWN])) for film_id in [*films, UNKNOWN] for _ in range(pick([0, 1, 2, 3]))]
+    links = [(film_id, pick([*categories, UNKNOWN])) for film_id in [*films, UNKNOWN] for _ in range(pick(range(4)))]
     edited = [link(customers + late_customers[:3], hot=True) or 1 for _ in range(200)]
     return {
         "country": [(country_id, pick(TEXTS)) for country_id in countries],

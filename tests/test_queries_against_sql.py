@@ -84,5 +84,5 @@ SQL_OF = {
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, tables):
-    assert_matches_sql(query(spark, tables), SQL_OF[query], tables)
+def test_query_matches_its_sql(spark, query, on_all_tables):
+    on_all_tables(lambda folder: assert_matches_sql(query(spark, folder), SQL_OF[query], folder))
