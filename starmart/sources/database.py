@@ -26,18 +26,27 @@ SETTINGS_PREFIX = "spark.starmart.jdbc."
 TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
-def _shift_times(rows: DataFrame, source_zone: str, target_zone: str) -> DataFrame:
-    """Cancel out that Spark hands JDBC a wall-clock time as if it were UTC, while JDBC reads it in the JVM's zone.
+def _wall_clock_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
 
-    A time that the JVM's zone skips for daylight saving cannot pass; that is an error rather than a changed value.
+
+def _times_for_jdbc(rows: DataFrame, zone: str) -> DataFrame:
+    """Cancel out that Spark hands JDBC a wall-clock time as if it were UTC, while JDBC uses the JVM's ``zone``.
+
+    A time that the zone skips for daylight saving cannot pass; that is an error rather than a changed value.
     """
-    shifted = {}
-    for name in [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]:
-        there = F.convert_timezone(F.lit(source_zone), F.lit(target_zone), name)
-        back = F.convert_timezone(F.lit(target_zone), F.lit(source_zone), there)
-        refusal = F.raise_error(f"{name} holds a time that does not exist in {source_zone}; run the JVMs in UTC")
-        shifted[name] = F.when(back != F.col(name), refusal).otherwise(there)
-    return rows.withColumns(shifted) if shifted else rows
+    for name in _wall_clock_columns(rows):
+        shifted = F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
+        is_skipped = F.convert_timezone(F.lit("UTC"), F.lit(zone), shifted) != F.col(name)
+        refusal = F.raise_error(f"{name} holds a time that does not exist in {zone}; run the JVMs in UTC")
+        rows = rows.withColumn(name, F.when(is_skipped, refusal).otherwise(shifted))
+    return rows
+
+
+def _times_from_jdbc(rows: DataFrame, zone: str) -> DataFrame:
+    for name in _wall_clock_columns(rows):
+        rows = rows.withColumn(name, F.convert_timezone(F.lit("UTC"), F.lit(zone), name))
+    return rows
 
 
 class Database:
@@ -110,13 +119,13 @@ class Database:
 
     def send(self, name: str, rows: DataFrame) -> None:
         """Insert rows from tasks. Each task commits on its own, so a retried one may insert its rows again."""
-        writer = _shift_times(rows, self._machine_zone, "UTC").repartition(self._connections).write.mode("append")
+        writer = _times_for_jdbc(rows, self._machine_zone).repartition(self._connections).write.mode("append")
         writer.jdbc(self._url, self.dialect.quote(name), properties=TRANSFER_OPTIONS | self._properties)
 
     def _scan(self, relation: str, ranges: list[str] | None) -> DataFrame:
         options = TRANSFER_OPTIONS | self._properties
         rows = self.spark.read.jdbc(self._url, relation, predicates=ranges, properties=options)
-        return _shift_times(rows, "UTC", self._machine_zone)
+        return _times_from_jdbc(rows, self._machine_zone)
 
     def _leading_key(self, name: str) -> str | None:
         with self._connect() as connection:
