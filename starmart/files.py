@@ -33,9 +33,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
-    def files(self) -> list[str]:
-        """The names of the files directly inside, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
+    def files(self) -> dict[str, int]:
+        """The names of the files directly inside, with their sizes in bytes."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries() if entry.isFile()}
 
     def folders(self) -> list[str]:
         """The names of the folders directly inside, sorted."""

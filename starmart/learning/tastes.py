@@ -11,6 +11,7 @@ from starmart.functions.arrays import literal_array
 from starmart.functions.dates import wall_clock
 from starmart.operators.clustering import fill_empty_clusters, k_means, with_center_distance
 from starmart.operators.embedding import spectral_embedding
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import first_free_slots
 from starmart.operators.timelines import Timelines, count_before
 from starmart.plans.lookups import customer_film_rentals, with_categories
@@ -80,7 +81,7 @@ def recommend(history: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
     seen = materialize(history.select("customer_id", "film_id").distinct(), "seen")
     points = spectral_embedding(seen, "customer_id", "film_id", seed=seed)
     peers = k_means(points, "customer_id", PEER_GROUPS, seed, passes=15).drop("point")
-    picks = seen.join(peers, "customer_id")
+    picks = lookup(seen, peers, "customer_id", "film_id")
     charts = _peer_charts(picks)
 
     taken = picks.join(charts, ["cluster", "film_id"])

@@ -36,7 +36,8 @@ def with_center_distance(points: DataFrame) -> DataFrame:
     center = vector_to_array(Summarizer.mean(array_to_vector(F.col("point"))))
     squares = F.zip_with("point", "center", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    centers = points.groupBy("cluster").agg(center.alias("center"))
+    # One row per cluster.
+    centers = F.broadcast(points.groupBy("cluster").agg(center.alias("center")))
     return points.join(centers, "cluster").select(*points.columns, distance.alias("distance"))
 
 

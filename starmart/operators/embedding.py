@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.draws import draw_below
+from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 
 
@@ -23,13 +24,18 @@ def spectral_embedding(
     sums = [F.sum(axis).alias(axis) for axis in axes]
     means = [F.avg(axis).alias(axis) for axis in axes]
 
+    def to_columns(rows: DataFrame) -> DataFrame:
+        return lookup(links, rows, row, column).groupBy(column).agg(*sums)
+
+    def to_rows(columns: DataFrame, aggregates: list[Column]) -> DataFrame:
+        return lookup(links, columns, column, row).groupBy(row).agg(*aggregates)
+
     signs = {axis: (draw_below(2, row, seed, axis) * 2 - 1) / F.sqrt("count") for axis in axes}
-    columns = links.join(links.groupBy(row).count().withColumns(signs), row).groupBy(column).agg(*sums)
+    columns = to_columns(links.groupBy(row).count().withColumns(signs))
     for _ in range(passes - 1):
-        rows = links.join(columns, column).groupBy(row).agg(*means)
-        columns = links.join(rows, row).groupBy(column).agg(*sums)
+        columns = to_columns(to_rows(columns, means))
 
-    rows = links.join(_orthonormal(materialize(columns, "basis"), axes), column).groupBy(row).agg(*sums)
+    rows = to_rows(_orthonormal(materialize(columns, "basis"), axes), sums)
     length = F.sqrt(sum(F.col(axis) ** 2 for axis in axes))
     # Six digits are plenty, and dropping the rest hides the order in which tasks happened to add things up.
     point = [F.round(F.coalesce(F.try_divide(axis, length), F.lit(0.0)), 6) for axis in axes]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
+from starmart.operators.joins import hot_key_salts, lookup, salted_join
 from starmart.runtime import materialize
 
 STEPS_PER_WRITE = 6
@@ -22,21 +23,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
     links = materialize(links, "components")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = materialize(_small_star(_large_star(links), like=links), "components")
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link to that node's own lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return lookup(links, lowest, "low", "high", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest among them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    joined = lookup(links, lowest, "high", "low", like=like)
+    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -59,11 +61,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     count, mean_jump = node_rows.agg(F.count("*"), F.avg("jump")).first()
     scores = node_rows.select(F.col("source").alias("node"), F.lit(1 / max(count, 1)).alias("score"))
 
+    salts = hot_key_salts(moves, "source")
     jumping, movement = mean_jump, float("inf")
     while count and movement > tolerance:
         # The mass that jumps is held fixed between writes, which leaves the fixed point where it is.
         for _ in range(STEPS_PER_WRITE):
-            scores = _walk(scores, moves, jumping / count)
+            scores = _walk(scores, moves, salts, jumping / count)
         scores = materialize(scores, "scores")
         total, jumped, moved = scores.agg(
             F.sum("score"), F.sum(F.col("score") * F.col("jump")), F.sum(F.abs(F.col("score") - F.col("previous")))
@@ -77,16 +80,17 @@ def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """Each link's ``chance``, plus one loop per node that keeps it in every step and holds its chance to ``jump``."""
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     chance = F.col("weight") / F.col("outgoing") * damping
-    follows = links.join(outgoing, "source").select("source", "target", chance.alias("chance"))
+    follows = lookup(links, outgoing, "source", "target").select("source", "target", chance.alias("chance"))
     jump = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target")).join(outgoing, "source", "left")
     return union_all([follows, loops.select("source", "target", F.lit(0.0).alias("chance"), jump.alias("jump"))])
 
 
-def _walk(scores: DataFrame, moves: DataFrame, landing: float) -> DataFrame:
+def _walk(scores: DataFrame, moves: DataFrame, salts: dict[int, int], landing: float) -> DataFrame:
     # Scores leave each step partitioned by node. Hashing them there spares the links a sort in every step.
+    sources = scores.select(F.col("node").alias("source"), "score").hint("shuffle_hash")
     return (
-        moves.join(scores.select(F.col("node").alias("source"), "score").hint("shuffle_hash"), "source")
+        salted_join(moves, sources, "source", "target", salts)
         .groupBy(F.col("target").alias("node"))
         .agg(
             (F.sum(F.col("score") * F.col("chance")) + landing).alias("score"),

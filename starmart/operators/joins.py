@@ -1,8 +1,13 @@
-"""Join a large table to a lookup table when a few keys hold much of it."""
+"""Join a large table to a lookup table of any size, when a few keys may hold much of it.
+
+Adaptive execution alone is not enough for this. It never splits a skewed join whose other side was just
+aggregated, and it learns that a joined lookup table is small only after it has shuffled the large one.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,45 +17,50 @@ from starmart.files import total_size_is_below
 from starmart.functions.arrays import literal_array
 from starmart.operators.slices import slice_count
 
-# A lookup table stored in fewer bytes is left to Spark, which broadcasts it and so never shuffles by its key.
-SMALL_TABLE_BYTES = 2 * 1024**2
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 10
+MIN_SAMPLES_PER_SLICE = 10
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join of ``rows`` to ``table`` on the integer ``key``, salted where a key is hot.
+    """An inner or left join of ``rows`` to ``table``: broadcast if that is small, else salted where a key is hot.
 
-    Hot keys are found in a sample of ``rows``, or of ``like`` if that is a cheaper table with about the same keys.
-    The sample only balances the work: the result is that of a plain join.
+    ``spread_by`` is a column that varies among the rows of one key. Hot keys are found in a sample of ``rows``,
+    or of ``like`` if that is a cheaper table with about the same keys. The result is that of a plain join.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, hot_key_salts(rows if like is None else like, key), how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether all the files that ``table`` is derived from are together below Spark's own broadcast threshold."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    threshold = int(number) * 1024 ** "bkmgtp".index(unit)
     files = table.inputFiles()
-    is_small = files and total_size_is_below(rows.sparkSession, files, SMALL_TABLE_BYTES)
-    splits = {} if is_small else hot_keys(rows if like is None else like, key)
-    return salted_join(rows, table, key, row_id, how, splits) if splits else rows.join(table, key, how)
+    return bool(files) and total_size_is_below(table.sparkSession, files, threshold)
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int | None, int]:
-    """The keys, null included, that fill more than two slices of ``rows``, with the number of slices each fills."""
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
+def hot_key_salts(rows: DataFrame, key: str) -> dict[int, int]:
+    """For the hash of each key, null included, that fills more than two slices of ``rows``: how many it fills."""
+    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
     sampled = counts.agg(F.sum("count")).scalar()
-    per_slice = F.greatest(sampled / slice_count(rows.sparkSession), F.lit(MIN_SAMPLED_ROWS))
-    hot = counts.select(key, (F.col("count") / per_slice).alias("slices")).where(F.col("slices") > 2)
-    return {value: math.ceil(slices) for value, slices in hot.collect()}
+    per_slice = F.greatest(sampled / slice_count(rows.sparkSession), F.lit(MIN_SAMPLES_PER_SLICE))
+    hot = counts.select("hash", (F.col("count") / per_slice).alias("slices")).where(F.col("slices") > 2)
+    return {key_hash: math.ceil(slices) for key_hash, slices in hot.collect()}
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str, splits: Mapping[int | None, int]
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: Mapping[int, int], how: str = "inner"
 ) -> DataFrame:
-    """Spread the rows of each key in ``splits`` over that many salts, and repeat its ``table`` rows for each."""
-    entries = [{"key": value, "salts": salts} for value, salts in splits.items() if value is not None]
-    salts_of = F.map_from_entries(literal_array(entries, "struct<key bigint, salts int>"))
-    salts = (
-        F.when(F.col(key).isin([entry["key"] for entry in entries]), salts_of[F.col(key)])
-        .when(F.col(key).isNull(), splits.get(None, 1))
-        .otherwise(1)
-    )
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", F.pmod(F.hash(row_id), salts)).join(repeated, [key, "_salt"], how).drop("_salt")
+    """Spread the rows of each hot key over its number of ``salts``, and repeat its ``table`` rows for each."""
+    if not salts:
+        return rows.join(table, key, how)
+    # Both sides must hash the same type to agree on which keys are hot.
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    salts_of = F.map_from_arrays(literal_array(list(salts), "bigint"), literal_array(list(salts.values()), "int"))
+    count = F.when(key_hash.isin(list(salts)), salts_of[key_hash]).otherwise(1)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), count)).join(repeated, [key, "_salt"], how).drop("_salt")

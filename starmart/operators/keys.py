@@ -15,8 +15,10 @@ from starmart.functions.arrays import literal_array
 from starmart.operators.slices import SLICE, slice_count, with_slice
 
 
-def with_running_offset(rows: DataFrame, order_by: str, weight: Column, name: str) -> tuple[DataFrame, int]:
-    """Add the total ``weight`` of all rows with a lower ``order_by``, and return the grand total with it.
+def with_running_offset(
+    rows: DataFrame, order_by: str, weight: Column, name: str, start: int = 0
+) -> tuple[DataFrame, int]:
+    """Add ``start`` plus the ``weight`` of all rows with a lower ``order_by``, and return the total weight with it.
 
     ``order_by`` must be numeric, unique and never null. ``rows`` is read three times, so materialize a costly one.
     """
@@ -26,17 +28,17 @@ def with_running_offset(rows: DataFrame, order_by: str, weight: Column, name: st
     sliced = with_slice(rows, F.col(order_by).cast("double"), cuts, "double")
 
     totals = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect())
-    offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts) + 1)), initial=0))
+    offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts) + 1)), initial=start))
 
     so_far = Window.partitionBy(SLICE).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.get(literal_array(offsets, "bigint"), F.col(SLICE)) + F.sum(weight).over(so_far) - weight
-    return sliced.withColumn(name, offset).drop(SLICE), offsets[-1]
+    return sliced.withColumn(name, offset).drop(SLICE), offsets[-1] - start
 
 
 def assign_keys(rows: DataFrame, order_by: str, name: str, after: int = 0) -> DataFrame:
     """Number ``rows`` from ``after + 1`` without gaps, by ascending ``order_by``."""
-    numbered, _ = with_running_offset(rows, order_by, F.lit(1), name)
-    return numbered.withColumn(name, F.col(name) + (after + 1))
+    numbered, _ = with_running_offset(rows, order_by, F.lit(1), name, start=after + 1)
+    return numbered
 
 
 def highest(rows: DataFrame, column: str) -> int:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # The frequent-items sketch errs by at most this many times the number of rows per tracked item.
 SKETCH_ERROR_FACTOR = 3.5
+# The sketches of all scan tasks are merged by this many tasks first, so that no single one receives them all.
+SKETCH_MERGERS = 256
 SLOTS_PER_PAGE = 4096
 
 
@@ -35,11 +37,13 @@ def frequent_items(rows: DataFrame, item: str, share: float, error: float) -> Da
     """
     tracked = math.ceil(SKETCH_ERROR_FACTOR / error)
     can_qualify = math.ceil(1 / (share - error))
-    sketch = F.call_function("approx_top_k", F.col(item), F.lit(can_qualify), F.lit(tracked))
     return (
         rows.where(F.col(item).isNotNull())
-        .agg(F.count("*").alias("total"), sketch.alias("top"))
-        .select("total", F.inline("top"))
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(`{item}`, {tracked}) AS sketch"))
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .where(F.col("total") > 0)
+        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {can_qualify})")))
         .where(F.col("count") >= F.col("total") * share)
         .select(F.col("item").alias(item), F.col("count").alias("estimate"))
     )

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from starmart.model import DIM_CATEGORY, DIM_CUSTOMER, DIM_FILM, LAKE_CUSTOMER, LAKE_FILM, Table
 from starmart.operators.frames import columns_first
-from starmart.plans.lookups import geography, main_categories
+from starmart.plans.lookups import main_categories, with_geography
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.warehouse import scratch_warehouse
 
 
 def direct_customers(source: Source) -> DataFrame:
-    return source["customer"].join(geography(source), "address_id")
+    return with_geography(source["customer"], source)
 
 
 def lake_customers(source: Source) -> DataFrame:
     source = source.with_blank_text()
-    return source["customer"].join(geography(source, "left"), "address_id", "left")
+    return with_geography(source["customer"], source, "left")
 
 
 def language_names(source: Source) -> DataFrame:

@@ -1,7 +1,7 @@
 """The joins through the normalised source tables that loads and reports share.
 
 Small tables are joined to each other first, so the rental table is shuffled at most once per key that it holds.
-None is forced to broadcast: Spark does that by measured size. Beyond it, the rentals of hot keys are salted.
+Each is broadcast only while its files are small; beyond that, the rows of hot keys are salted.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ from starmart.operators.joins import lookup
 from starmart.sources.operational import Source
 
 
-def geography(source: Source, how: str = "inner") -> DataFrame:
-    """Each address with its city and country. With ``how="left"``, addresses with a broken link stay."""
+def with_geography(customers: DataFrame, source: Source, how: str = "inner") -> DataFrame:
+    """Follow each customer's ``address_id`` to an address, city and country.
+
+    With ``how="left"``, a customer with a broken link stays, with nulls from that link on.
+    """
     cities = source["city"].join(source["country"], "country_id", how)
-    return source["address"].join(cities, "city_id", how)
+    places = lookup(source["address"], cities, "city_id", "address_id", how)
+    return lookup(customers, places, "address_id", "customer_id", how)
 
 
 def category_links(source: Source) -> DataFrame:
@@ -47,7 +51,7 @@ def with_copy(rentals: DataFrame, source: Source, attribute: str) -> DataFrame:
 
 def with_film_details(rentals: DataFrame, source: Source, details: DataFrame) -> DataFrame:
     """Each rental once for every row of ``details`` that has its copy's ``film_id``."""
-    copies = source["inventory"].select("inventory_id", "film_id").join(details, "film_id")
+    copies = lookup(source["inventory"].select("inventory_id", "film_id"), details, "film_id", "inventory_id")
     return lookup(rentals, copies, "inventory_id", "rental_id")
 
 

@@ -11,9 +11,10 @@ from starmart.functions.dates import date_key, day_of
 from starmart.model import LAKE_STAR, MAX_LENGTHS, Table
 from starmart.operators.constraints import Constraints, count_violations, missing_parents
 from starmart.operators.frames import union_all
+from starmart.operators.joins import lookup
 from starmart.plans.dimensions import language_names
 from starmart.plans.lake_load import refresh_star
-from starmart.plans.lookups import category_links, geography
+from starmart.plans.lookups import category_links, with_geography
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.transactions import Store
 from starmart.sources.warehouse import scratch_warehouse
@@ -45,12 +46,12 @@ def staged_tables(source: Source) -> dict[str, DataFrame]:
     categories = category_links(source).join(source["category"], "category_id")
     rentals = source["rental"].withColumn("date_key", date_key(day_of("rental_date")))
     return {
-        "dim_customer": customers.join(geography(source, "left"), "address_id", "left"),
+        "dim_customer": with_geography(customers, source, "left"),
         "dim_film": source["film"]
         .join(language_names(source), "language_id", "left")
         .join(categories.select("film_id", F.col("name").alias("category")), "film_id", "left"),
         "dim_date": rentals.select("date_key").dropna().distinct(),
-        "fact_rentals": rentals.join(source["inventory"], "inventory_id", "left"),
+        "fact_rentals": lookup(rentals, source["inventory"], "inventory_id", "rental_id", "left"),
     }
 
 

@@ -105,15 +105,16 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     )
     traits = customers.select("customer_id", F.explode(own_traits).alias("trait")).dropna()
     shared = traits.groupBy("trait").agg(F.min("customer_id").alias("lowest"), F.count("*").alias("accounts"))
-    links = traits.join(shared.where(F.col("accounts") > 1), "trait").select("customer_id", "lowest")
+    links = lookup(traits, shared.where(F.col("accounts") > 1), "trait", "customer_id")
 
-    members = connected_components(links).toDF("customer_id", "cluster_id")
+    members = connected_components(links.select("customer_id", "lowest")).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    return (
-        customers.join(members, "customer_id", "left")
-        .select("customer_id", F.coalesce("cluster_id", "customer_id").alias("cluster_id"))
-        .join(sizes, "cluster_id", "left")
-        .select("customer_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
+    roots = sizes.withColumn("customer_id", F.col("cluster_id"))
+    linked = lookup(members, sizes, "cluster_id", "customer_id").unionByName(roots)
+    return customers.join(linked, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
 
 

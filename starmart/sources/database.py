@@ -7,7 +7,7 @@ transaction, so neither a retried task nor a retried job can double a row or lea
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
@@ -23,6 +23,7 @@ from starmart.sources.dialects import dialect_of
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
+DEFAULT_CONNECTIONS = 8
 TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
@@ -50,13 +51,21 @@ def _times_from_jdbc(rows: DataFrame, zone: str) -> DataFrame:
 
 
 class Database:
-    """A database at a JDBC ``url``. ``properties`` hold the login, and ``connections`` caps parallel transfers."""
+    """The tables of a database at a JDBC ``url`` whose names start with ``table_prefix``.
+
+    ``properties`` hold the login, and ``connections`` caps the parallel transfers of each table.
+    """
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        connections: int = DEFAULT_CONNECTIONS,
+        table_prefix: str = "",
     ) -> None:
         self.spark = spark
-        self.dialect = dialect_of(url)
+        self.dialect = dialect_of(url, table_prefix)
         self._url = url
         self._properties = {**self.dialect.connection_properties, **(properties or {})}
         self._connections = connections
@@ -71,7 +80,7 @@ class Database:
 
     def read_table(self, name: str) -> DataFrame:
         """Every row and column of a table, in parallel if its primary key starts with an integer."""
-        return self._scan(self.dialect.quote(name), self._key_ranges(name))
+        return self._scan(self.dialect.table(name), self._key_ranges(name))
 
     def read_query(self, query: str, split_like: str | None = None) -> DataFrame:
         """The answer to a query that the database runs itself.
@@ -82,12 +91,11 @@ class Database:
 
     def bulk_load(self, table: Table, rows: DataFrame) -> None:
         """Create a table from complete rows. It is indexed after the load and appears only when it is whole."""
-        quote = self.dialect.quote
         with self._staging_area() as staging:
-            name = quote(staging.stage(table, rows))
+            name = self.dialect.table(staging.stage(table, rows))
             self.execute(
                 *[f"ALTER TABLE {name} ADD {constraint}" for constraint in self.dialect.key_constraints(table)],
-                f"RENAME TABLE {name} TO {quote(table.name)}",
+                f"RENAME TABLE {name} TO {self.dialect.table(table.name)}",
             )
 
     @contextmanager
@@ -115,12 +123,18 @@ class Database:
     def table_names(self) -> list[str]:
         with self._connect() as connection:
             found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
-            return [found.getString("TABLE_NAME") for _ in iter(found.next, False)]
+            names = [found.getString("TABLE_NAME") for _ in iter(found.next, False)]
+        prefix = self.dialect.table_prefix
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def send(self, name: str, rows: DataFrame) -> None:
-        """Insert rows from tasks. Each task commits on its own, so a retried one may insert its rows again."""
-        writer = _times_for_jdbc(rows, self._machine_zone).repartition(self._connections).write.mode("append")
-        writer.jdbc(self._url, self.dialect.quote(name), properties=TRANSFER_OPTIONS | self._properties)
+    def send(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows from tasks, in ``key`` order, which is the cheapest for the indexes they will end up in.
+
+        Each task commits on its own, so a retried one may insert its rows again.
+        """
+        ordered = rows.repartitionByRange(self._connections, *key).sortWithinPartitions(*key)
+        writer = _times_for_jdbc(ordered, self._machine_zone).write.mode("append")
+        writer.jdbc(self._url, self.dialect.table(name), properties=TRANSFER_OPTIONS | self._properties)
 
     def _scan(self, relation: str, ranges: list[str] | None) -> DataFrame:
         options = TRANSFER_OPTIONS | self._properties
@@ -134,7 +148,7 @@ class Database:
 
     def _key_ranges(self, name: str) -> list[str] | None:
         """Conditions that cut a table into parts with equally many rows, whatever the gaps between its keys."""
-        table, column = self.dialect.quote(name), self._leading_key(name)
+        table, column = self.dialect.table(name), self._leading_key(self.dialect.table_prefix + name)
         if column is None or not isinstance(self._scan(table, None).schema[column].dataType, IntegralType):
             return None
         key = self.dialect.quote(column)
@@ -188,21 +202,21 @@ class StagingArea:
         database.execute(database.dialect.create_table(table, name, with_keys=False))
         self._names.append(name)
         rows = table.conform(rows)
-        database.send(name, rows)
-        while database.number(f"SELECT COUNT(*) FROM {database.dialect.quote(name)}") > expected:
+        database.send(name, rows, table.key)
+        while database.number(f"SELECT COUNT(*) FROM {database.dialect.table(name)}") > expected:
             self._remove_repeats(table, name)
             stored_keys = database.read_table(name).select(*table.key)
-            database.send(name, table.conform(rows.join(stored_keys, list(table.key), "left_anti")))
+            database.send(name, table.conform(rows.join(stored_keys, list(table.key), "left_anti")), table.key)
         return name
 
     def drop(self) -> None:
         for name in set(self._names).intersection(self._database.table_names()):
-            self._database.execute(f"DROP TABLE {self._database.dialect.quote(name)}")
+            self._database.execute(f"DROP TABLE {self._database.dialect.table(name)}")
 
     def _remove_repeats(self, table: Table, name: str) -> None:
         """Delete all copies of the rows that a task committed just before it was lost and run again."""
         dialect = self._database.dialect
-        staging, leading, key = dialect.quote(name), dialect.quote(table.key[0]), dialect.quote_all(table.key)
+        staging, leading, key = dialect.table(name), dialect.quote(table.key[0]), dialect.quote_all(table.key)
         repeats = f"(SELECT {leading} FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1) repeats"
         self._database.execute(f"DELETE FROM {staging} WHERE {leading} IN (SELECT {leading} FROM {repeats})")
 
@@ -211,6 +225,7 @@ class DatabaseTransaction(Transaction):
     """Stages rows at once and keeps the statements that will apply them."""
 
     def __init__(self, database: Database, staging: StagingArea) -> None:
+        super().__init__(last_keys={})
         self._database, self._dialect, self._staging = database, database.dialect, staging
         self._cleared: list[Table] = []
         self._writes: list[tuple[Table, str]] = []
@@ -225,7 +240,7 @@ class DatabaseTransaction(Transaction):
         """Facts are deleted first and written last, so foreign keys hold throughout."""
         cleared = sorted(self._cleared, key=lambda table: not table.parents)
         writes = sorted(self._writes, key=lambda write: bool(write[0].parents))
-        return [f"DELETE FROM {self._dialect.quote(table.name)}" for table in cleared] + [sql for _, sql in writes]
+        return [f"DELETE FROM {self._dialect.table(table.name)}" for table in cleared] + [sql for _, sql in writes]
 
     def _stored(self, table: Table) -> DataFrame:
         return self._database.read(table).withColumn(ORIGIN, F.lit(None).cast("string"))
@@ -233,7 +248,7 @@ class DatabaseTransaction(Transaction):
     def _is_empty(self, table: Table) -> bool:
         if any(written == table for written, _ in self._writes):
             raise ValueError(f"{table.name} was already written in this transaction")
-        any_row = self._dialect.one_row(f"SELECT 1 FROM {self._dialect.quote(table.name)}")
+        any_row = self._dialect.one_row(f"SELECT 1 FROM {self._dialect.table(table.name)}")
         return table in self._cleared or self._database.number(any_row) is None
 
     def _clear(self, table: Table) -> None:
@@ -246,7 +261,7 @@ class DatabaseTransaction(Transaction):
             self._writes.append((table, self._dialect.update_from(table, self._staging.stage(table, changes.updates))))
 
 
-def configured_database(spark: SparkSession, role: str) -> Database:
+def configured_database(spark: SparkSession, role: str, table_prefix: str = "") -> Database:
     """The database that the session names under ``spark.starmart.jdbc.<role>.``.
 
     The settings there are ``url``, optionally ``connections``, and any connection property, such as ``user``.
@@ -255,17 +270,17 @@ def configured_database(spark: SparkSession, role: str) -> Database:
     settings = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
     if "url" not in settings:
         raise ValueError(f"set {prefix}url to a database that all executors can reach")
-    url, connections = settings.pop("url"), int(settings.pop("connections", 8))
-    return Database(spark, url, settings, connections)
+    url, connections = settings.pop("url"), int(settings.pop("connections", DEFAULT_CONNECTIONS))
+    return Database(spark, url, settings, connections, table_prefix)
 
 
 def scratch_database(spark: SparkSession) -> Database:
-    """The session's ``scratch`` database; in a local session that names none, a new embedded one.
+    """Fresh table names in the session's ``scratch`` database or, in a local session without one, an embedded one.
 
     An embedded database needs no server, but only this process can see it.
     """
     if not is_local(spark) or spark.conf.get(f"{SETTINGS_PREFIX}scratch.url", None):
-        return configured_database(spark, "scratch")
+        return configured_database(spark, "scratch", table_prefix=f"t{uuid4().hex[:12]}_")
     folder = urlparse(scratch_folder(spark, "database")).path
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     return Database(spark, f"jdbc:derby:{folder}/tables;create=true", connections=4)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import Table
 from starmart.operators.changes import INSERTED, OVERWRITE, UPDATED, OnMatch, changed_rows
-from starmart.operators.keys import assign_keys, highest
+from starmart.operators.keys import highest, with_running_offset
 from starmart.runtime import materialized
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,10 @@ class Transaction(ABC):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, last_keys: dict[str, int]) -> None:
+        """``last_keys`` holds each table's highest surrogate key where it is known, and is kept up to date."""
+        self._last_keys = last_keys
+
     @abstractmethod
     def create(self, *tables: Table) -> None:
         """Create each table unless it exists."""
@@ -51,6 +55,7 @@ class Transaction(ABC):
         """Add ``rows``. Unless they bring surrogate keys, they get the next ones by ascending natural key."""
         self.create(table)
         if table.surrogate is None or table.surrogate in rows.columns:
+            self._last_keys.pop(table.name, None)
             self._write(table, Changes(inserts=rows))
         else:
             with materialized(table.conform(rows, without=[table.surrogate])) as new_rows:
@@ -93,8 +98,13 @@ class Transaction(ABC):
         """Arrange rows by natural key, and number them if the table has a surrogate key."""
         if table.surrogate is None:
             return new_rows.orderBy(*table.key)
-        after = 0 if self._is_empty(table) else highest(self._stored(table), table.surrogate)
-        return assign_keys(new_rows, *table.key, table.surrogate, after)
+        if self._is_empty(table):
+            last = 0
+        else:
+            last = self._last_keys.get(table.name) or highest(self._stored(table), table.surrogate)
+        numbered, count = with_running_offset(new_rows, *table.key, F.lit(1), table.surrogate, start=last + 1)
+        self._last_keys[table.name] = last + count
+        return numbered
 
     @abstractmethod
     def _stored(self, table: Table) -> DataFrame:

@@ -7,7 +7,8 @@ latest commit. Files are never changed or removed, so a DataFrame that was opene
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -23,14 +24,22 @@ from starmart.operators.frames import empty_frame, union_all
 from starmart.runtime import scratch_folder
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
+MAX_SMALL_FILES = 32
+SMALL_FILE_BYTES = 8 * 1024**2
+MERGED_FILE_BYTES = 32 * 1024**2
+
 
 @dataclass
 class Commit:
-    """One state of the warehouse. ``marks`` are notes that jobs keep with the data, such as the last batch applied."""
+    """One state of the warehouse: per table its columns, its files with their sizes and its highest surrogate key.
+
+    ``marks`` are notes that jobs keep with the data, such as the last batch applied.
+    """
 
     version: int = 0
     schemas: dict[str, str] = field(default_factory=dict)
-    files: dict[str, list[str]] = field(default_factory=dict)
+    files: dict[str, dict[str, int]] = field(default_factory=dict)
+    last_keys: dict[str, int] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
 
@@ -46,7 +55,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._commits = self.root / "_commits"
         names = [name for name in self._commits.files() if name.endswith(".json")]
-        self._latest = Commit(**self._commits.read_json(names[-1])) if names else Commit()
+        self._latest = Commit(**self._commits.read_json(max(names))) if names else Commit()
 
     def latest(self) -> Commit:
         while self._commits.holds(name := _commit_name(self._latest.version + 1)):
@@ -83,7 +92,7 @@ class Snapshot:
             raise LookupError(f"the warehouse at {self._root} has no table {table.name}")
         return self._scan(table, self._commit.files[table.name])
 
-    def _scan(self, table: Table, files: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, files: Collection[str]) -> DataFrame:
         if not files:
             return empty_frame(self._spark, table.ddl)
         return self._spark.read.schema(table.ddl).parquet(*[f"{self._root}/{path}" for path in files])
@@ -93,7 +102,8 @@ class WarehouseTransaction(Snapshot, Transaction):
     """The next commit in the making. Reading from it shows its own writes."""
 
     def __init__(self, warehouse: Warehouse, before: Commit, after: Commit) -> None:
-        super().__init__(warehouse, after)
+        Snapshot.__init__(self, warehouse, after)
+        Transaction.__init__(self, after.last_keys)
         self._before = before
 
     def create(self, *tables: Table) -> None:
@@ -101,7 +111,7 @@ class WarehouseTransaction(Snapshot, Transaction):
             stored_ddl = self._commit.schemas.setdefault(table.name, table.ddl)
             if stored_ddl != table.ddl:
                 raise ValueError(f"{table.name} is stored with other columns: {stored_ddl}")
-            self._commit.files.setdefault(table.name, [])
+            self._commit.files.setdefault(table.name, {})
 
     def turnover(self, table: Table) -> tuple[DataFrame, DataFrame]:
         """The rows that this transaction took out of a table and those it put in.
@@ -119,22 +129,37 @@ class WarehouseTransaction(Snapshot, Transaction):
 
     def _clear(self, table: Table) -> None:
         self._commit.schemas[table.name] = table.ddl
-        self._commit.files[table.name] = []
+        self._commit.files[table.name] = {}
 
     def _write(self, table: Table, changes: Changes) -> None:
-        """Write one new folder. Of the stored files, only those that hold an updated row are written again."""
-        stored = self._commit.files[table.name]
+        """Of the stored files, only those that hold an updated row are written again."""
+        outdated = [path for path in self._commit.files[table.name] if basename(path) in changes.origins]
+        self._merge_small_files(table, but_for=outdated)
         parts = [] if changes.inserts is None else [changes.inserts]
         if changes.updates is not None:
-            outdated = self._scan(table, [path for path in stored if basename(path) in changes.origins])
-            parts.append(outdated.join(changes.updates.select(*table.key), list(table.key), "left_anti"))
-            parts.append(changes.updates.hint("rebalance"))
-
-        path = f"{table.name}/{self._before.version + 1}-{uuid4().hex}"
-        folder = self._root / path
-        union_all(map(table.conform, parts)).write.parquet(str(folder))
-        written = [f"{path}/{name}" for name in folder.files() if name.endswith(".parquet")]
-        self._commit.files[table.name] = [path for path in stored if basename(path) not in changes.origins] + written
+            parts.append(self._scan(table, outdated).join(changes.updates, list(table.key), "left_anti"))
+            parts.append(changes.updates)
+        self._swap_files(table, outdated, union_all(map(table.conform, parts)))
+
+    def _merge_small_files(self, table: Table, but_for: Collection[str]) -> None:
+        """Keep frequent small writes, such as a stream's, from piling up files."""
+        sizes = self._commit.files[table.name]
+        small = sorted({path for path, size in sizes.items() if size < SMALL_FILE_BYTES}.difference(but_for))
+        if len(small) >= MAX_SMALL_FILES:
+            count = math.ceil(sum(sizes[path] for path in small) / MERGED_FILE_BYTES)
+            merged = self._scan(table, small).repartitionByRange(count, *table.key).sortWithinPartitions(*table.key)
+            self._swap_files(table, small, merged)
+
+    def _swap_files(self, table: Table, outdated: Collection[str], rows: DataFrame) -> None:
+        """Write ``rows`` to a new folder and list its files in place of the ``outdated`` ones."""
+        folder = f"{table.name}/{self._before.version + 1}-{uuid4().hex}"
+        rows.write.parquet(f"{self._root}/{folder}")
+        listed = self._commit.files[table.name]
+        for path in outdated:
+            del listed[path]
+        for name, size in (self._root / folder).files().items():
+            if name.endswith(".parquet"):
+                listed[f"{folder}/{name}"] = size
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

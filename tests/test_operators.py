@@ -15,7 +15,7 @@ from starmart.operators.changes import net_counts, one_per_key
 from starmart.operators.clustering import fill_empty_clusters
 from starmart.operators.constraints import Constraints, count_violations
 from starmart.operators.graphs import connected_components, page_rank
-from starmart.operators.joins import hot_keys, lookup
+from starmart.operators.joins import fits_broadcast, hot_key_salts, lookup
 from starmart.operators.keys import assign_keys, with_running_offset
 from starmart.operators.ranking import SLOTS_PER_PAGE, first_free_slots, frequent_items
 from starmart.operators.sampling import draw_member, draw_weighted
@@ -85,8 +85,8 @@ def test_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, configure, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1100)
     rows = spark.range(60_000).withColumn("key", key)
-    table = spark.range(1500).select((F.col("id") % 1000).alias("key"), F.col("id").alias("value"))
-    assert hot_keys(rows, "key").keys() == {7, None}
+    table = spark.range(1500).select((F.col("id") % 1000).cast("int").alias("key"), F.col("id").alias("value"))
+    assert len(hot_key_salts(rows, "key")) == 2
 
     salted, plain = lookup(rows, table, "key", "id", how), rows.join(table, "key", how)
     assert salted.columns == plain.columns
@@ -94,6 +94,13 @@ def test_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, configure, how):
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("64k", True), ("100", False), ("-1", False)])
+def test_only_tables_of_known_small_size_are_broadcast(spark, source, configure, threshold, fits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert fits_broadcast(source["city"].join(source["country"], "country_id")) == fits
+    assert not fits_broadcast(spark.range(10))
+
+
 def test_weighted_draws_follow_the_weights_under_any_partitioning(spark, frame):
     weights = frame("key bigint, weight bigint", [(-1, 3), (0, 1), (5, 0)])
     draws = spark.range(4000)

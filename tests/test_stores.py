@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starmart.model import Table
 from starmart.operators.changes import KEEP_STORED, OnMatch
-from starmart.sources.database import Database, configured_database
+from starmart.sources.database import Database, configured_database, scratch_database
 from starmart.sources.dialects import dialect_of
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import MAX_SMALL_FILES, Warehouse
 from tests.expected import rows_of
 
 ITEMS = Table("items", "item_key bigint, id bigint, name string, version int", ("id",), surrogate="item_key")
@@ -76,6 +76,23 @@ def test_an_update_rewrites_only_the_files_it_touches(warehouse, upsert):
     assert rows_of(earlier_reader.select("name")) == [("a",), ("b",), ("c",)]
 
 
+def test_small_files_do_not_pile_up(warehouse, frame):
+    rows = frame(EVENTS.ddl, [(n, None) for n in range(200)])
+    for part in (rows.where("id > 0").repartition(MAX_SMALL_FILES), rows.where("id = 0")):
+        with warehouse.transaction() as transaction:
+            transaction.append(EVENTS, part)
+    assert len(warehouse.latest().files[EVENTS.name]) == 2
+    assert rows_of(warehouse.read(EVENTS)) == rows_of(rows)
+
+
+def test_keys_continue_behind_those_that_rows_brought_along(store, upsert, frame):
+    upsert(store, [(10, "a", 1)])
+    with store.transaction() as transaction:
+        transaction.append(ITEMS, frame(ITEMS.ddl, [(50, 20, "b", 1)]))
+    upsert(store, [(30, "c", 1)])
+    assert rows_of(store.read(ITEMS).select("item_key")) == [(1,), (50,), (51,)]
+
+
 @pytest.mark.parametrize("rows", [[(10, None, 1)], []], ids=["same rows", "no rows"])
 def test_an_upsert_without_effect_commits_nothing(warehouse, upsert, rows):
     upsert(warehouse, [(10, None, 1)])
@@ -110,9 +127,9 @@ def test_a_statement_that_the_database_refuses_undoes_the_others(database, upser
 def test_rows_of_a_retried_task_are_stored_once(database, frame, monkeypatch):
     send = Database.send
 
-    def send_some_twice(self, name, rows):
+    def send_some_twice(self, name, rows, key):
         monkeypatch.undo()
-        send(self, name, rows.union(rows.where("id < 5")))
+        send(self, name, rows.union(rows.where("id < 5")), key)
 
     monkeypatch.setattr(Database, "send", send_some_twice)
     rows = [(n, None) for n in range(20)]
@@ -164,6 +181,14 @@ def test_connection_settings_come_from_the_session(spark, configure, tmp_path):
     assert configured_database(spark, "shop").table_names() == []
 
 
+def test_scratch_runs_in_one_database_do_not_meet(spark, configure, frame, tmp_path):
+    configure({"spark.starmart.jdbc.scratch.url": f"jdbc:derby:{tmp_path}/shared;create=true"})
+    for run in range(2):
+        database = scratch_database(spark)
+        database.bulk_load(EVENTS, frame(EVENTS.ddl, [(run, None)]))
+        assert database.table_names() == [EVENTS.name] and rows_of(database.read(EVENTS)) == [(run, None)]
+
+
 def test_mysql_statements():
     mysql = dialect_of("jdbc:mysql://host.example/shop")
     assert mysql.update_from(ITEMS, "new") == (
