@@ -1,7 +1,7 @@
 """Gap-free numbering and running totals over a whole table, without sending it through one task.
 
-The ordering column is cut at its quantiles. Each slice is totalled, the totals become constant offsets, and a
-window inside each slice does the rest.
+The table is cut into id ranges. Each slice is totalled, the totals become constant offsets, and a window inside
+each slice does the rest.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import literal_array
-from starmart.operators.slices import SLICE, slice_count, with_slice
+from starmart.operators.slices import SLICE, SLICES_PER_TASK, sample_cuts, slice_count, with_slice
+
+# A task sorts this many rows in an instant, so slices that cannot hold more need no balancing.
+TRIVIAL_SLICE_ROWS = 50_000
 
 
 def with_running_offset(
@@ -20,19 +23,25 @@ def with_running_offset(
 ) -> tuple[DataFrame, int]:
     """Add ``start`` plus the ``weight`` of all rows with a lower ``order_by``, and return the total weight with it.
 
-    ``order_by`` must be numeric, unique and never null. ``rows`` is read three times, so materialize a costly one.
+    ``order_by`` is an integer id, unique and never null. ``rows`` is read repeatedly, so materialize a costly one.
     """
-    slices = slice_count(rows.sparkSession)
-    quantiles = rows.approxQuantile(order_by, [cut / slices for cut in range(1, slices)], 0.25 / slices)
-    cuts = sorted(set(quantiles))
-    sliced = with_slice(rows, F.col(order_by).cast("double"), cuts, "double")
-
+    sliced = _sliced_by_id(rows, order_by)
     totals = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect())
-    offsets = list(accumulate((totals.get(index, 0) for index in range(len(cuts) + 1)), initial=start))
+    offsets = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=start))
 
     so_far = Window.partitionBy(SLICE).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.get(literal_array(offsets, "bigint"), F.col(SLICE)) + F.sum(weight).over(so_far) - weight
-    return sliced.withColumn(name, offset).drop(SLICE), offsets[-1] - start
+    offset = F.get(literal_array(offsets, "bigint"), SLICE) + F.sum(weight).over(so_far) - weight
+    return sliced.withColumn(name, offset).drop(SLICE), sum(totals.values())
+
+
+def _sliced_by_id(rows: DataFrame, name: str) -> DataFrame:
+    """Unique ids cannot crowd a narrow range, so dense ones are cut evenly. Sparse ones are cut where a sample says."""
+    count, low, high = rows.selectExpr("count(*)", f"coalesce(min({name}), 0)", f"coalesce(max({name}), 0)").first()
+    slices = slice_count(rows.sparkSession)
+    width = (high - low) // slices + 1
+    if width <= max(TRIVIAL_SLICE_ROWS, count / slices * SLICES_PER_TASK):
+        return rows.withColumn(SLICE, F.expr(f"int(({name} - {low}L) div {width})"))
+    return with_slice(rows, [name], sample_cuts(rows.select(name), count))
 
 
 def assign_keys(rows: DataFrame, order_by: str, name: str, after: int = 0) -> DataFrame:

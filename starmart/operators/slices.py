@@ -1,11 +1,14 @@
-"""Cut an ordered table into consecutive slices, so that a window over it can run in many tasks."""
+"""Cut an ordered table into consecutive slices, so that a window over it can run in many tasks.
+
+A row's slice depends on nothing but the row and some constants, so a retried task slices exactly as the lost one
+did. Where the cuts lie only balances the work; it never changes a result.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import literal_array
@@ -14,22 +17,33 @@ from starmart.runtime import task_count
 SLICE = "_slice"
 # Slices reach tasks by hash; having several per task evens out the collisions.
 SLICES_PER_TASK = 8
+# Bounds what is collected and what a plan holds as constants, on a cluster of any size.
+MAX_SLICES = 2**15
+SAMPLES_PER_SLICE = 20
 
 
 def slice_count(spark: SparkSession) -> int:
-    return SLICES_PER_TASK * task_count(spark)
+    return min(SLICES_PER_TASK * task_count(spark), MAX_SLICES)
+
+
+def sample_cuts(positions: DataFrame, row_count: int) -> list[Row]:
+    """About :func:`slice_count` evenly spaced rows of ``positions`` in ascending order, nulls first."""
+    wanted = SAMPLES_PER_SLICE * slice_count(positions.sparkSession)
+    sample = positions.sample(wanted / max(row_count, wanted), seed=0).collect()
+    sample.sort(key=lambda row: [(value is not None, value) for value in row])
+    return sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
 
 
-def with_slice(rows: DataFrame, position: Column, cuts: Sequence[Any], position_type: str) -> DataFrame:
-    """Add ``SLICE``, the number of the ascending ``cuts`` that lie below a row's ``position``; 0 for null.
+def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row], only: Column | None = None) -> DataFrame:
+    """Add ``SLICE``, the number of ``cuts`` that lie before a row in ``order``; 0 where ``only`` does not hold.
 
-    It depends on nothing but the row, so a retried task slices exactly as the lost one did. Each step of the
-    binary search is a projection of its own, which keeps the search inside generated code.
+    Each step of the binary search is a projection of its own, which keeps the search inside generated code.
     """
-    rows = rows.withColumn(SLICE, F.lit(0))
     if not cuts:
-        return rows
-    rows = rows.withColumns({"_position": position, "_cuts": literal_array(cuts, position_type)})
+        return rows.withColumn(SLICE, F.lit(0))
+    position = F.struct(*order) if only is None else F.when(only, F.struct(*order))
+    table = literal_array([cut.asDict() for cut in cuts], rows.select(*order).schema.simpleString())
+    rows = rows.withColumns({SLICE: F.lit(0), "_position": position, "_cuts": table})
     for power in reversed(range(len(cuts).bit_length())):
         further = f"{SLICE} + {2**power}"
         rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, {SLICE})"))

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import FEEDS, SOURCE_TABLES
+from starmart.runtime import materialize
 from starmart.sources.database import Database
 
 DECLARED = SOURCE_TABLES | FEEDS
@@ -47,7 +48,11 @@ def parquet_source(spark: SparkSession, folder: str, declared: bool = True) -> S
 
 
 def database_source(database: Database, declared: bool = True) -> Source:
-    """The tables of a relational database, each read over several connections."""
+    """The tables of a relational database, each read over several connections.
+
+    A declared table is extracted to scratch space once. A load then sees one state of it however often it reads
+    it, and spares the database the repeated scans.
+    """
     if declared:
-        return Source(database.spark, lambda name: database.read(DECLARED[name]))
+        return Source(database.spark, lambda name: materialize(database.read(DECLARED[name]), name))
     return Source(database.spark, database.read_table)

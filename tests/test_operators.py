@@ -6,7 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,6 +33,8 @@ def largest_task_share(rows) -> float:
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(ids=ANY_IDS)
+@example(ids=set(range(-(2**63), -(2**63) + 300, 3)))
+@example(ids={-(2**63), *range(3000), 2**63 - 1})
 def test_keys_follow_the_ids_without_gaps(frame, ids):
     rows = frame("id bigint", [(value,) for value in ids]).repartition(3)
     assert rows_of(assign_keys(rows, "id", "key", after=10)) == list(zip(sorted(ids), count(11)))
