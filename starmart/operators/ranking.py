@@ -41,8 +41,9 @@ def frequent_items(rows: DataFrame, item: str, share: float, error: float) -> Da
         rows.where(F.col(item).isNotNull())
         .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(`{item}`, {tracked}) AS sketch"))
+        # Spark fails to combine sketches in a task that has none, and only a grouped aggregation skips such tasks.
+        .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .where(F.col("total") > 0)
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {can_qualify})")))
         .where(F.col("count") >= F.col("total") * share)
         .select(F.col("item").alias(item), F.col("count").alias("estimate"))

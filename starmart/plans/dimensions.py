@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import DIM_CATEGORY, DIM_CUSTOMER, DIM_FILM, LAKE_CUSTOMER, LAKE_FILM, Table
 from starmart.operators.frames import columns_first
+from starmart.operators.joins import lookup
 from starmart.plans.lookups import main_categories, with_geography
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.warehouse import scratch_warehouse
@@ -25,12 +26,13 @@ def lake_customers(source: Source) -> DataFrame:
     return with_geography(source["customer"], source, "left")
 
 
-def language_names(source: Source) -> DataFrame:
-    return source["language"].select("language_id", F.col("name").alias("language"))
+def films_with_language(source: Source, how: str) -> DataFrame:
+    names = source["language"].select("language_id", F.col("name").alias("language"))
+    return lookup(source["film"], names, "language_id", "film_id", how)
 
 
 def _films(source: Source, how: str) -> DataFrame:
-    return source["film"].join(language_names(source), "language_id", how).join(main_categories(source), "film_id", how)
+    return films_with_language(source, how).join(main_categories(source), "film_id", how)
 
 
 def direct_films(source: Source) -> DataFrame:

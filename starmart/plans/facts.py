@@ -20,7 +20,7 @@ def match_rentals(
     """
     found = F.lit(True)
     stock = copies.select("inventory_id", "film_id", found.alias("has_copy"))
-    stock = stock.join(films.withColumn("has_film", found), "film_id", how)
+    stock = lookup(stock, films.withColumn("has_film", found), "film_id", "inventory_id", how)
     stocked = lookup(rentals, stock, "inventory_id", "rental_id", how)
     return lookup(stocked, customers.withColumn("has_customer", found), "customer_id", "rental_id", how, like=rentals)
 

@@ -12,7 +12,7 @@ from starmart.model import LAKE_STAR, MAX_LENGTHS, Table
 from starmart.operators.constraints import Constraints, count_violations, missing_parents
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
-from starmart.plans.dimensions import language_names
+from starmart.plans.dimensions import films_with_language
 from starmart.plans.lake_load import refresh_star
 from starmart.plans.lookups import category_links, with_geography
 from starmart.sources.operational import Source, parquet_source
@@ -43,13 +43,11 @@ STAGING_CONSTRAINTS = {
 def staged_tables(source: Source) -> dict[str, DataFrame]:
     """Everything that is on its way into the star, before any row is merged, shortened or dropped."""
     customers = union_all([source["customer"], source["customer_feed"]])
-    categories = category_links(source).join(source["category"], "category_id")
+    categories = category_links(source).join(source["category"], "category_id").withColumnRenamed("name", "category")
     rentals = source["rental"].withColumn("date_key", date_key(day_of("rental_date")))
     return {
         "dim_customer": with_geography(customers, source, "left"),
-        "dim_film": source["film"]
-        .join(language_names(source), "language_id", "left")
-        .join(categories.select("film_id", F.col("name").alias("category")), "film_id", "left"),
+        "dim_film": films_with_language(source, "left").join(categories, "film_id", "left"),
         "dim_date": rentals.select("date_key").dropna().distinct(),
         "fact_rentals": lookup(rentals, source["inventory"], "inventory_id", "rental_id", "left"),
     }

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cleansing import full_name
+from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_keys
 from starmart.reports.star import Star
 from starmart.sources.operational import parquet_source
@@ -55,7 +56,7 @@ def count_cube(star: Star) -> DataFrame:
     country, so distinct counts add up across countries and only the other two columns need a large cube.
     """
     quarter = F.concat(F.year("rental_date"), F.lit("-Q"), F.quarter("rental_date"))
-    facts = star.facts.join(star.films.select("film_key", "category"), "film_key")
+    facts = lookup(star.facts, star.films.select("film_key", "category"), "film_key", "rental_id")
     cells = _count_by(facts, "customer_key", "category", quarter.alias("year_quarter"))
     cells = cells.join(star.customers.select("customer_key", "country"), "customer_key")
 

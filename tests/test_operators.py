@@ -157,7 +157,8 @@ def test_free_slots_are_found_beyond_full_pages(frame):
     assert rows_of(first_free_slots(rows, ["owner"], 3)) == expected
 
 
-def test_frequent_items_among_far_more_than_the_sketch_tracks(spark):
+def test_frequent_items_among_far_more_than_the_sketch_tracks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     item = F.when(F.col("id") % 10 == 0, -1).when(F.col("id") % 50 == 1, -2).when(F.col("id") % 200 == 2, -3)
     rows = spark.range(100_000).select(item.otherwise(F.col("id")).alias("item"))
     found = dict(rows_of(frequent_items(rows, "item", share=0.01, error=0.002)))
