@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -12,6 +13,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 PATH_CLASS = "org.apache.hadoop.fs.Path"
+# HDFS refuses to rename onto an existing file. Where a file system does not, this covers one application's threads.
+_PUBLISH_LOCK = Lock()
 
 
 class Folder:
@@ -77,8 +80,9 @@ class Folder:
         draft = f".draft-{uuid4().hex}"
         self.write_json(draft, content)
         paths = self._new_path(self._path, draft), self._new_path(self._path, name)
-        if self.holds(name) or not self._system.rename(*paths):
-            raise FileExistsError(f"{self._location}/{name}")
+        with _PUBLISH_LOCK:
+            if self.holds(name) or not self._system.rename(*paths):
+                raise (FileExistsError if self.holds(name) else OSError)(f"cannot create {self._location}/{name}")
 
     def _entries(self) -> list[Any]:
         return list(self._system.listStatus(self._path)) if self._system.exists(self._path) else []

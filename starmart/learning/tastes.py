@@ -24,7 +24,10 @@ PRIOR_PICKS = 200
 
 
 def category_profiles(source: Source) -> DataFrame:
-    """Each customer's ``point``: the share of their rentals in every category, by ascending category id."""
+    """Each customer's ``point``: the share of their rentals in every category, by ascending category id.
+
+    Categories are a short, fixed list, which bounds both the ids collected here and a customer's counts.
+    """
     category_ids = sorted(row.category_id for row in source["category"].select("category_id").collect())
     rentals = with_categories(source["rental"].where(F.col("customer_id").isNotNull()), source)
     customers = (

@@ -38,6 +38,10 @@ class Table:
         """The same table with more columns at the end."""
         return replace(self, ddl=f"{self.ddl}, {ddl}")
 
+    def named(self, name: str) -> Table:
+        """Another table with the same columns and keys."""
+        return replace(self, name=name)
+
     def conform(self, rows: DataFrame, without: Container[str | None] = ()) -> DataFrame:
         """Select this table's columns from ``rows``, in order and cast to the declared types."""
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items() if name not in without]

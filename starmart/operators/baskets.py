@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.runtime import task_count
+from starmart.runtime import materialize, task_count
 
 TILE_SIZE = 256
 
@@ -22,18 +22,19 @@ def co_occurrences(contents: DataFrame, basket: Sequence[str], item: str, tile_s
     """
     basket = list(basket)
     tile_counts = contents.groupBy(*basket).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiles = (
-        contents.join(tile_counts.where(F.col("tiles") > 1), basket, "left")
-        .fillna({"tiles": 1})
-        .groupBy(*basket, "tiles", F.pmod(F.xxhash64(item), F.col("tiles")).alias("tile"))
-        .agg(F.collect_list(item).alias("items"))
-    )
+    large = materialize(tile_counts.where(F.col("tiles") > 1), "large-baskets")
+
+    def tiles(rows: DataFrame) -> DataFrame:
+        tile = F.pmod(F.xxhash64(item), F.coalesce("tiles", F.lit(1))).alias("tile")
+        return rows.groupBy(*basket, "tiles", tile).agg(F.collect_list(item).alias("items"))
+
     within = (
-        tiles.select("items", F.explode("items").alias("low"))
+        tiles(contents.join(large, basket, "left"))
+        .select("items", F.explode("items").alias("low"))
         .select("low", F.explode("items").alias("high"))
         .where(F.col("low") < F.col("high"))
     )
-    across = _across_tiles(tiles.where(F.col("tiles") > 1), basket)
+    across = _across_tiles(tiles(contents.join(large, basket)), basket)
     return union_all([within, across]).groupBy("low", "high").agg(F.count("*").alias("basket_count"))
 
 

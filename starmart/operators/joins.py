@@ -35,7 +35,10 @@ def lookup(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all the files that ``table`` is derived from are together below Spark's own broadcast threshold."""
+    """Whether all the files that ``table`` is derived from are together below Spark's own broadcast threshold.
+
+    A table without files, such as one in a database, has no known size and never fits.
+    """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
     threshold = int(number) * 1024 ** "bkmgtp".index(unit)

@@ -12,7 +12,6 @@ from starmart.operators.changes import KEEP_STORED, OnMatch, label_changes, late
 from starmart.operators.frames import union_all
 from starmart.plans.facts import reject_reason
 from starmart.plans.rental_feed import (
-    CHANGE_DDL,
     QUARANTINE,
     RENTAL_VERSIONS,
     match_landed,
@@ -36,8 +35,10 @@ COMPLETED_RENTALS = Table(
     surrogate="rental_key",
 )
 CURRENT_RENTALS = Table("fact_current_rentals", f"rental_id bigint, {LOAN_DDL}", ("rental_id",))
-ACCEPTED_RENTALS = Table("accepted_rentals", f"{CHANGE_DDL}, film_id bigint", ("rental_id",))
+ACCEPTED_RENTALS = RENTAL_VERSIONS.plus("film_id bigint").named("accepted_rentals")
+REJECTED_RENTALS = QUARANTINE.named("rejected_rentals")
 DAILY_COUNTS = Table("daily_counts", "rental_date date, rental_count bigint, open_count bigint", ("rental_date",))
+COUNTED_VERSIONS = RENTAL_VERSIONS.named("daily_counts_versions")
 
 
 def append_completed(store: Store, landed: DataFrame, batch_month: date) -> None:
@@ -59,7 +60,7 @@ def merge_late_changes(store: Store, landed: DataFrame) -> None:
 
 
 def split_rejects(store: Store, landed: DataFrame, source: Source) -> None:
-    """Store each rental's latest row as accepted, or in the quarantine with the first check that it fails.
+    """Store each rental's latest row as accepted, or quarantine it with the first check that it fails.
 
     Rows without a readable id cannot be told to belong together, so each is rejected on its own. The checks run
     on narrow, typed rows; the original text is fetched afterwards for the few that fail.
@@ -75,7 +76,7 @@ def split_rejects(store: Store, landed: DataFrame, source: Source) -> None:
         strays = latest.where(no_id).withColumn("reject_reason", F.lit("id"))
         texts = with_original_text(landed).drop(*RENTAL.columns)
         with materialized(union_all([checked.where(F.col("reject_reason").isNotNull()), strays])) as rejected:
-            transaction.replace(QUARANTINE, QUARANTINE.conform(rejected.join(texts, "change_id")).distinct())
+            transaction.replace(REJECTED_RENTALS, QUARANTINE.conform(rejected.join(texts, "change_id")).distinct())
 
 
 def _count_per_day(rentals: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def refresh_daily_counts(warehouse: Warehouse, landed: DataFrame) -> None:
     """Bring the rentals-per-day table up to date: take back the versions a batch replaces and add the new ones."""
     with warehouse.transaction() as transaction:
         transaction.create(DAILY_COUNTS)
-        replaced, added = record_versions(transaction, landed)
+        replaced, added = record_versions(transaction, COUNTED_VERSIONS, landed)
         if not added.isEmpty():
             stored = transaction.read(DAILY_COUNTS)
             counts = net_counts(DAILY_COUNTS.key, [stored, _count_per_day(added)], [_count_per_day(replaced)])
@@ -125,7 +126,7 @@ def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed rentals that cannot become facts, each with the first check that it fails."""
     source, warehouse = parquet_source(spark, source_dir), scratch_warehouse(spark)
     split_rejects(warehouse, source["landing_rental"], source)
-    return warehouse.read(QUARANTINE).select("change_id", "rental_id", "reject_reason")
+    return warehouse.read(REJECTED_RENTALS).select("change_id", "rental_id", "reject_reason")
 
 
 def daily_counts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,13 +78,14 @@ def usable_rows(transaction: Transaction, landed: DataFrame, reject_reason: Colu
         yield RENTAL_VERSIONS.conform(rows.where(~rejected))
 
 
-def record_versions(transaction: WarehouseTransaction, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the latest version of every rental, and return the rows that this took out and put in.
+def record_versions(transaction: WarehouseTransaction, ledger: Table, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the latest version of every rental in ``ledger``, and return the rows that this took out and put in.
 
-    A repeated row, or an older one that arrives late, changes nothing.
+    A repeated row, or an older one that arrives late, changes nothing. A change is returned only once, so every
+    table that is kept current from it needs a ledger of its own.
     """
-    transaction.upsert(RENTAL_VERSIONS, latest_versions(landed), NEWER_CHANGE_WINS)
-    return transaction.turnover(RENTAL_VERSIONS)
+    transaction.upsert(ledger, latest_versions(landed), NEWER_CHANGE_WINS)
+    return transaction.turnover(ledger)
 
 
 def monthly_batches(feed: DataFrame) -> Iterator[tuple[date, DataFrame]]:

@@ -35,7 +35,7 @@ def co_rented_films(spark: SparkSession, source_dir: str) -> DataFrame:
     rentals = customer_film_rentals(parquet_source(spark, source_dir))
     contents = materialize(rentals.select(*BASKET, "film_id").distinct(), "baskets")
     all_baskets = contents.select(*BASKET).distinct().agg(F.count("*")).scalar()
-    per_film = contents.groupBy("film_id").count()
+    per_film = materialize(contents.groupBy("film_id").count(), "film-baskets")
     lift = F.col("basket_count").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
         co_occurrences(contents, BASKET, "film_id")

@@ -61,7 +61,7 @@ def build_lake(source: Source, lake_root: str, run_id: str) -> Warehouse:
             log.info("run %s has already finished its %s stage", run_id, name)
         else:
             stage()
-            progress.publish_json(f"{name}.json", {"warehouse_version": warehouse.latest().version})
+            progress.publish_json(f"{name}.json", {"warehouse_version": warehouse.version()})
     return warehouse
 
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from posixpath import basename
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +28,33 @@ SMALL_FILE_BYTES = 8 * 1024**2
 MERGED_FILE_BYTES = 32 * 1024**2
 
 
+class WriteConflict(RuntimeError):
+    """Another job changed the same table first. Nothing was committed, and the job can be run again."""
+
+
 @dataclass
 class Commit:
-    """One state of the warehouse: per table its columns, its files with their sizes and its highest surrogate key.
+    """One state of the warehouse.
 
-    ``marks`` are notes that jobs keep with the data, such as the last batch applied.
+    It holds each table's columns, files with their sizes and highest surrogate key, and each stream's last batch.
     """
 
-    version: int = 0
     schemas: dict[str, str] = field(default_factory=dict)
     files: dict[str, dict[str, int]] = field(default_factory=dict)
     last_keys: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+
+    def with_changes(self, before: Commit, after: Commit) -> Commit:
+        """This state with what a transaction made of ``before``, provided that nobody else changed the same."""
+        merged = asdict(self)
+        for part, entries in merged.items():
+            old, new = getattr(before, part), getattr(after, part)
+            for name in [name for name in old.keys() | new.keys() if old.get(name) != new.get(name)]:
+                if entries.pop(name, None) != old.get(name):
+                    raise WriteConflict(f"another job changed {name}")
+                if name in new:
+                    entries[name] = new[name]
+        return Commit(**merged)
 
 
 def _commit_name(version: int) -> str:
@@ -48,44 +62,55 @@ def _commit_name(version: int) -> str:
 
 
 class Warehouse:
-    """A set of Parquet tables with one writer at a time and any number of readers."""
+    """A set of Parquet tables with one writer per table at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
         self._commits = self.root / "_commits"
-        names = [name for name in self._commits.files() if name.endswith(".json")]
-        self._latest = Commit(**self._commits.read_json(max(names))) if names else Commit()
+        versions = [int(name.removesuffix(".json")) for name in self._commits.files() if name.endswith(".json")]
+        self._version = max(versions, default=0)
 
-    def latest(self) -> Commit:
-        while self._commits.holds(name := _commit_name(self._latest.version + 1)):
-            self._latest = Commit(**self._commits.read_json(name))
-        return self._latest
+    def version(self) -> int:
+        """The number of the latest commit, 0 before the first."""
+        version = self._version
+        while self._commits.holds(_commit_name(version + 1)):
+            version += 1
+        self._version = version
+        return version
 
     def snapshot(self) -> Snapshot:
         """The current state, for reading several tables that must agree while a load may commit."""
-        return Snapshot(self, self.latest())
+        return Snapshot(self, self._load(self.version()))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
     @contextmanager
     def transaction(self) -> Iterator[WarehouseTransaction]:
-        """Commits when the block ends, unless nothing changed. Fails if another writer committed meanwhile."""
-        before = self.latest()
+        """Commits when the block ends, unless nothing changed."""
+        before = self._load(self.version())
         after = deepcopy(before)
         yield WarehouseTransaction(self, before, after)
         if after != before:
-            after.version += 1
-            self._commits.publish_json(_commit_name(after.version), asdict(after))
+            self._commit(before, after)
+
+    def _commit(self, before: Commit, after: Commit) -> None:
+        while True:
+            version = self.version()
+            commit = self._load(version).with_changes(before, after)
+            with suppress(FileExistsError):
+                return self._commits.publish_json(_commit_name(version + 1), asdict(commit))
+
+    def _load(self, version: int) -> Commit:
+        return Commit(**self._commits.read_json(_commit_name(version))) if version else Commit()
 
 
 class Snapshot:
-    """The tables and marks of one commit."""
+    """The tables of one commit."""
 
     def __init__(self, warehouse: Warehouse, commit: Commit) -> None:
         self._spark, self._root, self._commit = warehouse.spark, warehouse.root, commit
-        self.marks = commit.marks
 
     def read(self, table: Table) -> DataFrame:
         if table.name not in self._commit.files:
@@ -113,12 +138,19 @@ class WarehouseTransaction(Snapshot, Transaction):
                 raise ValueError(f"{table.name} is stored with other columns: {stored_ddl}")
             self._commit.files.setdefault(table.name, {})
 
+    def claim_batch(self, stream: str, batch_id: int) -> bool:
+        """Record that this transaction applies a stream's batch. False if an earlier one already did."""
+        if batch_id <= self._commit.last_batches.get(stream, -1):
+            return False
+        self._commit.last_batches[stream] = batch_id
+        return True
+
     def turnover(self, table: Table) -> tuple[DataFrame, DataFrame]:
         """The rows that this transaction took out of a table and those it put in.
 
         Rows that merely moved to another file are in both, so the difference of any count is its net change.
         """
-        before, after = set(self._before.files.get(table.name, [])), set(self._commit.files[table.name])
+        before, after = set(self._before.files.get(table.name, ())), set(self._commit.files[table.name])
         return self._scan(table, sorted(before - after)), self._scan(table, sorted(after - before))
 
     def _stored(self, table: Table) -> DataFrame:
@@ -152,7 +184,7 @@ class WarehouseTransaction(Snapshot, Transaction):
 
     def _swap_files(self, table: Table, outdated: Collection[str], rows: DataFrame) -> None:
         """Write ``rows`` to a new folder and list its files in place of the ``outdated`` ones."""
-        folder = f"{table.name}/{self._before.version + 1}-{uuid4().hex}"
+        folder = f"{table.name}/{uuid4().hex}"
         rows.write.parquet(f"{self._root}/{folder}")
         listed = self._commit.files[table.name]
         for path in outdated:

@@ -31,6 +31,7 @@ COUNTRY_LEADERS = Table(
     "country_id bigint, position int, customer_id bigint, full_name string, rental_count bigint",
     ("country_id", "position"),
 )
+OPEN_VERSIONS = RENTAL_VERSIONS.named("open_rentals_versions")
 OPEN_PER_DAY = Table(
     "open_rentals_per_day", "customer_id bigint, rental_date date, open_count bigint", ("customer_id", "rental_date")
 )
@@ -80,11 +81,11 @@ def open_rentals() -> StreamJob:
     """
 
     def apply(transaction: WarehouseTransaction, landed: DataFrame) -> None:
-        replaced, added = record_versions(transaction, landed)
+        replaced, added = record_versions(transaction, OPEN_VERSIONS, landed)
         stored = transaction.read(OPEN_PER_DAY)
         per_day = net_counts(OPEN_PER_DAY.key, [stored, _count_open(added)], [_count_open(replaced)])
         transaction.replace(OPEN_PER_DAY, per_day)
         totals = F.sum("open_count").alias("open_count"), F.min("rental_date").alias("oldest_rental_date")
         transaction.replace(OPEN_COUNTS, transaction.read(OPEN_PER_DAY).groupBy("customer_id").agg(*totals))
 
-    return StreamJob("open_rentals", LANDING_RENTAL, [RENTAL_VERSIONS, OPEN_PER_DAY, OPEN_COUNTS], apply)
+    return StreamJob("open_rentals", LANDING_RENTAL, [OPEN_VERSIONS, OPEN_PER_DAY, OPEN_COUNTS], apply)

@@ -33,7 +33,7 @@ LIVE_FACTS = Table(
     "change_id bigint, reject_reason string",
     ("rental_id",),
 )
-LIVE_CUSTOMERS = CUSTOMER_CONTACTS.plus("address_id bigint, change_id bigint")
+LIVE_CUSTOMERS = CUSTOMER_CONTACTS.plus("address_id bigint, change_id bigint").named("dim_live_customer")
 
 
 def landing_ingest() -> StreamJob:

@@ -53,6 +53,5 @@ class StreamJob:
     def commit(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch and record its id in the same commit, so a batch that Spark replays is skipped."""
         with warehouse.transaction() as transaction:
-            if batch_id > transaction.marks.get(self.name, -1):
+            if transaction.claim_batch(self.name, batch_id):
                 self.apply(transaction, batch)
-                transaction.marks[self.name] = batch_id

@@ -14,12 +14,13 @@ from starmart.plans.lake_load import SKIPPED_RENTALS, refresh_star
 from starmart.plans.relational import table_sizes
 from starmart.plans.rental_changes import (
     ACCEPTED_RENTALS,
+    REJECTED_RENTALS,
     append_completed,
     merge_late_changes,
     refresh_daily_counts,
     split_rejects,
 )
-from starmart.plans.rental_feed import ORIGINAL_TEXTS, QUARANTINE
+from starmart.plans.rental_feed import ORIGINAL_TEXTS
 from starmart.plans.synthetic_rentals import append_drawn_rentals
 from starmart.reports import full_run, standard
 from starmart.reports import sql as reports_sql
@@ -57,9 +58,9 @@ def test_a_direct_load_can_be_stopped_extended_and_repeated(source, warehouse, a
     returns = f"SELECT rental_id, return_date FROM ({plans_sql.DIRECT_WAREHOUSE_LOAD})"
     assert_matches_sql(stored.select("rental_id", "return_date"), returns, awkward)
 
-    settled = warehouse.latest()
+    settled = warehouse.version()
     load_direct(source, warehouse)
-    assert warehouse.latest() == settled
+    assert warehouse.version() == settled
 
 
 def test_a_direct_load_from_one_database_into_another(spark, source, database, awkward):
@@ -74,10 +75,10 @@ def test_a_direct_load_from_one_database_into_another(spark, source, database, a
 
 def test_a_stopped_refresh_leaves_the_old_star_whole(source, warehouse, awkward):
     refresh_star(source.with_tables(customer=source["customer"].where("customer_id > 20")), warehouse)
-    old = warehouse.latest()
+    old = warehouse.version()
     with pytest.raises(InterruptedError):
         refresh_star(stopping_before_the_facts(source), warehouse)
-    assert warehouse.latest() == old
+    assert warehouse.version() == old
 
     refresh_star(source, warehouse)
     assert_matches_sql(table_sizes(warehouse, LAKE_STAR), plans_sql.DATABASE_WAREHOUSE_REFRESH, awkward)
@@ -124,13 +125,13 @@ def test_drawn_rentals_are_appended_behind_the_stored_ones(store, source):
 def test_replaying_a_delivery_writes_nothing(source, warehouse, apply):
     for _ in range(2):
         apply(warehouse, source["landing_rental"])
-    assert warehouse.latest().version == 1
+    assert warehouse.version() == 1
 
 
 def test_every_candidate_is_accepted_or_quarantined_with_its_text(source, warehouse, awkward):
     landed = source["landing_rental"]
     split_rejects(warehouse, landed, source)
-    accepted, rejected = warehouse.read(ACCEPTED_RENTALS), warehouse.read(QUARANTINE)
+    accepted, rejected = warehouse.read(ACCEPTED_RENTALS), warehouse.read(REJECTED_RENTALS)
     candidates = f"""SELECT change_id FROM ({plans_sql.LATEST_LANDED})
                      UNION SELECT change_id FROM ({plans_sql.CLEANSED_LANDING}) WHERE rental_id = 0 ORDER BY 1"""
     assert rows_of(accepted.select("change_id").union(rejected.select("change_id"))) == fetch(awkward, candidates)

@@ -11,7 +11,7 @@ from starmart.model import Table
 from starmart.operators.changes import KEEP_STORED, OnMatch
 from starmart.sources.database import Database, configured_database, scratch_database
 from starmart.sources.dialects import dialect_of
-from starmart.sources.warehouse import MAX_SMALL_FILES, Warehouse
+from starmart.sources.warehouse import MAX_SMALL_FILES, Warehouse, WriteConflict
 from tests.expected import rows_of
 
 ITEMS = Table("items", "item_key bigint, id bigint, name string, version int", ("id",), surrogate="item_key")
@@ -67,11 +67,11 @@ def test_replacing_starts_keys_again_and_appending_continues_them(store, upsert,
 
 def test_an_update_rewrites_only_the_files_it_touches(warehouse, upsert):
     upsert(warehouse, [(10, "a", 1)])
-    untouched = warehouse.latest().files[ITEMS.name]
+    untouched = warehouse.read(ITEMS).inputFiles()
     upsert(warehouse, [(20, "b", 1), (30, "c", 1)])
     earlier_reader = warehouse.read(ITEMS)
     upsert(warehouse, [(10, "a", 1), (20, "changed", 1)])
-    assert set(untouched) < set(warehouse.latest().files[ITEMS.name])
+    assert set(untouched) < set(warehouse.read(ITEMS).inputFiles())
     assert rows_of(warehouse.read(ITEMS).select("name")) == [("a",), ("c",), ("changed",)]
     assert rows_of(earlier_reader.select("name")) == [("a",), ("b",), ("c",)]
 
@@ -81,7 +81,7 @@ def test_small_files_do_not_pile_up(warehouse, frame):
     for part in (rows.where("id > 0").repartition(MAX_SMALL_FILES), rows.where("id = 0")):
         with warehouse.transaction() as transaction:
             transaction.append(EVENTS, part)
-    assert len(warehouse.latest().files[EVENTS.name]) == 2
+    assert len(warehouse.read(EVENTS).inputFiles()) == 2
     assert rows_of(warehouse.read(EVENTS)) == rows_of(rows)
 
 
@@ -97,15 +97,21 @@ def test_keys_continue_behind_those_that_rows_brought_along(store, upsert, frame
 def test_an_upsert_without_effect_commits_nothing(warehouse, upsert, rows):
     upsert(warehouse, [(10, None, 1)])
     upsert(warehouse, rows)
-    assert warehouse.latest().version == 1
+    assert warehouse.version() == 1
 
 
-def test_the_slower_of_two_writers_fails(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as slower:
-        slower.create(ITEMS)
-        with Warehouse(spark, str(warehouse.root)).transaction() as faster:
-            faster.create(EVENTS)
-    assert list(warehouse.latest().files) == [EVENTS.name]
+def test_the_slower_of_two_writers_of_a_table_fails(spark, warehouse, frame, upsert):
+    with pytest.raises(WriteConflict), warehouse.transaction() as slower:
+        slower.append(ITEMS, frame(ITEMS.ddl, STORED))
+        upsert(Warehouse(spark, str(warehouse.root)), [(7, "faster", 1)])
+    assert rows_of(warehouse.read(ITEMS)) == [(1, 7, "faster", 1)]
+
+
+def test_writers_of_different_tables_both_commit(spark, warehouse, frame, upsert):
+    with warehouse.transaction() as slower:
+        slower.append(EVENTS, frame(EVENTS.ddl, [(1, None)]))
+        upsert(Warehouse(spark, str(warehouse.root)), [(7, "faster", 1)])
+    assert (warehouse.read(ITEMS).count(), warehouse.read(EVENTS).count()) == (1, 1)
 
 
 def test_unknown_tables_and_other_columns_are_refused(warehouse):

@@ -6,7 +6,8 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.model import DIM_CUSTOMER, DIM_FILM, RENTAL
+from starmart.model import DIM_CUSTOMER, DIM_FILM, LANDING_RENTAL, RENTAL
+from starmart.plans.rental_changes import DAILY_COUNTS, refresh_daily_counts
 from starmart.plans.rental_feed import QUARANTINE
 from starmart.sources.operational import parquet_source
 from starmart.streaming import counts, loads
@@ -94,6 +95,18 @@ def test_returns_and_corrections_take_open_rentals_back(warehouse, deliver, deli
     assert rows_of(warehouse.read(counts.OPEN_COUNTS)) == [(20, 1, TUESDAY), (99, 1, MONDAY)]
 
 
+def test_jobs_that_share_a_warehouse_each_see_every_change(warehouse, tmp_path, frame):
+    landed = frame(LANDING_RENTAL.ddl, OLDER + NEWER)
+    landed.write.parquet(f"{tmp_path}/inbox")
+    running = [job.start(f"{tmp_path}/inbox", warehouse) for job in (counts.open_rentals(), loads.landing_ingest())]
+    refresh_daily_counts(warehouse, landed)
+    for query in running:
+        query.awaitTermination()
+    assert rows_of(warehouse.read(DAILY_COUNTS)) == [(MONDAY, 2, 1), (TUESDAY, 1, 1)]
+    assert rows_of(warehouse.read(counts.OPEN_COUNTS)) == [(20, 1, TUESDAY), (99, 1, MONDAY)]
+    assert warehouse.read(loads.CLEAN_CHANGES).count() == 5
+
+
 def test_an_older_edit_never_overwrites_a_newer_one(shop, warehouse, deliver):
     def edit(change_id, customer_id, first_name):
         return change_id, MONDAY, customer_id, first_name, None, None, None, 1, None, datetime(2024, 3, 4)
