@@ -18,14 +18,15 @@ _PUBLISH_LOCK = Lock()
 
 
 class Folder:
-    """A folder that may or may not exist yet. ``folder / name`` is a child and ``str(folder)`` its location."""
+    """A folder that may or may not exist yet. ``folder / name`` is a child and ``str(folder)`` its full path."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._location = location.rstrip("/")
         self._new_path = getattr(spark._jvm, PATH_CLASS)
-        self._path = self._new_path(self._location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._new_path(location)
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(path)
+        self._location = self._path.toString()
 
     def __str__(self) -> str:
         return self._location

@@ -54,7 +54,7 @@ def load_lake(landing: LandingArea, warehouse: Warehouse, raw_codes: bool = Fals
 
 def register_star(warehouse: Warehouse, catalog: Catalog) -> None:
     """Declare the published datasets as external tables, with every day visible. Safe to repeat."""
-    catalog.create_database(f"{warehouse.root}/catalog")
+    catalog.create_database(f"{warehouse.root}/_catalog")
 
     def register(table: Table) -> None:
         schema = StructType.fromDDL(f"{table.ddl}, {DAY_PARTITION} date")

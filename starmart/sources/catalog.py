@@ -33,7 +33,7 @@ def _identifier(name: str) -> str:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet files. It is ``nested`` if they lie in subfolders that are not partitions."""
+    """A folder of Parquet files, by full path. It is ``nested`` if they lie in subfolders that are not partitions."""
 
     location: str
     schema: StructType
@@ -61,10 +61,10 @@ class Catalog:
         self.database = database
 
     def create_database(self, location: str, description: str = "Film-rental warehouse") -> None:
-        """Create the database unless it exists."""
+        """Create the database unless it exists. Spark deletes ``location`` if the database is ever dropped."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
-            f"COMMENT {_literal(description)} LOCATION {_literal(location)}"
+            f"COMMENT {_literal(description)} LOCATION {_literal(str(Folder(self.spark, location)))}"
         )
 
     def full_name(self, name: str) -> str:
@@ -120,7 +120,7 @@ class Catalog:
 
         A changed schema is updated in the catalog. A table whose data is gone is only reported.
         """
-        self.create_database(root)
+        self.create_database(f"{root}/_catalog")
         folder, registered = Folder(self.spark, root), self.table_names()
         found: dict[str, str] = {}
         for child in filter(is_visible, folder.folders()):

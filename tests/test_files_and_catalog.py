@@ -1,5 +1,6 @@
 """Landing CSV, day-partitioned datasets and their catalog tables."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -134,9 +135,17 @@ def test_crawling_follows_layouts_and_schema_changes(spark, frame, tmp_path):
     assert catalog.column_names("gone") == ["id", "day"]
 
     spark.sql(f"DROP TABLE {catalog.full_name('by_day')}")
+    spark.sql(f"DROP DATABASE {catalog.database} CASCADE")
     assert len(data_files(root / "by_day")) == 2
 
 
+def test_a_relative_root_is_registered_by_its_full_path(spark, frame, tmp_path):
+    root, catalog = os.path.relpath(tmp_path), scratch_catalog(spark)
+    write_days(frame(DDL, [(1, FIRST)]), "day", f"{root}/by_day")
+    catalog.crawl(root)
+    assert catalog.table("by_day").count() == 1
+
+
 def test_intermediate_rows_live_in_the_shared_folder_only_while_needed(spark):
     with materialized(spark.range(3)) as rows:
         stored = Path(rows.inputFiles()[0].removeprefix("file://"))
