@@ -1,4 +1,4 @@
-"""Parallel reads from, and atomic writes to, a relational database over JDBC.
+"""Tables in a relational database that change atomically.
 
 Tasks only ever write to staging tables. Set-based statements then move the staged rows in one database
 transaction, so neither a retried task nor a retried job can double a row or leave a load half done.
@@ -6,70 +6,24 @@ transaction, so neither a retried task nor a retried job can double a row or lea
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from starmart.model import Table
 from starmart.runtime import is_local, scratch_folder
-from starmart.sources.dialects import dialect_of
+from starmart.sources.jdbc import DEFAULT_CONNECTIONS, JdbcClient
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
-DEFAULT_CONNECTIONS = 8
-TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
-def _wall_clock_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-
-
-def _times_for_jdbc(rows: DataFrame, zone: str) -> DataFrame:
-    """Cancel out that Spark hands JDBC a wall-clock time as if it were UTC, while JDBC uses the JVM's ``zone``.
-
-    A time that the zone skips for daylight saving cannot pass; that is an error rather than a changed value.
-    """
-    for name in _wall_clock_columns(rows):
-        shifted = F.convert_timezone(F.lit(zone), F.lit("UTC"), name)
-        is_skipped = F.convert_timezone(F.lit("UTC"), F.lit(zone), shifted) != F.col(name)
-        refusal = F.raise_error(f"{name} holds a time that does not exist in {zone}; run the JVMs in UTC")
-        rows = rows.withColumn(name, F.when(is_skipped, refusal).otherwise(shifted))
-    return rows
-
-
-def _times_from_jdbc(rows: DataFrame, zone: str) -> DataFrame:
-    for name in _wall_clock_columns(rows):
-        rows = rows.withColumn(name, F.convert_timezone(F.lit("UTC"), F.lit(zone), name))
-    return rows
-
-
-class Database:
-    """The tables of a database at a JDBC ``url`` whose names start with ``table_prefix``.
-
-    ``properties`` hold the login, and ``connections`` caps the parallel transfers of each table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = DEFAULT_CONNECTIONS,
-        table_prefix: str = "",
-    ) -> None:
-        self.spark = spark
-        self.dialect = dialect_of(url, table_prefix)
-        self._url = url
-        self._properties = {**self.dialect.connection_properties, **(properties or {})}
-        self._connections = connections
-        self._machine_zone = spark._jvm.java.util.TimeZone.getDefault().getID()
+class Database(JdbcClient):
+    """A relational database as a store of declared tables."""
 
     def read(self, table: Table) -> DataFrame:
         return table.conform(self.read_table(table.name))
@@ -78,20 +32,9 @@ class Database:
         """The database itself: separate connections cannot share a snapshot, so read between loads."""
         return self
 
-    def read_table(self, name: str) -> DataFrame:
-        """Every row and column of a table, in parallel if its primary key starts with an integer."""
-        return self._scan(self.dialect.table(name), self._key_ranges(name))
-
-    def read_query(self, query: str, split_like: str | None = None) -> DataFrame:
-        """The answer to a query that the database runs itself.
-
-        If the answer holds the primary key of the table ``split_like``, it is read in that table's key ranges.
-        """
-        return self._scan(f"({query}) answer", self._key_ranges(split_like) if split_like else None)
-
     def bulk_load(self, table: Table, rows: DataFrame) -> None:
         """Create a table from complete rows. It is indexed after the load and appears only when it is whole."""
-        with self._staging_area() as staging:
+        with closing(StagingArea(self)) as staging:
             name = self.dialect.table(staging.stage(table, rows))
             self.execute(
                 *[f"ALTER TABLE {name} ADD {constraint}" for constraint in self.dialect.key_constraints(table)],
@@ -101,95 +44,16 @@ class Database:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commits when the block ends. Each table can be written once per transaction."""
-        with self._staging_area() as staging:
+        with closing(StagingArea(self)) as staging:
             transaction = DatabaseTransaction(self, staging)
             yield transaction
             self.execute(*transaction.statements())
 
-    def execute(self, *statements: str) -> None:
-        """Run statements in one transaction."""
-        with self._connect() as connection:
-            for statement in statements:
-                connection.createStatement().execute(statement)
-            connection.commit()
-
-    def number(self, query: str) -> int | None:
-        """The integer that a query answers with, or None for null or no row."""
-        with self._connect() as connection:
-            answer = connection.createStatement().executeQuery(query)
-            text = answer.getString(1) if answer.next() else None
-        return None if text is None else int(text)
-
-    def table_names(self) -> list[str]:
-        with self._connect() as connection:
-            found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
-            names = [found.getString("TABLE_NAME") for _ in iter(found.next, False)]
-        prefix = self.dialect.table_prefix
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def send(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows from tasks, in ``key`` order, which is the cheapest for the indexes they will end up in.
-
-        Each task commits on its own, so a retried one may insert its rows again.
-        """
-        ordered = rows.repartitionByRange(self._connections, *key).sortWithinPartitions(*key)
-        writer = _times_for_jdbc(ordered, self._machine_zone).write.mode("append")
-        writer.jdbc(self._url, self.dialect.table(name), properties=TRANSFER_OPTIONS | self._properties)
-
-    def _scan(self, relation: str, ranges: list[str] | None) -> DataFrame:
-        options = TRANSFER_OPTIONS | self._properties
-        rows = self.spark.read.jdbc(self._url, relation, predicates=ranges, properties=options)
-        return _times_from_jdbc(rows, self._machine_zone)
-
-    def _leading_key(self, name: str) -> str | None:
-        with self._connect() as connection:
-            keys = connection.getMetaData().getPrimaryKeys(connection.getCatalog(), connection.getSchema(), name)
-            return {keys.getInt("KEY_SEQ"): keys.getString("COLUMN_NAME") for _ in iter(keys.next, False)}.get(1)
-
-    def _key_ranges(self, name: str) -> list[str] | None:
-        """Conditions that cut a table into parts with equally many rows, whatever the gaps between its keys."""
-        table, column = self.dialect.table(name), self._leading_key(self.dialect.table_prefix + name)
-        if column is None or not isinstance(self._scan(table, None).schema[column].dataType, IntegralType):
-            return None
-        key = self.dialect.quote(column)
-        rows_per_part = math.ceil(self.number(f"SELECT COUNT(*) FROM {table}") / self._connections)
-        ranges, rest = [], "1 = 1"
-        while rows_per_part and len(ranges) < self._connections - 1:
-            remaining_keys = f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key}"
-            last = self.number(self.dialect.one_row(remaining_keys, skip=rows_per_part - 1))
-            if last is None:
-                break
-            ranges.append(f"{rest} AND {key} <= {last}")
-            rest = f"{key} > {last}"
-        return [*ranges, rest, f"{key} IS NULL"] if ranges else None
-
-    @contextmanager
-    def _connect(self) -> Iterator[Any]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
-
-    @contextmanager
-    def _staging_area(self) -> Iterator[StagingArea]:
-        staging = StagingArea(self)
-        try:
-            yield staging
-        finally:
-            staging.drop()
-
 
 class StagingArea:
     """Tables without constraints, under fresh names, that tasks fill in parallel."""
 
-    def __init__(self, database: Database) -> None:
+    def __init__(self, database: JdbcClient) -> None:
         self._database = database
         self._names: list[str] = []
 
@@ -209,7 +73,8 @@ class StagingArea:
             database.send(name, table.conform(rows.join(stored_keys, list(table.key), "left_anti")), table.key)
         return name
 
-    def drop(self) -> None:
+    def close(self) -> None:
+        """Drop the tables that this area made."""
         for name in set(self._names).intersection(self._database.table_names()):
             self._database.execute(f"DROP TABLE {self._database.dialect.table(name)}")
 
