@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -12,23 +14,22 @@ from starmart.runtime import materialize, run_each, task_count
 
 # An attempt ends when no center moves further than this in a pass.
 SETTLED_DISTANCE = 1e-3
+MIN_POINTS_PER_TASK = 1000
 
 
 def k_means(points: DataFrame, key: str, clusters: int, seed: int = 0, starts: int = 1, passes: int = 50) -> DataFrame:
     """Give each row's ``point`` a ``cluster`` from 0, keeping the tightest result of ``starts`` seeded attempts."""
-    spark = points.sparkSession
+    spark, points = points.sparkSession, materialize(points, "points")
+    tasks = min(math.ceil(points.count() / MIN_POINTS_PER_TASK), task_count(spark))
+    if not tasks:
+        return points.withColumn("cluster", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
     # Seeding samples rows by position, so a fixed order makes the result independent of the input's layout.
-    ordered = points.repartition(task_count(spark), key).sortWithinPartitions(key)
-    rows = ordered.withColumn("features", array_to_vector(F.col("point"))).persist()
-    try:
-        if rows.isEmpty():
-            return points.withColumn("cluster", F.lit(0))
-        settings = {"k": clusters, "maxIter": passes, "tol": SETTLED_DISTANCE, "predictionCol": "cluster"}
-        models = run_each(spark, lambda start: KMeans(seed=seed + start, **settings).fit(rows), range(starts))
-        best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
-        return materialize(best.transform(rows).drop("features"), "clusters")
-    finally:
-        rows.unpersist()
+    ordered = vectors.repartition(tasks, key).sortWithinPartitions(key)
+    settings = {"k": clusters, "maxIter": passes, "tol": SETTLED_DISTANCE, "predictionCol": "cluster"}
+    models = run_each(spark, lambda start: KMeans(seed=seed + start, **settings).fit(ordered), range(starts))
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    return materialize(best.transform(vectors).drop("features"), "clusters")
 
 
 def with_center_distance(points: DataFrame) -> DataFrame:
