@@ -146,6 +146,11 @@ def audit(spark: SparkSession, store: str) -> DataFrame:
     return audit_star(_store(spark, store), CORE_STAR)
 
 
+def unused_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the files of a Parquet warehouse that no table uses any more."""
+    return Warehouse(spark, warehouse).unused_files()
+
+
 def report(spark: SparkSession, store: str) -> DataFrame:
     """Answer the five standard reports from a stored star."""
     return standard_reports(Star.stored(_store(spark, store).snapshot()))
@@ -178,6 +183,7 @@ COMMANDS = (
     append_rentals,
     apply_customer_feed,
     audit,
+    unused_files,
     report,
     run_all,
     stream,

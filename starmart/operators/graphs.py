@@ -28,13 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link to that node's own lowest neighbour."""
+    """Move the lower end of each link to that node's own lowest neighbor."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
     return lookup(links, lowest, "low", "high", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest among them."""
+    """Link each node and its lower neighbors to the lowest among them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     joined = lookup(links, lowest, "high", "low", like=like)

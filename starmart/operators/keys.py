@@ -1,6 +1,6 @@
 """Gap-free numbering and running totals over a whole table, without sending it through one task.
 
-The table is cut into id ranges. Each slice is totalled, the totals become constant offsets, and a window inside
+The table is cut into id ranges. Each slice is totaled, the totals become constant offsets, and a window inside
 each slice does the rest.
 """
 

@@ -1,4 +1,4 @@
-"""The joins through the normalised source tables that loads and reports share.
+"""The joins through the normalized source tables that loads and reports share.
 
 Small tables are joined to each other first, so the rental table is shuffled at most once per key that it holds.
 Each is broadcast only while its files are small; beyond that, the rows of hot keys are salted.

@@ -16,10 +16,11 @@ from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.files import Folder
 from starmart.model import Table
-from starmart.operators.frames import empty_frame, union_all
+from starmart.operators.frames import empty_frame, small_frame, union_all
 from starmart.runtime import scratch_folder
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
@@ -95,6 +96,19 @@ class Warehouse:
         if after != before:
             self._commit(before, after)
 
+    def unused_files(self) -> DataFrame:
+        """The ``path``, ``bytes`` and ``written`` time of each data file that the latest commit does not list.
+
+        A running job may still read or be about to commit one, so take the list while no job runs.
+        """
+        commit = self._load(self.version())
+        folders = [f"{self.root}/{name}" for name in commit.files if self.root.holds(name)]
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        stored = reader.load(folders).selectExpr("path", "length AS bytes", "modificationTime AS written")
+        listed = [{"name": basename(path)} for files in commit.files.values() for path in files]
+        same_file = F.substring_index("path", "/", -1) == F.col("name")
+        return stored.join(small_frame(self.spark, listed, "name string"), same_file, "left_anti")
+
     def _commit(self, before: Commit, after: Commit) -> None:
         while True:
             version = self.version()

@@ -74,6 +74,8 @@ def test_an_update_rewrites_only_the_files_it_touches(warehouse, upsert):
     assert set(untouched) < set(warehouse.read(ITEMS).inputFiles())
     assert rows_of(warehouse.read(ITEMS).select("name")) == [("a",), ("c",), ("changed",)]
     assert rows_of(earlier_reader.select("name")) == [("a",), ("b",), ("c",)]
+    (unused,) = warehouse.unused_files().collect()
+    assert rows_of(warehouse.spark.read.parquet(unused.path).select("name")) == [("b",), ("c",)]
 
 
 def test_small_files_do_not_pile_up(warehouse, frame):
@@ -115,6 +117,7 @@ def test_writers_of_different_tables_both_commit(spark, warehouse, frame, upsert
 
 
 def test_unknown_tables_and_other_columns_are_refused(warehouse):
+    assert warehouse.unused_files().isEmpty()
     with pytest.raises(LookupError):
         warehouse.read(ITEMS)
     with pytest.raises(ValueError, match="other columns"), warehouse.transaction() as transaction:
@@ -195,6 +198,12 @@ def test_scratch_runs_in_one_database_do_not_meet(spark, configure, frame, tmp_p
         assert database.table_names() == [EVENTS.name] and rows_of(database.read(EVENTS)) == [(run, None)]
 
 
+def test_a_cluster_never_gets_an_embedded_database(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.starmart.jdbc.scratch.url"):
+        scratch_database(spark)
+
+
 def test_mysql_statements():
     mysql = dialect_of("jdbc:mysql://host.example/shop")
     assert mysql.update_from(ITEMS, "new") == (
