@@ -58,8 +58,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         raise ValueError("damping must be at least 0 and below 1")
     moves = materialize(_moves(nodes, links, damping), "moves")
     node_rows = moves.where(F.col("jump").isNotNull())
-    count, mean_jump = node_rows.agg(F.count("*"), F.avg("jump")).first()
-    scores = node_rows.select(F.col("source").alias("node"), F.lit(1 / max(count, 1)).alias("score"))
+    # Any start leads to the same scores, but one in proportion to each node's traffic is already close.
+    traffic = F.coalesce("outgoing", F.lit(0)) + 1
+    count, mean_jump, all_traffic = node_rows.agg(F.count("*"), F.avg("jump"), F.sum(traffic)).first()
+    scores = node_rows.select(F.col("source").alias("node"), (traffic / (all_traffic or 1)).alias("score"))
 
     salts = hot_key_salts(moves, "source")
     jumping, movement = mean_jump, float("inf")
@@ -83,7 +85,7 @@ def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     follows = lookup(links, outgoing, "source", "target").select("source", "target", chance.alias("chance"))
     jump = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target")).join(outgoing, "source", "left")
-    return union_all([follows, loops.select("source", "target", F.lit(0.0).alias("chance"), jump.alias("jump"))])
+    return union_all([follows, loops.withColumns({"chance": F.lit(0.0), "jump": jump})])
 
 
 def _walk(scores: DataFrame, moves: DataFrame, salts: dict[int, int], landing: float) -> DataFrame:

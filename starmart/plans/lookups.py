@@ -49,10 +49,10 @@ def with_copy(rentals: DataFrame, source: Source, attribute: str) -> DataFrame:
     return lookup(rentals, source["inventory"].select("inventory_id", attribute).dropna(), "inventory_id", "rental_id")
 
 
-def with_film_details(rentals: DataFrame, source: Source, details: DataFrame) -> DataFrame:
-    """Each rental once for every row of ``details`` that has its copy's ``film_id``."""
-    copies = lookup(source["inventory"].select("inventory_id", "film_id"), details, "film_id", "inventory_id")
-    return lookup(rentals, copies, "inventory_id", "rental_id")
+def with_film_details(rentals: DataFrame, source: Source, details: DataFrame, how: str = "inner") -> DataFrame:
+    """Each rental once for every row of ``details`` that has its copy's ``film_id``; with "left", at least once."""
+    copies = lookup(source["inventory"].select("inventory_id", "film_id"), details, "film_id", "inventory_id", how)
+    return lookup(rentals, copies, "inventory_id", "rental_id", how)
 
 
 def with_categories(rentals: DataFrame, source: Source) -> DataFrame:

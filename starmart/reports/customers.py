@@ -11,7 +11,7 @@ from starmart.functions.dates import month_start, seconds_between
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
 from starmart.operators.timelines import Timelines, max_before, sum_before
-from starmart.plans.lookups import category_links, rental_days
+from starmart.plans.lookups import category_links, rental_days, with_film_details
 from starmart.sources.operational import parquet_source
 
 VISIT_PAUSE = timedelta(minutes=30)
@@ -20,9 +20,14 @@ VISIT_PAUSE = timedelta(minutes=30)
 def customer_activity_profile(spark: SparkSession, source_dir: str, as_of: date = date(2024, 6, 1)) -> DataFrame:
     """For every customer: how recently, how often and how widely they rent, and their favorite category."""
     source = parquet_source(spark, source_dir)
+    # A film counts towards each of its categories but towards the totals only once, under its lowest one.
+    # That lets one pass over the rentals give both.
+    links = category_links(source)
+    links = links.join(links.groupBy("film_id").agg(F.min("category_id").alias("lowest")), "film_id")
+    counts_in_totals = F.col("category_id").eqNullSafe(F.col("lowest"))
     per_film = (
-        lookup(rental_days(source), source["inventory"], "inventory_id", "rental_id", "left")
-        .groupBy("customer_id", "film_id")
+        with_film_details(rental_days(source), source, links, "left")
+        .groupBy("customer_id", "film_id", "category_id", "lowest")
         .agg(
             F.count("*").alias("rentals"),
             F.count_if(F.col("return_date").isNull()).alias("open"),
@@ -30,22 +35,13 @@ def customer_activity_profile(spark: SparkSession, source_dir: str, as_of: date
             F.max("rental_date").alias("last_rental"),
         )
     )
-    # A film counts towards each of its categories but towards the totals only once, under its lowest one.
-    # That lets one pass over the rentals give both.
-    links = category_links(source)
-    links = links.join(links.groupBy("film_id").agg(F.min("category_id").alias("lowest")), "film_id")
-    counts_in_totals = F.col("category_id").eqNullSafe(F.col("lowest"))
     period = F.min("first_rental").alias("first_rental"), F.max("last_rental").alias("last_rental")
-    per_category = (
-        per_film.join(links, "film_id", "left")
-        .groupBy("customer_id", "category_id")
-        .agg(
-            F.sum("rentals").alias("category_rentals"),
-            F.sum(F.when(counts_in_totals, F.col("rentals"))).alias("rental_count"),
-            F.sum(F.when(counts_in_totals, F.col("open"))).alias("open_count"),
-            F.count(F.when(counts_in_totals, F.col("film_id"))).alias("film_count"),
-            *period,
-        )
+    per_category = per_film.groupBy("customer_id", "category_id").agg(
+        F.sum("rentals").alias("category_rentals"),
+        F.sum(F.when(counts_in_totals, F.col("rentals"))).alias("rental_count"),
+        F.sum(F.when(counts_in_totals, F.col("open"))).alias("open_count"),
+        F.count(F.when(counts_in_totals, F.col("film_id"))).alias("film_count"),
+        *period,
     )
     totals = ["rental_count", "open_count", "film_count"]
     rank = F.when(F.col("category_id").isNotNull(), F.struct(-F.col("category_rentals"), "category_id"))
