@@ -163,7 +163,10 @@ def run_all(spark: SparkSession, source: str, root: str, catalog: str, run_id: s
 
 def stream(spark: SparkSession, job: str, source: str, inbox: str, warehouse: str, interval: str | None = None) -> None:
     """Apply arriving files to the warehouse, resuming where the job last stopped."""
-    STREAM_JOBS[job](_source(spark, source)).start(inbox, Warehouse(spark, warehouse), interval).awaitTermination()
+    tables, target = _source(spark, source), Warehouse(spark, warehouse)
+    if job == "customer-upsert":
+        loads.seed_customers(target, tables["customer"])
+    STREAM_JOBS[job](tables).start(inbox, target, interval).awaitTermination()
 
 
 def query(spark: SparkSession, function: str, source: str) -> DataFrame:

@@ -103,11 +103,15 @@ def landing_rental_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the feed's completed rentals month by month, with keys that continue from batch to batch."""
+    """Append the feed's completed rentals month by month, with keys that continue from batch to batch.
+
+    The last batch is then replayed, as it would be after a stop that left its outcome unknown, and adds nothing.
+    """
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as transaction:
         transaction.create(COMPLETED_RENTALS)
-    for month, batch in monthly_batches(parquet_source(spark, source_dir)["landing_rental"]):
+    batches = list(monthly_batches(parquet_source(spark, source_dir)["landing_rental"]))
+    for month, batch in batches + batches[-1:]:
         append_completed(warehouse, batch, month)
     return warehouse.read(COMPLETED_RENTALS)
 

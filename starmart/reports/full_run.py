@@ -52,7 +52,7 @@ def build_lake(source: Source, lake_root: str, run_id: str) -> Warehouse:
 
     stages = {
         "export": export,
-        "refresh": lambda: refresh_from_landing(landing.source(fractional_seconds=True), warehouse),
+        "refresh": lambda: refresh_from_landing(landing.source(), warehouse),
         "publish": lambda: publish_star(warehouse),
     }
     progress = root / "_runs" / run_id

@@ -16,6 +16,7 @@ from starmart.sources.operational import Source
 
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
 STATUS_FILE = "_status.json"
+TYPES_FOLDER = "_types"
 
 # Quotes are doubled and nothing is trimmed. A fixed line separator keeps carriage returns inside values.
 CSV_DIALECT = {
@@ -41,17 +42,19 @@ def _as_text(name: str, kind: str) -> Column:
 
 
 class LandingArea:
-    """CSV exports under one root, with a record of how each table's latest export ended."""
+    """CSV exports under one root, with a record of each table's column types and of how its export ended."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = Folder(spark, root)
+        self._types = self._root / TYPES_FOLDER
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table's export. Binary values are written as base64 and NaN as a missing value."""
         text = rows.select([_as_text(column, kind) for column, kind in rows.dtypes])
         writer = text.write.mode("overwrite").options(quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE, **CSV_DIALECT)
         writer.csv(f"{self._root}/{name}")
+        self._types.write_json(f"{name}.json", dict(rows.dtypes))
 
     def read_text(self, name: str) -> DataFrame:
         """A table's export with every column as text, named by the header. Empty fields are null."""
@@ -63,7 +66,7 @@ class LandingArea:
     def record(self, statuses: Mapping[str, str]) -> None:
         self._root.write_json(STATUS_FILE, {**self.statuses(), **statuses})
 
-    def source(self, fractional_seconds: bool = False) -> Source:
+    def source(self) -> Source:
         """The landed tables, cleansed, with one row per id.
 
         A table that was empty at its latest export is empty, whatever an older export left in its folder.
@@ -78,10 +81,15 @@ class LandingArea:
                 text = empty_frame(self.spark, ", ".join(f"{column} string" for column in table.columns))
             else:
                 text = self.read_text(name)
-            return current_rows(cleanse(text, table, fractional_seconds), table)
+            return current_rows(cleanse(text, table, fractional_seconds=self._had_typed_times(name)), table)
 
         return Source(self.spark, open_table)
 
+    def _had_typed_times(self, name: str) -> bool:
+        """A fraction of a second is damage in foreign text, but not in a real time that was exported here."""
+        types = self._types.read_json(f"{name}.json") if self._types.holds(f"{name}.json") else {}
+        return any(kind.startswith("timestamp") for kind in types.values())
+
 
 def cleanse(text: DataFrame, table: Table, fractional_seconds: bool = False) -> DataFrame:
     """Type the landed columns of ``table``: bad numbers become 0, times their day or null, missing text ''."""

@@ -52,7 +52,8 @@ def fact_load(source: Source) -> StreamJob:
     """Merge landed rentals into the facts, with the keys that the warehouse's dimensions hold at that moment.
 
     A version that fails a check is stored with its ``reject_reason``. That withdraws the fact and keeps an older
-    version from bringing it back; :func:`live_facts` leaves such rows out.
+    version from bringing it back; :func:`live_facts` leaves such rows out. The dimensions should be those of the
+    direct load, whose keys never change.
     """
 
     def apply(transaction: WarehouseTransaction, landed: DataFrame) -> None:

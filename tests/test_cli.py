@@ -1,12 +1,19 @@
+import os
 import shlex
 
 import pytest
 
 from starmart.cli import main
 from starmart.model import DIM_DATE
+from starmart.plans import sql as plans_sql
 from starmart.reports import sql as reports_sql
+from starmart.reports.full_run import standard_reports
+from starmart.reports.star import Star
+from starmart.sources.catalog import scratch_catalog
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.loads import LIVE_CUSTOMERS
 from tests.expected import assert_matches_sql
+from tests.made_up import awkward_tables, write_tables
 
 
 def run(command: str) -> None:
@@ -22,6 +29,28 @@ def test_load_refresh_and_report(spark, awkward, tmp_path):
     assert_matches_sql(categories.selectExpr("item category", "rental_count"), reports_sql.RENTALS_BY_CATEGORY, awkward)
 
 
+def test_a_second_lake_load_shows_through_the_same_catalog_tables(spark, awkward, tmp_path):
+    tables = awkward_tables()
+    fewer = write_tables(tmp_path, tables | {"rental": tables["rental"][:12]})
+    lake, catalog = os.path.relpath(tmp_path / "lake"), scratch_catalog(spark)
+    counts = []
+    for source in (awkward, fewer):
+        run(f"export --source {source} --landing {lake}/landing")
+        run(f"lake-load --landing {lake}/landing --warehouse {lake}/star")
+        run(f"register --warehouse {lake}/star --catalog {catalog.database}")
+        assert_matches_sql(standard_reports(Star.stored(catalog)), reports_sql.SOURCE_TO_REPORTS_RUN, source)
+        counts.append(catalog.table("fact_rentals").count())
+    assert counts[0] > counts[1] > 0
+    assert set(catalog.crawl(f"{lake}/star/published").values()) == {"unchanged"}
+
+
+def test_the_customer_stream_starts_from_the_first_extract(source, awkward, warehouse, tmp_path):
+    source["customer_feed"].write.parquet(f"{tmp_path}/inbox")
+    run(f"stream --job customer-upsert --source {awkward} --inbox {tmp_path}/inbox --warehouse {warehouse.root}")
+    stored = warehouse.read(LIVE_CUSTOMERS).drop("address_id", "change_id")
+    assert_matches_sql(stored, plans_sql.DATABASE_DIMENSION_UPSERT, awkward)
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_query_is_found_by_its_name(awkward, capsys):
     run(f"query --function reports.standard.rentals_by_weekday --source {awkward}")
