@@ -69,13 +69,16 @@ class Folder:
         finally:
             stream.close()
 
-    def write_json(self, name: str, content: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._system.create(self._new_path(self._path, name), True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content).encode())
+
     def publish_json(self, name: str, content: Any) -> None:
         """Create a file that readers see whole or not at all. Fails if the name is taken."""
         draft = f".draft-{uuid4().hex}"
