@@ -88,6 +88,32 @@ class Folder:
             if self.holds(name) or not self._system.rename(*paths):
                 raise (FileExistsError if self.holds(name) else OSError)(f"cannot create {self._location}/{name}")
 
+    def latest_record(self) -> Any:
+        """The last of the records that were added here, or None."""
+        names = self._record_names()
+        return self.read_json(max(names)) if names else None
+
+    def add_record(self, content: Any) -> None:
+        """Publish ``content`` as the next numbered record. Readers see either it or the one before."""
+        last = max(self._record_names(), default="0.json")
+        self.publish_json(f"{int(last.removesuffix('.json')) + 1:012d}.json", content)
+
+    def first_bytes(self, name: str, count: int) -> bytes:
+        stream = self._system.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    def move_child(self, name: str, target: Folder) -> None:
+        """Move a file or folder into ``target`` on the same file system, with all its content."""
+        self._system.mkdirs(target._path)
+        if not self._system.rename(self._new_path(self._path, name), self._new_path(target._path, name)):
+            raise OSError(f"cannot move {self._location}/{name} to {target}")
+
+    def _record_names(self) -> list[str]:
+        return [name for name in self.files() if name.endswith(".json")]
+
     def _entries(self) -> list[Any]:
         return list(self._system.listStatus(self._path)) if self._system.exists(self._path) else []
 

@@ -8,17 +8,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.files import Folder
 from starmart.model import Table
 from starmart.runtime import run_each
-from starmart.sources.lake import few_listing_tasks, holds_data, is_visible
+from starmart.sources.lake import (
+    DAY_PARTITION,
+    MONTH_PARTITION,
+    NULL_FOLDER,
+    compaction_of,
+    few_listing_tasks,
+    holds_data,
+    is_visible,
+)
 
 log = logging.getLogger(__name__)
 
-CREATED, UPDATED, UNCHANGED, MISSING = "created", "updated", "unchanged", "missing"
+CREATED, UPDATED, UNCHANGED, MISSING, FAILED = "created", "updated", "unchanged", "missing", "failed"
 # The table property that remembers which folder a table was registered for.
 DATASET_PROPERTY = "starmart.dataset"
 
@@ -115,10 +125,37 @@ class Catalog:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(table)
 
+    def register_days(self, name: str, location: str, ddl: str) -> None:
+        """Declare a dataset of day folders. Call it again after every write or compaction.
+
+        Once the dataset has been compacted, ``name`` is a view that takes each month from the table
+        ``<name>_by_month`` if it is compacted, and from ``<name>_by_day`` otherwise.
+        """
+        ddl = f"{ddl}, {DAY_PARTITION} date"
+        daily = Dataset(str(Folder(self.spark, location)), StructType.fromDDL(ddl), [DAY_PARTITION])
+        compaction = compaction_of(self.spark, location)
+        if compaction is None:
+            return self.register(name, daily)
+        monthly_schema = StructType.fromDDL(f"{ddl}, {MONTH_PARTITION} string")
+        self.register(f"{name}_by_day", daily)
+        self.register(f"{name}_by_month", Dataset(compaction.location, monthly_schema, [MONTH_PARTITION]))
+        if name in self.table_names() and self.properties(name).get(DATASET_PROPERTY) == daily.location:
+            self.spark.sql(f"DROP TABLE {self.full_name(name)}")
+
+        months = ", ".join(map(_literal, compaction.months or [""]))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.full_name(name)} AS "
+            f"SELECT * EXCEPT ({MONTH_PARTITION}) FROM {self.full_name(f'{name}_by_month')} "
+            f"WHERE coalesce({MONTH_PARTITION}, '{NULL_FOLDER}') IN ({months}) "
+            f"UNION ALL SELECT * FROM {self.full_name(f'{name}_by_day')} "
+            f"WHERE coalesce(date_format({DAY_PARTITION}, 'yyyy-MM'), '{NULL_FOLDER}') NOT IN ({months})"
+        )
+
     def crawl(self, root: str) -> dict[str, str]:
         """Register every dataset directly under ``root`` and return what happened to each table.
 
-        A changed schema is updated in the catalog. A table whose data is gone is only reported.
+        A changed schema is updated in the catalog. A table whose data is gone is only reported, and so is a dataset
+        that cannot be read, such as one whose files disagree on a type.
         """
         self.create_database(f"{root}/_catalog")
         folder, registered = Folder(self.spark, root), self.table_names()
@@ -129,7 +166,11 @@ class Catalog:
                 raise ValueError(f"{found[name]} and {location} would both become the table {name}")
 
         def visit(name: str) -> str:
-            dataset = inspect_dataset(self.spark, found[name])
+            try:
+                dataset = inspect_dataset(self.spark, found[name])
+            except (PySparkException, Py4JJavaError) as error:
+                log.error("%s cannot be read: %s", found[name], " ".join(str(error).splitlines()[:2]))
+                return FAILED
             action = self._follow_schema(name, dataset) if name in registered else CREATED
             self.register(name, dataset)
             return action

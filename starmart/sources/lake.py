@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 from threading import RLock
+from typing import NamedTuple
+from urllib.parse import unquote
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.files import Folder
 from starmart.functions.dates import day_of
-from starmart.operators.frames import empty_frame, small_frame
+from starmart.operators.frames import empty_frame, small_frame, union_all
 from starmart.runtime import task_count
 
 DAY_PARTITION = "date_partition"
 MONTH_PARTITION = "month_partition"
 # The folder name that stands for a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-SUCCESSOR_FILE = "_successor.json"
+COMPACTIONS_FOLDER = "_compactions"
+RETIRED_FOLDER = "_retired"
 
 # The range within which a folder is split into several files.
 DAILY_FILE_ROWS = (10_000, 10_000_000)
@@ -30,26 +37,55 @@ LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelis
 _LISTING_LOCK = RLock()
 
 
-def write_days(rows: DataFrame, time: str, location: str, whole: bool = False, drop_undated: bool = False) -> None:
+class Compaction(NamedTuple):
+    """The ``months`` of a dataset, as yyyy-MM, that readers take from the monthly files at ``location``."""
+
+    location: str
+    months: list[str]
+
+
+def compaction_of(spark: SparkSession, location: str) -> Compaction | None:
+    record = (Folder(spark, location) / COMPACTIONS_FOLDER).latest_record()
+    return record and Compaction(*record)
+
+
+def write_days(
+    rows: DataFrame, time: str, location: str, whole: bool = False, drop_undated: bool = False, arranged: bool = False
+) -> None:
     """Store rows under the day of their ``time``, replacing those days and leaving all others alone.
 
-    Days are swapped in at the end of the write, so readers keep the old ones until then. Undated rows form a
-    null partition unless they are dropped. If ``rows`` are the ``whole`` dataset and a stored day has none of
-    them, the dataset is started afresh, because that day would otherwise linger.
+    Days are swapped in at the end of the write, so a write that stops loses none. Undated rows form a null partition
+    unless they are dropped. If ``rows`` are the ``whole`` dataset, the stored days that have none of them are then
+    retired: their files are kept in a folder that readers skip. Rows that are already ``arranged`` by day are not
+    shuffled again. A compacted month that is written to goes back to its daily files.
     """
-    folder = Folder(rows.sparkSession, location)
-    if folder.holds(SUCCESSOR_FILE):
-        raise ValueError(f"{location} has been compacted and no longer has readers")
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, location)
     rows = (rows.dropna(subset=time) if drop_undated else rows).withColumn(DAY_PARTITION, day_of(time))
     day_folder = _folder_name(F.col(DAY_PARTITION))
     sizes = dict(rows.groupBy(DAY_PARTITION).count().select(day_folder, "count").collect())
-    files = _file_counts(rows.sparkSession, sizes, *DAILY_FILE_ROWS)
-
-    stored = {name.partition("=")[2] for name in folder.folders() if is_visible(name)} if whole else set()
-    writer = _spread(rows, day_folder, files, F.xxhash64("*")).write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic" if stored <= sizes.keys() else "static")
+    emptied = [day for day in _stored_days(folder) if day not in sizes] if whole else []
+
+    if compaction := compaction_of(spark, location):
+        untouched = sorted(set(compaction.months).difference(map(_month_of, [*sizes, *emptied])))
+        if untouched != compaction.months:
+            (folder / COMPACTIONS_FOLDER).add_record(compaction._replace(months=untouched))
+    if not arranged:
+        rows = _spread(rows, day_folder, _file_counts(spark, sizes, *DAILY_FILE_ROWS), F.xxhash64("*"))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(DAY_PARTITION).parquet(location)
 
+    retired = folder / f"{RETIRED_FOLDER}/{uuid4().hex}"
+    for day in emptied:
+        folder.move_child(f"{DAY_PARTITION}={day}", retired)
+
+
+def _stored_days(folder: Folder) -> list[str]:
+    return [name.partition("=")[2] for name in folder.folders() if name.startswith(f"{DAY_PARTITION}=")]
+
+
+def _month_of(day: str) -> str:
+    return day.rsplit("-", 1)[0]
+
 
 def _folder_name(partition: Column) -> Column:
     return F.coalesce(partition.cast("string"), F.lit(NULL_FOLDER))
@@ -92,25 +128,42 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
 
 
 def read_dataset(spark: SparkSession, location: str, ddl: str) -> DataFrame:
-    """A dataset's columns and its ``date_partition``; after compaction, from the monthly files."""
-    folder = Folder(spark, location)
-    ddl = f"{ddl}, {DAY_PARTITION} date"
-    if folder.holds(SUCCESSOR_FILE):
-        return _read_months(spark, folder.read_json(SUCCESSOR_FILE)["location"], ddl)
+    """A dataset's columns and its ``date_partition``. Compacted months come from the monthly files."""
+    if compaction := compaction_of(spark, location):
+        days = [day for day in _stored_days(Folder(spark, location)) if _month_of(day) not in compaction.months]
+        return read_months(spark, compaction, ddl).drop(MONTH_PARTITION).union(_read_days(spark, location, ddl, days))
     with few_listing_tasks(spark):
-        return spark.read.schema(ddl).parquet(location)
+        return spark.read.schema(f"{ddl}, {DAY_PARTITION} date").parquet(location)
+
+
+def read_months(spark: SparkSession, compaction: Compaction, ddl: str) -> DataFrame:
+    """The rows of the compacted months, with their ``date_partition`` and ``month_partition``."""
+    ddl = f"{ddl}, {DAY_PARTITION} date, {MONTH_PARTITION} string"
+    return _read_folders(spark, compaction.location, ddl, [f"{MONTH_PARTITION}={month}" for month in compaction.months])
 
 
-def _read_months(spark: SparkSession, location: str, ddl: str) -> DataFrame:
-    return spark.read.schema(f"{ddl}, {MONTH_PARTITION} string").parquet(location)
+def _read_days(spark: SparkSession, location: str, ddl: str, days: Sequence[str]) -> DataFrame:
+    return _read_folders(spark, location, f"{ddl}, {DAY_PARTITION} date", [f"{DAY_PARTITION}={day}" for day in days])
+
+
+def _read_folders(spark: SparkSession, location: str, ddl: str, names: Sequence[str]) -> DataFrame:
+    reader = spark.read.schema(ddl)
+    with few_listing_tasks(spark):
+        return (reader.option("basePath", location) if names else reader).parquet(*[f"{location}/{n}" for n in names])
 
 
-def compact_by_month(spark: SparkSession, location: str, ddl: str, successor: str) -> None:
-    """Rewrite a dataset's daily files as few large ones per month in the new folder ``successor``.
+def compact_by_month(spark: SparkSession, location: str, ddl: str, successor: str, before: date | None = None) -> None:
+    """Rewrite a dataset's daily files as few large ones per month in the folder ``successor``.
 
-    Readers switch over only after every month's row count has been confirmed. The daily files stay.
+    It takes the months that are not compacted yet and, with ``before``, ended before that day. Readers switch over
+    only after every month's row count has been confirmed. The daily files stay, so any day can still be written.
     """
-    daily = read_dataset(spark, location, ddl)
+    folder, successor = Folder(spark, location), str(Folder(spark, successor))
+    done = compaction_of(spark, location) or Compaction(successor, [])
+    if done.location != successor:
+        raise ValueError(f"the months of {location} are kept in {done.location}")
+    days = [day for day in _stored_days(folder) if _month_of(day) not in done.months]
+    daily = _read_days(spark, location, ddl, [day for day in days if not before or _month_of(day) < f"{before:%Y-%m}"])
     month = F.date_format(DAY_PARTITION, "yyyy-MM")
     folder_name = _folder_name(month)
     months = (
@@ -122,13 +175,24 @@ def compact_by_month(spark: SparkSession, location: str, ddl: str, successor: st
     )
     wanted = _file_counts(spark, {m.month: m.bytes for m in months}, *MONTHLY_FILE_BYTES)
     files = {m.month: min(m.files, wanted[m.month]) for m in months}
-    monthly = _spread(daily, folder_name, files, F.xxhash64("_metadata.file_path")).withColumn(MONTH_PARTITION, month)
-    monthly.sortWithinPartitions(MONTH_PARTITION, DAY_PARTITION).write.partitionBy(MONTH_PARTITION).parquet(successor)
+    monthly = _spread(daily, folder_name, files, F.xxhash64("*")).withColumn(MONTH_PARTITION, month)
+    writer = monthly.sortWithinPartitions(MONTH_PARTITION, DAY_PARTITION).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(successor)
 
-    written = _read_months(spark, successor, ddl).fillna({MONTH_PARTITION: NULL_FOLDER})
+    written = read_months(spark, Compaction(successor, list(files)), ddl).fillna({MONTH_PARTITION: NULL_FOLDER})
     if dict(written.groupBy(MONTH_PARTITION).count().collect()) != {m.month: m.rows for m in months}:
         raise RuntimeError(f"{successor} does not hold the rows of {location}; readers were not switched")
-    Folder(spark, location).publish_json(SUCCESSOR_FILE, {"location": successor})
+    (folder / COMPACTIONS_FOLDER).add_record(Compaction(successor, sorted([*done.months, *files])))
+
+
+def unread_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders of a dataset that readers no longer use: retired days, and months that were written to again."""
+    retired = Folder(spark, location) / RETIRED_FOLDER
+    folders = [f"{retired}/{name}" for name in retired.folders()]
+    if compaction := compaction_of(spark, location):
+        names = filter(is_visible, Folder(spark, compaction.location).folders())
+        folders += [f"{compaction.location}/{n}" for n in names if n.partition("=")[2] not in compaction.months]
+    return folders
 
 
 def holds_data(spark: SparkSession, location: str) -> bool:
@@ -147,13 +211,35 @@ def is_visible(name: str) -> bool:
 def read_declared(spark: SparkSession, location: str, ddl: str) -> DataFrame:
     """Every Parquet file at any depth below ``location``, such as in bare date folders, under a declared schema.
 
-    A column stored with another type is cast, one that no file holds is null, and undeclared ones are not read.
+    A column stored with another type is cast, even if that type differs from file to file. One that a file lacks is
+    null, and undeclared ones are not read.
     """
     if not holds_data(spark, location):
         return empty_frame(spark, ddl)
+    declared = {field.name.lower(): field for field in StructType.fromDDL(ddl)}
+    layouts: dict[StructType, list[str]] = defaultdict(list)
+
+    def read(layout: StructType) -> DataFrame:
+        files = spark.read.schema(layout).options(recursiveFileLookup=True).parquet(*layouts[layout])
+        stored = {name.lower(): F.col(f"`{name}`") for name in files.columns}
+        return files.select([stored.get(n, F.lit(None)).cast(f.dataType).alias(f.name) for n, f in declared.items()])
+
     with few_listing_tasks(spark):
-        files = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(location)
-    stored = {name.lower(): F.col(f"`{name}`") for name in files.columns}
-    return files.select(
-        [stored.get(f.name.lower(), F.lit(None)).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(ddl)]
-    )
+        for schema, paths in _like_files(spark, [location]):
+            layouts[StructType([field for field in schema if field.name.lower() in declared])] += paths
+        return union_all(map(read, layouts))
+
+
+def _like_files(spark: SparkSession, paths: list[str]) -> Iterator[tuple[StructType, list[str]]]:
+    """Halve the files until each part has one schema. Types change rarely over time, so a few steps are enough."""
+    try:
+        schema = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(*paths).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        listed = spark.read.format("binaryFile").options(recursiveFileLookup=True).load(paths).inputFiles()
+        files = sorted(map(unquote, listed))
+        for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+            yield from _like_files(spark, half)
+    else:
+        yield schema, paths

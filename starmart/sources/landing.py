@@ -1,8 +1,10 @@
-"""The landing area: one folder of CSV files per table, and the cleansing that makes their text usable."""
+"""The landing area: the CSV files of each table, and the cleansing that makes their text usable."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +13,18 @@ from starmart.files import Folder
 from starmart.functions.cleansing import digits_or_zero, nan_to_null, parse_day, text_or_empty
 from starmart.model import SOURCE_TABLES, Table
 from starmart.operators.changes import latest_per_key, one_per_key
-from starmart.operators.frames import empty_frame
+from starmart.operators.frames import empty_frame, union_all
+from starmart.sources.lake import is_visible
 from starmart.sources.operational import Source
 
 WRITTEN, SKIPPED, FAILED = "written", "skipped", "failed"
 STATUS_FILE = "_status.json"
-TYPES_FOLDER = "_types"
+EXPORTS_FOLDER = "_exports"
+MAX_HEADER_BYTES = 2**16
+# Without these, films merely lack their language and category names.
+OPTIONAL_TABLES = ("language", "film_category")
 
-# Quotes are doubled and nothing is trimmed. A fixed line separator keeps carriage returns inside values.
+# Quotes are doubled and nothing is trimmed. Naming the line end keeps carriage returns inside values.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -42,23 +48,39 @@ def _as_text(name: str, kind: str) -> Column:
 
 
 class LandingArea:
-    """CSV exports under one root, with a record of each table's column types and of how its export ended."""
+    """CSV files under one root, with a record of each table's column types and of how its export ended.
+
+    An export goes to a new folder in ``<table>/``, and the last record in ``<table>/_exports`` names the one that
+    counts. Files from other tools lie in ``<table>.csv`` or directly in ``<table>/``.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = Folder(spark, root)
-        self._types = self._root / TYPES_FOLDER
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's export. Binary values are written as base64 and NaN as a missing value."""
-        text = rows.select([_as_text(column, kind) for column, kind in rows.dtypes])
-        writer = text.write.mode("overwrite").options(quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE, **CSV_DIALECT)
-        writer.csv(f"{self._root}/{name}")
-        self._types.write_json(f"{name}.json", dict(rows.dtypes))
+        """Replace a table's export once the new one is complete. Binary values become base64, and NaN is missing."""
+        text, folder = rows.select([_as_text(column, kind) for column, kind in rows.dtypes]), f"{name}/{uuid4().hex}"
+        writer = text.write.options(quoteAll=True, maxRecordsPerFile=RECORDS_PER_FILE, **CSV_DIALECT)
+        writer.csv(f"{self._root}/{folder}")
+        self._exports(name).add_record({"folder": folder, "types": dict(rows.dtypes)})
+
+    def exported_types(self, name: str) -> dict[str, str]:
+        """The types that the columns of a table's last good export had; empty if there is none."""
+        export = self._exports(name).latest_record()
+        return export["types"] if export else {}
 
     def read_text(self, name: str) -> DataFrame:
-        """A table's export with every column as text, named by the header. Empty fields are null."""
-        return self.spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT).csv(f"{self._root}/{name}")
+        """A table's files with every column as text, named by the header. Empty fields are null."""
+        if export := self._exports(name).latest_record():
+            schema = ", ".join(f"`{column}` string" for column in export["types"])
+            return self._read_csv([export["folder"]], CSV_DIALECT["lineSep"], schema)
+        files = [f"{name}/{file}" for file in (self._root / name).files() if is_visible(file)] or [f"{name}.csv"]
+        by_line_end = defaultdict(list)
+        for file in files:
+            header = self._root.first_bytes(file, MAX_HEADER_BYTES).partition(b"\n")[0]
+            by_line_end["\r\n" if header.endswith(b"\r") else "\n"].append(file)
+        return union_all(self._read_csv(paths, line_end) for line_end, paths in by_line_end.items())
 
     def statuses(self) -> dict[str, str]:
         return self._root.read_json(STATUS_FILE) if self._root.holds(STATUS_FILE) else {}
@@ -69,7 +91,8 @@ class LandingArea:
     def source(self) -> Source:
         """The landed tables, cleansed, with one row per id.
 
-        A table that was empty at its latest export is empty, whatever an older export left in its folder.
+        A table that was empty at its latest export is empty, whatever an older export left in its folder. So is one
+        of the ``OPTIONAL_TABLES`` that never landed.
         """
         statuses = self.statuses()
 
@@ -77,7 +100,8 @@ class LandingArea:
             table = SOURCE_TABLES[name]
             if statuses.get(name) == FAILED:
                 raise RuntimeError(f"the latest export of {name} failed")
-            if statuses.get(name) == SKIPPED:
+            left_out = name in OPTIONAL_TABLES and not (self._root.holds(name) or self._root.holds(f"{name}.csv"))
+            if left_out or statuses.get(name) == SKIPPED:
                 text = empty_frame(self.spark, ", ".join(f"{column} string" for column in table.columns))
             else:
                 text = self.read_text(name)
@@ -87,8 +111,14 @@ class LandingArea:
 
     def _had_typed_times(self, name: str) -> bool:
         """A fraction of a second is damage in foreign text, but not in a real time that was exported here."""
-        types = self._types.read_json(f"{name}.json") if self._types.holds(f"{name}.json") else {}
-        return any(kind.startswith("timestamp") for kind in types.values())
+        return any(kind.startswith("timestamp") for kind in self.exported_types(name).values())
+
+    def _exports(self, name: str) -> Folder:
+        return self._root / f"{name}/{EXPORTS_FOLDER}"
+
+    def _read_csv(self, paths: list[str], line_end: str, schema: str | None = None) -> DataFrame:
+        reader = self.spark.read.options(multiLine=True, enforceSchema=False, **CSV_DIALECT | {"lineSep": line_end})
+        return reader.csv([f"{self._root}/{path}" for path in paths], schema)
 
 
 def cleanse(text: DataFrame, table: Table, fractional_seconds: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -16,9 +17,9 @@ FILE_NAMES = {name: f"src_{name}" for name in SOURCE_TABLES} | {name: name for n
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view on each table in ``folder``."""
-    connection = duckdb.connect()
-    for name in FILE_NAMES.values():
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
+    for file in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 

@@ -1,5 +1,6 @@
 """Landing CSV, day-partitioned datasets and their catalog tables."""
 
+import csv
 import os
 from datetime import date
 from pathlib import Path
@@ -7,14 +8,18 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart.plans.export import Exported, export_tables
+from starmart.model import CUSTOMER, FILM
+from starmart.plans.export import Exported, export_tables, landed_sizes
 from starmart.runtime import SCRATCH_SETTING, materialized, scratch_folder
 from starmart.sources import lake
 from starmart.sources.catalog import scratch_catalog
-from starmart.sources.lake import compact_by_month, read_dataset, read_declared, write_days
+from starmart.sources.lake import compact_by_month, read_dataset, read_declared, unread_folders, write_days
 from starmart.sources.landing import LandingArea
+from starmart.sources.operational import database_source
 from tests.expected import rows_of
 
 DDL = "id bigint, day date"
@@ -59,6 +64,32 @@ def test_export_goes_on_past_empty_and_unreadable_tables(source, landing):
     assert landing.source()["city"].isEmpty()
     with pytest.raises(RuntimeError, match="language"):
         landing.source()["language"]
+    for name in ("city", "language"):
+        assert landing.read_text(name).count() == source[name].count()
+
+
+def test_a_database_is_exported_to_csv(source, database, landing):
+    for table in (CUSTOMER, FILM):
+        database.bulk_load(table, source[table.name])
+    outcomes = export_tables(database_source(database, declared=False), ["absent", "customer", "film"], landing)
+    for table in (CUSTOMER, FILM):
+        landed = table.conform(landing.read_text(table.name))
+        assert rows_of(landed.fillna("")) == rows_of(source[table.name].fillna(""))
+    film_text = sum(len(row.title or "") + len(row.description or "") for row in source["film"].collect())
+    sizes = rows_of(landed_sizes(landing, outcomes))
+    assert sizes[::2] == [("absent", "failed", None, None), ("film", "written", source["film"].count(), film_text)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_single_foreign_file_loads_with_either_line_end(landing, tmp_path, line_end):
+    # A made-up file from another writer, with text in the last column.
+    names = ["NA", "", "a\r\nb\nc\r", "\r\n", 'say "x"', '"\r\n"', " back\\", "x\n", "é 🎬"]
+    with open(tmp_path / "country.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=line_end)
+        writer.writerows([("country_id", "country"), *enumerate(names, start=1)])
+        file.write(f"99,{line_end}")
+    assert rows_of(landing.source()["country"]) == [*enumerate(names, start=1), (99, "")]
+    assert landing.source()["language"].isEmpty()
 
 
 def test_landed_columns_are_found_by_their_header(landing, tmp_path):
@@ -80,6 +111,19 @@ def test_a_row_that_moves_to_another_day_is_not_doubled(spark, frame, tmp_path):
     for day in (FIRST, SECOND):
         write_days(frame(DDL, [(1, day)]), "day", str(tmp_path), whole=True)
     assert rows_of(read_dataset(spark, str(tmp_path), DDL)) == [(1, SECOND, SECOND)]
+    assert rows_of(spark.read.parquet(*unread_folders(spark, str(tmp_path)))) == [(1, FIRST, FIRST)]
+
+
+def test_a_republish_that_stops_while_writing_loses_no_day(spark, frame, tmp_path, monkeypatch):
+    rows = [(1, FIRST), (2, SECOND), (3, NEXT_MONTH)]
+    write_days(frame(DDL, rows), "day", str(tmp_path), whole=True)
+    spread, stop = lake._spread, F.when(F.col("id") == 2, F.raise_error("made up for the test")).otherwise(F.col("id"))
+    with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError), match="made up"):
+        patch.setattr(lake, "_spread", lambda *arguments: spread(*arguments).withColumn("id", stop))
+        write_days(frame(DDL, rows[:2]), "day", str(tmp_path), whole=True)
+    assert rows_of(read_dataset(spark, str(tmp_path), DDL).select("id", "day")) == rows
+    write_days(frame(DDL, rows[:2]), "day", str(tmp_path), whole=True)
+    assert rows_of(read_dataset(spark, str(tmp_path), DDL).select("id", "day")) == rows[:2]
 
 
 def test_only_a_busy_day_is_split_into_several_files(spark, tmp_path):
@@ -90,14 +134,42 @@ def test_only_a_busy_day_is_split_into_several_files(spark, tmp_path):
     assert read_dataset(spark, str(tmp_path), DDL).count() == 60_000
 
 
-def test_compaction_switches_readers_and_closes_the_daily_dataset(spark, frame, tmp_path):
+def test_compaction_switches_readers(spark, frame, tmp_path):
     rows, daily = [(1, FIRST), (2, SECOND), (3, NEXT_MONTH), (4, None)], str(tmp_path / "daily")
     write_days(frame(DDL, rows), "day", daily)
     compact_by_month(spark, daily, DDL, str(tmp_path / "monthly"))
     compacted = read_dataset(spark, daily, DDL)
     assert rows_of(compacted.select("id", "day")) == rows and len(compacted.inputFiles()) == 3
-    with pytest.raises(ValueError, match="compacted"):
-        write_days(frame(DDL, rows), "day", daily)
+
+
+def test_a_compacted_dataset_stays_writable_and_the_catalog_follows(spark, frame, tmp_path):
+    daily, monthly, catalog = str(tmp_path / "daily"), str(tmp_path / "monthly"), scratch_catalog(spark)
+    catalog.create_database(str(tmp_path / "catalog"))
+
+    def origins() -> list[tuple]:
+        catalog.register_days("rows", daily, DDL)
+        assert rows_of(catalog.table("rows")) == rows_of(read_dataset(spark, daily, DDL))
+        return rows_of(catalog.table("rows").select("id", F.input_file_name().contains("/monthly/")))
+
+    write_days(frame(DDL, [(1, FIRST), (2, SECOND), (3, NEXT_MONTH), (4, None)]), "day", daily)
+    assert origins() == [(1, False), (2, False), (3, False), (4, False)]
+    compact_by_month(spark, daily, DDL, monthly, before=NEXT_MONTH)
+    write_days(frame(DDL, [(5, NEXT_MONTH)]), "day", daily)
+    assert origins() == [(1, True), (2, True), (4, False), (5, False)]
+    write_days(frame(DDL, [(6, SECOND)]), "day", daily)
+    assert origins() == [(1, False), (4, False), (5, False), (6, False)]
+    compact_by_month(spark, daily, DDL, monthly)
+    assert origins() == [(1, True), (4, True), (5, True), (6, True)]
+
+
+def test_a_busy_month_is_compacted_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "MONTHLY_FILE_BYTES", (1, 2**30))
+    day = F.date_add(F.lit(FIRST), F.expr("int(if(id % 3 = 0, id % 5, id % 9 * 40))"))
+    write_days(spark.range(90_000).withColumn("day", day), "day", f"{tmp_path}/daily")
+    compact_by_month(spark, f"{tmp_path}/daily", DDL, f"{tmp_path}/monthly")
+    january = spark.read.parquet(f"{tmp_path}/monthly/month_partition=2024-01")
+    sizes = [size for _, size in rows_of(january.groupBy("_metadata.file_name").count())]
+    assert len(sizes) > 1 and max(sizes) < 0.25 * 90_000
 
 
 def test_a_compaction_that_loses_rows_is_not_switched_to(spark, frame, tmp_path, monkeypatch):
@@ -116,6 +188,16 @@ def test_bare_date_folders_are_read_under_the_declared_schema(spark, frame, tmp_
     assert rows_of(declared) == [(20240101, None, None), (20240102, "b", None)]
 
 
+def test_folders_may_disagree_on_types_and_a_crawl_reports_that(spark, frame, tmp_path):
+    root = tmp_path / "a lake"
+    for day in range(1, 6):
+        ddl, date_key = ("date_key string, extra int", str(day)) if day < 3 else ("date_key int, extra date", day)
+        frame(ddl, [(date_key, None)]).write.parquet(f"{root}/mixed/2024-01-0{day}")
+    assert rows_of(read_declared(spark, f"{root}/mixed", "date_key bigint")) == [(day,) for day in range(1, 6)]
+    frame(DDL, [(1, FIRST)]).write.parquet(f"{root}/sound")
+    assert scratch_catalog(spark).crawl(str(root)) == {"mixed": "failed", "sound": "created"}
+
+
 def test_crawling_follows_layouts_and_schema_changes(spark, frame, tmp_path):
     root, catalog, rows = tmp_path / "it's a lake", scratch_catalog(spark), frame(DDL, [(1, FIRST)])
     write_days(rows, "day", f"{root}/by_day")
