@@ -48,7 +48,7 @@ def category_profiles(source: Source) -> DataFrame:
 
 def customer_taste_segments(spark: SparkSession, source_dir: str, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each renting customer's segment by category mix, and their distance from that segment's mean mix."""
-    clustered = k_means(category_profiles(parquet_source(spark, source_dir)), "customer_id", segments, seed, starts=3)
+    clustered = k_means(category_profiles(parquet_source(spark, source_dir)), "customer_id", segments, seed)
     clustered = with_center_distance(fill_empty_clusters(clustered, "customer_id", segments))
     return clustered.select("customer_id", (F.col("cluster") + 1).alias("segment"), "distance")
 
@@ -74,6 +74,13 @@ def _peer_charts(picks: DataFrame) -> DataFrame:
     return materialize(ranked.select("cluster", "slot", "film_id", "score"), "charts")
 
 
+def _with_chart_entries(rows: DataFrame, charts: DataFrame, by: str) -> DataFrame:
+    """Look customers' rows up in their group's chart. Nearly all of them meet at its first few entries."""
+    entry = F.struct("cluster", by)
+    entries = charts.withColumn("entry", entry).drop("cluster", by)
+    return lookup(rows.withColumn("entry", entry), entries, "entry", "customer_id").drop("entry")
+
+
 def recommend(history: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
     """For each customer in ``history``, the ``size`` best films that they have not rented yet.
 
@@ -83,13 +90,14 @@ def recommend(history: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
     """
     seen = materialize(history.select("customer_id", "film_id").distinct(), "seen")
     points = spectral_embedding(seen, "customer_id", "film_id", seed=seed)
-    peers = k_means(points, "customer_id", PEER_GROUPS, seed, passes=15).drop("point")
-    picks = lookup(seen, peers, "customer_id", "film_id")
+    peers = k_means(points, "customer_id", PEER_GROUPS, seed).drop("point")
+    picks = materialize(lookup(seen, peers, "customer_id", "film_id"), "peer-picks")
     charts = _peer_charts(picks)
 
-    taken = picks.join(charts, ["cluster", "film_id"])
-    free = first_free_slots(taken, ["customer_id", "cluster"], size)
-    return free.join(charts, ["cluster", "slot"]).select("customer_id", "position", "film_id", "score")
+    free = first_free_slots(_with_chart_entries(picks, charts, "film_id"), ["customer_id", "cluster"], size)
+    free = materialize(free, "free-slots")
+    offered = materialize(charts.join(free.select("cluster", "slot").distinct(), ["cluster", "slot"]), "offered")
+    return _with_chart_entries(free, offered, "slot").select("customer_id", "position", "film_id", "score")
 
 
 def film_recommendations(spark: SparkSession, source_dir: str, as_of: date = date(2024, 4, 1)) -> DataFrame:

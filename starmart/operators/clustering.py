@@ -1,45 +1,88 @@
-"""K-means on an array column."""
+"""K-means on an array column. The result depends only on the rows and the seed, not on how they are partitioned."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime import materialize, run_each, task_count
+from starmart.functions.arrays import literal_array
+from starmart.functions.draws import draw_below
+from starmart.runtime import materialize
 
-# An attempt ends when no center moves further than this in a pass.
+# The passes end when no center moves further than this.
 SETTLED_DISTANCE = 1e-3
-MIN_POINTS_PER_TASK = 1000
+SEEDING_POINTS = 10_000
+# Dropping the further digits of a mean hides the order in which tasks happened to add things up.
+MEAN_DIGITS = 10
+
 
+def k_means(points: DataFrame, key: str, clusters: int, seed: int = 0, starts: int = 3) -> DataFrame:
+    """Give each row's ``point`` a ``cluster`` from 0, in ascending order of the centers.
 
-def k_means(points: DataFrame, key: str, clusters: int, seed: int = 0, starts: int = 1, passes: int = 50) -> DataFrame:
-    """Give each row's ``point`` a ``cluster`` from 0, keeping the tightest result of ``starts`` seeded attempts."""
-    spark, points = points.sparkSession, materialize(points, "points")
-    tasks = min(math.ceil(points.count() / MIN_POINTS_PER_TASK), task_count(spark))
-    if not tasks:
+    The first centers are the tightest of ``starts`` attempts on at most ``SEEDING_POINTS`` rows, which are chosen by
+    a hash of their integer ``key``. Passes over all rows then move the centers until they settle.
+    """
+    points = materialize(points, "points")
+    count = points.count()
+    if not count:
         return points.withColumn("cluster", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    # Seeding samples rows by position, so a fixed order makes the result independent of the input's layout.
-    ordered = vectors.repartition(tasks, key).sortWithinPartitions(key)
-    settings = {"k": clusters, "maxIter": passes, "tol": SETTLED_DISTANCE, "predictionCol": "cluster"}
-    models = run_each(spark, lambda start: KMeans(seed=seed + start, **settings).fit(ordered), range(starts))
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
-    return materialize(best.transform(vectors).drop("features"), "clusters")
+    ticket = draw_below(count, key, seed, "seeding")
+    chosen = points.where(ticket < SEEDING_POINTS).orderBy(ticket, key).limit(SEEDING_POINTS).collect()
+    sample, random = np.array([row.point for row in chosen]), np.random.default_rng(seed)
+    attempts = [_first_centers(sample, clusters, random) for _ in range(starts)]
+    centers, movement = min(attempts, key=lambda attempt: _squared_distances(sample, attempt).min(axis=0).sum()), np.inf
+
+    while movement > SETTLED_DISTANCE:
+        means = dict(_centers_of(_assigned(points, centers)).collect())
+        moved = np.array([means.get(cluster, center) for cluster, center in enumerate(centers)])
+        centers, movement = moved, np.linalg.norm(moved - centers, axis=1).max()
+    return materialize(_assigned(points, np.unique(centers, axis=0)), "clusters")
+
+
+def _first_centers(sample: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
+    """The k-means++ choice of centers, settled on the sample. There are fewer if it has too few different points."""
+    centers, movement = sample[[random.integers(len(sample))]], np.inf
+    while len(centers) < clusters and (gaps := _squared_distances(sample, centers).min(axis=0)).any():
+        centers = np.vstack([centers, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
+    while movement > SETTLED_DISTANCE:
+        nearest, moved = _squared_distances(sample, centers).argmin(axis=0), centers.copy()
+        for cluster in np.unique(nearest):
+            moved[cluster] = sample[nearest == cluster].mean(axis=0)
+        centers, movement = moved, np.linalg.norm(moved - centers, axis=1).max()
+    return centers
+
+
+def _squared_distances(sample: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.array([((sample - center) ** 2).sum(axis=1) for center in centers])
+
+
+def _squared_distance_to(center: Column) -> Column:
+    squares = F.zip_with("point", center, lambda own, mean: (own - mean) * (own - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _assigned(points: DataFrame, centers: np.ndarray) -> DataFrame:
+    choices = F.transform(
+        literal_array(centers.tolist(), "array<double>"),
+        lambda center, cluster: F.struct(_squared_distance_to(center), cluster.alias("cluster")),
+    )
+    return points.withColumn("cluster", F.array_min(choices)["cluster"])
+
+
+def _centers_of(points: DataFrame) -> DataFrame:
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("point"))))
+    means = points.groupBy("cluster").agg(mean.alias("mean"))
+    return means.select("cluster", F.transform("mean", lambda value: F.round(value, MEAN_DIGITS)).alias("center"))
 
 
 def with_center_distance(points: DataFrame) -> DataFrame:
     """Add each point's Euclidean ``distance`` from the plain mean of its cluster."""
-    center = vector_to_array(Summarizer.mean(array_to_vector(F.col("point"))))
-    squares = F.zip_with("point", "center", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(_squared_distance_to(F.col("center")))
     # One row per cluster.
-    centers = F.broadcast(points.groupBy("cluster").agg(center.alias("center")))
-    return points.join(centers, "cluster").select(*points.columns, distance.alias("distance"))
+    return points.join(F.broadcast(_centers_of(points)), "cluster").select(*points.columns, distance.alias("distance"))
 
 
 def fill_empty_clusters(points: DataFrame, key: str, clusters: int) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.operators.joins import hot_key_salts, lookup, salted_join
-from starmart.runtime import materialize
+from starmart.operators.joins import HotKeys, lookup, salted_join
+from starmart.runtime import materialize, task_count
 
 STEPS_PER_WRITE = 6
+# A task can hash this many scores in a few dozen megabytes.
+MAX_HASHED_SCORES = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -63,12 +65,14 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     count, mean_jump, all_traffic = node_rows.agg(F.count("*"), F.avg("jump"), F.sum(traffic)).first()
     scores = node_rows.select(F.col("source").alias("node"), (traffic / (all_traffic or 1)).alias("score"))
 
-    salts = hot_key_salts(moves, "source")
+    salts = HotKeys(moves, "source").salts("source")
+    # Scores leave each step partitioned by node. Hashing them there spares the links a sort in every step.
+    strategy = "shuffle_hash" if count <= MAX_HASHED_SCORES * task_count(nodes.sparkSession) else "merge"
     jumping, movement = mean_jump, float("inf")
     while count and movement > tolerance:
         # The mass that jumps is held fixed between writes, which leaves the fixed point where it is.
         for _ in range(STEPS_PER_WRITE):
-            scores = _walk(scores, moves, salts, jumping / count)
+            scores = _walk(scores.hint(strategy), moves, salts, jumping / count)
         scores = materialize(scores, "scores")
         total, jumped, moved = scores.agg(
             F.sum("score"), F.sum(F.col("score") * F.col("jump")), F.sum(F.abs(F.col("score") - F.col("previous")))
@@ -89,8 +93,7 @@ def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
 
 
 def _walk(scores: DataFrame, moves: DataFrame, salts: dict[int, int], landing: float) -> DataFrame:
-    # Scores leave each step partitioned by node. Hashing them there spares the links a sort in every step.
-    sources = scores.select(F.col("node").alias("source"), "score").hint("shuffle_hash")
+    sources = scores.select(F.col("node").alias("source"), "score")
     return (
         salted_join(moves, sources, "source", "target", salts)
         .groupBy(F.col("target").alias("node"))

@@ -9,50 +9,83 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.files import total_size_is_below
 from starmart.functions.arrays import literal_array
 from starmart.operators.slices import slice_count
+from starmart.runtime import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLES_PER_SLICE = 10
 
 
+class HotKeys:
+    """The hot values of some key columns of a table. One pass finds them all, when they are first asked for."""
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows, self._keys = rows, keys
+
+    def salts(self, key: str) -> dict[int, int]:
+        """For the hash of each value, null included, that fills more than two slices: how many it fills."""
+        return {row.hash: math.ceil(row.slices) for row in self._hot if self._keys[row.column] == key}
+
+    @cached_property
+    def _hot(self) -> list:
+        sample = self._rows.select(*self._keys).sample(SAMPLE_FRACTION, seed=0)
+        hashes = F.posexplode(F.array(*map(F.xxhash64, self._keys))).alias("column", "hash")
+        counts = sample.select(hashes).groupBy("column", "hash").count()
+        sampled = counts.agg(F.sum("count")).scalar() / len(self._keys)
+        per_slice = F.greatest(sampled / slice_count(sample.sparkSession), F.lit(MIN_SAMPLES_PER_SLICE))
+        return counts.withColumn("slices", F.col("count") / per_slice).where(F.col("slices") > 2).collect()
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left join of ``rows`` to ``table``: broadcast if that is small, else salted where a key is hot.
 
     ``spread_by`` is a column that varies among the rows of one key. Hot keys are found in a sample of ``rows``,
     or of ``like`` if that is a cheaper table with about the same keys. The result is that of a plain join.
+
+    A broadcast is never forced, because a table made from small files can still be large. Next to large ``rows``
+    such a table is written out first, so that Spark plans with its true size. Next to small ones it is cheaper to
+    let adaptive execution measure it.
     """
+    if not fits_broadcast(table) and _reads_little(table):
+        if _reads_little(rows):
+            return rows.join(table, key, how)
+        table = materialize(table, "lookup")
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by, hot_key_salts(rows if like is None else like, key), how)
+        return rows.join(table, key, how)
+    hot_keys = like if isinstance(like, HotKeys) else HotKeys(rows if like is None else like, key)
+    return salted_join(rows, table, key, spread_by, hot_keys.salts(key), how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all the files that ``table`` is derived from are together below Spark's own broadcast threshold.
+    """Whether Spark would broadcast ``table`` by its own estimate, in which a join is as large as a product."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_threshold(table.sparkSession)
 
-    A table without files, such as one in a database, has no known size and never fits.
-    """
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are together below the broadcast threshold. False if there are none."""
+    files = rows.inputFiles()
+    return bool(files) and total_size_is_below(rows.sparkSession, files, _broadcast_threshold(rows.sparkSession))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    threshold = int(number) * 1024 ** "bkmgtp".index(unit)
-    files = table.inputFiles()
-    return bool(files) and total_size_is_below(table.sparkSession, files, threshold)
-
-
-def hot_key_salts(rows: DataFrame, key: str) -> dict[int, int]:
-    """For the hash of each key, null included, that fills more than two slices of ``rows``: how many it fills."""
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key).alias("hash")).count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    per_slice = F.greatest(sampled / slice_count(rows.sparkSession), F.lit(MIN_SAMPLES_PER_SLICE))
-    hot = counts.select("hash", (F.col("count") / per_slice).alias("slices")).where(F.col("slices") > 2)
-    return {key_hash: math.ceil(slices) for key_hash, slices in hot.collect()}
+    return int(number) * 1024 ** "bkmgtp".index(unit)
 
 
 def salted_join(

@@ -6,6 +6,7 @@ each slice does the rest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +20,21 @@ TRIVIAL_SLICE_ROWS = 50_000
 
 
 def with_running_offset(
-    rows: DataFrame, order_by: str, weight: Column, name: str, start: int = 0
+    rows: DataFrame, order_by: str | Sequence[str], weight: Column, name: str, start: int = 0
 ) -> tuple[DataFrame, int]:
     """Add ``start`` plus the ``weight`` of all rows with a lower ``order_by``, and return the total weight with it.
 
-    ``order_by`` is an integer id, unique and never null. ``rows`` is read repeatedly, so materialize a costly one.
+    ``order_by`` is an integer id that is unique and never null, or a list of columns that together are unique.
+    ``rows`` is read repeatedly, so materialize a costly one.
     """
-    sliced = _sliced_by_id(rows, order_by)
+    if isinstance(order_by, str):
+        sliced, order_by = _sliced_by_id(rows, order_by), [order_by]
+    else:
+        sliced = with_slice(rows, order_by, sample_cuts(rows.select(*order_by), rows.count()))
     totals = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect())
     offsets = list(accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=start))
 
-    so_far = Window.partitionBy(SLICE).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.get(literal_array(offsets, "bigint"), SLICE) + F.sum(weight).over(so_far) - weight
     return sliced.withColumn(name, offset).drop(SLICE), sum(totals.values())
 
@@ -44,7 +49,7 @@ def _sliced_by_id(rows: DataFrame, name: str) -> DataFrame:
     return with_slice(rows, [name], sample_cuts(rows.select(name), count))
 
 
-def assign_keys(rows: DataFrame, order_by: str, name: str, after: int = 0) -> DataFrame:
+def assign_keys(rows: DataFrame, order_by: str | Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number ``rows`` from ``after + 1`` without gaps, by ascending ``order_by``."""
     numbered, _ = with_running_offset(rows, order_by, F.lit(1), name, start=after + 1)
     return numbered

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 from starmart.operators.baskets import co_occurrences
 from starmart.operators.graphs import page_rank
+from starmart.operators.joins import HotKeys, lookup
 from starmart.operators.ranking import top_per_group
 from starmart.operators.timelines import Timelines, max_before
-from starmart.plans.lookups import category_links, customer_film_rentals, dated, rental_days, with_copy
+from starmart.plans.lookups import category_links, customer_film_rentals, dated, rental_days, with_categories, with_copy
 from starmart.runtime import materialize
 from starmart.sources.operational import parquet_source
 
@@ -37,12 +38,34 @@ def co_rented_films(spark: SparkSession, source_dir: str) -> DataFrame:
     all_baskets = contents.select(*BASKET).distinct().agg(F.count("*")).scalar()
     per_film = materialize(contents.groupBy("film_id").count(), "film-baskets")
     lift = F.col("basket_count").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    pairs = materialize(co_occurrences(contents, BASKET, "film_id").toDF("film_a", "film_b", "basket_count"), "pairs")
+    hot_keys = HotKeys(pairs, "film_a", "film_b")
+    pairs = lookup(pairs, per_film.toDF("film_a", "baskets_a"), "film_a", "film_b", like=hot_keys)
+    pairs = lookup(pairs, per_film.toDF("film_b", "baskets_b"), "film_b", "film_a", like=hot_keys)
+    return pairs.select("film_a", "film_b", "basket_count", lift.alias("lift"))
+
+
+def co_rented_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The categories whose films a customer took at the same moment, and their ``lift`` over chance.
+
+    Categories are a short, fixed list. So unlike pairs of films, neither a basket's share of the work nor the result
+    grows with the size of the baskets.
+    """
+    source = parquet_source(spark, source_dir)
+    baskets = with_categories(source["rental"].dropna(subset=BASKET), source).groupBy(*BASKET)
+    mixes = baskets.agg(F.sort_array(F.collect_set("category_id")).alias("mix")).groupBy("mix").count()
+    mixes = materialize(mixes, "category-mixes")
+    members = mixes.select("*", F.posexplode("mix").alias("place", "category_a"))
+    per_category = members.groupBy("category_a").agg(F.sum("count").cast("double").alias("baskets_a"))
+    all_baskets = mixes.agg(F.sum("count").cast("double")).scalar()
+    lift = F.col("basket_count") * all_baskets / (F.col("baskets_a") * F.col("baskets_b"))
     return (
-        co_occurrences(contents, BASKET, "film_id")
-        .toDF("film_a", "film_b", "basket_count")
-        .join(per_film.toDF("film_a", "baskets_a"), "film_a")
-        .join(per_film.toDF("film_b", "baskets_b"), "film_b")
-        .select("film_a", "film_b", "basket_count", lift.alias("lift"))
+        members.withColumn("category_b", F.explode(F.slice("mix", F.col("place") + 2, F.size("mix"))))
+        .groupBy("category_a", "category_b")
+        .agg(F.sum("count").alias("basket_count"))
+        .join(per_category, "category_a")
+        .join(per_category.toDF("category_b", "baskets_b"), "category_b")
+        .select("category_a", "category_b", "basket_count", lift.alias("lift"))
     )
 
 

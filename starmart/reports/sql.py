@@ -181,6 +181,17 @@ FROM contents a JOIN contents b USING (customer_id, rental_date)
 WHERE a.film_id < b.film_id GROUP BY 1, 2, a.baskets, b.baskets
 """
 
+CO_RENTED_CATEGORIES = f"""
+WITH contents AS (
+    SELECT *, count(*) OVER (PARTITION BY category_id) AS baskets
+    FROM (SELECT DISTINCT customer_id, rental_date, category_id FROM ({CATEGORY_RENTALS})
+          WHERE customer_id IS NOT NULL AND rental_date IS NOT NULL))
+SELECT a.category_id AS category_a, b.category_id AS category_b, count(*) AS basket_count,
+       count(*) * (SELECT count(DISTINCT (customer_id, rental_date)) FROM contents) / (a.baskets * b.baskets) AS lift
+FROM contents a JOIN contents b USING (customer_id, rental_date)
+WHERE a.category_id < b.category_id GROUP BY 1, 2, a.baskets, b.baskets
+"""
+
 # Loans.
 
 OVERDUE_RENTALS = """

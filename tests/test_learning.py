@@ -1,5 +1,6 @@
 """The learned models: well-formed on any tables, better than a baseline on held-out rentals, and blind to them."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import datetime
 from math import isfinite
@@ -113,6 +114,15 @@ def test_segments_are_tight_and_settled(spark, on_all_tables, supplied):
     on_all_tables(check)
 
 
+@pytest.mark.parametrize("query", [customer_taste_segments, film_recommendations], ids=lambda query: query.__name__)
+def test_clusters_do_not_depend_on_the_number_of_partitions(spark, configure, query):
+    results = []
+    for partitions in ("4", "8"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        results.append(rows_of(query(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1")))
+    assert results[0] == results[1]
+
+
 @pytest.fixture(scope="module")
 def other_future(tmp_path_factory) -> str:
     """The awkward tables in reverse order, with other returns from April on and more rentals at the end of May."""

@@ -15,7 +15,7 @@ from starmart.operators.changes import net_counts, one_per_key
 from starmart.operators.clustering import fill_empty_clusters
 from starmart.operators.constraints import Constraints, count_violations
 from starmart.operators.graphs import connected_components, page_rank
-from starmart.operators.joins import fits_broadcast, hot_key_salts, lookup
+from starmart.operators.joins import HotKeys, fits_broadcast, lookup
 from starmart.operators.keys import assign_keys, with_running_offset
 from starmart.operators.ranking import SLOTS_PER_PAGE, first_free_slots, frequent_items
 from starmart.operators.sampling import draw_member, draw_weighted
@@ -88,7 +88,7 @@ def test_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, configure, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1100)
     rows = spark.range(60_000).withColumn("key", key)
     table = spark.range(1500).select((F.col("id") % 1000).cast("int").alias("key"), F.col("id").alias("value"))
-    assert len(hot_key_salts(rows, "key")) == 2
+    assert len(HotKeys(rows, "key", "id").salts("key")) == 2
 
     salted, plain = lookup(rows, table, "key", "id", how), rows.join(table, "key", how)
     assert salted.columns == plain.columns
@@ -99,8 +99,22 @@ def test_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, configure, how):
 @pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("64k", True), ("100", False), ("-1", False)])
 def test_only_tables_of_known_small_size_are_broadcast(spark, source, configure, threshold, fits):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    assert fits_broadcast(source["city"].join(source["country"], "country_id")) == fits
-    assert not fits_broadcast(spark.range(10))
+    assert fits_broadcast(source["city"]) == fits
+    assert not fits_broadcast(spark.range(10**10))
+
+
+def test_a_large_table_made_from_small_files_is_not_broadcast(spark, source, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    generated = spark.range(10**6).withColumn("category_id", F.lit(1)).join(source["category"], "category_id")
+    lookup(spark.range(10**6).withColumn("n", F.col("id")), generated, "id", "n").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_much_requested_group_of_one_member_is_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    requests = spark.range(60_000).withColumn("team", F.expr("if(id % 3 = 0, 0, id % 1000)"))
+    drawn = draw_member(requests, "id", spark.range(1000).selectExpr("id team", "-id member"), "team", "member", seed=0)
+    assert drawn.count() == 60_000 and largest_task_share(drawn) < 0.25
 
 
 def test_weighted_draws_follow_the_weights_under_any_partitioning(spark, frame):
