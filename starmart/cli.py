@@ -6,9 +6,11 @@ A SOURCE or STORE is a folder, or db:ROLE for the database in the settings spark
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -16,19 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CORE_STAR
 from starmart.operators.frames import small_frame
-from starmart.plans.customer_changes import latest_edits, upsert_customers
+from starmart.plans.customer_changes import apply_edits, seed_customers
 from starmart.plans.date_dimension import refresh_holidays
 from starmart.plans.direct_load import load_direct
+from starmart.plans.erasure import erase_customers
 from starmart.plans.export import OPERATIONAL_TABLES, export_report, export_tables
-from starmart.plans.publishing import create_star_tables, load_lake, register_star
+from starmart.plans.incremental import extract_changed_rentals
+from starmart.plans.publishing import (
+    compact_facts,
+    create_star_tables,
+    load_lake,
+    publish_star,
+    register_star,
+    superseded_files,
+)
 from starmart.plans.relational import mirror_star
-from starmart.plans.synthetic_rentals import DAILY_RENTALS, append_drawn_rentals
+from starmart.plans.rental_changes import merge_into_star
+from starmart.plans.synthetic_rentals import DAILY_RENTALS, append_drawn_rentals, insert_drawn_rentals
 from starmart.quality.integrity import audit_star
 from starmart.reports.full_run import run_source_to_reports, standard_reports
+from starmart.reports.standard import REPORTS
 from starmart.reports.star import Star
 from starmart.runtime import session_builder
 from starmart.sources.catalog import Catalog
-from starmart.sources.database import configured_database
+from starmart.sources.database import Database, configured_database
 from starmart.sources.landing import LandingArea
 from starmart.sources.operational import Source, database_source, parquet_source
 from starmart.sources.transactions import Store
@@ -40,7 +53,7 @@ DATABASE_PREFIX = "db:"
 STREAM_JOBS = {
     "landing-ingest": lambda _: loads.landing_ingest(),
     "fact-load": loads.fact_load,
-    "customer-upsert": lambda _: loads.customer_upsert(),
+    "customer-upsert": loads.customer_upsert,
     "daily-category-counts": counts.daily_category_counts,
     "top-customers": counts.top_customers_per_country,
     "open-rentals": lambda _: counts.open_rentals(),
@@ -63,21 +76,25 @@ OPTIONS = {
     "seed": {"type": int, "help": "the same seed draws the same rentals"},
     "run_id": {"help": "repeat it to resume a stopped run"},
     "job": {"choices": list(STREAM_JOBS)},
+    "name": {"choices": list(REPORTS), "help": "one report; by default all five, stacked"},
+    "customers": {"nargs": "+", "type": int, "metavar": "ID", "help": "customer ids"},
     "interval": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "function": {"help": "a query of the package, such as reports.loans.overdue_rentals"},
 }
 
 
+def _database(spark: SparkSession, location: str) -> Database:
+    return configured_database(spark, location.removeprefix(DATABASE_PREFIX))
+
+
 def _source(spark: SparkSession, location: str, declared: bool = True) -> Source:
     if location.startswith(DATABASE_PREFIX):
-        return database_source(configured_database(spark, location.removeprefix(DATABASE_PREFIX)), declared)
+        return database_source(_database(spark, location), declared)
     return parquet_source(spark, location, declared)
 
 
 def _store(spark: SparkSession, location: str) -> Store:
-    if location.startswith(DATABASE_PREFIX):
-        return configured_database(spark, location.removeprefix(DATABASE_PREFIX))
-    return Warehouse(spark, location)
+    return _database(spark, location) if location.startswith(DATABASE_PREFIX) else Warehouse(spark, location)
 
 
 def export(spark: SparkSession, source: str, landing: str, tables: Sequence[str] = OPERATIONAL_TABLES) -> DataFrame:
@@ -86,6 +103,11 @@ def export(spark: SparkSession, source: str, landing: str, tables: Sequence[str]
     return export_report(spark, outcomes)
 
 
+def extract_changes(spark: SparkSession, database: str, root: str) -> None:
+    """Land the rentals that are new or changed in a database since the last run."""
+    extract_changed_rentals(_database(spark, database), Warehouse(spark, root))
+
+
 def direct_load(spark: SparkSession, source: str, store: str) -> None:
     """Upsert the star straight from the operational tables."""
     load_direct(_source(spark, source), _store(spark, store))
@@ -96,8 +118,24 @@ def lake_load(spark: SparkSession, landing: str, warehouse: str, raw_codes: bool
     load_lake(LandingArea(spark, landing), Warehouse(spark, warehouse), raw_codes)
 
 
+def publish(spark: SparkSession, warehouse: str) -> None:
+    """Publish the star by day as it stands, such as after feeds have changed it."""
+    publish_star(Warehouse(spark, warehouse))
+
+
+def compact(spark: SparkSession, warehouse: str, catalog: str, as_of: datetime | None = None) -> None:
+    """Compact the published facts of past months and switch the catalog to them."""
+    compact_facts(Warehouse(spark, warehouse), Catalog(spark, catalog), as_of.date() if as_of else date.today())
+
+
+def erase(spark: SparkSession, warehouse: str, customers: Sequence[int]) -> DataFrame:
+    """Erase customers' personal data, and list the superseded files that must still be expired."""
+    ids = small_frame(spark, [{"customer_id": customer} for customer in customers], "customer_id bigint")
+    return erase_customers(Warehouse(spark, warehouse), ids)
+
+
 def mirror(spark: SparkSession, warehouse: str, database: str) -> None:
-    """Replace a database's star tables with those of a lake load."""
+    """Replace a database's star tables with those of a Parquet warehouse."""
     mirror_star(Warehouse(spark, warehouse), _store(spark, database))
 
 
@@ -129,16 +167,26 @@ def append_rentals(
     count: int = DAILY_RENTALS,
     seed: int = 0,
     as_of: datetime | None = None,
-) -> DataFrame:
+) -> DataFrame | None:
     """Append rentals that are drawn by observed popularity to the store's rental table."""
+    if source == store and store.startswith(DATABASE_PREFIX):
+        return insert_drawn_rentals(_database(spark, store), count, seed, as_of or datetime.now())
     copies = _source(spark, source)["inventory"]
     return append_drawn_rentals(_store(spark, store), copies, count, seed, as_of or datetime.now())
 
 
 def apply_customer_feed(spark: SparkSession, source: str, store: str) -> None:
-    """Upsert the customer feed into the customer dimension of a direct load."""
+    """Upsert the customer feed into the star's customers."""
+    tables = _source(spark, source)
+    with _store(spark, store).transaction() as transaction:
+        apply_edits(transaction, tables["customer_feed"], tables)
+
+
+def apply_rental_feed(spark: SparkSession, source: str, warehouse: str) -> None:
+    """Merge the landed rental feed into the star's facts."""
     tables = _source(spark, source)
-    upsert_customers(_store(spark, store), tables, latest_edits(tables["customer_feed"]))
+    with Warehouse(spark, warehouse).transaction() as transaction:
+        merge_into_star(transaction, tables["landing_rental"], tables["inventory"])
 
 
 def audit(spark: SparkSession, store: str) -> DataFrame:
@@ -147,13 +195,14 @@ def audit(spark: SparkSession, store: str) -> DataFrame:
 
 
 def unused_files(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the files of a Parquet warehouse that no table uses any more."""
-    return Warehouse(spark, warehouse).unused_files()
+    """List the files of a Parquet warehouse and its published datasets that no reader uses any more."""
+    return superseded_files(Warehouse(spark, warehouse))
 
 
-def report(spark: SparkSession, store: str) -> DataFrame:
-    """Answer the five standard reports from a stored star."""
-    return standard_reports(Star.stored(_store(spark, store).snapshot()))
+def report(spark: SparkSession, store: str, name: str | None = None) -> DataFrame:
+    """Answer one of the five standard reports, or all, from a stored star."""
+    star = Star.stored(_store(spark, store).snapshot())
+    return REPORTS[name](star) if name else standard_reports(star, with_names=True)
 
 
 def run_all(spark: SparkSession, source: str, root: str, catalog: str, run_id: str) -> DataFrame:
@@ -165,7 +214,7 @@ def stream(spark: SparkSession, job: str, source: str, inbox: str, warehouse: st
     """Apply arriving files to the warehouse, resuming where the job last stopped."""
     tables, target = _source(spark, source), Warehouse(spark, warehouse)
     if job == "customer-upsert":
-        loads.seed_customers(target, tables["customer"])
+        seed_customers(target, tables)
     STREAM_JOBS[job](tables).start(inbox, target, interval).awaitTermination()
 
 
@@ -176,8 +225,12 @@ def query(spark: SparkSession, function: str, source: str) -> DataFrame:
 
 COMMANDS = (
     export,
+    extract_changes,
     direct_load,
     lake_load,
+    publish,
+    compact,
+    erase,
     mirror,
     create_tables,
     register,
@@ -185,6 +238,7 @@ COMMANDS = (
     holidays,
     append_rentals,
     apply_customer_feed,
+    apply_rental_feed,
     audit,
     unused_files,
     report,
@@ -218,4 +272,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:
-        result.show(50, truncate=False)
+        screen = csv.writer(sys.stdout, lineterminator="\n")
+        screen.writerow(result.columns)
+        screen.writerows(result.toLocalIterator())

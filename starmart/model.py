@@ -122,15 +122,13 @@ FACT_RENTALS = Table(
 )
 CORE_STAR = (DIM_CUSTOMER, DIM_FILM, DIM_DATE, FACT_RENTALS)
 
-# The direct load records which run inserted each fact.
-DIRECT_FACT = FACT_RENTALS.plus("first_load int")
-
-# The lake load keeps the day that each row is published under, and copies names onto the fact.
-LAKE_CUSTOMER = DIM_CUSTOMER.plus("create_date date")
-LAKE_FILM = DIM_FILM.plus("language_id bigint, original_language_id bigint, last_update date")
-LAKE_CATEGORY = DIM_CATEGORY.plus("last_update date")
-LAKE_FACT = FACT_RENTALS.plus("customer_name string, film_title string")
-LAKE_STAR = (LAKE_CUSTOMER, LAKE_FILM, LAKE_CATEGORY, DIM_DATE, LAKE_FACT)
+# The star as every job stores it. A job leaves null what it has no value for. Dimensions keep the day that their rows
+# are published under. Facts carry names, except from the direct load, which records the run that inserted them.
+STAR_CUSTOMER = DIM_CUSTOMER.plus("create_date date")
+STAR_FILM = DIM_FILM.plus("language_id bigint, original_language_id bigint, last_update date")
+STAR_CATEGORY = DIM_CATEGORY.plus("last_update date")
+STAR_FACT = FACT_RENTALS.plus("customer_name string, film_title string, first_load int")
+STAR = (STAR_CUSTOMER, STAR_FILM, STAR_CATEGORY, DIM_DATE, STAR_FACT)
 
 # The longest text, in code points, that the warehouse allows in a column.
 MAX_LENGTHS = {

@@ -29,6 +29,7 @@ class OnMatch:
 
 OVERWRITE = OnMatch()
 KEEP_STORED = OnMatch(update=())
+NEWER_CHANGE_WINS = OnMatch(version="change_id")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str = "change_id") -> DataFrame:
@@ -78,14 +79,9 @@ def changed_rows(stored: DataFrame, arriving: DataFrame, key: Sequence[str], on_
     )
 
 
-def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``after`` with an ``action`` that says how each row relates to ``before``; null equals null."""
-    values = F.struct(*[name for name in after.columns if name not in key])
-    earlier = F.col("_earlier")
-    action = F.when(earlier.isNull(), INSERTED).when(earlier == values, UNCHANGED).otherwise(UPDATED)
-    return after.join(before.select(*key, values.alias("_earlier")), list(key), "left").select(
-        *after.columns, action.alias("action")
-    )
+def with_actions(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` with the ``action`` that ``changed`` has for their key; all others are unchanged."""
+    return rows.join(changed.select(*key, "action"), list(key), "left").fillna(UNCHANGED, "action")
 
 
 def net_counts(key: Sequence[str], plus: Sequence[DataFrame], minus: Sequence[DataFrame] = ()) -> DataFrame:

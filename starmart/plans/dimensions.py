@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import DIM_CATEGORY, DIM_CUSTOMER, DIM_FILM, LAKE_CUSTOMER, LAKE_FILM, Table
+from starmart.model import DIM_CATEGORY, DIM_CUSTOMER, DIM_FILM, STAR_CUSTOMER, STAR_FILM, Table
 from starmart.operators.frames import columns_first
 from starmart.operators.joins import lookup
 from starmart.plans.lookups import main_categories, with_geography
@@ -70,7 +70,7 @@ def dim_customer_direct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customer_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every customer with as much geography as can be reached, keyed from 1 by id."""
-    return _stored(LAKE_CUSTOMER, lake_customers(parquet_source(spark, source_dir))).drop("create_date")
+    return _stored(STAR_CUSTOMER, lake_customers(parquet_source(spark, source_dir))).drop("create_date")
 
 
 def dim_film_direct(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def dim_film_direct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_film_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every film with its language and category names and its language codes, keyed from 1 by id."""
-    return _stored(LAKE_FILM, lake_films(parquet_source(spark, source_dir))).drop("last_update")
+    return _stored(STAR_FILM, lake_films(parquet_source(spark, source_dir))).drop("last_update")
 
 
 def dim_category_load(spark: SparkSession, source_dir: str, loads: int = 2) -> DataFrame:

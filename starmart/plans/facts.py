@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cleansing import first_failure
-from starmart.operators.joins import lookup
+from starmart.functions.cleansing import first_failure, full_name
+from starmart.model import STAR_CUSTOMER, STAR_FILM
+from starmart.operators.joins import HotKeys, lookup
 from starmart.plans.lookups import rental_days
 from starmart.sources.operational import parquet_source
+from starmart.sources.transactions import Readable
 
 
 def match_rentals(
@@ -21,8 +23,15 @@ def match_rentals(
     found = F.lit(True)
     stock = copies.select("inventory_id", "film_id", found.alias("has_copy"))
     stock = lookup(stock, films.withColumn("has_film", found), "film_id", "inventory_id", how)
-    stocked = lookup(rentals, stock, "inventory_id", "rental_id", how)
-    return lookup(stocked, customers.withColumn("has_customer", found), "customer_id", "rental_id", how, like=rentals)
+    hot_keys = HotKeys(rentals, "inventory_id", "customer_id")
+    stocked = lookup(rentals, stock, "inventory_id", "rental_id", how, hot_keys)
+    return lookup(stocked, customers.withColumn("has_customer", found), "customer_id", "rental_id", how, hot_keys)
+
+
+def stored_members(tables: Readable) -> tuple[DataFrame, DataFrame]:
+    """The stored customers and films, with the keys and names that facts take from them."""
+    customers = tables.read(STAR_CUSTOMER).select("customer_id", "customer_key", full_name().alias("customer_name"))
+    return customers, tables.read(STAR_FILM).select("film_id", "film_key", F.col("title").alias("film_title"))
 
 
 def with_date_key(rentals: DataFrame, dates: DataFrame, day: str = "rental_date", name: str = "date_key") -> DataFrame:

@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starmart.model import CORE_STAR, DIM_DATE, LAKE_FACT, LAKE_STAR, RENTAL, SOURCE_TABLES, Table
+from starmart.model import CORE_STAR, DIM_DATE, RENTAL, SOURCE_TABLES, STAR, STAR_FACT, Table
 from starmart.operators.frames import columns_first, small_frame, union_all
 from starmart.plans.date_dimension import rental_calendar
 from starmart.plans.export import export_tables
 from starmart.plans.lake_load import refresh_from_landing, refresh_star
 from starmart.runtime import run_each, scratch_folder
-from starmart.sources.catalog import Catalog, Dataset, scratch_catalog
-from starmart.sources.lake import DAY_PARTITION, MONTH_PARTITION, compact_by_month, read_dataset, write_days
+from starmart.sources.catalog import Catalog, scratch_catalog
+from starmart.sources.lake import (
+    DAY_PARTITION,
+    MONTH_PARTITION,
+    compact_by_month,
+    compaction_of,
+    read_dataset,
+    read_months,
+    unread_folders,
+    write_days,
+)
 from starmart.sources.landing import LandingArea
 from starmart.sources.operational import parquet_source
 from starmart.sources.warehouse import Warehouse, scratch_warehouse
@@ -36,31 +46,60 @@ def read_published(warehouse: Warehouse, table: Table) -> DataFrame:
     return read_dataset(warehouse.spark, published_location(warehouse, table), table.ddl)
 
 
-def publish_star(warehouse: Warehouse) -> None:
-    """Write one state of the five star tables by day. Publishing again replaces each day's files."""
+def publish_star(warehouse: Warehouse, just_refreshed: bool = False) -> None:
+    """Write one state of the five star tables by day. Publishing again replaces each day and retires emptied ones.
+
+    A warehouse that was ``just_refreshed`` holds its facts by day already, which saves their shuffle.
+    """
     state = warehouse.snapshot()
 
     def publish(table: Table) -> None:
-        write_days(state.read(table), PUBLISHED_BY[table.name], published_location(warehouse, table), whole=True)
+        location, arranged = published_location(warehouse, table), just_refreshed and table == STAR_FACT
+        write_days(state.read(table), PUBLISHED_BY[table.name], location, whole=True, arranged=arranged)
 
-    run_each(warehouse.spark, publish, LAKE_STAR)
+    run_each(warehouse.spark, publish, STAR)
 
 
 def load_lake(landing: LandingArea, warehouse: Warehouse, raw_codes: bool = False) -> None:
     """The lake load: cleanse the landed files, rebuild the star from them alone and publish it."""
     refresh_from_landing(landing.source(), warehouse, raw_codes)
-    publish_star(warehouse)
+    publish_star(warehouse, just_refreshed=True)
 
 
 def register_star(warehouse: Warehouse, catalog: Catalog) -> None:
-    """Declare the published datasets as external tables, with every day visible. Safe to repeat."""
+    """Declare the published datasets in the catalog, with every day visible. Safe to repeat."""
     catalog.create_database(f"{warehouse.root}/_catalog")
 
     def register(table: Table) -> None:
-        schema = StructType.fromDDL(f"{table.ddl}, {DAY_PARTITION} date")
-        catalog.register(table.name, Dataset(published_location(warehouse, table), schema, [DAY_PARTITION]))
+        catalog.register_days(table.name, published_location(warehouse, table), table.ddl)
+
+    run_each(warehouse.spark, register, STAR)
+
+
+def compact_facts(warehouse: Warehouse, catalog: Catalog, today: date) -> None:
+    """Compact the published facts of the months that are over, and switch the catalog's readers to them."""
+    daily, monthly = published_location(warehouse, STAR_FACT), f"{warehouse.root}/compacted/{STAR_FACT.name}"
+    compact_by_month(warehouse.spark, daily, STAR_FACT.ddl, monthly, before=today)
+    register_star(warehouse, catalog)
+
+
+def superseded_files(warehouse: Warehouse) -> DataFrame:
+    """The files of a warehouse and its published datasets that no reader uses any more, and that can be expired."""
+    unread = [unread_folders(warehouse.spark, published_location(warehouse, table)) for table in STAR]
+    return warehouse.unused_files(also_in=sum(unread, []))
+
+
+def published_partitions(warehouse: Warehouse) -> DataFrame:
+    """The partitions that readers find in each published ``dataset``, with their size and id range."""
+
+    def partitions(table: Table) -> DataFrame:
+        return (
+            read_published(warehouse, table)
+            .groupBy(F.lit(table.name).alias("dataset"), DAY_PARTITION)
+            .agg(F.count("*").alias("row_count"), F.min(*table.key).alias("min_id"), F.max(*table.key).alias("max_id"))
+        )
 
-    run_each(warehouse.spark, register, LAKE_STAR)
+    return union_all(run_each(warehouse.spark, partitions, STAR))
 
 
 def create_star_tables(catalog: Catalog, location: str) -> None:
@@ -74,16 +113,16 @@ def lake_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the tables, with the rental feed as the rentals, run the lake load and return the published facts."""
     source = parquet_source(spark, source_dir)
     landing, warehouse = LandingArea(spark, scratch_folder(spark, "landing")), scratch_warehouse(spark)
-    export_tables(source.with_tables(rental=source["landing_rental"]), SOURCE_TABLES, landing)
+    export_tables(source.with_tables(rental=source["landing_rental"]), SOURCE_TABLES, landing, count=False)
     load_lake(landing, warehouse)
-    facts = read_published(warehouse, LAKE_FACT).drop(DAY_PARTITION)
+    facts = read_published(warehouse, STAR_FACT).drop(DAY_PARTITION, "first_load")
     return columns_first(facts, "rental_id", "rental_key", "rental_date", "return_date")
 
 
 def _published_star(spark: SparkSession, source_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     refresh_star(parquet_source(spark, source_dir), warehouse)
-    publish_star(warehouse)
+    publish_star(warehouse, just_refreshed=True)
     return warehouse
 
 
@@ -91,15 +130,7 @@ def lake_publish_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star twice, and list the partitions that readers then find with their size and id range."""
     warehouse = _published_star(spark, source_dir)
     publish_star(warehouse)
-
-    def partitions(table: Table) -> DataFrame:
-        return (
-            read_published(warehouse, table)
-            .groupBy(F.lit(table.name).alias("dataset"), DAY_PARTITION)
-            .agg(F.count("*").alias("row_count"), F.min(*table.key).alias("min_id"), F.max(*table.key).alias("max_id"))
-        )
-
-    return union_all(run_each(spark, partitions, LAKE_STAR))
+    return published_partitions(warehouse)
 
 
 def external_tables_register(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +176,7 @@ def lake_month_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     write_days(parquet_source(spark, source_dir)["rental"], "rental_date", daily)
     compact_by_month(spark, daily, RENTAL.ddl, monthly)
     return (
-        read_dataset(spark, daily, RENTAL.ddl)
+        read_months(spark, compaction_of(spark, daily), RENTAL.ddl)
         .groupBy(MONTH_PARTITION, DAY_PARTITION, "_metadata.file_name")
         .agg(F.count("*").alias("rows"), F.min("rental_id").alias("lowest"), F.max("rental_id").alias("highest"))
         .groupBy(MONTH_PARTITION)

@@ -7,13 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import RENTAL, Table
-from starmart.operators.changes import KEEP_STORED, OnMatch, label_changes, latest_per_key, net_counts
+from starmart.functions.dates import date_key
+from starmart.model import DIM_DATE, RENTAL, STAR_FACT, Table
+from starmart.operators.changes import KEEP_STORED, NEWER_CHANGE_WINS, OnMatch, latest_per_key, net_counts, with_actions
 from starmart.operators.frames import union_all
-from starmart.plans.facts import reject_reason
+from starmart.plans.date_dimension import rental_calendar
+from starmart.plans.facts import reject_reason, stored_members
+from starmart.plans.lake_load import SKIPPED_RENTALS
 from starmart.plans.rental_feed import (
     QUARANTINE,
     RENTAL_VERSIONS,
+    latest_versions,
     match_landed,
     monthly_batches,
     record_versions,
@@ -21,11 +25,11 @@ from starmart.plans.rental_feed import (
     usable_rows,
     with_original_text,
 )
-from starmart.runtime import materialized
+from starmart.runtime import materialize, materialized, run_each
 from starmart.sources.landing import cleanse, current_rows
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.transactions import Store
-from starmart.sources.warehouse import Warehouse, scratch_warehouse
+from starmart.sources.warehouse import Warehouse, WarehouseTransaction, scratch_warehouse
 
 LOAN_DDL = "rental_date date, return_date date, customer_id bigint, inventory_id bigint"
 COMPLETED_RENTALS = Table(
@@ -39,6 +43,34 @@ ACCEPTED_RENTALS = RENTAL_VERSIONS.plus("film_id bigint").named("accepted_rental
 REJECTED_RENTALS = QUARANTINE.named("rejected_rentals")
 DAILY_COUNTS = Table("daily_counts", "rental_date date, rental_count bigint, open_count bigint", ("rental_date",))
 COUNTED_VERSIONS = RENTAL_VERSIONS.named("daily_counts_versions")
+# Beside the star: the latest landed version of each rental, whether or not it became a fact.
+FACT_VERSIONS = RENTAL_VERSIONS.named("fact_rentals_versions")
+
+
+def merge_into_star(transaction: WarehouseTransaction, landed: DataFrame, copies: DataFrame) -> None:
+    """Merge landed rentals into the star's facts and calendar, with the keys that its dimensions hold now.
+
+    Only a rental's latest version counts, so a repeated row, or an older one that arrives late, changes nothing. A
+    version that is undated, or whose copy, film or customer is unknown, withdraws the fact and is listed in
+    ``skipped_rentals``. Open rentals are facts.
+    """
+    derived = {"date_key": date_key(F.col("rental_date")), "reject_reason": reject_reason("rental_date")}
+    with (
+        transaction.upserting(FACT_VERSIONS, latest_versions(landed), NEWER_CHANGE_WINS) as newer,
+        materialized(match_landed(newer, copies, *stored_members(transaction)).withColumns(derived)) as checked,
+    ):
+        rejected = checked.where(F.col("reject_reason").isNotNull())
+
+        def merge_facts() -> None:
+            transaction.replace_matching(STAR_FACT, rejected.select("rental_id"))
+            transaction.upsert(STAR_FACT, checked.where(F.col("reject_reason").isNull()))
+
+        writes = [
+            merge_facts,
+            lambda: transaction.upsert(DIM_DATE, rental_calendar(checked), KEEP_STORED),
+            lambda: transaction.replace_matching(SKIPPED_RENTALS, checked.select("rental_id"), rejected),
+        ]
+        run_each(copies.sparkSession, lambda write: write(), writes)
 
 
 def append_completed(store: Store, landed: DataFrame, batch_month: date) -> None:
@@ -49,14 +81,18 @@ def append_completed(store: Store, landed: DataFrame, batch_month: date) -> None
         transaction.upsert(COMPLETED_RENTALS, rows, KEEP_STORED)
 
 
-def merge_late_changes(store: Store, landed: DataFrame) -> None:
+def merge_late_changes(store: Store, landed: DataFrame) -> DataFrame:
     """Merge returns, corrections and new rentals into the facts, and quarantine the rows that are unusable.
 
-    A row without a return never reopens a rental.
+    A row without a return never reopens a rental. Returns the ``rental_id`` and ``action`` of each fact that changed.
     """
     keep_known_return = OnMatch(combine={"return_date": lambda stored, arriving: F.coalesce(arriving, stored)})
-    with store.transaction() as transaction, usable_rows(transaction, landed, unreadable_field()) as usable:
-        transaction.upsert(CURRENT_RENTALS, latest_per_key(usable, ["rental_id"]), keep_known_return)
+    with (
+        store.transaction() as transaction,
+        usable_rows(transaction, landed, unreadable_field()) as usable,
+        transaction.upserting(CURRENT_RENTALS, latest_per_key(usable, ["rental_id"]), keep_known_return) as changed,
+    ):
+        return materialize(changed.select("rental_id", "action"), "actions")
 
 
 def split_rejects(store: Store, landed: DataFrame, source: Source) -> None:
@@ -121,9 +157,8 @@ def fact_late_changes_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     source, warehouse = parquet_source(spark, source_dir), scratch_warehouse(spark)
     with warehouse.transaction() as transaction:
         transaction.replace(CURRENT_RENTALS, source["rental"])
-    before = warehouse.read(CURRENT_RENTALS)
-    merge_late_changes(warehouse, source["landing_rental"])
-    return label_changes(before, warehouse.read(CURRENT_RENTALS), CURRENT_RENTALS.key)
+    actions = merge_late_changes(warehouse, source["landing_rental"])
+    return with_actions(warehouse.read(CURRENT_RENTALS), actions, CURRENT_RENTALS.key)
 
 
 def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

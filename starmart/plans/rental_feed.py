@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from starmart.functions.cleansing import first_failure
 from starmart.functions.dates import month_start
 from starmart.model import RENTAL, Table
-from starmart.operators.changes import KEEP_STORED, OnMatch
+from starmart.operators.changes import KEEP_STORED, NEWER_CHANGE_WINS
 from starmart.plans.facts import match_rentals
 from starmart.runtime import materialized
 from starmart.sources.landing import cleanse, current_rows
 from starmart.sources.transactions import Transaction
 from starmart.sources.warehouse import WarehouseTransaction
 
-NEWER_CHANGE_WINS = OnMatch(version="change_id")
-
 CHANGE_DDL = (
     "change_id bigint, rental_id bigint, rental_date date, inventory_id bigint, customer_id bigint, return_date date"
 )

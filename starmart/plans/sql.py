@@ -136,8 +136,8 @@ JOIN ({DIM_FILM_DIRECT}) USING (film_id)
 LAKE_WAREHOUSE_LOAD = f"""
 WITH c AS (SELECT *, row_number() OVER (ORDER BY customer_id) AS customer_key FROM src_customer WHERE customer_id > 0),
      f AS (SELECT *, row_number() OVER (ORDER BY film_id) AS film_key FROM src_film WHERE film_id > 0)
-SELECT rental_id, row_number() OVER (ORDER BY rental_id) AS rental_key, rental_date, return_date, customer_key,
-       film_key, strftime(rental_date, '%Y%m%d')::INT AS date_key,
+SELECT rental_id, row_number() OVER (ORDER BY rental_date, rental_id) AS rental_key, rental_date, return_date,
+       customer_key, film_key, strftime(rental_date, '%Y%m%d')::INT AS date_key,
        coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS customer_name, coalesce(title, '') AS film_title
 FROM ({LATEST_LANDED}) JOIN c USING (customer_id) JOIN src_inventory USING (inventory_id) JOIN f USING (film_id)
 WHERE rental_date IS NOT NULL AND return_date IS NOT NULL AND inventory_id > 0
@@ -326,3 +326,33 @@ COPIES_BY_FILM = """
 SELECT film_id, count(*) AS copy_count, list(inventory_id ORDER BY inventory_id) AS inventory_ids
 FROM src_inventory WHERE film_id IS NOT NULL GROUP BY 1
 """
+
+FILM_COPY_POSITIONS = """
+SELECT film_id, row_number() OVER (PARTITION BY film_id ORDER BY inventory_id) AS position, inventory_id
+FROM src_inventory WHERE film_id IS NOT NULL
+"""
+
+# Jobs that share a star.
+
+SHARED_WAREHOUSE_LOADS = f"""
+WITH rentals AS (
+    SELECT *, rental_date::DATE AS date, customer_id IN (SELECT customer_id FROM ({DIM_CUSTOMER_DIRECT})) AS resides,
+           film_id IN (SELECT film_id FROM ({DIM_FILM_DIRECT})) AS is_listed,
+           rental_date NOTNULL AND return_date NOTNULL AND least(rental_id, customer_id, inventory_id, film_id) > 0
+           AS in_lake
+    FROM ({MATCHED_RENTALS}))
+SELECT rental_id, row_number() OVER (ORDER BY if(in_lake, date, NULL) NULLS LAST, rental_id) AS rental_key,
+       date AS rental_date, return_date::DATE AS return_date, if(in_lake, 'lake', 'direct') AS first_load, customer_id,
+       if(resides, email, coalesce(email, '')) AS email, film_id, if(is_listed, title, coalesce(title, '')) AS title,
+       is_holiday
+FROM rentals JOIN src_customer USING (customer_id) JOIN src_film USING (film_id)
+LEFT JOIN ({DIM_DATE_OBSERVED}) USING (date) WHERE in_lake OR resides AND is_listed
+"""
+
+CUSTOMER_ERASURE = f"""
+SELECT customer_id, if(active = 0, NULL, d.first_name) AS first_name, if(active = 0, NULL, d.last_name) AS last_name,
+       if(active = 0, NULL, d.email) AS email, if(active = 0, NULL, address) AS address,
+       coalesce(facts, 0) AS rental_count, if(active = 0, 0, rental_count) AS named_count
+FROM ({DIM_CUSTOMER_LAKE}) d JOIN src_customer USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS facts FROM ({COMPLETED_FACTS}) GROUP BY 1) USING (customer_id)
+"""

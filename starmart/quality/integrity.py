@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, day_of
-from starmart.model import LAKE_STAR, MAX_LENGTHS, Table
+from starmart.model import MAX_LENGTHS, STAR, Table
 from starmart.operators.constraints import Constraints, count_violations, missing_parents
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
@@ -91,4 +91,4 @@ def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run a full refresh, then count the stored rows that a database would refuse."""
     warehouse = scratch_warehouse(spark)
     refresh_star(parquet_source(spark, source_dir), warehouse)
-    return audit_star(warehouse, LAKE_STAR)
+    return audit_star(warehouse, STAR)

@@ -24,20 +24,16 @@ from starmart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def standard_reports(star: Star) -> DataFrame:
-    """All five reports as rows of ``report``, ``item`` and ``rental_count``. Customers appear by natural id."""
-    ids = star.customers.select("customer_key", "customer_id")
-    reports = {
-        "customer": (standard.count_per_customer(star).join(ids, "customer_key"), "customer_id"),
-        "date": (standard.count_per_date(star), "rental_date"),
-        "weekday": (standard.count_per_weekday(star), "day_of_week"),
-        "category": (standard.count_per_category(star), "category"),
-        "top_customers": (standard.busiest_customers(star), "customer_id"),
-    }
-    return union_all(
-        rows.select(F.lit(name).alias("report"), F.col(item).cast("string").alias("item"), "rental_count")
-        for name, (rows, item) in reports.items()
+def standard_reports(star: Star, with_names: bool = False) -> DataFrame:
+    """All five reports as rows of ``report``, ``item`` and ``rental_count``. Customers appear by natural id.
+
+    ``with_names`` adds a ``full_name``, which only the top customers have.
+    """
+    reports = {name: report(star) for name, report in standard.REPORTS.items()}
+    stacked = union_all(
+        rows.withColumns({"report": F.lit(name), "item": rows[0].cast("string")}) for name, rows in reports.items()
     )
+    return stacked.select("report", "item", *["full_name"] * with_names, "rental_count")
 
 
 def build_lake(source: Source, lake_root: str, run_id: str) -> Warehouse:
@@ -46,7 +42,8 @@ def build_lake(source: Source, lake_root: str, run_id: str) -> Warehouse:
     landing, warehouse = LandingArea(source.spark, f"{root}/landing"), Warehouse(source.spark, f"{root}/warehouse")
 
     def export() -> None:
-        failed = [table.table_name for table in export_tables(source, SOURCE_TABLES, landing) if table.status == FAILED]
+        outcomes = export_tables(source, SOURCE_TABLES, landing, count=False)
+        failed = [table.table_name for table in outcomes if table.status == FAILED]
         if failed:
             raise RuntimeError(f"the star cannot be built without {', '.join(failed)}")
 

@@ -9,6 +9,7 @@ from starmart.functions.cleansing import full_name
 from starmart.operators.joins import lookup
 from starmart.operators.keys import assign_keys
 from starmart.reports.star import Star
+from starmart.runtime import materialize
 from starmart.sources.operational import parquet_source
 
 TOP_CUSTOMERS = 10
@@ -26,6 +27,11 @@ def count_per_customer(star: Star) -> DataFrame:
     return _count_by(star.facts, "customer_key")
 
 
+def count_per_customer_id(star: Star) -> DataFrame:
+    counts = count_per_customer(star).join(star.customers, "customer_key")
+    return counts.select("customer_id", "customer_key", "rental_count")
+
+
 def count_per_date(star: Star) -> DataFrame:
     return _count_by(star.facts, "rental_date")
 
@@ -49,6 +55,16 @@ def busiest_customers(star: Star, size: int = TOP_CUSTOMERS, join_on: str = "key
     return ranked.limit(size).select("customer_id", "full_name", "rental_count")
 
 
+# The five standard reports. The first column of each names the thing counted.
+REPORTS = {
+    "customer": count_per_customer_id,
+    "date": count_per_date,
+    "weekday": count_per_weekday,
+    "category": count_per_category,
+    "top_customers": busiest_customers,
+}
+
+
 def count_cube(star: Star) -> DataFrame:
     """Facts and exact distinct customers by country, category and quarter, with every subtotal.
 
@@ -80,8 +96,8 @@ def count_cube(star: Star) -> DataFrame:
 
 def rentals_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts per customer, under the ``customer_key`` that a first direct load gives them."""
-    star = Star.over(parquet_source(spark, source_dir))
-    keys = assign_keys(star.customers.select("customer_id"), "customer_id", "customer_key")
+    star = Star.over(parquet_source(spark, source_dir), check_customers=False)
+    keys = assign_keys(materialize(star.customers.select("customer_id"), "customers"), "customer_id", "customer_key")
     counts = count_per_customer(star).withColumnRenamed("customer_key", "customer_id")
     return counts.join(keys, "customer_id").select("customer_key", "rental_count")
 
@@ -103,9 +119,9 @@ def rentals_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customers with the most facts, by full name. Namesakes stay separate."""
-    return busiest_customers(Star.over(parquet_source(spark, source_dir))).drop("customer_id")
+    return busiest_customers(Star.over(parquet_source(spark, source_dir), check_customers=False)).drop("customer_id")
 
 
 def rental_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts and distinct customers by country, category and quarter, with every subtotal."""
-    return count_cube(Star.over(parquet_source(spark, source_dir)))
+    return count_cube(Star.over(parquet_source(spark, source_dir), check_customers=False))

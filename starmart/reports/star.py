@@ -11,7 +11,7 @@ from starmart.model import DIM_CUSTOMER, DIM_DATE, DIM_FILM, FACT_RENTALS
 from starmart.plans.date_dimension import rental_calendar
 from starmart.plans.dimensions import direct_customers, direct_films
 from starmart.plans.facts import match_rentals
-from starmart.plans.lookups import rental_days
+from starmart.plans.lookups import rental_days, with_film_details
 from starmart.sources.operational import Source
 from starmart.sources.transactions import Readable
 
@@ -25,18 +25,22 @@ class Star:
 
     @classmethod
     def stored(cls, tables: Readable) -> Star:
-        """A loaded star of either profile."""
+        """A stored star, whichever jobs have filled it."""
         return cls(*map(tables.read, (FACT_RENTALS, DIM_CUSTOMER, DIM_FILM, DIM_DATE)))
 
     @classmethod
-    def over(cls, source: Source) -> Star:
-        """What the direct load would store, as views that need no load. Natural ids stand in for the keys."""
+    def over(cls, source: Source, check_customers: bool = True) -> Star:
+        """What the direct load would store, as views that need no load. Natural ids stand in for the keys.
+
+        A report that joins ``customers`` after counting can do without ``check_customers``. The facts then still hold
+        the rentals of other customers, and no rental is shuffled by customer.
+        """
         customers = direct_customers(source).withColumn("customer_key", F.col("customer_id"))
         films = direct_films(source).withColumn("film_key", F.col("film_id"))
-        facts = match_rentals(
-            rental_days(source),
-            source["inventory"],
-            customers.select("customer_id"),
-            films.select("film_id"),
-        ).withColumnsRenamed({"customer_id": "customer_key", "film_id": "film_key"})
+        rentals, film_ids = rental_days(source), films.select("film_id")
+        if check_customers:
+            facts = match_rentals(rentals, source["inventory"], customers.select("customer_id"), film_ids)
+        else:
+            facts = with_film_details(rentals, source, film_ids)
+        facts = facts.withColumnsRenamed({"customer_id": "customer_key", "film_id": "film_key"})
         return cls(facts, customers, films, rental_calendar(source["rental"]))

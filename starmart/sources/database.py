@@ -32,15 +32,23 @@ class Database(JdbcClient):
         """The database itself: separate connections cannot share a snapshot, so read between loads."""
         return self
 
-    def bulk_load(self, table: Table, rows: DataFrame) -> None:
-        """Create a table from complete rows. It is indexed after the load and appears only when it is whole."""
+    def bulk_load(self, table: Table, rows: DataFrame, next_id: int | None = None) -> None:
+        """Create a table from complete rows. It is indexed after the load and appears only when it is whole.
+
+        With ``next_id``, the database numbers later rows itself from that id on.
+        """
         with closing(StagingArea(self)) as staging:
-            name = self.dialect.table(staging.stage(table, rows))
+            name = self.dialect.table(staging.stage(table, rows, next_id))
             self.execute(
                 *[f"ALTER TABLE {name} ADD {constraint}" for constraint in self.dialect.key_constraints(table)],
                 f"RENAME TABLE {name} TO {self.dialect.table(table.name)}",
             )
 
+    def insert_without_ids(self, table: Table, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none, and let the database number them. Their own keys only tell them apart."""
+        with closing(StagingArea(self)) as staging:
+            self.execute(self.dialect.insert_from(table, staging.stage(table, rows), without=table.primary_key))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commits when the block ends. Each table can be written once per transaction."""
@@ -57,13 +65,13 @@ class StagingArea:
         self._database = database
         self._names: list[str] = []
 
-    def stage(self, table: Table, rows: DataFrame) -> str:
+    def stage(self, table: Table, rows: DataFrame, next_id: int | None = None) -> str:
         """Store ``rows``, which are unique by key, exactly once each, and return the staging table's name."""
         expected, distinct_keys = rows.agg(F.count("*"), F.count_distinct(*table.key)).first()
         if distinct_keys != expected:
             raise ValueError(f"the rows for {table.name} repeat or lack a value of {table.key}")
         database, name = self._database, f"staging_{uuid4().hex}"
-        database.execute(database.dialect.create_table(table, name, with_keys=False))
+        database.execute(database.dialect.create_table(table, name, with_keys=False, next_id=next_id))
         self._names.append(name)
         rows = table.conform(rows)
         database.send(name, rows, table.key)
@@ -110,7 +118,7 @@ class DatabaseTransaction(Transaction):
     def _stored(self, table: Table) -> DataFrame:
         return self._database.read(table).withColumn(ORIGIN, F.lit(None).cast("string"))
 
-    def _is_empty(self, table: Table) -> bool:
+    def is_empty(self, table: Table) -> bool:
         if any(written == table for written, _ in self._writes):
             raise ValueError(f"{table.name} was already written in this transaction")
         any_row = self._dialect.one_row(f"SELECT 1 FROM {self._dialect.table(table.name)}")

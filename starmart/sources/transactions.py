@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Set
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Set
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -67,38 +67,52 @@ class Transaction(ABC):
         ``rows`` has one row per non-null key and may lack columns. Stored surrogate keys never change, and a
         row that would stay the same is not written, so repeating an upsert writes nothing.
         """
+        with self.upserting(table, rows, on_match):
+            pass
+
+    @contextmanager
+    def upserting(self, table: Table, rows: DataFrame, on_match: OnMatch = OVERWRITE) -> Iterator[DataFrame]:
+        """:meth:`upsert`, and give the block the rows that were inserted or really changed, with their ``action``."""
         self.create(table)
         lacking = [name for name in table.columns if name not in rows.columns or name == table.surrogate]
         with materialized(table.conform(rows, without=lacking)) as arriving:
-            if self._is_empty(table):
+            if self.is_empty(table):
                 new_rows = arriving.withColumns({name: F.lit(None) for name in lacking})
                 self._write(table, Changes(inserts=self._in_key_order(table, new_rows)))
+                yield arriving.withColumn("action", F.lit(INSERTED))
             else:
-                self._merge(table, arriving, on_match)
+                stored = self._stored_near(table, arriving)
+                with materialized(changed_rows(stored, arriving, table.key, on_match)) as changed:
+                    self._apply(table, changed)
+                    yield changed.select(*arriving.columns, "action")
+
+    @abstractmethod
+    def is_empty(self, table: Table) -> bool:
+        """Whether the table is known to have no rows."""
 
-    def _merge(self, table: Table, arriving: DataFrame, on_match: OnMatch) -> None:
-        # Rows are stored in key order, so a range filter skips most of a large table.
+    def _stored_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows within the key range of ``rows``. Files follow the key, so most of them are skipped."""
         leading = table.key[0]
-        low, high = arriving.agg(F.min(leading), F.max(leading)).first()
-        stored = self._stored(table).where(F.col(leading).between(F.lit(low), F.lit(high)))
-
-        with materialized(changed_rows(stored, arriving, table.key, on_match)) as changed:
-            tally = changed.groupBy("action", ORIGIN).count().collect()
-            inserted, updated = (sum(n for action, _, n in tally if action == kind) for kind in (INSERTED, UPDATED))
-            changes = Changes(origins={origin for _, origin, _ in tally if origin})
-            if inserted:
-                changes.inserts = self._in_key_order(table, changed.where(F.col("action") == INSERTED))
-            if updated:
-                changes.updates = changed.where(F.col("action") == UPDATED)
-            if tally:
-                self._write(table, changes)
+        low, high = rows.agg(F.min(leading), F.max(leading)).first()
+        return self._stored(table).where(F.col(leading).between(F.lit(low), F.lit(high)))
+
+    def _apply(self, table: Table, changed: DataFrame) -> None:
+        tally = changed.groupBy("action", ORIGIN).count().collect()
+        inserted, updated = (sum(n for action, _, n in tally if action == kind) for kind in (INSERTED, UPDATED))
+        changes = Changes(origins={origin for _, origin, _ in tally if origin})
+        if inserted:
+            changes.inserts = self._in_key_order(table, changed.where(F.col("action") == INSERTED))
+        if updated:
+            changes.updates = changed.where(F.col("action") == UPDATED)
+        if tally:
+            self._write(table, changes)
         log.info("%s: %d inserted, %d updated", table.name, inserted, updated)
 
     def _in_key_order(self, table: Table, new_rows: DataFrame) -> DataFrame:
         """Arrange rows by natural key, and number them if the table has a surrogate key."""
         if table.surrogate is None:
             return new_rows.orderBy(*table.key)
-        if self._is_empty(table):
+        if self.is_empty(table):
             last = 0
         else:
             last = self._last_keys.get(table.name) or highest(self._stored(table), table.surrogate)
@@ -110,10 +124,6 @@ class Transaction(ABC):
     def _stored(self, table: Table) -> DataFrame:
         """The table's rows, each with its ``ORIGIN``."""
 
-    @abstractmethod
-    def _is_empty(self, table: Table) -> bool:
-        """Whether the table is known to have no rows."""
-
     @abstractmethod
     def _clear(self, table: Table) -> None:
         """Leave all stored rows out of the next state."""

@@ -1,17 +1,18 @@
 """Parquet tables under one root that change atomically.
 
 Spark cannot overwrite Parquet files that it is reading, and a failed overwrite loses them. So every write goes
-to a new folder, and a numbered JSON commit then lists the files that make up each table. Readers follow the
-latest commit. Files are never changed or removed, so a DataFrame that was opened earlier stays valid.
+to a new folder and makes a new list of that table's files, and a numbered JSON commit then points to each table's
+list. Readers follow the latest commit. Files are never changed or removed, so an earlier DataFrame stays valid.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from posixpath import basename
 from uuid import uuid4
 
@@ -20,29 +21,36 @@ from pyspark.sql import functions as F
 
 from starmart.files import Folder
 from starmart.model import Table
-from starmart.operators.frames import empty_frame, small_frame, union_all
+from starmart.operators.frames import empty_frame, union_all
 from starmart.runtime import scratch_folder
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
 MAX_SMALL_FILES = 32
 SMALL_FILE_BYTES = 8 * 1024**2
 MERGED_FILE_BYTES = 32 * 1024**2
+LISTS_FOLDER = "_lists"
+NO_FILES = ""
 
 
 class WriteConflict(RuntimeError):
     """Another job changed the same table first. Nothing was committed, and the job can be run again."""
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint and the warehouse disagree about what has been applied. Nothing was committed."""
+
+
 @dataclass
 class Commit:
     """One state of the warehouse.
 
-    It holds each table's columns, files with their sizes and highest surrogate key, and each stream's last batch.
+    It holds each table's columns, list of files and highest surrogate key, and each stream's id and last batch.
     """
 
     schemas: dict[str, str] = field(default_factory=dict)
-    files: dict[str, dict[str, int]] = field(default_factory=dict)
+    file_lists: dict[str, str] = field(default_factory=dict)
     last_keys: dict[str, int] = field(default_factory=dict)
+    stream_ids: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def with_changes(self, before: Commit, after: Commit) -> Commit:
@@ -71,6 +79,7 @@ class Warehouse:
         self._commits = self.root / "_commits"
         versions = [int(name.removesuffix(".json")) for name in self._commits.files() if name.endswith(".json")]
         self._version = max(versions, default=0)
+        self.file_list = lru_cache(maxsize=16)(self._read_file_list)
 
     def version(self) -> int:
         """The number of the latest commit, 0 before the first."""
@@ -96,18 +105,24 @@ class Warehouse:
         if after != before:
             self._commit(before, after)
 
-    def unused_files(self) -> DataFrame:
+    def unused_files(self, also_in: Collection[str] = ()) -> DataFrame:
         """The ``path``, ``bytes`` and ``written`` time of each data file that the latest commit does not list.
 
-        A running job may still read or be about to commit one, so take the list while no job runs.
+        It looks in the tables' folders and ``also_in`` others. A running job may still read or be about to commit
+        such a file, so take the list while no job runs.
         """
         commit = self._load(self.version())
-        folders = [f"{self.root}/{name}" for name in commit.files if self.root.holds(name)]
+        folders = [f"{self.root}/{name}" for name in commit.file_lists if self.root.holds(name)]
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        stored = reader.load(folders).selectExpr("path", "length AS bytes", "modificationTime AS written")
-        listed = [{"name": basename(path)} for files in commit.files.values() for path in files]
-        same_file = F.substring_index("path", "/", -1) == F.col("name")
-        return stored.join(small_frame(self.spark, listed, "name string"), same_file, "left_anti")
+        stored = reader.load([*folders, *also_in]).selectExpr("path", "length AS bytes", "modificationTime AS written")
+        lists = [f"{self.root}/{LISTS_FOLDER}/{name}" for name in commit.file_lists.values() if name != NO_FILES]
+        same_file = F.substring_index("path", "/", -1) == F.substring_index("file", "/", -1)
+        return stored.join(self.spark.read.schema("file string").json(lists), same_file, "left_anti")
+
+    def _read_file_list(self, name: str) -> Mapping[str, int]:
+        """The paths in a list, with their sizes. A list never changes."""
+        entries = [] if name == NO_FILES else self.root.read_json(f"{LISTS_FOLDER}/{name}")
+        return {entry["file"]: entry["bytes"] for entry in entries}
 
     def _commit(self, before: Commit, after: Commit) -> None:
         while True:
@@ -125,11 +140,15 @@ class Snapshot:
 
     def __init__(self, warehouse: Warehouse, commit: Commit) -> None:
         self._spark, self._root, self._commit = warehouse.spark, warehouse.root, commit
+        self._file_list = warehouse.file_list
 
     def read(self, table: Table) -> DataFrame:
-        if table.name not in self._commit.files:
+        if table.name not in self._commit.file_lists:
             raise LookupError(f"the warehouse at {self._root} has no table {table.name}")
-        return self._scan(table, self._commit.files[table.name])
+        return self._scan(table, self._files(table))
+
+    def _files(self, table: Table) -> Mapping[str, int]:
+        return self._file_list(self._commit.file_lists[table.name])
 
     def _scan(self, table: Table, files: Collection[str]) -> DataFrame:
         if not files:
@@ -150,46 +169,70 @@ class WarehouseTransaction(Snapshot, Transaction):
             stored_ddl = self._commit.schemas.setdefault(table.name, table.ddl)
             if stored_ddl != table.ddl:
                 raise ValueError(f"{table.name} is stored with other columns: {stored_ddl}")
-            self._commit.files.setdefault(table.name, {})
+            self._commit.file_lists.setdefault(table.name, NO_FILES)
+
+    def claim_batch(self, stream: str, stream_id: str, batch_id: int) -> bool:
+        """Record that this transaction applies a stream's batch. False if the one before it already did.
 
-    def claim_batch(self, stream: str, batch_id: int) -> bool:
-        """Record that this transaction applies a stream's batch. False if an earlier one already did."""
-        if batch_id <= self._commit.last_batches.get(stream, -1):
-            return False
+        Batch numbers mean something only within one checkpoint, which ``stream_id`` stands for. Under another one,
+        or after either side was wound back, going on would skip rows or count them twice.
+        """
+        last = self._commit.last_batches.get(stream, -1)
+        if self._commit.stream_ids.setdefault(stream, stream_id) != stream_id or batch_id not in (last, last + 1):
+            raise CheckpointMismatch(
+                f"the warehouse has applied batch {last} of {stream} under checkpoint "
+                f"{self._commit.stream_ids[stream]}, but got batch {batch_id} of {stream_id}; restore both together"
+            )
         self._commit.last_batches[stream] = batch_id
-        return True
+        return batch_id > last
+
+    def replace_matching(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Take out the rows that match ``keys``, which holds the leading columns of the key, and put in ``rows``.
+
+        Only the files that hold a match are written again. ``keys`` is read repeatedly.
+        """
+        self.create(table)
+        origins = set()
+        if not self.is_empty(table):
+            matches = self._stored_near(table, keys).join(keys, keys.columns, "left_semi")
+            origins = {origin for (origin,) in matches.select(ORIGIN).distinct().collect()}
+        if origins or rows is not None:
+            self._rewrite(table, origins, keys, [] if rows is None else [rows])
 
     def turnover(self, table: Table) -> tuple[DataFrame, DataFrame]:
         """The rows that this transaction took out of a table and those it put in.
 
         Rows that merely moved to another file are in both, so the difference of any count is its net change.
         """
-        before, after = set(self._before.files.get(table.name, ())), set(self._commit.files[table.name])
+        before, after = set(self._file_list(self._before.file_lists.get(table.name, NO_FILES))), set(self._files(table))
         return self._scan(table, sorted(before - after)), self._scan(table, sorted(after - before))
 
+    def is_empty(self, table: Table) -> bool:
+        return self._commit.file_lists[table.name] == NO_FILES
+
     def _stored(self, table: Table) -> DataFrame:
         return self.read(table).selectExpr("*", f"_metadata.file_name AS {ORIGIN}")
 
-    def _is_empty(self, table: Table) -> bool:
-        return not self._commit.files[table.name]
-
     def _clear(self, table: Table) -> None:
         self._commit.schemas[table.name] = table.ddl
-        self._commit.files[table.name] = {}
+        self._commit.file_lists[table.name] = NO_FILES
 
     def _write(self, table: Table, changes: Changes) -> None:
-        """Of the stored files, only those that hold an updated row are written again."""
-        outdated = [path for path in self._commit.files[table.name] if basename(path) in changes.origins]
+        rows = [part for part in (changes.inserts, changes.updates) if part is not None]
+        keys = None if changes.updates is None else changes.updates.select(*table.key)
+        self._rewrite(table, changes.origins, keys, rows)
+
+    def _rewrite(self, table: Table, origins: Collection[str], keys: DataFrame | None, rows: list[DataFrame]) -> None:
+        """Write ``rows`` together with what stays of the files ``origins`` without ``keys``, back in key order."""
+        outdated = [path for path in self._files(table) if basename(path) in origins]
         self._merge_small_files(table, but_for=outdated)
-        parts = [] if changes.inserts is None else [changes.inserts]
-        if changes.updates is not None:
-            parts.append(self._scan(table, outdated).join(changes.updates, list(table.key), "left_anti"))
-            parts.append(changes.updates)
-        self._swap_files(table, outdated, union_all(map(table.conform, parts)))
+        kept = [self._scan(table, outdated).join(keys, keys.columns, "left_anti")] if outdated else []
+        written = union_all(map(table.conform, kept + rows))
+        self._swap_files(table, outdated, written.orderBy(*table.key) if outdated else written)
 
     def _merge_small_files(self, table: Table, but_for: Collection[str]) -> None:
         """Keep frequent small writes, such as a stream's, from piling up files."""
-        sizes = self._commit.files[table.name]
+        sizes = self._files(table)
         small = sorted({path for path, size in sizes.items() if size < SMALL_FILE_BYTES}.difference(but_for))
         if len(small) >= MAX_SMALL_FILES:
             count = math.ceil(sum(sizes[path] for path in small) / MERGED_FILE_BYTES)
@@ -198,14 +241,17 @@ class WarehouseTransaction(Snapshot, Transaction):
 
     def _swap_files(self, table: Table, outdated: Collection[str], rows: DataFrame) -> None:
         """Write ``rows`` to a new folder and list its files in place of the ``outdated`` ones."""
-        folder = f"{table.name}/{uuid4().hex}"
+        version, outdated = uuid4().hex, set(outdated)
+        folder, list_name = f"{table.name}/{version}", f"{table.name}-{version}.json"
         rows.write.parquet(f"{self._root}/{folder}")
-        listed = self._commit.files[table.name]
-        for path in outdated:
-            del listed[path]
-        for name, size in (self._root / folder).files().items():
-            if name.endswith(".parquet"):
-                listed[f"{folder}/{name}"] = size
+        written = {f"{folder}/{name}": size for name, size in (self._root / folder).files().items()}
+        entries = [
+            {"file": path, "bytes": size}
+            for path, size in {**self._files(table), **written}.items()
+            if path.endswith(".parquet") and path not in outdated
+        ]
+        self._root.write_json(f"{LISTS_FOLDER}/{list_name}", entries)
+        self._commit.file_lists[table.name] = list_name
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from starmart.functions.cleansing import full_name
 from starmart.model import LANDING_RENTAL, RENTAL, Table
 from starmart.operators.changes import OnMatch, net_counts
+from starmart.operators.joins import lookup
 from starmart.operators.ranking import top_per_group
-from starmart.plans.dimensions import direct_customers
 from starmart.plans.rental_feed import RENTAL_VERSIONS, record_versions
 from starmart.plans.synthetic_rentals import customer_rental_counts
 from starmart.reports.demand import count_per_day_and_category
 from starmart.reports.standard import TOP_CUSTOMERS
+from starmart.runtime import materialized
 from starmart.sources.operational import Source
 from starmart.sources.warehouse import WarehouseTransaction
 from starmart.streaming.runner import StreamJob
@@ -56,10 +57,13 @@ def top_customers_per_country(source: Source, size: int = TOP_CUSTOMERS) -> Stre
     """
 
     def apply(transaction: WarehouseTransaction, rentals: DataFrame) -> None:
-        customers = direct_customers(source).select("customer_id", "country_id", full_name().alias("full_name"))
-        arrived = customer_rental_counts(rentals).join(customers, "customer_id")
         add_up = OnMatch(update=["rental_count"], combine={"rental_count": operator.add})
-        transaction.upsert(CUSTOMER_COUNTS, arrived, add_up)
+        with materialized(customer_rental_counts(rentals)) as counts:
+            # Starting from the batch keeps every step as small as the batch.
+            arrived = counts.join(source["customer"], "customer_id").join(source["address"], "address_id")
+            cities = source["city"].join(source["country"], "country_id", "left_semi")
+            arrived = lookup(arrived, cities, "city_id", "customer_id")
+            transaction.upsert(CUSTOMER_COUNTS, arrived.withColumn("full_name", full_name()), add_up)
 
         _, written = transaction.turnover(CUSTOMER_COUNTS)
         standing = transaction.read(COUNTRY_LEADERS).drop("position").join(written, "customer_id", "left_anti")
@@ -77,15 +81,18 @@ def _count_open(versions: DataFrame) -> DataFrame:
 def open_rentals() -> StreamJob:
     """Keep each customer's number of open rentals and the day of the oldest.
 
-    A minimum cannot be taken back when a rental is returned, so the counts are kept per day underneath.
+    A minimum cannot be taken back when a rental is returned, so the counts are kept per day underneath. A batch
+    recounts only the customers whose open rentals it changes.
     """
 
     def apply(transaction: WarehouseTransaction, landed: DataFrame) -> None:
         replaced, added = record_versions(transaction, OPEN_VERSIONS, landed)
-        stored = transaction.read(OPEN_PER_DAY)
-        per_day = net_counts(OPEN_PER_DAY.key, [stored, _count_open(added)], [_count_open(replaced)])
-        transaction.replace(OPEN_PER_DAY, per_day)
         totals = F.sum("open_count").alias("open_count"), F.min("rental_date").alias("oldest_rental_date")
-        transaction.replace(OPEN_COUNTS, transaction.read(OPEN_PER_DAY).groupBy("customer_id").agg(*totals))
+        with materialized(net_counts(OPEN_PER_DAY.key, [_count_open(added)], [_count_open(replaced)])) as change:
+            touched = change.select("customer_id").distinct()
+            stored = transaction.read(OPEN_PER_DAY).join(touched, "customer_id", "left_semi")
+            with materialized(net_counts(OPEN_PER_DAY.key, [stored, change])) as per_day:
+                transaction.replace_matching(OPEN_PER_DAY, touched, per_day)
+                transaction.replace_matching(OPEN_COUNTS, touched, per_day.groupBy("customer_id").agg(*totals))
 
     return StreamJob("open_rentals", LANDING_RENTAL, [OPEN_VERSIONS, OPEN_PER_DAY, OPEN_COUNTS], apply)

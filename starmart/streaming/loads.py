@@ -6,34 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.cleansing import is_missing
-from starmart.functions.dates import date_key
-from starmart.model import CUSTOMER_FEED, DIM_CUSTOMER, DIM_FILM, LANDING_RENTAL, Table
+from starmart.model import CUSTOMER_FEED, DIM_DATE, LANDING_RENTAL, STAR_CUSTOMER, STAR_FACT, Table
 from starmart.operators.changes import KEEP_STORED
-from starmart.plans.customer_changes import CUSTOMER_CONTACTS, latest_edits
-from starmart.plans.facts import reject_reason
-from starmart.plans.rental_feed import (
-    CHANGE_DDL,
-    NEWER_CHANGE_WINS,
-    QUARANTINE,
-    RENTAL_VERSIONS,
-    latest_versions,
-    match_landed,
-    unreadable_field,
-    usable_rows,
-)
-from starmart.runtime import materialized
+from starmart.plans.customer_changes import CUSTOMER_VERSIONS, apply_edits
+from starmart.plans.rental_changes import merge_into_star
+from starmart.plans.rental_feed import CHANGE_DDL, QUARANTINE, unreadable_field, usable_rows
 from starmart.sources.operational import Source
-from starmart.sources.warehouse import Warehouse, WarehouseTransaction
+from starmart.sources.warehouse import WarehouseTransaction
 from starmart.streaming.runner import StreamJob
 
 CLEAN_CHANGES = Table("clean_rental_changes", CHANGE_DDL, ("change_id",))
-LIVE_FACTS = Table(
-    "fact_live_rentals",
-    "rental_id bigint, rental_date date, return_date date, customer_key bigint, film_key bigint, date_key int, "
-    "change_id bigint, reject_reason string",
-    ("rental_id",),
-)
-LIVE_CUSTOMERS = CUSTOMER_CONTACTS.plus("address_id bigint, change_id bigint").named("dim_live_customer")
 
 
 def landing_ingest() -> StreamJob:
@@ -49,39 +31,18 @@ def landing_ingest() -> StreamJob:
 
 
 def fact_load(source: Source) -> StreamJob:
-    """Merge landed rentals into the facts, with the keys that the warehouse's dimensions hold at that moment.
-
-    A version that fails a check is stored with its ``reject_reason``. That withdraws the fact and keeps an older
-    version from bringing it back; :func:`live_facts` leaves such rows out. The dimensions should be those of the
-    direct load, whose keys never change.
-    """
+    """Keep the star's facts and calendar current from landed rentals."""
 
     def apply(transaction: WarehouseTransaction, landed: DataFrame) -> None:
-        customers = transaction.read(DIM_CUSTOMER).select("customer_id", "customer_key")
-        films = transaction.read(DIM_FILM).select("film_id", "film_key")
-        derived = {"date_key": date_key(F.col("rental_date")), "reject_reason": reject_reason("rental_date")}
-        with materialized(RENTAL_VERSIONS.conform(latest_versions(landed))) as versions:
-            facts = match_landed(versions, source["inventory"], customers, films).withColumns(derived)
-            transaction.upsert(LIVE_FACTS, facts, NEWER_CHANGE_WINS)
-
-    return StreamJob("fact_load", LANDING_RENTAL, [LIVE_FACTS], apply)
-
-
-def live_facts(warehouse: Warehouse) -> DataFrame:
-    """The facts that :func:`fact_load` currently holds."""
-    return warehouse.read(LIVE_FACTS).where(F.col("reject_reason").isNull()).drop("change_id", "reject_reason")
-
+        merge_into_star(transaction, landed, source["inventory"])
 
-def seed_customers(warehouse: Warehouse, customers: DataFrame) -> None:
-    """Add the first extract to the dimension that :func:`customer_upsert` maintains. Stored customers stay."""
-    with warehouse.transaction() as transaction:
-        transaction.upsert(LIVE_CUSTOMERS, customers, KEEP_STORED)
+    return StreamJob("fact_load", LANDING_RENTAL, [STAR_FACT, DIM_DATE], apply)
 
 
-def customer_upsert() -> StreamJob:
-    """Keep each customer at their highest ``change_id``, in whatever order the edits arrive."""
+def customer_upsert(source: Source) -> StreamJob:
+    """Keep each of the star's customers at their highest ``change_id``, in whatever order the edits arrive."""
 
     def apply(transaction: WarehouseTransaction, edits: DataFrame) -> None:
-        transaction.upsert(LIVE_CUSTOMERS, latest_edits(edits), NEWER_CHANGE_WINS)
+        apply_edits(transaction, edits, source)
 
-    return StreamJob("customer_upsert", CUSTOMER_FEED, [LIVE_CUSTOMERS], apply)
+    return StreamJob("customer_upsert", CUSTOMER_FEED, [STAR_CUSTOMER, CUSTOMER_VERSIONS], apply)

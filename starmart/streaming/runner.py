@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.files import Folder
 from starmart.model import Table
 from starmart.sources.warehouse import Warehouse, WarehouseTransaction
 
@@ -42,7 +43,7 @@ class StreamJob:
         writer = (
             reader.parquet(inbox)
             .writeStream.foreachBatch(lambda batch, batch_id: self.commit(warehouse, batch, batch_id))
-            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{self.name}")
+            .option("checkpointLocation", str(self._checkpoint(warehouse)))
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
@@ -51,7 +52,14 @@ class StreamJob:
         self.start(inbox, warehouse, files_per_batch=files_per_batch).awaitTermination()
 
     def commit(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch and record its id in the same commit, so a batch that Spark replays is skipped."""
+        """Apply a batch and record its id in the same commit, so a batch that Spark replays is skipped.
+
+        Fails if the checkpoint is not the one that the warehouse has followed so far.
+        """
+        stream_id = self._checkpoint(warehouse).read_json("metadata")["id"]
         with warehouse.transaction() as transaction:
-            if transaction.claim_batch(self.name, batch_id):
+            if transaction.claim_batch(self.name, stream_id, batch_id):
                 self.apply(transaction, batch)
+
+    def _checkpoint(self, warehouse: Warehouse) -> Folder:
+        return warehouse.root / f"_checkpoints/{self.name}"

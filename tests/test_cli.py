@@ -4,15 +4,14 @@ import shlex
 import pytest
 
 from starmart.cli import main
-from starmart.model import DIM_DATE
+from starmart.model import DIM_CUSTOMER, DIM_DATE
 from starmart.plans import sql as plans_sql
 from starmart.reports import sql as reports_sql
 from starmart.reports.full_run import standard_reports
 from starmart.reports.star import Star
 from starmart.sources.catalog import scratch_catalog
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.loads import LIVE_CUSTOMERS
-from tests.expected import assert_matches_sql
+from tests.expected import assert_matches_sql, fetch, rows_of
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -29,6 +28,34 @@ def test_load_refresh_and_report(spark, awkward, tmp_path):
     assert_matches_sql(categories.selectExpr("item category", "rental_count"), reports_sql.RENTALS_BY_CATEGORY, awkward)
 
 
+def test_each_report_is_shown_whole_and_on_its_own(spark, supplied, tmp_path, capsys):
+    run(f"direct-load --source {supplied} --store {tmp_path}/star")
+    statements = {
+        "customer": reports_sql.RENTALS_BY_CUSTOMER,
+        "date": reports_sql.RENTALS_BY_DATE,
+        "weekday": reports_sql.RENTALS_BY_WEEKDAY,
+        "category": reports_sql.RENTALS_BY_CATEGORY,
+        "top_customers": reports_sql.TOP_CUSTOMERS,
+    }
+    for name, sql in statements.items():
+        run(f"report --store {tmp_path}/star --name {name} --output {tmp_path}/{name}")
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}").drop("customer_id"), sql, supplied)
+    run(f"report --store {tmp_path}/star --name customer")
+    assert len(capsys.readouterr().out.splitlines()) == 1 + len(fetch(supplied, statements["customer"])) > 100
+
+
+def test_published_facts_can_be_compacted_and_published_again(spark, awkward, warehouse):
+    catalog, star = scratch_catalog(spark), f"--warehouse {warehouse.root}"
+    run(f"direct-load --source {awkward} --store {warehouse.root}")
+    run(f"publish {star}")
+    for steps in (["compact --as-of 2024-03-15"], ["register", "compact --as-of 2024-07-01"]):
+        for step in steps:
+            run(f"{step} {star} --catalog {catalog.database}")
+            assert rows_of(Star.stored(catalog).facts) == rows_of(Star.stored(warehouse).facts)
+        run(f"apply-rental-feed --source {awkward} {star}")
+        run(f"publish {star}")
+
+
 def test_a_second_lake_load_shows_through_the_same_catalog_tables(spark, awkward, tmp_path):
     tables = awkward_tables()
     fewer = write_tables(tmp_path, tables | {"rental": tables["rental"][:12]})
@@ -47,7 +74,7 @@ def test_a_second_lake_load_shows_through_the_same_catalog_tables(spark, awkward
 def test_the_customer_stream_starts_from_the_first_extract(source, awkward, warehouse, tmp_path):
     source["customer_feed"].write.parquet(f"{tmp_path}/inbox")
     run(f"stream --job customer-upsert --source {awkward} --inbox {tmp_path}/inbox --warehouse {warehouse.root}")
-    stored = warehouse.read(LIVE_CUSTOMERS).drop("address_id", "change_id")
+    stored = warehouse.read(DIM_CUSTOMER).select("customer_id", "customer_key", "first_name", "last_name", "email")
     assert_matches_sql(stored, plans_sql.DATABASE_DIMENSION_UPSERT, awkward)
 
 

@@ -5,13 +5,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.model import DIM_CUSTOMER, DIM_DATE, DIRECT_FACT, LAKE_FACT, LAKE_STAR, RENTAL, SOURCE_TABLES
+from starmart.model import DIM_CUSTOMER, DIM_DATE, INVENTORY, RENTAL, SOURCE_TABLES, STAR, STAR_CUSTOMER, STAR_FACT
+from starmart.plans import erasure, incremental
 from starmart.plans import sql as plans_sql
 from starmart.plans.date_dimension import refresh_holidays
 from starmart.plans.dimensions import lake_films
 from starmart.plans.direct_load import load_direct
 from starmart.plans.lake_load import SKIPPED_RENTALS, refresh_star
-from starmart.plans.relational import table_sizes
+from starmart.plans.publishing import publish_star, read_published
+from starmart.plans.relational import LOADED_RENTALS, append_facts, extract_rentals_with_film, table_sizes
 from starmart.plans.rental_changes import (
     ACCEPTED_RENTALS,
     REJECTED_RENTALS,
@@ -21,12 +23,12 @@ from starmart.plans.rental_changes import (
     split_rejects,
 )
 from starmart.plans.rental_feed import ORIGINAL_TEXTS
-from starmart.plans.synthetic_rentals import append_drawn_rentals
+from starmart.plans.synthetic_rentals import append_drawn_rentals, insert_drawn_rentals
 from starmart.reports import full_run, standard
 from starmart.reports import sql as reports_sql
 from starmart.reports.star import Star
 from starmart.sources.catalog import scratch_catalog
-from starmart.sources.database import scratch_database
+from starmart.sources.database import Database, scratch_database
 from starmart.sources.operational import Source, database_source
 from tests.expected import assert_matches_sql, fetch, rows_of
 
@@ -46,12 +48,12 @@ def test_a_direct_load_can_be_stopped_extended_and_repeated(source, warehouse, a
         rental=source["rental"].withColumn("return_date", F.lit(None).cast("timestamp_ntz")),
     )
     load_direct(earlier, warehouse)
-    customers, facts = rows_of(warehouse.read(DIM_CUSTOMER)), rows_of(warehouse.read(DIRECT_FACT).drop("return_date"))
+    customers, facts = rows_of(warehouse.read(DIM_CUSTOMER)), rows_of(warehouse.read(STAR_FACT).drop("return_date"))
 
     with pytest.raises(InterruptedError):
         load_direct(stopping_before_the_facts(source), warehouse)
     load_direct(source, warehouse)
-    stored = warehouse.read(DIRECT_FACT)
+    stored = warehouse.read(STAR_FACT)
     assert rows_of(warehouse.read(DIM_CUSTOMER))[: len(customers)] == customers
     assert rows_of(stored.where("first_load = 1").drop("return_date")) == facts
     assert rows_of(stored.select("rental_key")) == [(key,) for key in range(1, stored.count() + 1)]
@@ -81,8 +83,8 @@ def test_a_stopped_refresh_leaves_the_old_star_whole(source, warehouse, awkward)
     assert warehouse.version() == old
 
     refresh_star(source, warehouse)
-    assert_matches_sql(table_sizes(warehouse, LAKE_STAR), plans_sql.DATABASE_WAREHOUSE_REFRESH, awkward)
-    accounted = warehouse.read(LAKE_FACT).select("rental_id").union(warehouse.read(SKIPPED_RENTALS).select("rental_id"))
+    assert_matches_sql(table_sizes(warehouse, STAR), plans_sql.DATABASE_WAREHOUSE_REFRESH, awkward)
+    accounted = warehouse.read(STAR_FACT).select("rental_id").union(warehouse.read(SKIPPED_RENTALS).select("rental_id"))
     assert rows_of(accounted) == rows_of(source["rental"].select("rental_id"))
 
 
@@ -117,6 +119,75 @@ def test_drawn_rentals_are_appended_behind_the_stored_ones(store, source):
     assert rows_of(store.read(RENTAL)) == rows_of(source["rental"]) + rows_of(appended)
 
 
+def test_a_live_database_numbers_drawn_rentals_around_another_client(source, database, monkeypatch):
+    rentals = source["rental"].where("rental_id < 5000")
+    database.bulk_load(RENTAL, rentals, next_id=5000)
+    database.bulk_load(INVENTORY, source["inventory"])
+
+    def insert_second(table, rows):
+        database.execute('INSERT INTO "rental" ("staff_id") VALUES (2)')
+        Database.insert_without_ids(database, table, rows)
+
+    monkeypatch.setattr(database, "insert_without_ids", insert_second)
+    insert_drawn_rentals(database, 20, seed=3, as_of=datetime(2024, 6, 1))
+    stored = rows_of(database.read(RENTAL))
+    assert stored[:-21] == rows_of(rentals)
+    assert [(row[0], row[5]) for row in stored[-21:]] == [(5000, 2), *[(5001 + n, 1) for n in range(20)]]
+
+
+def test_a_source_database_runs_the_join_and_facts_are_appended_once(source, database, awkward):
+    for table in (RENTAL, INVENTORY):
+        database.bulk_load(table, source[table.name])
+    joined = "SELECT src_rental.* EXCLUDE (staff_id), film_id FROM src_rental JOIN src_inventory USING (inventory_id)"
+    assert_matches_sql(extract_rentals_with_film(database), joined, awkward)
+
+    append_facts(database, source.with_tables(rental=source["rental"].where("rental_id < 500")), load_no=1)
+    for load_no in (2, 3):
+        append_facts(database, source, load_no)
+    stamped = f"SELECT rental_id, film_id, if(rental_id < 500, 1, 2) AS load_no FROM ({plans_sql.MATCHED_RENTALS})"
+    assert_matches_sql(database.read(LOADED_RENTALS).select("rental_id", "film_id", "load_no"), stamped, awkward)
+
+
+def test_an_incremental_extract_lands_each_version_once(database, warehouse, frame, monkeypatch):
+    def save(*rentals):
+        rows = [(rental_id, None, None, None, None, staff, saved) for rental_id, staff, saved in rentals]
+        with database.transaction() as transaction:
+            transaction.upsert(RENTAL, frame(RENTAL.ddl, rows))
+
+    old, latest, future = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2999, 1, 1)
+    save((1, 1, old), (3, 1, latest), (4, 1, None), (5, 1, future))
+    incremental.extract_changed_rentals(database, warehouse, now=latest)
+    # Rental 1 changes without saying so, which shows that it is not fetched again.
+    save((1, 2, old), (2, 2, latest), (4, 2, None), (6, 2, old))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "small_frame", stop)
+        incremental.extract_changed_rentals(database, warehouse, now=latest)
+    for _ in range(2):
+        incremental.extract_changed_rentals(database, warehouse, now=latest)
+    landed = rows_of(warehouse.read(incremental.EXTRACTED_RENTALS).select("run_no", "rental_id"))
+    assert landed == [(1, 1), (1, 3), (1, 4), (1, 5), (2, 2), (2, 4), (2, 6)]
+
+
+def test_a_stopped_erasure_is_finished_by_a_rerun_which_lists_all_leftovers(spark, source, warehouse, monkeypatch):
+    refresh_star(source, warehouse)
+    publish_star(warehouse)
+    listed = source["customer"].where("customer_id = 1")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(erasure, "write_days", stop)
+        erasure.erase_customers(warehouse, listed)
+    settled = warehouse.version()
+    leftovers = {row.path for row in erasure.erase_customers(warehouse, listed).collect()}
+    assert warehouse.version() == settled
+
+    key = warehouse.read(STAR_CUSTOMER).where("customer_id = 1").first().customer_key
+    for table in (STAR_CUSTOMER, STAR_FACT):
+        assert rows_of(table.conform(read_published(warehouse, table))) == rows_of(warehouse.read(table))
+    every_file = spark.read.schema("customer_key bigint, last_name string, customer_name string")
+    every_file = every_file.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(str(warehouse.root))
+    exposed = every_file.where(f"customer_key = {key} AND coalesce(last_name, customer_name) IS NOT NULL")
+    assert set() < {path for (path,) in exposed.select("_metadata.file_path").collect()} <= leftovers
+
+
 @pytest.mark.parametrize(
     "apply",
     [lambda store, batch: append_completed(store, batch, date(2024, 3, 1)), merge_late_changes, refresh_daily_counts],

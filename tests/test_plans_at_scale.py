@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from starmart.plans import facts, rental_changes, synthetic_rentals
-from starmart.plans.customer_changes import rental_customer_as_of
+from starmart.learning import tastes
+from starmart.plans import direct_load, facts, publishing, rental_changes, synthetic_rentals
+from starmart.plans.customer_changes import dim_customer_upsert, rental_customer_as_of
 from starmart.quality import integrity, landing
 from starmart.reports import customers, demand, films, loans, standard
+from tests.expected import assert_matches_sql
+from tests.test_queries_against_sql import SQL_OF
 
 PAIRWISE_OR_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition")
@@ -51,6 +54,43 @@ def test_no_pairwise_join_python_step_or_single_task_window(plan_of, query):
     assert not PAIRWISE_OR_PYTHON.search(plan) and not WINDOW_IN_ONE_TASK.search(plan)
 
 
+@pytest.fixture
+def executed_plans(spark, configure):
+    """Gives the plans of all steps that have run since the test began, including those behind writes."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ui.explainMode": "simple"})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).count()
+    first = latest_id() + 1
+    return lambda: [history.execution(n).get().physicalPlanDescription() for n in range(first, latest_id() + 1)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        direct_load.direct_warehouse_load,
+        publishing.lake_warehouse_load,
+        dim_customer_upsert,
+        rental_changes.fact_late_changes_merge,
+        standard.rentals_by_customer,
+        films.co_rented_films,
+        tastes.film_recommendations,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_every_step_of_a_job_scales_and_gives_the_same_values(spark, supplied, executed_plans, query):
+    result = query(spark, supplied)
+    if query in SQL_OF:
+        assert_matches_sql(result, SQL_OF[query], supplied)
+    plans = executed_plans()
+    assert len(plans) > 3
+    assert not [plan for plan in plans if PAIRWISE_OR_PYTHON.search(plan) or WINDOW_IN_ONE_TASK.search(plan)]
+
+
 def test_cleansing_needs_no_shuffle_and_the_damage_report_one(plan_of):
     assert plan_of(rental_changes.landing_rental_cleanse).count("Exchange") == 0
     assert plan_of(landing.landing_damage_report).count("Exchange") == 1

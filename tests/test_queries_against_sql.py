@@ -7,11 +7,13 @@ from starmart.plans import (
     date_dimension,
     dimensions,
     direct_load,
+    erasure,
     export,
     facts,
     publishing,
     relational,
     rental_changes,
+    shared_star,
     synthetic_rentals,
 )
 from starmart.plans import sql as plans_sql
@@ -35,6 +37,7 @@ SQL_OF = {
     dimensions.dim_film_direct: plans_sql.DIM_FILM_DIRECT,
     dimensions.dim_film_lake: plans_sql.DIM_FILM_LAKE,
     direct_load.direct_warehouse_load: plans_sql.DIRECT_WAREHOUSE_LOAD,
+    erasure.customer_erasure: plans_sql.CUSTOMER_ERASURE,
     export.csv_round_trip: plans_sql.CSV_ROUND_TRIP,
     export.landing_export: plans_sql.LANDING_EXPORT,
     facts.rentals_enriched: plans_sql.RENTALS_ENRICHED,
@@ -50,8 +53,10 @@ SQL_OF = {
     rental_changes.fact_late_changes_merge: plans_sql.FACT_LATE_CHANGES_MERGE,
     rental_changes.fact_rejects: plans_sql.FACT_REJECTS,
     rental_changes.landing_rental_cleanse: plans_sql.LANDING_RENTAL_CLEANSE,
+    shared_star.shared_warehouse_loads: plans_sql.SHARED_WAREHOUSE_LOADS,
     synthetic_rentals.copies_by_film: plans_sql.COPIES_BY_FILM,
     synthetic_rentals.customer_popularity: plans_sql.CUSTOMER_POPULARITY,
+    synthetic_rentals.film_copy_positions: plans_sql.FILM_COPY_POSITIONS,
     synthetic_rentals.film_popularity: plans_sql.FILM_POPULARITY,
     integrity.constraint_report: quality_sql.CONSTRAINT_REPORT,
     integrity.orphan_references: quality_sql.ORPHAN_REFERENCES,
@@ -67,6 +72,7 @@ SQL_OF = {
     demand.category_allocation: reports_sql.CATEGORY_ALLOCATION,
     demand.daily_rental_trend: reports_sql.DAILY_RENTAL_TREND,
     demand.holiday_weekend_demand: reports_sql.HOLIDAY_WEEKEND_DEMAND,
+    films.co_rented_categories: reports_sql.CO_RENTED_CATEGORIES,
     films.co_rented_films: reports_sql.CO_RENTED_FILMS,
     films.top_films_per_category: reports_sql.TOP_FILMS_PER_CATEGORY,
     full_run.source_to_reports_run: reports_sql.SOURCE_TO_REPORTS_RUN,

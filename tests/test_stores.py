@@ -11,7 +11,7 @@ from starmart.model import Table
 from starmart.operators.changes import KEEP_STORED, OnMatch
 from starmart.sources.database import Database, configured_database, scratch_database
 from starmart.sources.dialects import dialect_of
-from starmart.sources.warehouse import MAX_SMALL_FILES, Warehouse, WriteConflict
+from starmart.sources.warehouse import LISTS_FOLDER, MAX_SMALL_FILES, Warehouse, WriteConflict
 from tests.expected import rows_of
 
 ITEMS = Table("items", "item_key bigint, id bigint, name string, version int", ("id",), surrogate="item_key")
@@ -160,6 +160,30 @@ def test_readers_share_a_table_evenly_whatever_its_ids(database, frame):
     assert [size for _, size in rows_of(stored.groupBy(F.spark_partition_id()).count())] == [25] * 4
 
 
+def test_a_keyless_table_and_a_query_are_read_in_several_tasks(database, frame, caplog):
+    rows = [(n, None if n % 10 == 0 else n // 2) for n in range(100)]
+    database.execute(database.dialect.create_table(SALES, SALES.name, with_keys=False))
+    database.send(SALES.name, frame(SALES.ddl, rows), SALES.key)
+    query = 'SELECT * FROM "sales"'
+    for stored in (
+        database.read_table(SALES.name),
+        database.read_table(SALES.name, split_by="item_key"),
+        database.read_query(query, split_by="item_key"),
+    ):
+        assert rows_of(stored) == rows
+        assert max(size for _, size in rows_of(stored.groupBy(F.spark_partition_id()).count())) <= 26
+    assert rows_of(database.read_query(query)) == rows and "single task" in caplog.text
+
+
+def test_a_commit_writes_only_the_file_lists_of_the_tables_it_changes(warehouse, upsert, frame):
+    with warehouse.transaction() as transaction:
+        transaction.append(EVENTS, frame(EVENTS.ddl, [(1, None)]))
+    lists = (warehouse.root / LISTS_FOLDER).files()
+    upsert(warehouse, [(10, "a", 1)])
+    assert [name.split("-")[0] for name in (warehouse.root / LISTS_FOLDER).files().keys() - lists] == [ITEMS.name]
+    assert ".parquet" not in str((warehouse.root / "_commits").latest_record())
+
+
 @pytest.fixture
 def machine_in_new_york(spark):
     zones = spark._jvm.java.util.TimeZone

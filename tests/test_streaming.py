@@ -1,15 +1,23 @@
 """Streams must end in the same state whatever the order and size of the deliveries, and across restarts."""
 
+import shutil
 from datetime import date, datetime
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from starmart.model import DIM_CUSTOMER, DIM_FILM, LANDING_RENTAL, RENTAL
+from starmart.model import DIM_DATE, LANDING_RENTAL, RENTAL, STAR_CUSTOMER, STAR_FACT, STAR_FILM
+from starmart.plans.customer_changes import CUSTOMER_VERSIONS, seed_customers
+from starmart.plans.direct_load import load_direct
+from starmart.plans.lake_load import SKIPPED_RENTALS, refresh_star
 from starmart.plans.rental_changes import DAILY_COUNTS, refresh_daily_counts
 from starmart.plans.rental_feed import QUARANTINE
+from starmart.reports.full_run import standard_reports
+from starmart.reports.star import Star
 from starmart.sources.operational import parquet_source
+from starmart.sources.warehouse import Warehouse
 from starmart.streaming import counts, loads
 from tests.expected import rows_of
 from tests.made_up import arrow_table, write_tables
@@ -44,7 +52,8 @@ def shop(spark, tmp_path_factory):
         "city": [(1, "Town", 1)],
         "address": [(1, "Street", 1)],
         "customer": [(n, "No.", str(n), None, 1, 1, None) for n in (10, 20, 30)],
-        "film": [(n, "Title", None, None, None, None, 3, None, None) for n in (5, 6)],
+        "language": [(1, "Ours")],
+        "film": [(n, "Title", None, None, 1, None, 3, None, None) for n in (5, 6)],
         "category": [(1, "One", None), (2, "Two", None)],
         "film_category": [(5, 1), (5, 2), (6, 2)],
         "inventory": [(1, 5, 1), (2, 6, 1)],
@@ -55,10 +64,10 @@ def shop(spark, tmp_path_factory):
 @pytest.fixture
 def deliver(tmp_path, warehouse):
     """Put each list of rows into the inbox as a file, then run the job with one file per batch until it is idle."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
 
     def run(job, *deliveries):
+        inbox = tmp_path / job.name
+        inbox.mkdir(exist_ok=True)
         for rows in deliveries:
             pq.write_table(arrow_table(rows, job.arrivals.ddl), inbox / f"{uuid4().hex}.parquet")
         job.catch_up(str(inbox), warehouse, files_per_batch=1)
@@ -78,14 +87,36 @@ def test_each_change_is_ingested_once(warehouse, deliver, deliveries):
 @ORDERS
 def test_only_the_latest_version_can_be_a_fact(shop, warehouse, deliver, deliveries):
     with warehouse.transaction() as transaction:
-        transaction.upsert(DIM_CUSTOMER, shop["customer"])
-        transaction.upsert(DIM_FILM, shop["film"])
+        transaction.upsert(STAR_CUSTOMER, shop["customer"])
+        transaction.upsert(STAR_FILM, shop["film"])
     for rows in deliveries:
         deliver(loads.fact_load(shop), rows)
-    assert rows_of(loads.live_facts(warehouse)) == [
+    facts = warehouse.read(STAR_FACT)
+    assert rows_of(facts.select("rental_id", "rental_date", "return_date", "customer_key", "film_key", "date_key")) == [
         (1, MONDAY, TUESDAY, 1, 1, 20240304),
         (2, TUESDAY, None, 2, 1, 20240305),
     ]
+    assert rows_of(warehouse.read(SKIPPED_RENTALS)) == [(3, "customer")]
+    assert rows_of(warehouse.read(DIM_DATE).select("date")) == [(MONDAY,), (TUESDAY,)]
+
+
+def test_both_loads_and_both_feeds_end_in_the_same_reports(shop, warehouse, deliver, frame):
+    returned = [(n, datetime(2024, 3, 4), 2, 30, datetime(2024, 3, 4), 1, None) for n in (3, 8)]
+    source = shop.with_tables(rental=frame(RENTAL.ddl, [*returned, rental(9, MONDAY, 1, 30)]))
+    refresh_star(source, warehouse)
+    load_direct(source, warehouse)
+    deliver(loads.customer_upsert(shop), [(1, MONDAY, 99, "New", "One", None, 1, 1, None, datetime(2024, 3, 4))])
+    deliver(loads.fact_load(shop), NEWER, OLDER)
+    counts = [("10", "No. 10", 1), ("20", "No. 20", 1), ("30", "No. 30", 2), ("99", "New One", 1)]
+    assert rows_of(standard_reports(Star.stored(warehouse), with_names=True)) == [
+        ("category", "Two", None, 5),
+        *[("customer", item, None, count) for item, _, count in counts],
+        ("date", "2024-03-04", None, 4),
+        ("date", "2024-03-05", None, 1),
+        *[("top_customers", *row) for row in counts],
+        ("weekday", "Monday", None, 4),
+        ("weekday", "Tuesday", None, 1),
+    ]
 
 
 @ORDERS
@@ -111,10 +142,11 @@ def test_an_older_edit_never_overwrites_a_newer_one(shop, warehouse, deliver):
     def edit(change_id, customer_id, first_name):
         return change_id, MONDAY, customer_id, first_name, None, None, None, 1, None, datetime(2024, 3, 4)
 
-    loads.seed_customers(warehouse, shop["customer"])
-    deliver(loads.customer_upsert(), [edit(-1, 10, None), edit(2, 5, "early")])
-    deliver(loads.customer_upsert(), [edit(-2, 10, "stale"), edit(3, 5, "late"), edit(3, 5, "late")])
-    stored = warehouse.read(loads.LIVE_CUSTOMERS).select("customer_key", "customer_id", "first_name", "change_id")
+    seed_customers(warehouse, shop)
+    deliver(loads.customer_upsert(shop), [edit(-1, 10, None), edit(2, 5, "early")])
+    deliver(loads.customer_upsert(shop), [edit(-2, 10, "stale"), edit(3, 5, "late"), edit(3, 5, "late")])
+    stored = warehouse.read(STAR_CUSTOMER).join(warehouse.read(CUSTOMER_VERSIONS), "customer_id")
+    stored = stored.select("customer_key", "customer_id", "first_name", "change_id")
     assert rows_of(stored) == [(1, 10, None, -1), (2, 20, "No.", None), (3, 30, "No.", None), (4, 5, "late", 3)]
 
 
@@ -129,10 +161,29 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(shop, warehouse, del
     job = counts.daily_category_counts(shop)
     first = [rental(1, TUESDAY, 1, 10), rental(2, None, 1, 10)]
     # The warehouse has committed the first batch, but the stream's checkpoint never learned of it.
-    with warehouse.transaction() as transaction:
-        transaction.create(*job.tables)
+    deliver(job)
     job.commit(warehouse, frame(RENTAL.ddl, first), batch_id=0)
 
     deliver(job, first)
     deliver(job, [rental(3, MONDAY, 2, 10), rental(4, TUESDAY, 2, 10)])
     assert rows_of(warehouse.read(counts.CATEGORY_COUNTS)) == [(MONDAY, 2, 1), (TUESDAY, 1, 1), (TUESDAY, 2, 2)]
+
+
+def test_a_warehouse_that_lost_its_checkpoint_refuses_to_go_on(spark, shop, warehouse, deliver, tmp_path):
+    job = counts.daily_category_counts(shop)
+    deliver(job, [rental(1, MONDAY, 2, 10)])
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    deliver(job, [rental(2, MONDAY, 2, 10)])
+
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+    with pytest.raises(StreamingQueryException, match="restore both together"):
+        job.catch_up(str(tmp_path / job.name), restored)
+    assert rows_of(restored.read(counts.CATEGORY_COUNTS)) == [(MONDAY, 2, 1)]
+    assert rows_of(warehouse.read(counts.CATEGORY_COUNTS)) == [(MONDAY, 2, 2)]
+
+
+def test_a_batch_leaves_the_open_rentals_of_other_customers_alone(warehouse, deliver):
+    deliver(counts.open_rentals(), OLDER[:2])
+    untouched = set(warehouse.read(counts.OPEN_COUNTS).inputFiles())
+    deliver(counts.open_rentals(), OLDER[2:])
+    assert untouched < set(warehouse.read(counts.OPEN_COUNTS).inputFiles())
