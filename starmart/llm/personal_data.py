@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm.boosting import BoostedTrees
 from starmart.llm.documents import typed
 from starmart.llm.personal_examples import Example
-from starmart.llm.personal_spans import KINDS, Span, certain_spans, proposed_spans, span_features
+from starmart.llm.personal_spans import KINDS, certain_spans, proposed_spans, span_features
 from starmart.llm.tasks import Columns, map_chunks
 
 SPANS = "array<struct<kind: string, start: long, end: long, certain: boolean, probability: double>>"

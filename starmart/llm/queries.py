@@ -35,7 +35,7 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, by_word=True)
 
 
-def stored_token_checksums(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def stored_token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token files to ``folder`` or to scratch space, and list each document's place and checksum in them."""
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, word_vocabulary())
@@ -53,9 +53,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_leaks(read_documents(spark, source_dir), read_benchmark(spark, source_dir))
 
 
-def token_file_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
+def token_file_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from the corpus's token files."""
-    return stored_token_checksums(read_documents(spark, source_dir))
+    return stored_token_digests(read_documents(spark, source_dir))
 
 
 def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
