@@ -13,7 +13,7 @@ from starmart.llm.documents import COLUMN_TYPES, read_benchmark, read_documents,
 from starmart.llm.language_id import LanguageModel, keep_known_languages
 from starmart.llm.mixing import mix_documents
 from starmart.llm.near_duplicates import drop_near_duplicates
-from starmart.llm.queries import SOURCE_WEIGHTS, stored_token_checksums
+from starmart.llm.queries import SOURCE_WEIGHTS, stored_token_digests
 from starmart.llm.tasks import settle
 
 
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to token files, and return its place, length and checksum in them."""
-    return stored_token_checksums(docs)
+    return stored_token_digests(docs)
 
 
 STAGES = [
