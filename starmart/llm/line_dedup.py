@@ -2,8 +2,8 @@
 
 Lines are sets of words. Equal sets are found by grouping. The others go through the prefix, length and positional
 filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), with words ordered from
-rare to common. Only lines that pass the filters are fetched again, to verify their similarity. A line stops looking
-at its first earlier match, so no pairs are ever listed.
+rare to common and a bitmap in place of their suffix filter. Only lines that pass are fetched again, to verify their
+similarity. A line stops looking at its first earlier match, so no pairs are ever listed.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import ODD, binary_column, flat_bytes, fold_rows, mix, owners, ranges, run_bounds
 from starmart.llm.documents import one_per_id
-from starmart.llm.neighborhoods import TILE_SETS, VOTES, Jaccard, Neighborhoods, tally_votes
+from starmart.llm.neighborhoods import TILE_SETS, TOKENS_PER_WITNESS, VOTES, Jaccard, Neighborhoods, tally_votes
 from starmart.llm.rarity import Rarity, counted_at_least
 from starmart.llm.tasks import Columns, group_count, map_chunks, map_groups, settle
 from starmart.llm.words import TokenSets, hashed_words
 from starmart.operators.joins import lookup
 
 # One prefix word of one line. The slot holds the word's hash above the line's size, so that it sorts by both.
-POSTING = np.dtype([("slot", "<u8"), ("key", "<u8"), ("parity", "<u8"), ("largest_partner", "<i4")])
-SIZE_BITS = 20
+POSTING = np.dtype([("slot", "<u8"), ("key", "<u8"), ("suffix_parity", "<u8", 2), ("position", "<i4")])
+SIZE_BITS = 29
 MAX_SIZE = 2**SIZE_BITS - 1
 WORDS_PER_BUCKET = 2**21
 # The postings of a word as common as this are spread over all buckets and skip the filters.
@@ -116,13 +116,12 @@ def _prefix_postings(
     """The chunk's postings, packed into one row per bucket of words."""
     sets = rarity.value.ordered_sets(*hashed_words(pc.split_pattern(chunk["text"], "\n").flatten()))
     rows, positions, words = sets.prefixes(jaccard.prefix_lengths(sets.sizes) * sets.is_first_copy)
-    hashes, sizes, crowded = mix(words), sets.sizes[rows], counted_at_least(words, crowded_word)
+    hashes, crowded = mix(words), counted_at_least(words, crowded_word)
 
     postings = np.empty(len(rows), POSTING)
-    postings["slot"] = (hashes << SIZE_BITS) | np.minimum(sizes, MAX_SIZE).view(np.uint64)
-    postings["key"], postings["parity"] = sets.keys[rows], sets.parities[rows]
-    largest = np.clip(jaccard.largest_partners(sizes, positions), 0, MAX_SIZE)
-    postings["largest_partner"] = np.where(crowded, UNFILTERED, largest)
+    postings["slot"], postings["key"] = (hashes << SIZE_BITS) | sets.sizes[rows].view(np.uint64), sets.keys[rows]
+    postings["suffix_parity"] = sets.parities(rows, positions)
+    postings["position"] = np.where(crowded, UNFILTERED, positions)
 
     buckets = ((hashes + postings["key"] * crowded) >> 32) * np.uint64(bucket_count) >> 32
     order = np.argsort(buckets)
@@ -136,7 +135,7 @@ def _filter_postings(jaccard: Jaccard, bucket: pa.Table) -> Iterator[Columns]:
     distinct = order[run_bounds(postings["key"][order], postings["slot"][order])[:-1]]
     postings = postings.take(distinct[np.argsort(postings["slot"][distinct])])
 
-    is_crowded = postings["largest_partner"] == UNFILTERED
+    is_crowded = postings["position"] == UNFILTERED
     crowded, others = postings.compress(is_crowded), postings.compress(~is_crowded)
     yield tally_votes(crowded["key"], _sizes(crowded), crowded["slot"] >> SIZE_BITS)
 
@@ -152,14 +151,18 @@ def _sizes(postings: np.ndarray) -> np.ndarray:
 
 def _have_candidates(jaccard: Jaccard, postings: np.ndarray) -> np.ndarray:
     """Which postings pass all filters with another line. Each scans the larger lines of its list, all in step."""
-    slots, parities, largest = (postings[name].copy() for name in ("slot", "parity", "largest_partner"))
-    sizes = _sizes(postings)
+    slots, parities = postings["slot"].copy(), postings["suffix_parity"].copy()
+    sizes, positions = _sizes(postings), postings["position"].astype(np.int64)
+    largest = np.clip(jaccard.largest_partners(sizes, positions), 0, MAX_SIZE)
     ends = np.searchsorted(slots, (slots >> SIZE_BITS << SIZE_BITS) | largest.astype(np.uint64), side="right")
     found, passed = np.zeros(len(slots), np.int64), np.zeros(len(slots), bool)
     scanning, step = np.arange(len(slots)), 1
     while len(scanning := scanning[(scanning + step < ends[scanning]) & (found[scanning] < ENOUGH_CANDIDATES)]):
         near = scanning[sizes[scanning] <= largest[scanning + step]]
-        near = near[_may_match(jaccard, sizes, parities, near, near + step)]
+        # Of the words before a witness, only the earlier witnesses are shared.
+        one, other = positions[near], positions[near + step]
+        unshared = one + other - 2 * np.minimum(np.minimum(one, other), sizes[near] // TOKENS_PER_WITNESS)
+        near = near[_may_match(jaccard, sizes, parities, near, near + step, unshared)]
         found[near] += 1
         passed[near + step] = True
         step += 1
@@ -168,10 +171,17 @@ def _have_candidates(jaccard: Jaccard, postings: np.ndarray) -> np.ndarray:
 
 
 def _may_match(
-    jaccard: Jaccard, sizes: np.ndarray, parities: np.ndarray, left: np.ndarray, right: np.ndarray
+    jaccard: Jaccard,
+    sizes: np.ndarray,
+    parities: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    unshared: np.ndarray | int = 0,
 ) -> np.ndarray:
+    """Whether pairs can be similar, given that they have ``unshared`` words besides those in their parities."""
     one, other = sizes[left], sizes[right]
-    differences = np.maximum(np.bitwise_count(parities[left] ^ parities[right]), np.abs(one - other))
+    flipped = np.bitwise_count(parities.take(left, axis=0) ^ parities.take(right, axis=0))
+    differences = np.maximum(flipped[:, 0] + flipped[:, 1] + unshared, np.abs(one - other))
     return differences * (100 + jaccard.percent) <= (one + other) * (100 - jaccard.percent)
 
 
@@ -180,10 +190,10 @@ def _later_matches(jaccard: Jaccard, rows: pa.RecordBatch, meetings: np.ndarray)
     meeting = owners(meetings)
     rows = rows.take(np.lexsort((rows["line_no"].to_numpy(), rows["doc_id"].to_numpy(), meeting)))
     sets, earliest = TokenSets.of(*hashed_words(rows["text"])), meetings[meeting]
-    matched = np.zeros(len(rows), bool)
     looking, step = np.arange(len(rows)), 1
+    matched, parities = np.zeros(len(rows), bool), sets.parities(looking)
     while len(looking := looking[(looking - step >= earliest[looking]) & ~matched[looking]]):
-        near = looking[_may_match(jaccard, sets.sizes, sets.parities, looking, looking - step)]
+        near = looking[_may_match(jaccard, sets.sizes, parities, looking, looking - step)]
         if len(near):
             unions = sets.union_sizes(near, near - step)
             matched[near] = 100 * (sets.sizes[near] + sets.sizes[near - step] - unions) >= jaccard.percent * unions

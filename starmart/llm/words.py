@@ -106,17 +106,12 @@ class TokenSets:
         """A second hash. Together with the key it tells sets apart in a corpus of any size."""
         return fold_rows(np.add, mix(self._scrambled), self.bounds)
 
-    @cached_property
-    def parities(self) -> np.ndarray:
-        """64 bits of which each token flips one. Two sets differ in at least as many tokens as these do in bits."""
-        return fold_rows(np.bitwise_xor, np.uint64(1) << (self.tokens & np.uint64(63)), self.bounds)
-
     @cached_property
     def is_first_copy(self) -> np.ndarray:
         """Whether no earlier row has the same set."""
-        order = np.lexsort((self.parities, self.keys))
+        order = np.lexsort((self.sizes, self.keys))
         is_first = np.zeros(len(order), bool)
-        is_first[order[run_bounds(self.keys[order], self.parities[order])[:-1]]] = True
+        is_first[order[run_bounds(self.keys[order], self.sizes[order])[:-1]]] = True
         return is_first
 
     @cached_property
@@ -128,6 +123,17 @@ class TokenSets:
         rows, positions = np.repeat(np.arange(len(lengths)), lengths), ranges(0, lengths)
         return rows, positions, self.tokens[self.bounds[rows] + positions]
 
+    def parities(self, rows: np.ndarray, positions: np.ndarray | int = 0) -> np.ndarray:
+        """For the tokens of each row from a position on, 128 bits of which each token flips one, as two columns.
+
+        Two runs of tokens differ in at least as many tokens as their parities do in bits.
+        """
+        halves, tokens = [], np.append(np.uint64(0), self.tokens)
+        for in_half in (tokens >> 6 & 1, ~tokens >> 6 & 1):
+            so_far = np.bitwise_xor.accumulate(in_half << (tokens & 63))
+            halves.append(so_far[self.bounds[rows] + positions] ^ so_far[self.bounds[rows + 1]])
+        return np.column_stack(halves)
+
     def union_sizes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many tokens each pair of rows has between them."""
         rows = np.column_stack([left, right]).ravel()
