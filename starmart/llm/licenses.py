@@ -24,7 +24,8 @@ from starmart.operators.frames import small_frame
 
 Templates = Sequence[tuple[str, str]]
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words lie between ASCII characters that are no letter or digit. Java matches a list much faster than ranges.
+SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Long texts are handled in overlapping segments, so that no row that stands for one word carries a whole text.
 SEGMENT_WORDS = 512
 PREFIX_INDEX = "word string, template int, label string, tokens array<string>, needed int, width int"
@@ -71,12 +72,12 @@ def matching_blocks(docs: DataFrame, templates: Templates = TEMPLATES, percent:
 def _with_words(docs: DataFrame) -> DataFrame:
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    words = F.array_remove(F.split(lowered, SEPARATORS), "")
     return typed(docs, "doc_id", "text").select(row.alias("row"), words.alias("words"))
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD_PATTERN, text.encode().lower().decode())
+    return [word for word in re.split(SEPARATORS, text.encode().lower().decode()) if word]
 
 
 def _listed(labels: Column) -> Column:
