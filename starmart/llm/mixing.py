@@ -7,10 +7,9 @@ a cut in that order. A source of any size is spread over as many ranges as it ne
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.arrays import literal_array
@@ -18,7 +17,7 @@ from starmart.llm.documents import one_per_id
 from starmart.llm.tasks import settle
 from starmart.llm.words import WORD_PATTERN
 from starmart.operators.joins import lookup
-from starmart.operators.slices import SLICE, sample_cuts, with_slice
+from starmart.operators.keys import with_running_offset
 
 # Gives a weight from a source's name and its rank from 0, by code point with null last.
 Weights = Callable[[Column, Column], Column]
@@ -63,13 +62,14 @@ def plan_mix(
     sizes = settle(sizes, "sizes")
 
     sources = settle(sizes.groupBy("group", "source").agg(F.sum("size").alias("source_size")), "sources")
-    sources = _with_sums_before(sources, ["group"], {"rank": F.lit(1), "before_source": F.col("source_size")})
+    sources, _ = with_running_offset(sources, ["group"], F.lit(1), "rank")
+    sources, all_words = with_running_offset(sources, ["group"], F.col("source_size"), "before_source")
     weight = F.greatest(weights(F.col("source"), F.col("rank")).cast("double"), F.lit(0.0))
     ceiling = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
     sources = settle(sources.withColumns({"weight": weight, "ceiling": ceiling}).drop("source"), "sources")
-    sources = sources.withColumn("target", _target(sources, total_words))
+    sources = sources.withColumn("target", _target(sources, all_words if total_words is None else total_words))
 
-    ordered = _with_sums_before(sizes, ["group", "key", "doc_id"], {"before": F.col("size")})
+    ordered, _ = with_running_offset(sizes, ["group", "key", "doc_id"], F.col("size"), "before")
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     left_at_cut = budget % epoch - (F.col("before") - F.col("before_source"))
     taken = F.call_function("div", budget, epoch) * F.col("size") + F.greatest(F.least(left_at_cut, "size"), F.lit(0))
@@ -94,31 +94,16 @@ def mix_documents(
     return copies.select(docs.columns)
 
 
-def _with_sums_before(rows: DataFrame, order: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
-    """Add the sum of each value over all rows that come earlier in ``order``, which must have no ties."""
-    sliced = with_slice(rows, order, sample_cuts(rows.select(*order), rows.count()))
-    totals = sliced.groupBy(SLICE).agg(*[F.sum(value).alias(name) for name, value in sums.items()]).collect()
-    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    for name, value in sums.items():
-        by_slice = {row[SLICE]: row[name] for row in totals}
-        offsets = list(accumulate((by_slice.get(index, 0) for index in range(max(by_slice, default=0))), initial=0))
-        before = F.get(literal_array(offsets, "bigint"), SLICE) + F.sum(value).over(so_far) - value
-        sliced = sliced.withColumn(name, before)
-    return sliced.drop(SLICE)
-
-
-def _target(sources: DataFrame, total_words: int | None) -> Column:
+def _target(sources: DataFrame, total_words: int) -> Column:
     """Raise the words per unit of weight until the sources below their ceiling make up for those at it."""
     rate, open_sources = 0.0, None
     while True:
         is_open = F.col("weight") * rate < F.col("ceiling")
-        count, weight, capped, available = sources.agg(
+        count, weight, capped = sources.agg(
             F.count_if(is_open),
             F.sum(F.when(is_open, F.col("weight"))),
             F.sum(F.when(is_open, 0).otherwise(F.col("ceiling"))),
-            F.sum("source_size"),
         ).first()
         if count in (0, open_sources):
             return F.least(F.col("weight") * rate, F.col("ceiling").cast("double"))
-        wanted = available if total_words is None else total_words
-        rate, open_sources = max(rate, (wanted - capped) / weight), count
+        rate, open_sources = max(rate, (total_words - capped) / weight), count
