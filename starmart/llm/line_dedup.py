@@ -20,9 +20,17 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import ODD, binary_column, flat_bytes, fold_rows, mix, owners, ranges, run_bounds
 from starmart.llm.documents import one_per_id
-from starmart.llm.neighborhoods import TILE_SETS, TOKENS_PER_WITNESS, VOTES, Jaccard, Neighborhoods, tally_votes
+from starmart.llm.neighborhoods import (
+    TILE_SETS,
+    TOKENS_PER_WITNESS,
+    VOTES,
+    Jaccard,
+    elect_members,
+    find_any,
+    tally_votes,
+)
 from starmart.llm.rarity import Rarity, counted_at_least
-from starmart.llm.tasks import Columns, group_count, map_chunks, map_groups, settle
+from starmart.llm.tasks import Columns, deal_out, group_count, map_chunks, map_groups, settle
 from starmart.llm.words import TokenSets, hashed_words
 from starmart.operators.joins import lookup
 
@@ -79,13 +87,13 @@ def repeated_lines(
     firsts = settle(firsts, "first-lines")
     copies = lookup(lines, firsts.where(F.col("copies") > 1), "identity", "place")
 
-    neighborhoods = Neighborhoods.elect(_votes(docs, jaccard, crowded_word), jaccard, tile_sets)
-    members = neighborhoods.members.join(firsts.select("identity.key", "first.*"), "key")
-    wanted = members.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key", "hubs")).alias("wanted"))
+    members = elect_members(_votes(docs, jaccard, crowded_word), jaccard, tile_sets)
+    members = members.join(firsts.select("identity.key", "first.*"), "key")
+    wanted = members.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key", "hubs", "load")).alias("wanted"))
     fetched = F.transform("wanted", lambda line: line.withField("text", F.get("lines", line["line_no"])))
     members = docs.join(wanted, "doc_id").withColumn("lines", _lines()).select("doc_id", F.inline(fetched))
-    near_copies = neighborhoods.compare(members, partial(_later_matches, jaccard), "doc_id long, line_no int")
-    return settle(copies.where("place != first").select("place.*").union(near_copies.distinct()), "repeated-lines")
+    near_copies = find_any(members, partial(_later_matches, jaccard), "doc_id long, line_no int")
+    return settle(copies.where("place != first").select("place.*").union(near_copies), "repeated-lines")
 
 
 def _lines() -> Column:
@@ -107,7 +115,7 @@ def _votes(docs: DataFrame, jaccard: Jaccard, crowded_word: int) -> DataFrame:
     buckets = group_count(spark, rarity.total, WORDS_PER_BUCKET)
     work = partial(_prefix_postings, jaccard, spark.sparkContext.broadcast(rarity), buckets, crowded_word)
     postings = map_chunks(docs.select("text"), work, "bucket long, postings binary")
-    return map_groups(postings, "bucket", partial(_filter_postings, jaccard), VOTES)
+    return map_groups(deal_out(postings, "bucket"), "bucket", partial(_filter_postings, jaccard), VOTES)
 
 
 def _prefix_postings(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import one_per_id
-from starmart.llm.neighborhoods import TILE_SETS, Jaccard, Neighborhoods
+from starmart.llm.neighborhoods import TILE_SETS, Jaccard, compare_all, elect_members
 from starmart.llm.rarity import Rarity, counted_at_least
 from starmart.llm.signature_tree import SignatureJoin, shared_bitmaps
 from starmart.llm.tasks import Columns, map_chunks, settle
@@ -43,10 +43,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, tile_s
     classes = sets.where(F.col("n_shingles") > 0).groupBy("identity")
     classes = settle(classes.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "classes")
 
-    neighborhoods = Neighborhoods.elect(_votes(docs, width, jaccard), jaccard, tile_sets)
-    members = neighborhoods.members.join(classes.select("identity.key", "node", "copies"), "key")
+    members = elect_members(_votes(docs, width, jaccard), jaccard, tile_sets)
+    members = members.join(classes.select("identity.key", "node", "copies"), "key")
     members = members.join(docs.withColumnRenamed("doc_id", "node"), "node")
-    found = neighborhoods.compare(members, partial(_link, width, jaccard), "node long, reached long, links long")
+    found = compare_all(members, partial(_link, width, jaccard), "node long, reached long, links long")
     found = settle(found.groupBy("node", "reached").agg(F.sum("links").alias("links")), "links")
 
     roots = connected_components(found.select("node", "reached"))
@@ -115,7 +115,7 @@ def _link(width: int, jaccard: Jaccard, rows: pa.RecordBatch, meetings: np.ndarr
     links, reached = np.zeros(len(nodes), np.int64), nodes.copy()
     for start, stop in pairwise(meetings):
         here, edges = slice(start, stop), slice(start, stop + 1)
-        sides = [np.flatnonzero(tiles[here] == rows[name][start].as_py()) for name in ("low", "high")]
+        sides = [np.flatnonzero(tiles[here] == rows[name][start].as_py()) for name in ("tile", "other")]
         if not all(map(len, sides)):
             continue
         join = SignatureJoin(shared_bitmaps(sets.tokens, sets.bounds[edges]), sets.sizes[here], jaccard)

@@ -3,7 +3,7 @@
 Similar sets share tokens in their prefixes. Each shared token names a *hub*, usually one of the sets that hold it,
 and every holder votes for that hub. Near copies share hundreds of tokens but only a handful of hubs, so a set
 travels a few times instead of once per token. The voters of a hub are its neighborhood. A large neighborhood is cut
-into tiles, and every two tiles meet in a task of their own.
+into tiles of bounded size, which meet two at a time all over the cluster.
 """
 
 from __future__ import annotations
@@ -18,14 +18,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import ODD, fold_rows, pieces, run_bounds
-from starmart.llm.tasks import CHUNK_BYTES, Columns, group_count, map_groups, settle
-from starmart.operators.joins import lookup
+from starmart.llm.tasks import CHUNK_BYTES, Columns, deal_out, group_count, map_groups, settle
+from starmart.operators.joins import HotKeys, lookup
+from starmart.runtime import task_count
+
+# Takes the rows of several meetings and the bounds between them.
+MeetingWork = Callable[[pa.RecordBatch, np.ndarray], Columns]
 
 VOTES = "key long, size long, hub long, weight long"
 # Prefixes are longer than the classic ones by one token in this many, and must share as many tokens more.
 TOKENS_PER_WITNESS = 24
 TILE_TOKENS = 2**18
 TILE_SETS = 1024
+# Tiles shrink, down to this share, while there are too few to give every task one.
+SMALLEST_TILE = 1 / 8
+TILES_PER_BATCH = 4
 
 
 @dataclass(frozen=True)
@@ -62,58 +69,84 @@ def tally_votes(keys: np.ndarray, sizes: np.ndarray, hubs: np.ndarray) -> Column
     return {"key": keys[first], "size": sizes[first], "hub": hubs[first], "weight": np.diff(bounds)}
 
 
-@dataclass(frozen=True)
-class Neighborhoods:
-    """``members`` has the ``key`` of each set that may have a partner, and its ``hubs`` in ascending order."""
-
-    members: DataFrame
-    batches: int
-
-    @classmethod
-    def elect(cls, votes: DataFrame, jaccard: Jaccard, tile_sets: int = TILE_SETS) -> Neighborhoods:
-        """Two similar sets are sure to be members of the lowest hub of their witnesses.
-
-        So a set joins only hubs at or above which it has enough votes, and most sets join none.
-        """
-        votes = votes.repartition("key").groupBy("key", "size", "hub").agg(F.sum("weight").alias("weight"))
-        backing = F.sum("weight").over(Window.partitionBy("key", "size").orderBy(F.desc("hub")))
-        load = F.least(F.greatest(F.col("size") / TILE_TOKENS, F.lit(1 / tile_sets)), F.lit(1.0))
-        seats = votes.withColumn("backing", backing).where(F.col("backing") >= jaccard.witnesses(F.col("size")))
-        seats = settle(seats.select("key", "hub", load.alias("load")), "seats")
-
-        hubs = seats.groupBy("hub").agg(F.count("*").alias("sets"), F.ceil(F.sum("load")).alias("tiles"))
-        seated = lookup(seats, hubs.where(F.col("sets") > 1), "hub", "key")
-        members = seated.groupBy("key").agg(
-            F.sort_array(F.collect_set(F.struct("hub", "tiles"))).alias("hubs"),
-            F.sum(F.col("load") * F.col("tiles")).alias("load"),
-        )
-        members = settle(members, "members")
-        total_load = members.agg(F.sum("load")).first()[0] or 0
-        return cls(members.drop("load"), group_count(votes.sparkSession, total_load, 4))
-
-    def compare(self, sets: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], Columns], ddl: str) -> DataFrame:
-        """Call ``work`` on the rows of several meetings and the bounds between them.
-
-        ``sets`` is ``members`` with a ``text`` and whatever else ``work`` needs. A meeting holds one or two tiles of
-        a neighborhood. Each row also says which ``tile`` it is in, and which ``earlier_hubs`` its set belongs to.
-        """
-        own = [name for name in sets.columns if name not in ("key", "hubs")]
-        seats = sets.select("*", F.posexplode("hubs").alias("place", "seat")).select(
-            *own,
-            "seat.hub",
-            F.slice(F.col("hubs.hub"), 1, F.col("place")).alias("earlier_hubs"),
-            F.pmod("key", "seat.tiles").alias("tile"),
-            F.explode(F.sequence(F.lit(0), F.col("seat.tiles") - 1)).alias("other"),
-        )
-        seats = seats.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        seats = seats.withColumn("batch", F.pmod(F.xxhash64("hub", "low", "high"), F.lit(self.batches)))
-        return map_groups(seats.drop("other"), "batch", lambda batch: _hold_meetings(batch, work), ddl)
-
-
-def _hold_meetings(batch: pa.Table, work: Callable[[pa.RecordBatch, np.ndarray], Columns]) -> Iterator[Columns]:
-    meeting = ("hub", "low", "high")
-    (rows,) = batch.sort_by([(name, "ascending") for name in meeting]).combine_chunks().to_batches()
-    bounds = run_bounds(*[rows[name].to_numpy() for name in meeting])
+def elect_members(votes: DataFrame, jaccard: Jaccard, tile_sets: int = TILE_SETS) -> DataFrame:
+    """The ``key`` of each set that may have a partner, its ``hubs`` in ascending order and its ``load`` on a tile.
+
+    Two similar sets are sure to be members of the lowest hub of their witnesses. So a set joins only hubs at or
+    above which it has enough votes, and most sets join none.
+    """
+    votes = votes.repartition("key").groupBy("key", "size", "hub").agg(F.sum("weight").alias("weight"))
+    backing = F.sum("weight").over(Window.partitionBy("key", "size").orderBy(F.desc("hub")))
+    seats = votes.withColumn("backing", backing).where(F.col("backing") >= jaccard.witnesses(F.col("size")))
+    share = F.greatest(F.col("size") / TILE_TOKENS, F.lit(1 / tile_sets))
+    seats = settle(seats.select("key", "hub", share.alias("share")), "seats")
+
+    per_task = (seats.agg(F.sum("share")).first()[0] or 0) / task_count(votes.sparkSession)
+    seats = seats.withColumn("load", F.least(F.col("share") / min(max(per_task, SMALLEST_TILE), 1), F.lit(1.0)))
+    hubs = seats.groupBy("hub").agg(F.count("*").alias("sets"), F.ceil(F.sum("load")).alias("tiles"))
+    members = lookup(seats, settle(hubs.where(F.col("sets") > 1), "hubs"), "hub", "key").groupBy("key")
+    own_hubs = F.sort_array(F.collect_set(F.struct("hub", "tiles")))
+    return settle(members.agg(own_hubs.alias("hubs"), F.max("load").alias("load")), "members")
+
+
+def compare_all(members: DataFrame, work: MeetingWork, ddl: str) -> DataFrame:
+    """Let every tile of a neighborhood meet itself and every other, for ``work`` that must see all pairs.
+
+    ``members`` are those elected, with a ``text`` and whatever else ``work`` needs. Each row that it gets also says
+    which ``tile`` it is in, which ``other`` tile that meets, and which ``earlier_hubs`` its set belongs to.
+    """
+    seats = _seats(members).withColumn("other", _each_below("tiles"))
+    low, high = F.least("tile", "other"), F.greatest("tile", "other")
+    return _meet(seats.withColumn("meeting", F.shiftright(high * (high + 1), 1) + low), work, ddl)
+
+
+def find_any(members: DataFrame, work: MeetingWork, ddl: str) -> DataFrame:
+    """Like :func:`compare_all`, for ``work`` that returns the sets that have a match, by columns that identify them.
+
+    Each tile first meets itself. Only the sets that are still unmatched then visit the other tiles, in parties of a
+    tile's size. Of a crowd of near copies that is about one set per tile.
+    """
+    seats = _seats(members)
+    found = settle(_meet(seats.withColumn("meeting", F.col("tile")), work, ddl).distinct(), "matched")
+    hosts = seats.where(F.col("tiles") > 1)
+    seekers = settle(hosts.join(found, found.columns, "left_anti"), "seekers")
+    if seekers.isEmpty():
+        return found
+
+    parties = settle(seekers.groupBy("hub").agg(F.ceil(F.sum("load")).alias("parties")), "parties")
+    hot_keys = HotKeys(hosts, "hub")
+    hosts, seekers = (lookup(rows, parties, "hub", "key", like=hot_keys) for rows in (hosts, seekers))
+    hosts = hosts.withColumns({"venue": F.col("tile"), "party": _each_below("parties")})
+    visits = seekers.withColumns({"venue": _each_below("tiles"), "party": F.pmod(F.xxhash64("key"), "parties")})
+    guests = hosts.union(visits.where(F.col("venue") != F.col("tile")))
+    meeting = F.col("party") * F.col("tiles") + F.col("venue")
+    return found.union(_meet(guests.withColumn("meeting", meeting), work, ddl)).distinct()
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    seats = settle(members, "member-texts").select("*", F.posexplode("hubs").alias("place", "seat"))
+    return seats.select(
+        *[name for name in members.columns if name != "hubs"],
+        "seat.*",
+        F.slice(F.col("hubs.hub"), 1, F.col("place")).alias("earlier_hubs"),
+        F.pmod("key", "seat.tiles").alias("tile"),
+    )
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _meet(seats: DataFrame, work: MeetingWork, ddl: str) -> DataFrame:
+    """Small meetings share a batch, and the meetings of one neighborhood go to the batches in turn."""
+    batches = group_count(seats.sparkSession, seats.agg(F.sum("load")).first()[0] or 0, TILES_PER_BATCH)
+    seats = seats.withColumn("batch", F.pmod(F.hash("hub") + F.col("meeting"), F.lit(batches)))
+    return map_groups(deal_out(seats, "batch"), "batch", lambda batch: _hold_meetings(batch, work), ddl)
+
+
+def _hold_meetings(batch: pa.Table, work: MeetingWork) -> Iterator[Columns]:
+    (rows,) = batch.sort_by([("hub", "ascending"), ("meeting", "ascending")]).combine_chunks().to_batches()
+    bounds = run_bounds(rows["hub"].to_numpy(), rows["meeting"].to_numpy())
     sizes = fold_rows(np.add, pc.binary_length(rows["text"]).to_numpy(), bounds)
     for first, last in pieces(sizes, CHUNK_BYTES):
         yield work(rows[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])

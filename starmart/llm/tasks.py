@@ -70,6 +70,11 @@ def map_group_pairs(
     return groups.applyInArrow(lambda one, other: _table([work(one, other)], schema), ddl)
 
 
+def deal_out(rows: DataFrame, number: str) -> DataFrame:
+    """Give groups that are numbered from 0 to the tasks in turn. Hashing them would leave a third of the tasks idle."""
+    return rows.withColumn(number, rows[number].cast("int")).repartitionById(task_count(rows.sparkSession), number)
+
+
 def group_count(spark: SparkSession, total: float, per_group: int) -> int:
     """Enough groups to hold ``per_group`` each on average, and to keep every core busy."""
     return max(math.ceil(total / per_group), task_count(spark))
