@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import HashIndex, fold_rows, run_bounds
+from starmart.llm.arrays import HashIndex, run_bounds
 from starmart.llm.tasks import Columns, map_partitions, settle
 from starmart.llm.words import TOKEN_BITS, TOKEN_MASK, TokenSets
 
@@ -96,13 +96,14 @@ def _tallies(parts: Iterable[tuple[np.ndarray, np.ndarray | None]]) -> Iterator[
 
 def _tally(token_parts: tuple[np.ndarray, ...], holder_parts: tuple[np.ndarray | None, ...]) -> Columns:
     tokens = np.concatenate(token_parts)
-    if holder_parts[0] is None:
-        tokens = holders = np.sort(tokens)
-    else:
-        order = np.argsort(tokens)
-        tokens, holders = tokens[order], np.concatenate(holder_parts)[order]
-    bounds = run_bounds(tokens)
-    counts = np.diff(bounds)
-    kept = np.flatnonzero(counts >= MIN_TALLY)
-    lowest = fold_rows(np.minimum, holders.view(np.int64), bounds)
-    return {"token": tokens[bounds[kept]], "count": counts[kept], "holder": lowest[kept]}
+    tokens.sort()
+    # In sorted order, a token that occurs often enough equals the one so many places on.
+    further = tokens[MIN_TALLY - 1 :]
+    repeats = further[further == tokens[: len(further)]]
+    bounds = run_bounds(repeats)
+    tokens = holders = repeats[bounds[:-1]]
+    if holder_parts[0] is not None:
+        index, holders = HashIndex(tokens << 64 - TOKEN_BITS), np.full(len(tokens) + 1, np.iinfo(np.int64).max)
+        for part, keys in zip(token_parts, holder_parts):
+            np.minimum.at(holders, index.find(part << 64 - TOKEN_BITS), keys.view(np.int64))
+    return {"token": tokens, "count": np.diff(bounds) + MIN_TALLY - 1, "holder": holders[: len(tokens)]}
