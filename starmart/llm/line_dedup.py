@@ -100,11 +100,17 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _identify(chunk: pa.RecordBatch) -> Columns:
+def _numbered_lines(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Every line with its document's id and its number."""
     lines = pc.split_pattern(chunk["text"].fill_null(""), "\n")
-    sets, bounds = TokenSets.of(*hashed_words(lines.flatten())), lines.offsets.to_numpy()
+    bounds = lines.offsets.to_numpy()
+    return lines.flatten(), chunk["doc_id"].to_numpy()[owners(bounds)], ranges(0, np.diff(bounds))
+
+
+def _identify(chunk: pa.RecordBatch) -> Columns:
+    lines, doc_ids, numbers = _numbered_lines(chunk)
+    sets = TokenSets.of(*hashed_words(lines))
     kept = np.flatnonzero(sets.sizes)
-    doc_ids, numbers = chunk["doc_id"].to_numpy()[owners(bounds)], ranges(0, np.diff(bounds))
     return {"doc_id": doc_ids[kept], "line_no": numbers[kept], "key": sets.keys[kept], "check": sets.checks[kept]}
 
 
@@ -114,7 +120,7 @@ def _votes(docs: DataFrame, jaccard: Jaccard, crowded_word: int) -> DataFrame:
     rarity = Rarity.count(docs, lambda texts: (hashed_words(texts)[0], None))
     buckets = group_count(spark, rarity.total, WORDS_PER_BUCKET)
     work = partial(_prefix_postings, jaccard, spark.sparkContext.broadcast(rarity), buckets, crowded_word)
-    postings = map_chunks(docs.select("text"), work, "bucket long, postings binary")
+    postings = map_chunks(docs, work, "bucket long, postings binary")
     return map_groups(deal_out(postings, "bucket"), "bucket", partial(_filter_postings, jaccard), VOTES)
 
 
@@ -122,8 +128,9 @@ def _prefix_postings(
     jaccard: Jaccard, rarity: Broadcast[Rarity], bucket_count: int, crowded_word: int, chunk: pa.RecordBatch
 ) -> Columns:
     """The chunk's postings, packed into one row per bucket of words."""
-    sets = rarity.value.ordered_sets(*hashed_words(pc.split_pattern(chunk["text"], "\n").flatten()))
-    rows, positions, words = sets.prefixes(jaccard.prefix_lengths(sets.sizes) * sets.is_first_copy)
+    lines, doc_ids, _ = _numbered_lines(chunk)
+    sets = rarity.value.ordered_sets(*hashed_words(lines))
+    rows, positions, words = sets.prefixes(jaccard.prefix_lengths(sets.sizes))
     hashes, crowded = mix(words), counted_at_least(words, crowded_word)
 
     postings = np.empty(len(rows), POSTING)
@@ -131,7 +138,7 @@ def _prefix_postings(
     postings["suffix_parity"] = sets.parities(rows, positions)
     postings["position"] = np.where(crowded, UNFILTERED, positions)
 
-    buckets = ((hashes + postings["key"] * crowded) >> 32) * np.uint64(bucket_count) >> 32
+    buckets = ((hashes + mix(doc_ids.view(np.uint64))[rows] * crowded) >> 32) * np.uint64(bucket_count) >> 32
     order = np.argsort(buckets)
     bounds = run_bounds(buckets[order])
     return {"bucket": buckets[order[bounds[:-1]]], "postings": binary_column(postings.take(order), bounds)}

@@ -16,8 +16,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import mix
 from starmart.llm.documents import one_per_id
-from starmart.llm.neighborhoods import TILE_SETS, Jaccard, compare_all, elect_members
+from starmart.llm.neighborhoods import TILE_SETS, Jaccard, compare_all, connect, elect_members
 from starmart.llm.rarity import Rarity, counted_at_least
 from starmart.llm.signature_tree import SignatureJoin, shared_bitmaps
 from starmart.llm.tasks import Columns, map_chunks, settle
@@ -27,15 +28,21 @@ from starmart.operators.joins import lookup
 
 # The holders of a shingle as common as this are never gathered in one place; its hub is known from the counts.
 CROWDED_SHINGLE = 256
+LINKS = "node long, reached long, links long"
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = TILE_SETS) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = True, tile_sets: int = TILE_SETS
+) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to, its own
     included) and ``n_links`` (how many other documents it links with). A text of fewer words is one shingle. A null
     or blank text has none and links with nothing. Ids follow :func:`one_per_id`; other columns are ignored.
     Shingles are compared by 56-bit hashes. ``tile_sets`` only decides how finely large groups are spread over tasks.
+
+    Counting links has to compare all different texts of a group with each other. Without ``count_links`` there is no
+    ``n_links``, and the same groups are found in about linear time even if one of them is huge.
     """
     jaccard, docs = Jaccard(percent), one_per_id(docs, "text")
     sets = map_chunks(docs, partial(_identify, width), "doc_id long, key long, check long, n_shingles long")
@@ -46,24 +53,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, tile_s
     members = elect_members(_votes(docs, width, jaccard), jaccard, tile_sets)
     members = members.join(classes.select("identity.key", "node", "copies"), "key")
     members = members.join(docs.withColumnRenamed("doc_id", "node"), "node")
-    found = compare_all(members, partial(_link, width, jaccard), "node long, reached long, links long")
-    found = settle(found.groupBy("node", "reached").agg(F.sum("links").alias("links")), "links")
-
-    roots = connected_components(found.select("node", "reached"))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = classes.join(roots, "node", "left").join(links, "node", "left")
-    return lookup(sets, classes, "identity", "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("root", "node", "doc_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-    )
+    work, columns = partial(_link, width, jaccard), [F.coalesce("root", "node", "doc_id").alias("component_id")]
+    if count_links:
+        found = compare_all(members, work, LINKS).groupBy("node", "reached").agg(F.sum("links").alias("links"))
+        found = settle(found, "links")
+        roots = connected_components(found.select("node", "reached"))
+        classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        columns.append((F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
+    else:
+        roots = connect(members, work, LINKS)
+    rows = lookup(sets, classes.join(roots, "node", "left"), "identity", "doc_id", "left")
+    return rows.select("doc_id", "n_shingles", *columns)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the lowest id of each group of :func:`similar_documents`, with the document columns."""
     docs = one_per_id(docs, "text", "lang", "source", "n_chars")
-    groups = similar_documents(docs, width, percent)
+    groups = similar_documents(docs, width, percent, count_links=False)
     return docs.join(groups.where(F.col("doc_id") != F.col("component_id")), "doc_id", "left_anti")
 
 
@@ -81,7 +87,7 @@ def _votes(docs: DataFrame, width: int, jaccard: Jaccard) -> DataFrame:
     """A vote for each prefix shingle that is crowded, or that another set of a fitting size has in its prefix."""
     rarity = docs.sparkSession.sparkContext.broadcast(Rarity.count(docs, partial(_held_shingles, width)))
     work = partial(_prefix_postings, width, jaccard, rarity)
-    postings = map_chunks(docs.select("text"), work, "token long, key long, size long, known_hub long")
+    postings = map_chunks(docs, work, "token long, key long, size long, known_hub long")
 
     by_size = Window.partitionBy("token").orderBy("size", "key")
 
@@ -98,14 +104,15 @@ def _votes(docs: DataFrame, width: int, jaccard: Jaccard) -> DataFrame:
 
 
 def _prefix_postings(width: int, jaccard: Jaccard, rarity: Broadcast[Rarity], chunk: pa.RecordBatch) -> Columns:
-    """A crowded shingle is filed under its own set's key, which spreads its holders over all tasks."""
+    """A crowded shingle is salted with the document's id, which spreads its holders over all tasks."""
     sets = rarity.value.ordered_sets(*hashed_shingles(chunk["text"], width))
-    rows, _, tokens = sets.prefixes(jaccard.prefix_lengths(sets.sizes) * sets.is_first_copy)
+    rows, _, tokens = sets.prefixes(jaccard.prefix_lengths(sets.sizes))
     keys, crowded = sets.keys[rows], counted_at_least(tokens, CROWDED_SHINGLE)
     hubs = np.zeros(len(tokens), np.uint64)
     hubs[crowded] = rarity.value.holders_of(tokens[crowded])
     known_hubs = pa.array(hubs.view(np.int64), mask=~crowded)
-    return {"token": tokens + keys * crowded, "key": keys, "size": sets.sizes[rows], "known_hub": known_hubs}
+    salts = mix(chunk["doc_id"].to_numpy().view(np.uint64))[rows] * crowded
+    return {"token": tokens + salts, "key": keys, "size": sets.sizes[rows], "known_hub": known_hubs}
 
 
 def _link(width: int, jaccard: Jaccard, rows: pa.RecordBatch, meetings: np.ndarray) -> Columns:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import ODD, fold_rows, pieces, run_bounds
 from starmart.llm.tasks import CHUNK_BYTES, Columns, deal_out, group_count, map_groups, settle
+from starmart.operators.graphs import connected_components
 from starmart.operators.joins import HotKeys, lookup
 from starmart.runtime import task_count
 
@@ -33,6 +34,8 @@ TILE_SETS = 1024
 # Tiles shrink, down to this share, while there are too few to give every task one.
 SMALLEST_TILE = 1 / 8
 TILES_PER_BATCH = 4
+# The tile number of sets that are away from their own.
+VISITORS = -1
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ def elect_members(votes: DataFrame, jaccard: Jaccard, tile_sets: int = TILE_SETS
     Two similar sets are sure to be members of the lowest hub of their witnesses. So a set joins only hubs at or
     above which it has enough votes, and most sets join none.
     """
-    votes = votes.repartition("key").groupBy("key", "size", "hub").agg(F.sum("weight").alias("weight"))
+    votes = votes.groupBy("key", "size", "hub").agg(F.sum("weight").alias("weight"))
     backing = F.sum("weight").over(Window.partitionBy("key", "size").orderBy(F.desc("hub")))
     seats = votes.withColumn("backing", backing).where(F.col("backing") >= jaccard.witnesses(F.col("size")))
     share = F.greatest(F.col("size") / TILE_TOKENS, F.lit(1 / tile_sets))
@@ -95,32 +98,60 @@ def compare_all(members: DataFrame, work: MeetingWork, ddl: str) -> DataFrame:
     ``members`` are those elected, with a ``text`` and whatever else ``work`` needs. Each row that it gets also says
     which ``tile`` it is in, which ``other`` tile that meets, and which ``earlier_hubs`` its set belongs to.
     """
-    seats = _seats(members).withColumn("other", _each_below("tiles"))
-    low, high = F.least("tile", "other"), F.greatest("tile", "other")
-    return _meet(seats.withColumn("meeting", F.shiftright(high * (high + 1), 1) + low), work, ddl)
+    return _meet(_in_pairs(_seats(members).withColumn("other", F.explode(_below("tiles")))), work, ddl)
 
 
 def find_any(members: DataFrame, work: MeetingWork, ddl: str) -> DataFrame:
     """Like :func:`compare_all`, for ``work`` that returns the sets that have a match, by columns that identify them.
 
-    Each tile first meets itself. Only the sets that are still unmatched then visit the other tiles, in parties of a
-    tile's size. Of a crowd of near copies that is about one set per tile.
+    Each tile first meets itself. Only the sets that are still unmatched then visit the other tiles. Of a crowd of
+    near copies that is about one set per tile.
     """
     seats = _seats(members)
     found = settle(_meet(seats.withColumn("meeting", F.col("tile")), work, ddl).distinct(), "matched")
     hosts = seats.where(F.col("tiles") > 1)
     seekers = settle(hosts.join(found, found.columns, "left_anti"), "seekers")
-    if seekers.isEmpty():
-        return found
+    return found if seekers.isEmpty() else found.union(_meet(_visits(hosts, seekers), work, ddl)).distinct()
+
+
+def connect(members: DataFrame, work: MeetingWork, ddl: str) -> DataFrame:
+    """The connected components of all links, for ``work`` that says which lower node each ``node`` has ``reached``.
+
+    Each tile first meets itself and the first tile. A link within a component adds nothing, so only the sets that
+    are then outside their neighborhood's largest component visit the other tiles. Of a crowd of near copies those
+    are few.
+    """
+    seats, tile = _seats(members), F.col("tile")
+    others = F.when(tile == 0, _below("tiles")).otherwise(F.array(F.lit(0), tile))
+    links = _meet(_in_pairs(seats.withColumn("other", F.explode(others))), work, ddl)
+    roots = connected_components(links.select("node", "reached"))
+
+    hosts = seats.where(F.col("tiles") > 2)
+    placed = hosts.select("hub", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    largest = placed.groupBy("hub", "root").count().groupBy("hub").agg(F.max(F.struct("count", "root")).alias("main"))
+    outside = lookup(placed, largest, "hub", "node", like=hosts).where(F.col("root") != F.col("main.root"))
+    outside = settle(outside.select("hub", "node"), "outsiders")
+    if outside.isEmpty():
+        return roots
+    links = _meet(_visits(hosts, settle(hosts.join(outside, outside.columns), "seekers")), work, ddl)
+    return connected_components(roots.union(links.select("node", "reached")))
+
+
+def _in_pairs(seats: DataFrame) -> DataFrame:
+    low, high = F.least("tile", "other"), F.greatest("tile", "other")
+    return seats.withColumn("meeting", F.shiftright(high * (high + 1), 1) + low)
+
 
+def _visits(hosts: DataFrame, seekers: DataFrame) -> DataFrame:
+    """The meetings in which ``seekers`` visit every tile but their own, in parties of a tile's size."""
     parties = settle(seekers.groupBy("hub").agg(F.ceil(F.sum("load")).alias("parties")), "parties")
     hot_keys = HotKeys(hosts, "hub")
     hosts, seekers = (lookup(rows, parties, "hub", "key", like=hot_keys) for rows in (hosts, seekers))
-    hosts = hosts.withColumns({"venue": F.col("tile"), "party": _each_below("parties")})
-    visits = seekers.withColumns({"venue": _each_below("tiles"), "party": F.pmod(F.xxhash64("key"), "parties")})
-    guests = hosts.union(visits.where(F.col("venue") != F.col("tile")))
-    meeting = F.col("party") * F.col("tiles") + F.col("venue")
-    return found.union(_meet(guests.withColumn("meeting", meeting), work, ddl)).distinct()
+    hosts = hosts.withColumns({"other": F.lit(VISITORS), "party": F.explode(_below("parties"))})
+    guests = seekers.withColumns({"other": F.explode(_below("tiles")), "party": F.pmod(F.xxhash64("key"), "parties")})
+    guests = guests.where(F.col("other") != F.col("tile")).withColumn("tile", F.lit(VISITORS))
+    meeting = F.col("party") * F.col("tiles") + F.greatest("tile", "other")
+    return hosts.unionByName(guests).withColumn("meeting", meeting)
 
 
 def _seats(members: DataFrame) -> DataFrame:
@@ -133,8 +164,8 @@ def _seats(members: DataFrame) -> DataFrame:
     )
 
 
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _below(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _meet(seats: DataFrame, work: MeetingWork, ddl: str) -> DataFrame:

@@ -39,9 +39,9 @@ repeats AS (
     FROM (SELECT *, unnest(generate_series((4 * size + 4) // 5, 5 * size // 4)) AS other_size FROM words) a
     JOIN words b ON a.word = b.word AND a.other_size = b.size AND a.place > b.place
     GROUP BY a.place, b.place, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
-judged AS (SELECT *, place IN (FROM repeats) AS is_repeat FROM lines)
+marked AS (SELECT *, place IN (FROM repeats) AS is_repeat FROM lines)
 SELECT doc_id,
        if(count(line) = 0, NULL, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_repeat), '')) AS text,
        count(line) AS n_lines, count(line) FILTER (is_repeat) AS n_removed
-FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """

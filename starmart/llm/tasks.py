@@ -83,12 +83,13 @@ def group_count(spark: SparkSession, total: float, per_group: int) -> int:
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space, and let Spark free the shuffle files behind them at once."""
     conf = rows.sparkSession.conf
-    earlier = conf.get(CLEANUP_SETTING)
+    if conf.get(CLEANUP_SETTING, None) is not None:
+        return materialize(rows, label)
     conf.set(CLEANUP_SETTING, "true")
     try:
         return materialize(rows, label)
     finally:
-        conf.set(CLEANUP_SETTING, earlier)
+        conf.unset(CLEANUP_SETTING)
 
 
 def _prepare(spark: SparkSession) -> None:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starmart.llm.arrays import ODD, bounds_of, flat_bytes, fold_rows, mix, owners, ranges, run_bounds
+from starmart.llm.arrays import ODD, bounds_of, flat_bytes, fold_rows, mix, owners, ranges
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LONG_SPAN = 64
@@ -106,14 +106,6 @@ class TokenSets:
         """A second hash. Together with the key it tells sets apart in a corpus of any size."""
         return fold_rows(np.add, mix(self._scrambled), self.bounds)
 
-    @cached_property
-    def is_first_copy(self) -> np.ndarray:
-        """Whether no earlier row has the same set."""
-        order = np.lexsort((self.sizes, self.keys))
-        is_first = np.zeros(len(order), bool)
-        is_first[order[run_bounds(self.keys[order], self.sizes[order])[:-1]]] = True
-        return is_first
-
     @cached_property
     def _scrambled(self) -> np.ndarray:
         return mix(self.tokens & TOKEN_MASK)

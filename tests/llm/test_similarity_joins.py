@@ -50,6 +50,8 @@ def test_documents_get_exactly_their_links_and_groups(documents, configure, perc
                 groups.update(dict.fromkeys(merged, merged))
     expected = [(doc_id, len(sets[doc_id]), min(groups[doc_id]), links[doc_id]) for doc_id in sets]
     assert rows_of(similar_documents(documents(rows), percent=percent, tile_sets=tile_sets)) == expected
+    uncounted = similar_documents(documents(rows), percent=percent, count_links=False, tile_sets=tile_sets)
+    assert rows_of(uncounted) == [row[:3] for row in expected]
 
 
 @pytest.mark.parametrize(("percent", "tile_sets", "crowded_word"), [(80, 1024, 2**19), (80, 30, 50), (55, 200, 400)])
@@ -93,3 +95,8 @@ def test_rows_that_share_an_id_are_one_document(documents):
     docs = documents(unruly_documents())
     assert rows_of(similar_documents(docs)) == [(1, 1, 1, 0), (2, 1, 2, 0), (3, 0, 3, 0)]
     assert rows_of(remove_repeated_lines(docs)) == [(1, "one two", 1, 0), (2, "zebra", 1, 0), (3, None, 0, 0)]
+
+
+def test_a_document_of_very_many_lines(documents):
+    lines = [f"entry number {n // 2} of the same long and dull list of things" for n in range(60_000)]
+    assert rows_of(remove_repeated_lines(documents(numbered(["\n".join(lines)])))) == [(-7, lines[0], 60_000, 59_999)]
