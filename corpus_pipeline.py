@@ -2,10 +2,14 @@
 
 A stage takes the session, the documents and the folder of the tables. All but the last return the document columns
 and drop any others. No rows give no rows.
+
+Usage: spark-submit corpus_pipeline.py TABLES_FOLDER TOKEN_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.decontamination import drop_leaks
@@ -15,6 +19,7 @@ from starmart.llm.mixing import mix_documents
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.queries import SOURCE_WEIGHTS, stored_token_digests
 from starmart.llm.tasks import settle
+from starmart.runtime import session_builder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, SOURCE_WEIGHTS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token files, and return its place, length and checksum in them."""
-    return stored_token_digests(docs)
+    return stored_token_digests(docs, folder)
 
 
 STAGES = [
@@ -51,9 +56,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage and read back."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written to shared storage and read back.
+
+    Without a ``token_folder``, the token files last only as long as the application.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        options = {"folder": token_folder} if stage is write_tokens else {}
+        docs = settle(stage(spark, docs, sf_dir, **options), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into token files.")
+    parser.add_argument("sf_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="a new folder for the token files")
+    arguments = vars(parser.parse_args())
+    run(session_builder("corpus-pipeline").getOrCreate(), **arguments)
