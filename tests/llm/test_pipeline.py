@@ -30,7 +30,8 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert decontaminated == clean
     assert Counter(row[3] for row in mixed for _ in words_of(row[1])) == {"s0": 900, "s1": 1800}
     assert [row[0] for row in tokens] == [row[0] for row in mixed]
-    assert rows_of(corpus_pipeline.run(spark, folder)) == tokens
+    assert rows_of(corpus_pipeline.run(spark, folder, f"{tmp_path}/tokens")) == tokens
+    assert list(tmp_path.glob("tokens/*.s8b"))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
