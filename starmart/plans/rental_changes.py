@@ -25,7 +25,7 @@ from starmart.plans.rental_feed import (
     usable_rows,
     with_original_text,
 )
-from starmart.runtime import materialize, materialized, run_each
+from starmart.runtime import materialize, materialized, meanwhile
 from starmart.sources.landing import cleanse, current_rows
 from starmart.sources.operational import Source, parquet_source
 from starmart.sources.transactions import Store
@@ -60,18 +60,14 @@ def merge_into_star(transaction: WarehouseTransaction, landed: DataFrame, copies
         materialized(match_landed(newer, copies, *stored_members(transaction)).withColumns(derived)) as checked,
     ):
         rejected = checked.where(F.col("reject_reason").isNotNull())
-
-        def merge_facts() -> None:
+        spark, days, ids = copies.sparkSession, rental_calendar(checked), checked.select("rental_id")
+        with (
+            meanwhile(spark, lambda: transaction.upsert(DIM_DATE, days, KEEP_STORED)),
+            meanwhile(spark, lambda: transaction.replace_matching(SKIPPED_RENTALS, ids, rejected)),
+        ):
             transaction.replace_matching(STAR_FACT, rejected.select("rental_id"))
             transaction.upsert(STAR_FACT, checked.where(F.col("reject_reason").isNull()))
 
-        writes = [
-            merge_facts,
-            lambda: transaction.upsert(DIM_DATE, rental_calendar(checked), KEEP_STORED),
-            lambda: transaction.replace_matching(SKIPPED_RENTALS, checked.select("rental_id"), rejected),
-        ]
-        run_each(copies.sparkSession, lambda write: write(), writes)
-
 
 def append_completed(store: Store, landed: DataFrame, batch_month: date) -> None:
     """Append the rentals that a batch shows with both dates and that are not stored yet."""

@@ -14,7 +14,7 @@ from starmart.functions.dates import month_start
 from starmart.model import RENTAL, Table
 from starmart.operators.changes import KEEP_STORED, NEWER_CHANGE_WINS
 from starmart.plans.facts import match_rentals
-from starmart.runtime import materialized
+from starmart.runtime import materialized, meanwhile
 from starmart.sources.landing import cleanse, current_rows
 from starmart.sources.transactions import Transaction
 from starmart.sources.warehouse import WarehouseTransaction
@@ -68,11 +68,13 @@ def usable_rows(transaction: Transaction, landed: DataFrame, reject_reason: Colu
 
     The others go to the quarantine, once each and with their original text.
     """
-    rejected = F.col("reject_reason").isNotNull()
+    spark, rejected = landed.sparkSession, F.col("reject_reason").isNotNull()
     checked = cleanse(with_original_text(landed), RENTAL).withColumn("reject_reason", reject_reason)
     checked = checked.withColumns({name: F.when(rejected, F.col(name)) for name in ORIGINAL_TEXTS})
-    with materialized(QUARANTINE.conform(checked)) as rows:
-        transaction.upsert(QUARANTINE, rows.where(rejected).distinct(), KEEP_STORED)
+    with (
+        materialized(QUARANTINE.conform(checked)) as rows,
+        meanwhile(spark, lambda: transaction.upsert(QUARANTINE, rows.where(rejected).distinct(), KEEP_STORED)),
+    ):
         yield RENTAL_VERSIONS.conform(rows.where(~rejected))
 
 

@@ -88,3 +88,12 @@ def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], object]) -> Iterator[None]:
+    """Run ``job`` beside the block. The block ends only when the job has, and fails if either does."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        yield
+    running.result()

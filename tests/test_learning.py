@@ -10,11 +10,12 @@ import pytest
 
 from starmart.learning.forecast import daily_demand_forecast
 from starmart.learning.lateness import late_return_prediction
-from starmart.learning.tastes import customer_taste_segments, film_recommendations
+from starmart.learning.tastes import _with_chart_entries, customer_taste_segments, film_recommendations
 from starmart.reports.sql import CATEGORY_RENTALS, CUSTOMER_FILM_RENTALS
 from starmart.runtime import run_each
 from tests.expected import assert_matches_sql, fetch, rows_of
 from tests.made_up import awkward_tables, write_tables
+from tests.test_operators import largest_task_share
 
 APRIL = datetime(2024, 4, 1)
 
@@ -123,6 +124,13 @@ def test_clusters_do_not_depend_on_the_number_of_partitions(spark, configure, qu
     assert results[0] == results[1]
 
 
+def test_customers_who_meet_at_one_chart_entry_are_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    wanted = spark.range(60_000).selectExpr("id customer_id", "0 cluster", "if(id % 3 = 0, 0, id % 1000) slot")
+    found = _with_chart_entries(wanted, spark.range(1000).selectExpr("0 cluster", "id slot", "-id film_id"), "slot")
+    assert found.count() == 60_000 and largest_task_share(found) < 0.25
+
+
 @pytest.fixture(scope="module")
 def other_future(tmp_path_factory) -> str:
     """The awkward tables in reverse order, with other returns from April on and more rentals at the end of May."""
