@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import ODD, binary_column, flat_bytes, fold_rows, mix, owners, ranges, run_bounds
+from starmart.llm.arrays import ODD, HashIndex, binary_column, flat_bytes, fold_rows, mix, owners, ranges, run_bounds
 from starmart.llm.documents import one_per_id
 from starmart.llm.neighborhoods import (
     TILE_SETS,
@@ -29,7 +29,7 @@ from starmart.llm.neighborhoods import (
     find_any,
     tally_votes,
 )
-from starmart.llm.rarity import Rarity, counted_at_least
+from starmart.llm.rarity import MAX_COMMON_TOKENS, Rarity
 from starmart.llm.tasks import Columns, deal_out, group_count, map_chunks, map_groups, settle
 from starmart.llm.words import TokenSets, hashed_words
 from starmart.operators.joins import lookup
@@ -39,8 +39,9 @@ POSTING = np.dtype([("slot", "<u8"), ("key", "<u8"), ("suffix_parity", "<u8", 2)
 SIZE_BITS = 29
 MAX_SIZE = 2**SIZE_BITS - 1
 WORDS_PER_BUCKET = 2**21
-# The postings of a word as common as this are spread over all buckets and skip the filters.
+# A word in this many prefixes would swamp its bucket. Its postings are spread over all buckets and skip the filters.
 CROWDED_WORD = 2**19
+SAMPLES_PER_CROWDED_WORD = 4096
 UNFILTERED = -1
 # A line with this many candidates is in a crowd of near copies, which is cheaper to verify than to filter.
 ENOUGH_CANDIDATES = 16
@@ -116,22 +117,41 @@ def _identify(chunk: pa.RecordBatch) -> Columns:
 
 def _votes(docs: DataFrame, jaccard: Jaccard, crowded_word: int) -> DataFrame:
     """A vote for each prefix word through which a line finds a candidate."""
-    spark = docs.sparkSession
-    rarity = Rarity.count(docs, lambda texts: (hashed_words(texts)[0], None))
-    buckets = group_count(spark, rarity.total, WORDS_PER_BUCKET)
-    work = partial(_prefix_postings, jaccard, spark.sparkContext.broadcast(rarity), buckets, crowded_word)
+    context = docs.sparkSession.sparkContext
+    counted = Rarity.count(docs, lambda texts: (hashed_words(texts)[0], None))
+    rarity, buckets = context.broadcast(counted), group_count(docs.sparkSession, counted.total, WORDS_PER_BUCKET)
+    crowded = context.broadcast(_crowded_words(docs, jaccard, rarity, crowded_word))
+    work = partial(_prefix_postings, jaccard, rarity, crowded, buckets)
     postings = map_chunks(docs, work, "bucket long, postings binary")
     return map_groups(deal_out(postings, "bucket"), "bucket", partial(_filter_postings, jaccard), VOTES)
 
 
+def _crowded_words(docs: DataFrame, jaccard: Jaccard, rarity: Broadcast[Rarity], crowded_word: int) -> HashIndex:
+    """The words that a sample shows in very many prefixes. This only balances the work and changes no result."""
+
+    def prefix_words(chunk: pa.RecordBatch) -> Columns:
+        sets = rarity.value.ordered_sets(*hashed_words(_numbered_lines(chunk)[0]))
+        return {"word": mix(sets.prefixes(jaccard.prefix_lengths(sets.sizes))[2])}
+
+    share = min(SAMPLES_PER_CROWDED_WORD / crowded_word, 1.0)
+    counts = map_chunks(docs.sample(share, seed=0), prefix_words, "word long").groupBy("word").count()
+    crowded = counts.where(F.col("count") >= crowded_word * share).orderBy(F.desc("count")).limit(MAX_COMMON_TOKENS)
+    return HashIndex(np.sort(crowded.toArrow()["word"].to_numpy().view(np.uint64)))
+
+
 def _prefix_postings(
-    jaccard: Jaccard, rarity: Broadcast[Rarity], bucket_count: int, crowded_word: int, chunk: pa.RecordBatch
+    jaccard: Jaccard,
+    rarity: Broadcast[Rarity],
+    crowded_words: Broadcast[HashIndex],
+    bucket_count: int,
+    chunk: pa.RecordBatch,
 ) -> Columns:
     """The chunk's postings, packed into one row per bucket of words."""
     lines, doc_ids, _ = _numbered_lines(chunk)
     sets = rarity.value.ordered_sets(*hashed_words(lines))
     rows, positions, words = sets.prefixes(jaccard.prefix_lengths(sets.sizes))
-    hashes, crowded = mix(words), counted_at_least(words, crowded_word)
+    hashes = mix(words)
+    crowded = crowded_words.value.find(hashes) >= 0
 
     postings = np.empty(len(rows), POSTING)
     postings["slot"], postings["key"] = (hashes << SIZE_BITS) | sets.sizes[rows].view(np.uint64), sets.keys[rows]
