@@ -84,7 +84,11 @@ def _held_shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
 
 
 def _votes(docs: DataFrame, width: int, jaccard: Jaccard) -> DataFrame:
-    """A vote for each prefix shingle that is crowded, or that another set of a fitting size has in its prefix."""
+    """A vote for each prefix shingle that is crowded, or that another set of a fitting size has in its prefix.
+
+    In a large corpus half of all shingles recur somewhere by chance. So a shingle counts only together with the one
+    before it in the prefix. That order is by hash, so the two are unrelated and hardly ever recur together.
+    """
     rarity = docs.sparkSession.sparkContext.broadcast(Rarity.count(docs, partial(_held_shingles, width)))
     work = partial(_prefix_postings, width, jaccard, rarity)
     postings = map_chunks(docs, work, "token long, key long, size long, known_hub long")
@@ -106,13 +110,17 @@ def _votes(docs: DataFrame, width: int, jaccard: Jaccard) -> DataFrame:
 def _prefix_postings(width: int, jaccard: Jaccard, rarity: Broadcast[Rarity], chunk: pa.RecordBatch) -> Columns:
     """A crowded shingle is salted with the document's id, which spreads its holders over all tasks."""
     sets = rarity.value.ordered_sets(*hashed_shingles(chunk["text"], width))
-    rows, _, tokens = sets.prefixes(jaccard.prefix_lengths(sets.sizes))
-    keys, crowded = sets.keys[rows], counted_at_least(tokens, CROWDED_SHINGLE)
-    hubs = np.zeros(len(tokens), np.uint64)
-    hubs[crowded] = rarity.value.holders_of(tokens[crowded])
-    known_hubs = pa.array(hubs.view(np.int64), mask=~crowded)
+    rows, positions, tokens = sets.prefixes(jaccard.prefix_lengths(sets.sizes, jaccard.allows_pairs))
+    rarer = np.where((positions > 0) & jaccard.allows_pairs, np.roll(tokens, 1), tokens)
+    crowded, hubs = counted_at_least(rarer, CROWDED_SHINGLE), np.zeros(len(tokens), np.uint64)
+    hubs[crowded] = rarity.value.holders_of(rarer[crowded])
     salts = mix(chunk["doc_id"].to_numpy().view(np.uint64))[rows] * crowded
-    return {"token": tokens + salts, "key": keys, "size": sets.sizes[rows], "known_hub": known_hubs}
+    return {
+        "token": mix(rarer) + tokens + salts,
+        "key": sets.keys[rows],
+        "size": sets.sizes[rows],
+        "known_hub": pa.array(hubs.view(np.int64), mask=~crowded),
+    }
 
 
 def _link(width: int, jaccard: Jaccard, rows: pa.RecordBatch, meetings: np.ndarray) -> Columns:

@@ -51,8 +51,19 @@ class Jaccard:
     def needed_overlap(self, size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray | int:
         return -(-(size + other_size) * self.percent // (100 + self.percent))
 
-    def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
-        return np.minimum(sizes, sizes * (100 - self.percent) // 100 + 1 + sizes // TOKENS_PER_WITNESS)
+    def prefix_lengths(self, sizes: np.ndarray, paired: bool = False) -> np.ndarray:
+        """How many leading tokens hold a set's witnesses.
+
+        A ``paired`` witness also follows the same token, or the start, in both sets. An unshared token spoils at
+        most one such pair, so it can cost two places of the prefix instead of one.
+        """
+        missable = sizes * (100 - self.percent) * (1 + paired) // 100
+        return np.minimum(sizes, missable + 1 + sizes // TOKENS_PER_WITNESS)
+
+    @property
+    def allows_pairs(self) -> bool:
+        """Whether similar sets have too few unshared tokens to spoil their witnesses as pairs."""
+        return self.percent >= 55
 
     def witnesses(self, size: Column) -> Column:
         """How many prefix tokens a set shares with each similar set, at least."""

@@ -5,11 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from starmart.llm import sql
+from starmart.llm import near_duplicates, sql
 from starmart.llm.line_dedup import remove_repeated_lines, repeated_lines
 from starmart.llm.near_duplicates import drop_near_duplicates, similar_documents
-from starmart.llm.neighborhoods import Jaccard
+from starmart.llm.neighborhoods import TOKENS_PER_WITNESS, Jaccard, elect_members
 from starmart.llm.queries import deduplicated_lines, near_duplicate_groups
 from starmart.llm.signature_tree import LEAF_SETS, SignatureJoin, shared_bitmaps
 from starmart.runtime import run_each
@@ -33,7 +35,7 @@ def near_copies(random, lengths, most_changes):
     return random.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("percent", "tile_sets"), [(80, 1024), (80, 40), (50, 150)])
+@pytest.mark.parametrize(("percent", "tile_sets"), [(80, 1024), (80, 40), (55, 150), (40, 150)])
 def test_documents_get_exactly_their_links_and_groups(documents, configure, percent, tile_sets):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1" if tile_sets == 40 else "10m"})
     rows = numbered(near_copies(Random(tile_sets), [1, 4, 5, 9, 30, 120, 600], 5))
@@ -54,7 +56,7 @@ def test_documents_get_exactly_their_links_and_groups(documents, configure, perc
     assert rows_of(uncounted) == [row[:3] for row in expected]
 
 
-@pytest.mark.parametrize(("percent", "tile_sets", "crowded_word"), [(80, 1024, 2**19), (80, 30, 50), (55, 200, 400)])
+@pytest.mark.parametrize(("percent", "tile_sets", "crowded_word"), [(80, 1024, 2**19), (80, 30, 10), (55, 200, 150)])
 def test_exactly_the_lines_with_an_earlier_match_are_found(documents, configure, percent, tile_sets, crowded_word):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1" if tile_sets == 30 else "10m"})
     lines = near_copies(Random(tile_sets), [1, 2, 4, 5, 9, 30, 60, 400], 18)
@@ -65,6 +67,26 @@ def test_exactly_the_lines_with_an_earlier_match_are_found(documents, configure,
     assert rows_of(found) == [(rows[at // 7][0], at % 7) for at in repeats]
 
 
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(st.integers(1, 100), st.integers(1, 300), st.floats(0, 1), st.booleans())
+def test_prefixes_hold_enough_witnesses_in_the_worst_orders(percent, shared, split, interleaved):
+    jaccard, unshared = Jaccard(percent), shared * (100 - percent) // percent
+    spoilers = [2 * at - 1 if interleaved else -at - 1 for at in range(unshared)]
+    cut = round(split * unshared)
+    sets = [sorted([*range(0, 2 * shared, 2), *own]) for own in (spoilers[:cut], spoilers[cut:])]
+    for paired in {False, jaccard.allows_pairs}:
+        prefixes = [tokens[: jaccard.prefix_lengths(len(tokens), paired)] for tokens in sets]
+        one, other = (set(zip([None, *prefix], prefix) if paired else prefix) for prefix in prefixes)
+        assert len(one & other) > max(map(len, sets)) * percent // (100 * TOKENS_PER_WITNESS)
+
+
+def test_documents_that_share_shingles_by_chance_are_no_neighbors(documents):
+    random = Random(13)
+    docs = documents(numbered([" ".join(random.choices("abcdefghij", k=300)) for _ in range(600)]))
+    votes = near_duplicates._votes(docs.select("doc_id", "text"), 5, Jaccard(80))
+    assert elect_members(votes, Jaccard(80)).isEmpty()
+
+
 def test_a_signature_tree_skips_leaves_that_cannot_match():
     families = np.repeat(np.arange(8), LEAF_SETS)
     tokens = (np.random.default_rng(0).permutation(families)[:, None] * 100 + np.arange(20)).ravel()
