@@ -11,7 +11,7 @@ A block sends an n-gram once however often it holds it, so common words make no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,7 +33,7 @@ from starmart.llm.arrays import (
     run_bounds,
     varint_column,
 )
-from starmart.llm.tasks import Columns, group_count, map_chunks, map_group_pairs, map_groups, settle
+from starmart.llm.tasks import Columns, deal_out, group_count, map_chunks, map_group_pairs, map_groups, settle
 from starmart.llm.words import hashed_words
 from starmart.operators.frames import union_all
 
@@ -94,8 +94,7 @@ class CountedCorpus:
             raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
         flag = F.coalesce(trains, F.lit(False)).alias("trains")
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), flag)
-        blocks = map_chunks(rows, _encode_block, BLOCKS, block_bytes)
-        blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+        blocks = _numbered(map_chunks(rows, _encode_block, BLOCKS, block_bytes))
 
         sizes = blocks.select(F.inline(F.arrays_zip("trains", "lengths")))
         totals = sizes.agg(F.sum("lengths"), F.count_if("trains"), F.sum(F.when(F.col("trains"), F.col("lengths"))))
@@ -108,8 +107,7 @@ class CountedCorpus:
 
     def learn_weights(self) -> dict[int, list[float]]:
         """The weights of each bucket of context counts, from the uniform estimate to the highest order."""
-        work = partial(_deleted_events, self.training)
-        events = map_group_pairs(self.blocks, self.counts, "block", work, "bucket long, steps long, count long")
+        events = self._map_blocks(partial(_deleted_events, self.training), "bucket long, steps long, count long")
         events = events.groupBy("bucket", "steps").agg(F.sum("count").alias("count"))
         weights = map_groups(events, "bucket", partial(_maximize, self.training), "bucket long, weights array<double>")
         return dict(settle(weights, "weights").collect())
@@ -122,7 +120,10 @@ class CountedCorpus:
         unigrams, for comparison. Repeated rows count repeatedly, a null id is passed on, and other columns are
         ignored. With nothing to learn from, both scores are 0. A bucket without weights mixes evenly.
         """
-        return map_group_pairs(self.blocks, self.counts, "block", partial(_score, self.training, weights), SCORES)
+        return self._map_blocks(partial(_score, self.training, weights), SCORES)
+
+    def _map_blocks(self, work: Callable[[pa.Table, pa.Table], Columns], ddl: str) -> DataFrame:
+        return map_group_pairs(deal_out(self.blocks, "block"), deal_out(self.counts, "block"), "block", work, ddl)
 
 
 class _Block:
@@ -174,10 +175,18 @@ def _encode_block(chunk: pa.RecordBatch) -> Columns:
     }
 
 
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Store the blocks and number them with few gaps: first each partition's first, then each one's second."""
+    blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    partition, place = F.shiftright("block", 33), F.col("block") % 2**33
+    partitions = (blocks.agg(F.max(partition)).first()[0] or 0) + 1
+    return blocks.withColumn("block", place * partitions + partition)
+
+
 def _count(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     """Per block and shard, the counts of its n-grams. The ``known`` values add up to the distinct ones in training."""
     ddl = "block long, shard long, grams binary, counts binary"
-    questions = map_chunks(blocks, partial(_ask, length, shards), ddl, chunk_bytes=1)
+    questions = deal_out(map_chunks(blocks, partial(_ask, length, shards), ddl, chunk_bytes=1), "shard")
     answers = map_groups(questions, "shard", _answer, "block long, shard long, counts binary, known long")
     return settle(answers, "gram-counts").withColumn("length", F.lit(length))
 

@@ -89,8 +89,11 @@ def test_the_weights_are_the_best_for_deleted_counts_and_give_a_distribution(doc
             assert sum(np.dot(weights[bucket], chances) for bucket, chances in mixed) == pytest.approx(1)
 
 
-def test_held_out_text_is_likelier_than_under_unigrams(spark, supplied):
-    rows = language_model_scores(spark, supplied).collect()
+def test_held_out_text_is_likelier_than_under_unigrams_and_is_shuffled_once(spark, supplied, capsys):
+    scores = language_model_scores(spark, supplied)
+    scores.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    rows = scores.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
 
