@@ -61,7 +61,7 @@ def lookup(
     let adaptive execution measure it.
     """
     if not fits_broadcast(table) and _reads_little(table):
-        if _reads_little(rows):
+        if _reads_little(rows) or fits_broadcast(rows):
             return rows.join(table, key, how)
         table = materialize(table, "lookup")
     if fits_broadcast(table):

@@ -17,6 +17,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+# A property of the thread, which the threads that it starts for Spark jobs inherit.
+BLOCK_SCRATCH_PROPERTY = "starmart.blockScratch"
 CONCURRENT_JOBS = 8
 
 # Results never depend on these settings; they only make jobs faster or steadier under skew.
@@ -45,7 +47,8 @@ def task_count(spark: SparkSession) -> int:
 
 
 def _scratch_root(spark: SparkSession) -> Folder:
-    shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.sparkContext.getLocalProperty(BLOCK_SCRATCH_PROPERTY)
+    shared = shared or spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
         if not is_local(spark):
             raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
@@ -80,6 +83,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(folder, rows)
 
 
+@contextmanager
+def scratch_for_block(spark: SparkSession) -> Iterator[None]:
+    """Let everything that the block materializes, however deep inside an operator, last only for the block."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(BLOCK_SCRATCH_PROPERTY)
+    with _scratch_root(spark).child_for_block("block") as folder:
+        context.setLocalProperty(BLOCK_SCRATCH_PROPERTY, str(folder))
+        try:
+            yield
+        finally:
+            context.setLocalProperty(BLOCK_SCRATCH_PROPERTY, outer)
+
+
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on every item at the same time, so that small tables do not leave the cluster idle.
 

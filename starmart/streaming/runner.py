@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.files import Folder
 from starmart.model import Table
+from starmart.runtime import scratch_for_block
 from starmart.sources.warehouse import Warehouse, WarehouseTransaction
 
 
@@ -57,7 +58,7 @@ class StreamJob:
         Fails if the checkpoint is not the one that the warehouse has followed so far.
         """
         stream_id = self._checkpoint(warehouse).read_json("metadata")["id"]
-        with warehouse.transaction() as transaction:
+        with scratch_for_block(warehouse.spark), warehouse.transaction() as transaction:
             if transaction.claim_batch(self.name, stream_id, batch_id):
                 self.apply(transaction, batch)
 

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, datetime
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -16,9 +17,11 @@ from starmart.plans.rental_changes import DAILY_COUNTS, refresh_daily_counts
 from starmart.plans.rental_feed import QUARANTINE
 from starmart.reports.full_run import standard_reports
 from starmart.reports.star import Star
+from starmart.runtime import materialize, run_each
 from starmart.sources.operational import parquet_source
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import counts, loads
+from starmart.streaming.runner import StreamJob
 from tests.expected import rows_of
 from tests.made_up import arrow_table, write_tables
 
@@ -187,3 +190,13 @@ def test_a_batch_leaves_the_open_rentals_of_other_customers_alone(warehouse, del
     untouched = set(warehouse.read(counts.OPEN_COUNTS).inputFiles())
     deliver(counts.open_rentals(), OLDER[2:])
     assert untouched < set(warehouse.read(counts.OPEN_COUNTS).inputFiles())
+
+
+def test_a_batch_leaves_no_scratch_files_behind(spark, deliver):
+    files = []
+
+    def apply(_, rentals):
+        run_each(spark, lambda label: files.extend(materialize(rentals, label).inputFiles()), ["one", "other"])
+
+    deliver(StreamJob("materializing", RENTAL, [], apply), [rental(1, MONDAY, 1, 10)])
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
