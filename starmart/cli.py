@@ -128,10 +128,13 @@ def compact(spark: SparkSession, warehouse: str, catalog: str, as_of: datetime |
     compact_facts(Warehouse(spark, warehouse), Catalog(spark, catalog), as_of.date() if as_of else date.today())
 
 
-def erase(spark: SparkSession, warehouse: str, customers: Sequence[int]) -> DataFrame:
+def erase(spark: SparkSession, warehouse: str, customers: Sequence[int], catalog: str | None = None) -> DataFrame:
     """Erase customers' personal data, and list the superseded files that must still be expired."""
     ids = small_frame(spark, [{"customer_id": customer} for customer in customers], "customer_id bigint")
-    return erase_customers(Warehouse(spark, warehouse), ids)
+    superseded = erase_customers(Warehouse(spark, warehouse), ids)
+    if catalog:
+        register(spark, warehouse, catalog)
+    return superseded
 
 
 def mirror(spark: SparkSession, warehouse: str, database: str) -> None:

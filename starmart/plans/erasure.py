@@ -19,11 +19,12 @@ PERSONAL_COLUMNS = {STAR_CUSTOMER: ATTRIBUTES, STAR_FACT: ("customer_name",)}
 
 
 def erase_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
-    """Set the personal values of each ``customer_id`` in ``customers`` to null, wherever readers can see them.
+    """Set the personal values of each ``customer_id`` in ``customers`` to null, stored and published.
 
     Only the files and days that still hold such a value are written, so a stopped erasure is simply run again.
     Nothing is deleted. The superseded files that this returns may still hold the values, and the erasure is complete
-    only once they have been expired. Erase the source too, or the next load brings the values back.
+    only once they have been expired. If the facts were compacted, register the star again, or the catalog goes on
+    reading the old months. Erase the source too, or the next load brings the values back.
     """
     with warehouse.transaction() as transaction:
         keys = _keys_of(customers, transaction.read(STAR_CUSTOMER))

@@ -6,6 +6,7 @@ import pytest
 from starmart.cli import main
 from starmart.model import DIM_CUSTOMER, DIM_DATE
 from starmart.plans import sql as plans_sql
+from starmart.plans.lake_load import refresh_star
 from starmart.reports import sql as reports_sql
 from starmart.reports.full_run import standard_reports
 from starmart.reports.star import Star
@@ -56,6 +57,19 @@ def test_published_facts_can_be_compacted_and_published_again(spark, awkward, wa
         run(f"publish {star}")
 
 
+def test_an_erasure_reaches_readers_of_compacted_facts(spark, source, warehouse, capsys):
+    catalog = scratch_catalog(spark)
+    places = f"--warehouse {warehouse.root} --catalog {catalog.database}"
+    refresh_star(source, warehouse)
+    run(f"publish --warehouse {warehouse.root}")
+    run(f"compact {places}")
+    run(f"erase {places} --customers 1")
+    facts = catalog.table("fact_rentals").join(catalog.table("dim_customer"), "customer_key")
+    assert rows_of(facts.where("customer_name IS NULL").select("customer_id").distinct()) == [(1,)]
+    assert facts.where("customer_id = 1 AND customer_name IS NOT NULL").isEmpty()
+    assert "/compacted/" in capsys.readouterr().out
+
+
 def test_a_second_lake_load_shows_through_the_same_catalog_tables(spark, awkward, tmp_path):
     tables = awkward_tables()
     fewer = write_tables(tmp_path, tables | {"rental": tables["rental"][:12]})
