@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import ODD, bounds_of, flat_bytes, ranges, run_bounds
+from starmart.llm.arrays import ODD, bounds_of, flat_bytes, pieces, ranges, run_bounds
 from starmart.llm.documents import typed
 from starmart.llm.tasks import Columns, map_chunks, map_partitions
 from starmart.llm.words import hash_spans
@@ -164,7 +164,8 @@ def _count_classes(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _compare_chunk(ranks: np.ndarray, others: Sequence[str], chunk: pa.RecordBatch) -> Columns:
     texts = pa.concat_arrays([chunk[name] for name in ("text", *others)]).fill_null("").dictionary_encode()
-    distinct = np.array(fingerprints(texts.dictionary, ranks), object)
+    parts = pieces(np.diff(flat_bytes(texts.dictionary)[1]), CHUNK_BYTES)
+    distinct = np.array([made for a, b in parts for made in fingerprints(texts.dictionary[a:b], ranks)], object)
     own, *theirs = distinct[texts.indices.to_numpy()].reshape(-1, len(chunk)).tolist()
     columns = {**dict(zip(chunk.schema.names, chunk.columns)), "fingerprint": own}
     for name, prints in zip(others, theirs):
