@@ -47,8 +47,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def _scratch_root(spark: SparkSession) -> Folder:
-    shared = spark.sparkContext.getLocalProperty(BLOCK_SCRATCH_PROPERTY)
-    shared = shared or spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    block = spark.sparkContext.getLocalProperty(BLOCK_SCRATCH_PROPERTY)
+    return Folder(spark, block) if block else _application_root(spark)
+
+
+def _application_root(spark: SparkSession) -> Folder:
+    shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
         if not is_local(spark):
             raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
@@ -59,7 +63,7 @@ def _scratch_root(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach and that lasts as long as the application."""
-    return str(_scratch_root(spark).temporary_child(label))
+    return str(_application_root(spark).temporary_child(label))
 
 
 def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
@@ -96,6 +100,13 @@ def scratch_for_block(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(BLOCK_SCRATCH_PROPERTY, outer)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and then remove everything that it materialized on the way."""
+    folder = _scratch_root(spark).temporary_child(label)
+    with scratch_for_block(spark):
+        return _written_to(folder, build())
+
+
 def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on every item at the same time, so that small tables do not leave the cluster idle.
 
