@@ -18,8 +18,8 @@ from starmart.llm.language_id import LanguageModel, keep_known_languages
 from starmart.llm.mixing import mix_documents
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.queries import SOURCE_WEIGHTS, stored_token_digests
-from starmart.llm.tasks import settle
-from starmart.runtime import session_builder
+from starmart.llm.tasks import freeing_shuffles
+from starmart.runtime import materialize_result, session_builder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +59,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to shared storage and read back.
 
-    Without a ``token_folder``, the token files last only as long as the application.
+    Once a stage's result is written, its working files and the result before it go, so scratch space never holds
+    more than two results. Without a ``token_folder``, the token files last only as long as the application.
     """
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+
+    def result_of(count: int) -> DataFrame:
+        if count == 0:
+            return read_documents(spark, sf_dir)
+        name, stage = STAGES[count - 1]
         options = {"folder": token_folder} if stage is write_tokens else {}
-        docs = settle(stage(spark, docs, sf_dir, **options), name)
-    return docs
+        return materialize_result(spark, lambda: stage(spark, result_of(count - 1), sf_dir, **options), name)
+
+    with freeing_shuffles(spark):
+        return result_of(len(STAGES))
 
 
 if __name__ == "__main__":

@@ -6,6 +6,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -82,14 +83,21 @@ def group_count(spark: SparkSession, total: float, per_group: int) -> int:
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space, and let Spark free the shuffle files behind them at once."""
-    conf = rows.sparkSession.conf
-    if conf.get(CLEANUP_SETTING, None) is not None:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
-    conf.set(CLEANUP_SETTING, "true")
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark removes a query's shuffle files when it ends, unless the session says otherwise."""
+    if spark.conf.get(CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(CLEANUP_SETTING, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        conf.unset(CLEANUP_SETTING)
+        spark.conf.unset(CLEANUP_SETTING)
 
 
 def _prepare(spark: SparkSession) -> None:
