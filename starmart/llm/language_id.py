@@ -27,14 +27,18 @@ SHORTEST_TRAINING_WINDOW = 8
 EXCERPT_CHARS = 1000
 BATCH_WINDOWS = 64
 MAX_LANGUAGES = 1000
+# Unicode gives most scripts their own pages of 128 code points.
+PAGE_BITS = 7
+PREDICTION = "lang_pred string, score double, confidence double, familiar double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the language of each of its classes."""
+    """A network, the language of each of its classes, and the Unicode ``pages`` of the letters it learned from."""
 
     languages: tuple[str, ...]
     network: ByteNetwork
+    pages: np.ndarray
 
     @classmethod
     def train(
@@ -50,26 +54,30 @@ class LanguageModel:
         network = ByteNetwork.untrained(max(len(languages), 1), filters_per_width, random)
         if len(languages) > 1:
             network.train(_training_batches(sample["text"], classes, random), steps)
-        return cls(tuple(languages) or (UNDETERMINED,), network)
+        _, pages = _wide_letters(flat_bytes(pc.utf8_lower(sample["text"]))[0])
+        return cls(tuple(languages) or (UNDETERMINED,), network, np.unique(pages))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """One row per input row: the document columns in ``keep``, then ``lang_pred``, ``score`` and ``confidence``.
+    """One row per input row: the document columns in ``keep``, then those of ``PREDICTION``.
 
     The network reads the whole text in windows, and nothing but the text. ``score`` is the predicted language's mean
     probability, and ties go to the language that sorts first. ``confidence`` is the mean probability of each window's
-    own best language, so it stays high for a text that changes language. A text that is null or has no letter is
-    ``und`` with zeros. Repeated rows and null ids are passed on, and other columns are ignored.
+    own best language, so it stays high for a text that changes language. A softmax is just as sure of a script that
+    it never saw, so ``familiar`` is the share of the letters that are ASCII or on one of the model's pages.
+
+    A text that is null or has no letter is ``und`` with zeros. Repeated rows and null ids are passed on, and other
+    columns are ignored.
     """
     kept = "".join(f"{name} {COLUMN_TYPES[name]}, " for name in keep)
     rows = typed(docs, *dict.fromkeys([*keep, "text"]))
-    return map_chunks(rows, partial(_identify, model), f"{kept}lang_pred string, score double, confidence double")
+    return map_chunks(rows, partial(_identify, model), kept + PREDICTION)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.5) -> DataFrame:
-    """The document columns of the rows whose text reads as the model's languages."""
+    """The document columns of the rows whose text reads as the model's languages, in a script that it knows."""
     rows = identify_languages(docs, model, list(COLUMN_TYPES))
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("confidence") * F.col("familiar") >= min_confidence)
     return rows.where(is_known).select(*COLUMN_TYPES)
 
 
@@ -104,6 +112,20 @@ def _training_batches(
         yield _windows(data, starts, lengths), classes[rows]
 
 
+def _wide_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each letter beyond ASCII starts in some UTF-8, and its page."""
+    codes = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), "<u4")
+    is_letter = np.strings.isalpha(codes.view("<U1"))
+    return np.flatnonzero(data >= 0xC0)[is_letter], codes[is_letter] >> PAGE_BITS
+
+
+def _familiar_shares(model: LanguageModel, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    starts, pages = _wide_letters(data)
+    plain = fold_rows(np.add, ((data >= ord("a")) & (data <= ord("z"))).astype(np.int32), text_bounds)
+    wide, known = (np.diff(np.searchsorted(at, text_bounds)) for at in (starts, starts[np.isin(pages, model.pages)]))
+    return (plain + known) / np.maximum(plain + wide, 1)
+
+
 def _identify(model: LanguageModel, chunk: pa.RecordBatch) -> Columns:
     data, text_bounds = flat_bytes(pc.utf8_lower(chunk["text"]))
     has_letter = np.asarray(pc.match_substring_regex(chunk["text"], LETTER).fill_null(False))
@@ -122,4 +144,5 @@ def _identify(model: LanguageModel, chunk: pa.RecordBatch) -> Columns:
         "lang_pred": pa.array([*model.languages, UNDETERMINED]).take(best),
         "score": means.max(axis=1).clip(max=1),
         "confidence": fold_rows(np.add, weighted.max(axis=1), bounds).clip(max=1),
+        "familiar": _familiar_shares(model, data, text_bounds),
     }

@@ -53,6 +53,15 @@ def test_the_whole_text_decides_and_a_change_of_language_is_no_reason_to_drop_it
     assert keep_known_languages(docs, model).count() == 1
 
 
+def test_texts_in_an_unknown_script_go_but_a_quotation_or_symbols_do_no_harm(documents, model):
+    known = prose(Random(10), 40, "cc")
+    unknown = ["совсем другое письмо " * 9, "这是另一种文字" * 9, "μια άλλη γραφή " * 9, "كتابة أخرى " * 9]
+    docs = documents(numbered([known, known + " 🎬…" * 3, f"{known} «письмо»", *unknown]))
+    shares = [row[1] for row in rows_of(identify_languages(docs, model).select("doc_id", "familiar"))]
+    assert shares == [1, 1, pytest.approx(1 - 6 / (sum(map(str.isalpha, known)) + 6)), 0, 0, 0, 0]
+    assert [row[0] for row in rows_of(keep_known_languages(docs, model))] == [-7, -4, -1]
+
+
 def test_only_texts_without_a_letter_are_undetermined(documents, model):
     rows = odd_documents() + unruly_documents()
     found = identify_languages(documents(rows), model, keep=["doc_id", "text"]).collect()
@@ -60,7 +69,7 @@ def test_only_texts_without_a_letter_are_undetermined(documents, model):
     for row in found:
         assert (row.lang_pred in SYLLABLES) == any(map(str.isalpha, row.text or "")) == (row.score > 0)
         assert 0 <= row.score <= row.confidence + 1e-12 <= 1 + 1e-12
-    assert rows_of(identify_languages(documents(numbered([None])), model)) == [(-7, "und", 0.0, 0.0)]
+    assert rows_of(identify_languages(documents(numbered([None])), model)) == [(-7, "und", 0.0, 0.0, 0.0)]
 
 
 @pytest.mark.parametrize(("lang", "expected"), [(None, "und"), ("aa", "aa")])
