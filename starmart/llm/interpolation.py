@@ -6,7 +6,8 @@ from held-out counts: each training document in turn is deleted from the counts
 
 The model is as large as the corpus, so it is never gathered or pruned. The corpus is cut into blocks. Each block
 sends its distinct n-grams to the tasks that own their hashes and gets their corpus counts back in the same order.
-A block sends an n-gram once however often it holds it, so common words make no hot keys.
+A block sends an n-gram once however often it holds it, and very many blocks pool their questions first, so common
+words make no hot keys at any size.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ from starmart.operators.frames import union_all
 START, END = mix(np.array([1, 2], np.uint64))
 BLOCK_BYTES = 2**23
 GRAMS_PER_SHARD = 2**20
+# Every block asks for the commonest words, so no task hears from more blocks than this.
+POOL_BLOCKS = 2**18
 MAX_ORDER = 5
 # For learning the weights, estimates are rounded to steps of a square root of two, which leaves few kinds of event.
 STEPS_PER_HALVING = 2
@@ -48,6 +51,8 @@ BUCKET_BITS = 6
 EM_TOLERANCE = 1e-6
 
 BLOCKS = "doc_ids array<long>, trains array<boolean>, lengths array<long>, vocabulary binary, codes binary"
+QUESTIONS = "block long, shard long, grams binary, counts binary"
+ANSWERS = "block long, shard long, counts binary, known long"
 SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -88,20 +93,30 @@ class CountedCorpus:
     training: Training
 
     @classmethod
-    def of(cls, docs: DataFrame, trains: Column, order: int = 3, block_bytes: int = BLOCK_BYTES) -> CountedCorpus:
-        """Count n-grams up to ``order`` in the rows for which ``trains`` is true, not false or null."""
-        if not 1 <= order <= MAX_ORDER:
-            raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
+    def of(
+        cls,
+        docs: DataFrame,
+        trains: Column,
+        order: int = 3,
+        block_bytes: int = BLOCK_BYTES,
+        pool_blocks: int = POOL_BLOCKS,
+    ) -> CountedCorpus:
+        """Count n-grams up to ``order`` in the rows for which ``trains`` is true, not false or null.
+
+        ``block_bytes`` and ``pool_blocks`` only decide how the work is spread.
+        """
+        if not 1 <= order <= MAX_ORDER or pool_blocks < 2:
+            raise ValueError(f"the order must be from 1 to {MAX_ORDER}, and a pool needs two blocks or more")
         flag = F.coalesce(trains, F.lit(False)).alias("trains")
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), flag)
-        blocks = _numbered(map_chunks(rows, _encode_block, BLOCKS, block_bytes))
+        blocks, numbers = _numbered(map_chunks(rows, _encode_block, BLOCKS, block_bytes))
 
         sizes = blocks.select(F.inline(F.arrays_zip("trains", "lengths")))
         totals = sizes.agg(F.sum("lengths"), F.count_if("trains"), F.sum(F.when(F.col("trains"), F.col("lengths"))))
         all_tokens, documents, tokens = (value or 0 for value in totals.first())
         shards = group_count(docs.sparkSession, all_tokens, GRAMS_PER_SHARD)
         # One order at a time and the largest first keeps the least on disk.
-        counts = [_count(blocks, length, shards) for length in range(order, 0, -1)]
+        counts = [_count(blocks, numbers, length, shards, pool_blocks) for length in range(order, 0, -1)]
         vocabulary = counts[-1].agg(F.sum("known")).first()[0] or 0
         return cls(blocks, union_all(counts).drop("known"), Training(order, documents, tokens, vocabulary))
 
@@ -175,20 +190,32 @@ def _encode_block(chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _numbered(blocks: DataFrame) -> DataFrame:
-    """Store the blocks and number them with few gaps: first each partition's first, then each one's second."""
+def _numbered(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Store the blocks and number them with few gaps: first each partition's first, then each one's second.
+
+    Also returns a bound that all numbers are below.
+    """
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
     partition, place = F.shiftright("block", 33), F.col("block") % 2**33
-    partitions = (blocks.agg(F.max(partition)).first()[0] or 0) + 1
-    return blocks.withColumn("block", place * partitions + partition)
+    partitions, places = ((last or 0) + 1 for last in blocks.agg(F.max(partition), F.max(place)).first())
+    return blocks.withColumn("block", place * partitions + partition), places * partitions
 
 
-def _count(blocks: DataFrame, length: int, shards: int) -> DataFrame:
+def _count(blocks: DataFrame, numbers: int, length: int, shards: int, pool_blocks: int) -> DataFrame:
     """Per block and shard, the counts of its n-grams. The ``known`` values add up to the distinct ones in training."""
-    ddl = "block long, shard long, grams binary, counts binary"
-    questions = deal_out(map_chunks(blocks, partial(_ask, length, shards), ddl, chunk_bytes=1), "shard")
-    answers = map_groups(questions, "shard", _answer, "block long, shard long, counts binary, known long")
-    return settle(answers, "gram-counts").withColumn("length", F.lit(length))
+    questions = map_chunks(blocks, partial(_ask, length, shards), QUESTIONS, chunk_bytes=1)
+    return settle(_answers(questions, numbers, pool_blocks), "gram-counts").withColumn("length", F.lit(length))
+
+
+def _answers(questions: DataFrame, numbers: int, pool_blocks: int) -> DataFrame:
+    """Answer blocks that are numbered below ``numbers``. If they are too many, pools of them ask as one block."""
+    if numbers <= pool_blocks:
+        return map_groups(deal_out(questions, "shard"), "shard", lambda shard: [_answer(shard)], ANSWERS)
+    pools = -(-numbers // pool_blocks)
+    pool = F.col("shard") * pools + F.col("block") % pools
+    questions = questions.withColumn("pool", pool)
+    totals = _answers(map_groups(questions, "pool", partial(_ask_as_one, pools), QUESTIONS), pools, pool_blocks)
+    return map_group_pairs(questions, settle(totals, "pool-counts").withColumn("pool", pool), "pool", _answer, ANSWERS)
 
 
 def _ask(length: int, shard_count: int, row: pa.RecordBatch) -> Columns:
@@ -204,15 +231,34 @@ def _ask(length: int, shard_count: int, row: pa.RecordBatch) -> Columns:
     }
 
 
-def _answer(shard: pa.Table) -> Iterator[Columns]:
-    data, bounds = flat_bytes(shard["grams"])
-    _, codes = np.unique(data.view(np.uint64), return_inverse=True)
-    totals = np.bincount(codes, read_varints(shard["counts"])).astype(np.int64)
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, the sum of each one's counts, and which of them each question is."""
+    grams, codes = np.unique(flat_bytes(questions["grams"])[0].view(np.uint64), return_inverse=True)
+    return grams, np.bincount(codes, read_varints(questions["counts"])).astype(np.int64), codes
+
+
+def _ask_as_one(pools: int, questions: pa.Table) -> Iterator[Columns]:
+    grams, totals, _ = _added_up(questions)
+    whole = np.array([0, len(grams)])
     yield {
-        "block": shard["block"].to_numpy(),
-        "shard": shard["shard"].to_numpy(),
-        "counts": varint_column(totals[codes], bounds // 8),
-        "known": np.count_nonzero(totals) * (np.arange(len(shard)) == 0),
+        "block": [questions["block"][0].as_py() % pools],
+        "shard": [questions["shard"][0].as_py()],
+        "grams": binary_column(grams, whole),
+        "counts": varint_column(totals, whole),
+    }
+
+
+def _answer(questions: pa.Table, pool_answer: pa.Table | None = None) -> Columns:
+    """Answer all questions to a shard from their own counts, or those of one pool from the answer that it got."""
+    _, totals, codes = _added_up(questions)
+    known = np.count_nonzero(totals)
+    if pool_answer is not None:
+        totals, known = read_varints(pool_answer["counts"]), pool_answer["known"][0].as_py()
+    return {
+        "block": questions["block"].to_numpy(),
+        "shard": questions["shard"].to_numpy(),
+        "counts": varint_column(totals[codes], bounds_of(pc.binary_length(questions["grams"]).to_numpy() // 8)),
+        "known": known * (np.arange(len(questions)) == 0),
     }
 
 

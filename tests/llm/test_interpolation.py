@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import interpolation
 from starmart.llm.interpolation import BUCKET_BITS, CountedCorpus, score_documents
 from starmart.llm.queries import language_model_scores
+from starmart.llm.tasks import map_groups
 from tests.expected import rows_of
 from tests.llm.corpus import numbered, odd_documents, prose, reworded, unruly_documents, words_of
 
@@ -61,6 +63,22 @@ def test_counts_and_scores_are_exact_across_blocks(documents):
     assert rows_of(corpus.scores(weights)) == expected
 
 
+def test_a_word_in_every_block_is_counted_exactly_by_tasks_that_hear_from_few_blocks(documents, monkeypatch):
+    group_sizes = []
+
+    def measuring(rows, key, *arguments):
+        if "grams" in rows.columns:
+            group_sizes.extend(size for _, size in rows.groupBy(key).count().collect())
+        return map_groups(rows, key, *arguments)
+
+    random, trains = Random(3), F.pmod("doc_id", F.lit(4)) != 0
+    docs = documents(numbered([f"the {prose(random, 20)}" for _ in range(12)]))
+    expected = rows_of(CountedCorpus.of(docs, trains, 2).scores({}))
+    monkeypatch.setattr(interpolation, "map_groups", measuring)
+    assert rows_of(CountedCorpus.of(docs, trains, 2, block_bytes=1, pool_blocks=3).scores({})) == expected
+    assert max(group_sizes) == 3
+
+
 def test_the_weights_are_the_best_for_deleted_counts_and_give_a_distribution(documents):
     random = Random(2)
     themes = [prose(random, 40) for _ in range(30)]
