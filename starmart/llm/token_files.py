@@ -49,6 +49,8 @@ FILE_IDS = 2**28
 MAX_FILES_PER_TASK = 2**20
 TEXT_AT_ONCE = 2**22
 IDS_AT_ONCE = 2**19
+# Ranges may end within an id, between texts that differ in their first so many characters. That spreads a hot id.
+RANGE_KEY_CHARS = 64
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, file_ids: int = FILE_IDS) -> None:
@@ -61,7 +63,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, file
     target = Folder(docs.sparkSession, folder)
     if target.holds(MANIFEST):
         raise FileExistsError(f"{target} already holds token files")
-    ordered = typed(docs, "doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    spread = typed(docs, "doc_id", "text").repartitionByRange("doc_id", F.substring("text", 1, RANGE_KEY_CHARS))
+    ordered = spread.sortWithinPartitions("doc_id", "text")
     work = partial(_write_partition, str(target), vocabulary, file_ids)
     files = map_partitions(ordered, work, "place long, file string, documents long, ids long", TEXT_AT_ONCE)
     files, _ = with_running_offset(settle(files, "token-files"), "place", F.col("ids"), "start")

@@ -88,6 +88,15 @@ def test_odd_and_repeated_rows_come_back_in_order(spark, documents, encode_whole
         write_token_files(documents([]), str(folder), word_vocabulary())
 
 
+def test_a_hot_id_is_spread_over_tasks_and_stays_in_order(spark, documents, encode_whole, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(at if at >= 400 else None, f"entry {at:03d}", None, None, None) for at in range(800)]
+    write_token_files(documents(rows), str(tmp_path), word_vocabulary())
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == [encode_whole(row[1]) for row in rows]
+    assert max(file.documents for file in spark.read.parquet(f"{tmp_path}/manifest").collect()) < 200
+
+
 def test_a_task_starts_a_new_file_when_one_is_full(spark, documents, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "1"})
     write_token_files(documents(numbered(["word " * 500_000] * 4)), str(tmp_path), word_vocabulary(), file_ids=10)
