@@ -1,15 +1,16 @@
 """Find license names and notices with an exact containment join, in Spark's own functions alone.
 
-A template matches a block of text that holds enough of its distinct words. Words are ordered by their frequency in
-the whole corpus, and a matching block must hold one of the template's rarest few. Only the blocks around such words
-are cut out, put through length and positional filters and verified. No text is shuffled.
+A template matches a block of text that holds enough of its distinct words. Words are ordered by how many documents of
+the whole corpus hold them, and a matching block must hold one of the template's rarest few. Only the blocks around
+such words are cut out, put through length and positional filters and verified.
+
+The texts are read once and never shuffled. That pass writes a small outline of each, and the join runs on those.
 """
 
 from __future__ import annotations
 
-import re
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -21,14 +22,18 @@ from starmart.functions.arrays import literal_array
 from starmart.llm.documents import typed
 from starmart.llm.license_texts import PHRASES, TEMPLATES
 from starmart.operators.frames import small_frame
+from starmart.runtime import materialize
 
 Templates = Sequence[tuple[str, str]]
+Shape = dict[str, Any]
 
-# Words lie between ASCII characters that are no letter or digit. Java matches a list much faster than ranges.
-SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+# Words lie between ASCII characters that are no letter or digit. Making spaces of those spares Spark a regex.
+SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+FOLDING = string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS)
 # Long texts are handled in overlapping segments, so that no row that stands for one word carries a whole text.
 SEGMENT_WORDS = 512
-PREFIX_INDEX = "word string, template int, label string, tokens array<string>, needed int, width int"
+SHAPE = "template int, label string, tokens array<string>, needed int, width int"
+PLACE = "struct<start: int, label: string>"
 
 
 def scan_licenses(
@@ -39,15 +44,17 @@ def scan_licenses(
     ``n_base`` counts the places where one of ``phrases`` stands, of which ``first_word`` and ``last_word`` are the
     earliest and latest start, and ``base_labels`` the labels. ``labels`` adds those of :func:`matching_blocks`; both
     are distinct, sorted and joined by commas. ``score`` is the best containment, 1 for a phrase and 0 for nothing.
-    A null text is empty. Repeated rows and null ids are passed on, and other columns are ignored.
+    A null text is empty, and a phrase or template without words matches nothing. Repeated rows and null ids are passed
+    on, and other columns are ignored.
     """
-    texts = _with_words(docs)
-    places = F.concat(*[_phrase_places(phrase, label) for phrase, label in phrases.items()])
-    rows = texts.select("row", F.size("words").cast("long").alias("n_words"), places.alias("places"))
-    found = _matches(texts, templates, percent).groupBy("row")
+    shapes = _shapes(templates, percent)
+    places = [_phrase_places(phrase, label) for phrase, label in phrases.items() if _split(phrase)]
+    base = F.size("words").cast("long").alias("n_words"), F.concat(literal_array([], PLACE), *places).alias("places")
+    outlines = materialize(_outlines(docs, shapes, *base), "outlines")
+    found = _matches(outlines, shapes).groupBy("row")
     found = found.agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
-    return rows.join(found, "row", "left").select(
-        "row.doc_id",
+    return outlines.join(found, "row", "left").select(
+        "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),
         F.array_min("places.start").cast("long").alias("first_word"),
@@ -65,19 +72,49 @@ def matching_blocks(docs: DataFrame, templates: Templates = TEMPLATES, percent:
     matter how lines are wrapped. Returns ``doc_id``, ``template`` (its place in the list), ``label``, the block's
     ``first_word`` from 0, and ``containment`` from 0 to 1.
     """
-    matches = _matches(_with_words(docs), templates, percent)
-    return matches.select("row.doc_id", "template", "label", "first_word", "containment")
+    shapes = _shapes(templates, percent)
+    return _matches(materialize(_outlines(docs, shapes), "outlines"), shapes).drop("row")
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    words = F.array_remove(F.split(lowered, SEPARATORS), "")
-    return typed(docs, "doc_id", "text").select(row.alias("row"), words.alias("words"))
+def _split(text: str) -> list[str]:
+    return [word for word in text.translate(str.maketrans(*FOLDING)).split(" ") if word]
 
 
-def _split(text: str) -> list[str]:
-    return [word for word in re.split(SEPARATORS, text.encode().lower().decode()) if word]
+def _shapes(templates: Templates, percent: int) -> list[Shape]:
+    """Each template's distinct words, how many of them a block needs, and how wide its blocks are."""
+    if not 0 < percent <= 100:
+        raise ValueError("the containment must be above 0 and at most 100 percent")
+    shapes = []
+    for number, (label, text) in enumerate(templates):
+        if words := _split(text):
+            tokens = sorted(set(words))
+            needed, width = -(-len(tokens) * percent // 100), len(words) + len(words) // 4
+            shapes.append({"template": number, "label": label, "tokens": tokens, "needed": needed, "width": width})
+    return shapes
+
+
+def _vocabulary(shapes: list[Shape]) -> list[str]:
+    return sorted({word for shape in shapes for word in shape["tokens"]})
+
+
+def _outlines(docs: DataFrame, shapes: list[Shape], *from_words: Column) -> DataFrame:
+    """Per text, the template words that it has ``held`` and its ``outline``: its words, with null for all others.
+
+    A text that as a whole holds too little of every template has no outline. ``row`` tells even equal rows apart, so
+    copies make no hot key; it is stable only once the result has been written.
+    """
+    vocabulary = _vocabulary(shapes)
+    words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), *FOLDING), " "), "")
+    rows = typed(docs, "doc_id", "text").select("doc_id", words.alias("words"))
+    rows = rows.withColumn("held", F.array_intersect("words", literal_array(vocabulary, "string")))
+
+    def holds_enough(shape: Column) -> Column:
+        return F.size(F.filter(shape["tokens"], lambda word: F.array_contains("held", word))) >= shape["needed"]
+
+    could_match = F.exists(literal_array(shapes, f"struct<{SHAPE}>"), holds_enough)
+    outline = F.when(could_match, F.transform("words", lambda word: F.when(word.isin(vocabulary), word)))
+    row = F.monotonically_increasing_id()
+    return rows.select(row.alias("row"), "doc_id", "held", outline.alias("outline"), *from_words)
 
 
 def _listed(labels: Column) -> Column:
@@ -95,19 +132,19 @@ def _phrase_places(phrase: str, label: str) -> Column:
     return F.array_compact(F.transform(searched, place))
 
 
-def _matches(texts: DataFrame, templates: Templates, percent: int) -> DataFrame:
-    if not 0 < percent <= 100:
-        raise ValueError("the containment must be above 0 and at most 100 percent")
-    by_rarity = _by_rarity(texts, {word for _, text in templates for word in _split(text)})
-    index = list(_prefix_index(templates, by_rarity, percent))
-    hits = _occurrences(texts, {entry["word"] for entry in index}, max((entry["width"] for entry in index), default=0))
-    hits = hits.join(F.broadcast(small_frame(texts.sparkSession, index, PREFIX_INDEX)), "word")
+def _matches(outlines: DataFrame, shapes: list[Shape]) -> DataFrame:
+    by_rarity = _by_rarity(outlines, _vocabulary(shapes))
+    index, widest = _prefix_index(shapes, by_rarity), max((shape["width"] for shape in shapes), default=0)
+    hits = _occurrences(outlines.dropna(subset="outline"), {entry["word"] for entry in index}, widest)
+    hits = hits.join(F.broadcast(small_frame(outlines.sparkSession, index, f"word string, {SHAPE}")), "word")
 
-    # The blocks that cover the word and start in its segment.
+    # The blocks that start in the word's segment and hold it here for the first time.
     start, width, needed = F.col("start"), F.col("width"), F.col("needed")
-    blocks = hits.withColumn("start", F.explode(F.sequence(F.col("at") - width + 1, "at")))
-    blocks = blocks.where((start < SEGMENT_WORDS) & F.array_contains("tokens", F.get("segment", start)))
-    ordered = F.array_intersect(literal_array(by_rarity, "string"), F.slice("segment", start + 1, width))
+    blocks = hits.withColumn("start", F.explode(F.sequence(F.greatest(F.col("at") - width + 1, F.lit(0)), "at")))
+    block_words = F.slice("segment", start + 1, width)
+    is_first = start + F.array_position(block_words, F.col("word")) - 1 == F.col("at")
+    blocks = blocks.where((start < SEGMENT_WORDS) & F.array_contains("tokens", F.get("segment", start)) & is_first)
+    ordered = F.array_intersect(literal_array(by_rarity, "string"), block_words)
     # Generating the column keeps the filters below from computing it again and again.
     blocks = blocks.withColumn("block", F.explode(F.array(ordered))).drop("segment")
 
@@ -119,35 +156,31 @@ def _matches(texts: DataFrame, templates: Templates, percent: int) -> DataFrame:
     containment = (F.size(shared) / F.size("tokens")).alias("containment")
     first_word = (F.col("offset") + start).cast("long").alias("first_word")
     matches = blocks.where(long_enough & early_enough & verified)
-    return matches.select("row", "template", "label", first_word, containment)
+    return matches.select("row", "doc_id", "template", "label", first_word, containment)
 
 
-def _by_rarity(texts: DataFrame, vocabulary: set[str]) -> list[str]:
+def _by_rarity(outlines: DataFrame, vocabulary: list[str]) -> list[str]:
     """The words of the templates, from the rarest in the corpus to the most frequent."""
-    words = texts.select(F.explode_outer("words").alias("word")).where(F.col("word").isin(sorted(vocabulary)))
-    counts = dict(words.groupBy("word").count().collect())
+    counts = dict(outlines.select(F.explode("held").alias("word")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def _prefix_index(templates: Templates, by_rarity: list[str], percent: int) -> Iterator[dict[str, Any]]:
+def _prefix_index(shapes: list[Shape], by_rarity: list[str]) -> list[Shape]:
     """A block that lacks all of a template's first size - needed + 1 words cannot hold enough of the rest."""
-    rank = {word: place for place, word in enumerate(by_rarity)}
-    for number, (label, text) in enumerate(templates):
-        words = _split(text)
-        tokens = sorted(set(words), key=rank.get)
-        needed = -(-len(tokens) * percent // 100)
-        shape = {"tokens": tokens, "needed": needed, "width": len(words) + len(words) // 4}
-        for word in tokens[: len(tokens) - needed + 1]:
-            yield {"word": word, "template": number, "label": label, **shape}
+    rank, index = {word: place for place, word in enumerate(by_rarity)}, []
+    for shape in shapes:
+        tokens = sorted(shape["tokens"], key=rank.get)
+        index += [{**shape, "tokens": tokens, "word": word} for word in tokens[: len(tokens) - shape["needed"] + 1]]
+    return index
 
 
-def _occurrences(texts: DataFrame, wanted: set[str], overlap: int) -> DataFrame:
+def _occurrences(outlines: DataFrame, wanted: set[str], overlap: int) -> DataFrame:
     """Each wanted ``word``, with the ``segment`` it is ``at`` and that segment's ``offset`` in the text."""
     segments = F.transform(
-        F.sequence(F.lit(0), F.size("words"), F.lit(SEGMENT_WORDS)),
-        lambda at: F.struct(at.alias("offset"), F.slice("words", at + 1, SEGMENT_WORDS + overlap).alias("segment")),
+        F.sequence(F.lit(0), F.size("outline"), F.lit(SEGMENT_WORDS)),
+        lambda at: F.struct(at.alias("offset"), F.slice("outline", at + 1, SEGMENT_WORDS + overlap).alias("segment")),
     )
     found = F.transform(
         "segment", lambda word, at: F.when(word.isin(sorted(wanted)), F.struct(word.alias("word"), at.alias("at")))
     )
-    return texts.select("row", F.inline(segments)).select("*", F.inline(F.array_compact(found)))
+    return outlines.select("row", "doc_id", F.inline(segments)).select("*", F.inline(F.array_compact(found)))

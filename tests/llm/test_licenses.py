@@ -5,9 +5,11 @@ from random import Random
 
 import pytest
 
+from starmart.llm import licenses
 from starmart.llm.license_texts import TEMPLATES
 from starmart.llm.licenses import matching_blocks, scan_licenses
 from starmart.llm.queries import license_labels
+from starmart.runtime import materialize
 from tests.expected import rows_of
 from tests.llm.corpus import numbered, odd_documents, prose, reworded, unruly_documents
 
@@ -33,6 +35,11 @@ def test_every_block_that_holds_enough_of_a_template_is_found_once(documents, pe
     assert rows_of(matching_blocks(documents(rows), percent=percent)) == expected
 
 
+def test_a_block_that_repeats_its_rarest_word_is_found_once(documents):
+    docs = documents(numbered(["rare one rare two three", "one two three"]))
+    assert rows_of(matching_blocks(docs, [("own", "rare one two three")])) == [(-7, 0, "own", at, 1.0) for at in (0, 1)]
+
+
 def test_phrases_are_counted_and_templates_add_labels(documents):
     texts = [
         "CC-BY, cc_by and Cc\nBy-NC. All rights reserved",
@@ -63,6 +70,22 @@ def test_no_rows_give_no_rows(documents):
     assert rows_of(scan_licenses(documents([]))) == []
 
 
-def test_no_python_runs_on_the_executors(spark, supplied, capsys):
-    license_labels(spark, supplied).explain()
+def test_every_ascii_character_but_letters_and_digits_parts_words(documents):
+    rows = numbered([f"CC{chr(code)}BY" for code in [*range(256), 0x2003, 0x1F3AC]])
+    expected = [(doc_id, len(split(text)), int(split(text) == ["cc", "by"])) for doc_id, text, *_ in rows]
+    assert rows_of(scan_licenses(documents(rows)).select("doc_id", "n_words", "n_base")) == expected
+
+
+def test_phrases_and_templates_without_words_match_nothing(documents):
+    found = scan_licenses(documents(numbered(["cc by"])), {"--": "dashes"}, [("blank", " ")])
+    assert rows_of(found) == [(-7, 2, 0, None, None, "", "", 0.0)]
+
+
+def test_the_texts_are_read_once_and_no_python_runs_on_the_executors(spark, supplied, capsys, monkeypatch):
+    steps = []
+    monkeypatch.setattr(licenses, "materialize", lambda rows, label: steps.append(rows) or materialize(rows, label))
+    steps.append(license_labels(spark, supplied))
+    for step in steps:
+        step.explain()
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
+    assert ["documents.parquet" in str(step.inputFiles()) for step in steps] == [True, False]
