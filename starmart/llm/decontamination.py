@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounds_of, pieces, ranges
-from starmart.llm.documents import typed
+from starmart.llm.documents import decodable, typed
 from starmart.llm.tasks import Columns, map_partitions, settle
 from starmart.operators.frames import union_all
 
@@ -73,11 +73,11 @@ def find_leaks(
     ``start`` and ``end`` enclose the matches, in code points from 0 with the end excluded. ``edits`` belongs to the
     best one, and ``coverage`` is the share of the item's passages that were found. Null and empty texts match
     nothing, repeated documents are reported repeatedly and repeated items once, null ids are passed on, and other
-    columns are ignored.
+    columns are ignored. Bytes that are no UTF-8 read as U+FFFD.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-    texts, found = typed(docs, "doc_id", "text"), []
+    texts, found = decodable(typed(docs, "doc_id", "text")), []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
         shared = docs.sparkSession.sparkContext.broadcast([tuple(item) for item in part.collect()])

@@ -23,6 +23,11 @@ def typed(docs: DataFrame, *names: str) -> DataFrame:
     return docs.select(*[F.col(name).cast(COLUMN_TYPES[name]) for name in names])
 
 
+def decodable(docs: DataFrame) -> DataFrame:
+    """``docs`` with U+FFFD in place of any bytes of ``text`` that are no UTF-8, for operators that read characters."""
+    return docs.withColumn("text", F.make_valid_utf8("text"))
+
+
 def one_per_id(docs: DataFrame, *names: str) -> DataFrame:
     """``doc_id`` and the named columns, for operators that tell documents apart by id.
 
@@ -45,4 +50,4 @@ def unit_draw(*columns: Column | str) -> Column:
 def excerpt(length: int) -> Column:
     """``length`` characters of ``text``, from a place that depends only on the text."""
     spare = F.greatest(F.length("text") - length, F.lit(0))
-    return F.substring("text", F.pmod(F.hash("text"), spare + 1) + 1, length)
+    return F.make_valid_utf8(F.substring("text", F.pmod(F.hash("text"), spare + 1) + 1, length))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounds_of, flat_bytes, fold_rows, owners, ranges
 from starmart.llm.byte_network import PADDING, WIDTHS, ByteNetwork
-from starmart.llm.documents import COLUMN_TYPES, excerpt, typed, unit_draw
+from starmart.llm.documents import COLUMN_TYPES, decodable, excerpt, typed, unit_draw
 from starmart.llm.tasks import Columns, map_chunks
 from starmart.operators.frames import small_frame
 
@@ -67,10 +67,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     it never saw, so ``familiar`` is the share of the letters that are ASCII or on one of the model's pages.
 
     A text that is null or has no letter is ``und`` with zeros. Repeated rows and null ids are passed on, and other
-    columns are ignored.
+    columns are ignored. Bytes that are no UTF-8 become U+FFFD.
     """
     kept = "".join(f"{name} {COLUMN_TYPES[name]}, " for name in keep)
-    rows = typed(docs, *dict.fromkeys([*keep, "text"]))
+    rows = decodable(typed(docs, *dict.fromkeys([*keep, "text"])))
     return map_chunks(rows, partial(_identify, model), kept + PREDICTION)
 
 

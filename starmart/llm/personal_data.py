@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.boosting import BoostedTrees
-from starmart.llm.documents import typed
+from starmart.llm.documents import decodable, typed
 from starmart.llm.personal_examples import Example
 from starmart.llm.personal_spans import KINDS, certain_spans, proposed_spans, span_features
 from starmart.llm.tasks import Columns, map_chunks
@@ -68,10 +68,10 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     Spans count code points from 0 and exclude their end. Those that are ``certain`` by their form alone are always
     there, and may overlap. In ``redacted`` a mark such as ``<EMAIL>`` replaces each span, or each run of overlapping
     ones. A null text has no spans and stays null. Repeated rows and null ids are passed on, and other columns are
-    ignored.
+    ignored. Bytes that are no UTF-8 become U+FFFD.
     """
-    work = partial(_detect_chunk, detector)
-    return map_chunks(typed(docs, "doc_id", "text"), work, f"doc_id long, spans {SPANS}, redacted string")
+    texts, work = decodable(typed(docs, "doc_id", "text")), partial(_detect_chunk, detector)
+    return map_chunks(texts, work, f"doc_id long, spans {SPANS}, redacted string")
 
 
 def describe_spans(spans: Column) -> Column:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from starmart.files import Folder
 from starmart.llm import simple8b
 from starmart.llm.arrays import binary_column, bounds_of, pieces
-from starmart.llm.documents import typed
+from starmart.llm.documents import decodable, typed
 from starmart.llm.tasks import Columns, map_partitions, settle
 from starmart.llm.tokenizing import Vocabulary
 from starmart.operators.keys import with_running_offset
@@ -58,13 +58,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, file
 
     A null or empty text gives just the end id. Rows without an id come first. Rows that share an id are all written,
     ordered by text. Other columns are ignored, and no rows give an empty manifest. ``folder`` must be reachable for
-    both Spark and Arrow, and must not hold an earlier output.
+    both Spark and Arrow, and must not hold an earlier output. Bytes that are no UTF-8 read as U+FFFD.
     """
     target = Folder(docs.sparkSession, folder)
     if target.holds(MANIFEST):
         raise FileExistsError(f"{target} already holds token files")
     spread = typed(docs, "doc_id", "text").repartitionByRange("doc_id", F.substring("text", 1, RANGE_KEY_CHARS))
-    ordered = spread.sortWithinPartitions("doc_id", "text")
+    ordered = decodable(spread.sortWithinPartitions("doc_id", "text"))
     work = partial(_write_partition, str(target), vocabulary, file_ids)
     files = map_partitions(ordered, work, "place long, file string, documents long, ids long", TEXT_AT_ONCE)
     files, _ = with_running_offset(settle(files, "token-files"), "place", F.col("ids"), "start")
