@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import sys
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
@@ -22,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import bounds_of, pieces, ranges
+from starmart.llm.arrays import bounds_of, pieces, ranges, run_bounds
 from starmart.llm.documents import decodable, typed
 from starmart.llm.tasks import Columns, map_partitions, settle
 from starmart.operators.frames import union_all
@@ -40,20 +39,18 @@ SPACE, GAP = ord(" "), 0
 class Search:
     """What counts as a leak: ``passage`` characters of an item, with up to ``error_percent`` of them edited.
 
-    Passages start every ``stride`` characters, and the last one ends with the item. A shorter item is one passage,
-    unless it has fewer than ``min_chars`` and would match by chance. Case is ignored, and any run of spaces and
-    punctuation counts as one space.
+    A passage may start at any character of the item. A shorter item is one passage, unless it has fewer than
+    ``min_chars`` and would match by chance. Case is ignored, and any run of spaces and punctuation counts as one space.
     """
 
     passage: int = 80
-    stride: int = 20
     error_percent: int = 10
     q: int = 8
     min_chars: int = 30
 
     def __post_init__(self) -> None:
-        if not (0 < self.q <= self.min_chars <= self.passage and self.stride > 0 and self.error_percent >= 0):
-            raise ValueError("a search needs 0 < q <= min_chars <= passage, a positive stride and no negative error")
+        if not (0 < self.q <= self.min_chars <= self.passage and self.error_percent >= 0):
+            raise ValueError("a search needs 0 < q <= min_chars <= passage and no negative error")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in a passage: never so many that they could destroy all its q-grams."""
@@ -126,9 +123,9 @@ class _Index:
         sizes[sizes < search.min_chars] = 0
 
         spare = np.maximum(sizes - search.passage, 0)
-        self.passage_counts = np.where(sizes > 0, -(-spare // search.stride) + 1, 0)
+        self.passage_counts = np.where(sizes > 0, spare + 1, 0)
         self.items = np.repeat(np.arange(len(texts)), self.passage_counts)
-        self.starts = firsts[self.items] + np.minimum(ranges(0, self.passage_counts) * search.stride, spare[self.items])
+        self.starts = ranges(firsts, self.passage_counts)
         self.lengths = np.minimum(sizes[self.items], search.passage)
         self.last_grams = self.starts + self.lengths - search.q
         self.needed = self.lengths - search.q + 1 - search.q * search.budget(self.lengths)
@@ -170,10 +167,12 @@ class _Index:
         places = hits - hits // size * size
         followers = hits.take(np.arange(len(hits)) + self.needed_at[places] - 1, mode="clip")
         opening = np.flatnonzero(followers - hits <= self.search.passage - self.search.q)
-        first = np.searchsorted(self.last_grams, places[opening])
-        covering = np.searchsorted(self.starts, places[opening], side="right") - first
-        pairs = np.unique(np.repeat(hits[opening] // size, covering) * len(self.starts) + ranges(first, covering))
-        bands, passages = np.divmod(pairs, len(self.starts))
+        offsets = hits[opening] // size * len(self.starts)
+        first = offsets + np.searchsorted(self.last_grams, places[opening])
+        stop = offsets + np.searchsorted(self.starts, places[opening], side="right")
+        # Neighboring hits lie in nearly the same passages, so each adds only those that the one before it did not.
+        first[1:] = np.maximum(first[1:], stop[:-1])
+        bands, passages = np.divmod(ranges(first, stop - first), len(self.starts))
         low, high = bands * size + self.starts[passages], bands * size + self.last_grams[passages]
         enough = np.searchsorted(hits, high, side="right") - np.searchsorted(hits, low) >= self.needed[passages]
         return passages[enough], bands[enough]
@@ -193,7 +192,7 @@ class _Index:
         for row in range(longest):
             moved = cells + (text[row : row + width] != wanted[row]) * np.int32(width)
             np.minimum(moved[:-1], cells[1:] + np.int32(width), out=moved[:-1])
-            cells = np.minimum.accumulate(moved - ramp) + ramp
+            cells = _running_minimum(moved - ramp) + ramp
             if is_end[row + 1]:
                 np.copyto(final, cells, where=lengths == row + 1)
         edits, began = np.divmod(final.min(axis=0), width)
@@ -201,29 +200,48 @@ class _Index:
         return found[edits <= self.search.budget(lengths)]
 
 
+def _running_minimum(rows: np.ndarray) -> np.ndarray:
+    """``np.minimum.accumulate`` in place. Doubling the reach compares whole rows at a time, which is much faster."""
+    for power in range((len(rows) - 1).bit_length()):
+        rows[2**power :] = np.minimum(rows[2**power :], rows[: -(2**power)])
+    return rows
+
+
 def _scan(items: Broadcast[list[tuple]], search: Search, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     index = _Index([text for _, text in items.value], search)
     item_ids = pa.array([item_id for item_id, _ in items.value], pa.int64())
     for chunk in chunks:
         # No band is wide enough to reach across such a gap.
         folded = _Folded(chunk["text"].fill_null("").to_pylist(), 6 * search.step)
-        found = [index.align(folded.codes, *region) for region in index.regions(folded.codes)]
-        if sum(map(len, found)):
-            rows, item, start, end, edits, passages = np.array(list(_summarize(index, folded, np.vstack(found)))).T
+        found = _found_passages(index, folded)
+        if len(found):
+            found[:, 1] = index.items[found[:, 1]]
+            leaks, passages = _merged(found)
+            rows, item, start, end, edits = leaks.T
             ids = {"doc_id": chunk["doc_id"].take(rows), "item_id": item_ids.take(item)}
             yield {**ids, "start": start, "end": end, "edits": edits, "coverage": passages / index.passage_counts[item]}
 
 
-def _summarize(index: _Index, folded: _Folded, matches: np.ndarray) -> Iterator[tuple[int, ...]]:
-    """Per document and item: the span of its matches in the original text, the least edits and the passages found."""
-    passages, edits, starts, ends = matches.T
-    original = np.flatnonzero(folded.is_kept)
-    rows = np.searchsorted(folded.starts, original[(starts + ends) // 2], side="right") - 1
-    starts = np.maximum(original.take(starts, mode="clip") - folded.starts[rows], 0)
-    ends = np.minimum(original.take(ends - 1, mode="clip") + 1 - folded.starts[rows], folded.lengths[rows])
-    groups = defaultdict(list)
-    for row, item, *match in np.column_stack([rows, index.items[passages], starts, ends, edits, passages]).tolist():
-        groups[row, item].append(match)
-    for pair, group in groups.items():
-        starts, ends, edits, passages = zip(*group)
-        yield *pair, min(starts), max(ends), min(edits), len(set(passages))
+def _found_passages(index: _Index, folded: _Folded) -> np.ndarray:
+    """One row per document and passage in it: both numbers, the span in the original text and the least edits."""
+    found, original, unmerged = [np.empty((0, 5), np.int64)], np.flatnonzero(folded.is_kept), 0
+    for region in index.regions(folded.codes):
+        passages, edits, starts, ends = index.align(folded.codes, *region).T
+        rows = np.searchsorted(folded.starts, original[(starts + ends) // 2], side="right") - 1
+        starts = np.maximum(original.take(starts, mode="clip") - folded.starts[rows], 0)
+        ends = np.minimum(original.take(ends - 1, mode="clip") + 1 - folded.starts[rows], folded.lengths[rows])
+        found.append(np.column_stack([rows, passages, starts, ends, edits]))
+        unmerged += len(rows)
+        # A repetitive text matches the same passages over and over, and those matches must not pile up.
+        if unmerged > len(found[0]) + ALIGNMENTS_AT_ONCE:
+            found, unmerged = [_merged(np.vstack(found))[0]], 0
+    return _merged(np.vstack(found))[0]
+
+
+def _merged(matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Matches that agree in their first two columns as one, with the widest span and least edits, and their counts."""
+    rows, keys, starts, ends, edits = matches[np.lexsort((matches[:, 1], matches[:, 0]))].T
+    bounds = run_bounds(rows, keys)
+    at = bounds[:-1]
+    spans = np.minimum.reduceat(starts, at), np.maximum.reduceat(ends, at)
+    return np.column_stack([rows[at], keys[at], *spans, np.minimum.reduceat(edits, at)]), np.diff(bounds)

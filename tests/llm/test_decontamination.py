@@ -24,34 +24,56 @@ def mistyped(random, text, edits):
     return re.sub(" +", " ", "".join(letters)).strip()
 
 
-def least_edits(passage, text):
+def least_edits(passages, text):
     codes, steps = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (codes != ord(char)), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row.min()
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    for chars in zip(*passages):
+        differs = codes != np.array(list(map(ord, chars)))[:, None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, :-1] + differs, rows[:, 1:] + 1)])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min(axis=1).tolist()
 
 
-@pytest.mark.parametrize("search", [Search(), Search(40, 15, 15, q=4, min_chars=20)], ids=["default", "loose"])
-def test_the_filter_misses_nothing_and_invents_nothing(documents, frame, search):
-    random = Random(3)
-    items = list(enumerate(prose(random, words) for words in (3, 7, 9, 12, 16, 25, 40)))
-    leaks = [mistyped(random, text, random.randint(0, len(text) // 5)) for _, text in items for _ in range(12)]
-    rows = numbered([f"{prose(random, n % 3 * 9)} {leak} {prose(random, n % 2 * 9)}" for n, leak in enumerate(leaks)])
+def aligned_at_every_start(rows, items, search):
     expected = []
     for doc_id, text, *_ in rows:
         for item_id, item in items:
-            spare, length = max(len(item) - search.passage, 0), min(len(item), search.passage)
-            starts = [*range(0, spare, search.stride), spare] * (length >= search.min_chars)
-            edits = [least_edits(item[at : at + length], text.lstrip()) for at in starts]
+            length = min(len(item), search.passage)
+            starts = range(len(item) - length + 1) if length >= search.min_chars else []
+            edits = least_edits([item[at : at + length] for at in starts], text.lstrip())
             if good := [count for count in edits if count <= search.budget(length)]:
                 expected.append((doc_id, item_id, min(good), len(good) / len(edits)))
+    return expected
+
+
+@pytest.mark.parametrize("search", [Search(), Search(40, 15, q=4, min_chars=20)], ids=["default", "loose"])
+def test_the_filter_misses_nothing_and_invents_nothing(documents, frame, search):
+    random = Random(3)
+    items = list(enumerate(prose(random, words) for words in (3, 7, 9, 12, 16, 25, 40)))
+    leaks = [mistyped(random, text, random.randint(0, len(text) // 5)) for _, text in items for _ in range(12)]
+    rows = numbered([f"{prose(random, n % 3 * 9)} {leak} {prose(random, n % 2 * 9)}" for n, leak in enumerate(leaks)])
+    expected = aligned_at_every_start(rows, items, search)
     assert 20 < len(expected) < len(rows)
     found = find_leaks(documents(rows), frame(BENCHMARK, items), search, block_chars=200)
     assert rows_of(found.drop("start", "end")) == expected
 
 
+@pytest.mark.parametrize(("length", "edits"), [(80, 0), (80, 4), (80, 8), (90, 8)])
+def test_an_edited_excerpt_is_found_wherever_it_starts_in_the_item(documents, frame, length, edits):
+    # The item and its corrupted excerpts are made up for the test.
+    random, texts = Random(4), []
+    item = prose(random, 60).replace(" ", "")[:140]
+    for start in range(len(item) - length + 1):
+        wrong = random.sample(range(start, start + length), edits)
+        excerpt = "".join("q" if at in wrong else item[at] for at in range(start, start + length))
+        texts.append(f"{prose(random, 4, 'bb')} {excerpt} {prose(random, 4, 'bb')}")
+    rows, items = numbered(texts), [(1, item)]
+    expected = aligned_at_every_start(rows, items, Search())
+    assert len(expected) == len(rows) > 40
+    assert rows_of(find_leaks(documents(rows), frame(BENCHMARK, items)).drop("start", "end")) == expected
+    assert drop_leaks(documents(rows), frame(BENCHMARK, items)).isEmpty()
+
+
 def test_case_and_punctuation_hide_nothing_and_spans_are_those_of_the_original(documents, frame):
     loud = QUESTION.upper().replace(" ", "!!\n ")
     halves = [QUESTION[:46], QUESTION[46:]]
