@@ -34,7 +34,7 @@ PREDICTION = "lang_pred string, score double, confidence double, familiar double
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network, the language of each of its classes, and the Unicode ``pages`` of the letters it learned from."""
+    """A network, the language of each of its classes, and the Unicode ``pages`` of all labelled texts' letters."""
 
     languages: tuple[str, ...]
     network: ByteNetwork
@@ -47,15 +47,15 @@ class LanguageModel:
         """Learn from an excerpt of each of at most ``sample_rows`` documents, as many of each ``lang`` as can be.
 
         Rows without a language or without a letter teach nothing. If there are no others, the model knows only
-        ``und``. Raise ``steps`` and ``filters_per_width`` for more than a dozen languages.
+        ``und``. Raise ``steps`` and ``filters_per_width`` for more than a dozen languages. Only the network is limited
+        to the sample: the pages come from the whole text of every labelled row.
         """
         sample, random = _sample(docs, sample_rows, seed), np.random.default_rng(seed)
         languages, classes = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
         network = ByteNetwork.untrained(max(len(languages), 1), filters_per_width, random)
         if len(languages) > 1:
             network.train(_training_batches(sample["text"], classes, random), steps)
-        _, pages = _wide_letters(flat_bytes(pc.utf8_lower(sample["text"]))[0])
-        return cls(tuple(languages) or (UNDETERMINED,), network, np.unique(pages))
+        return cls(tuple(languages) or (UNDETERMINED,), network, _labelled_pages(docs))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -93,6 +93,18 @@ def _sample(docs: DataFrame, sample_rows: int, seed: int) -> pa.Table:
     return rows.where(F.col("text").rlike(LETTER)).orderBy("place", "lang", "text").limit(sample_rows).toArrow()
 
 
+def _labelled_pages(docs: DataFrame) -> np.ndarray:
+    """The pages of all letters beyond ASCII in labelled texts. Unicode has 8,704 pages, so the result is small."""
+    texts = decodable(typed(docs, "text", "lang").dropna(subset=["text", "lang"]).select("text"))
+    return np.sort(map_chunks(texts, _pages, "page long").distinct().toArrow()["page"].to_numpy())
+
+
+def _pages(chunk: pa.RecordBatch) -> Columns:
+    data, _ = flat_bytes(chunk["text"])
+    wide = pa.array(["".join(set(data[data >= 0x80].tobytes().decode()))])
+    return {"page": np.unique(_wide_letters(flat_bytes(pc.utf8_lower(wide))[0])[1])}
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     padded = np.append(data, np.zeros(WINDOW_BYTES, np.uint8))
     windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW_BYTES)[starts]

@@ -62,6 +62,15 @@ def test_texts_in_an_unknown_script_go_but_a_quotation_or_symbols_do_no_harm(doc
     assert [row[0] for row in rows_of(keep_known_languages(docs, model))] == [-7, -4, -1]
 
 
+def test_a_labelled_script_is_known_even_if_the_training_sample_misses_it(documents):
+    random, rare = Random(11), ["СОВСЕМ ДРУГОЕ ПИСЬМО", "这是另一种文字"]
+    texts = [prose(random, 20) for _ in range(300)] + [rare[0], f"{prose(random, 20_000)} {rare[1]}"]
+    unlabelled = [(5000, rare[1], None, "s0", 0), (5001, "μια άλλη γραφή", None, "s0", 0)]
+    rows = numbered(texts) + unlabelled
+    model = LanguageModel.train(documents(rows), sample_rows=5)
+    assert rows_of(keep_known_languages(documents(rows), model).select("doc_id")) == [row[:1] for row in rows[:-1]]
+
+
 def test_only_texts_without_a_letter_are_undetermined(documents, model):
     rows = odd_documents() + unruly_documents()
     found = identify_languages(documents(rows), model, keep=["doc_id", "text"]).collect()
