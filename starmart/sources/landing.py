@@ -80,7 +80,8 @@ class LandingArea:
         for file in files:
             header = self._root.first_bytes(file, MAX_HEADER_BYTES).partition(b"\n")[0]
             by_line_end["\r\n" if header.endswith(b"\r") else "\n"].append(file)
-        return union_all(self._read_csv(paths, line_end) for line_end, paths in by_line_end.items())
+        # Another tool's file can be of any size and is parsed by one task, so spread its rows for the later steps.
+        return union_all(self._read_csv(paths, line_end) for line_end, paths in by_line_end.items()).hint("rebalance")
 
     def statuses(self) -> dict[str, str]:
         return self._root.read_json(STATUS_FILE) if self._root.holds(STATUS_FILE) else {}

@@ -92,6 +92,17 @@ def test_a_single_foreign_file_loads_with_either_line_end(landing, tmp_path, lin
     assert landing.source()["language"].isEmpty()
 
 
+def test_the_rows_of_a_single_foreign_file_are_spread_over_tasks(landing, tmp_path, configure):
+    # A made-up file from another writer, with a line break in every name.
+    rows = [(str(number), f"land\n{number}") for number in range(1000, 5000)]
+    with open(tmp_path / "country.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([("country_id", "country"), *rows])
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    assert landing.read_text("country").rdd.getNumPartitions() > 1
+    assert rows_of(landing.read_text("country")) == rows
+
+
 def test_landed_columns_are_found_by_their_header(landing, tmp_path):
     # A made-up file from another writer: other column order, a repeated id and an unreadable one.
     (tmp_path / "inventory").mkdir()
