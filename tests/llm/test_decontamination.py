@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from starmart.llm.decontamination import Search, drop_leaks, find_leaks
+from starmart.llm.decontamination import Search, _Folded, _Index, drop_leaks, find_leaks
 from starmart.llm.documents import read_benchmark, read_documents
 from starmart.llm.queries import benchmark_leaks
 from tests.expected import rows_of
@@ -74,6 +74,26 @@ def test_an_edited_excerpt_is_found_wherever_it_starts_in_the_item(documents, fr
     assert drop_leaks(documents(rows), frame(BENCHMARK, items)).isEmpty()
 
 
+@pytest.mark.parametrize("search", [Search(), Search(40, 15, q=4, min_chars=20), Search(160, q=6)], ids=str)
+def test_near_misses_are_not_aligned_and_no_match_is_lost(search, monkeypatch):
+    # The items and their corrupted copies are made up for the test.
+    random = Random(5)
+    items = [prose(random, words) for words in (7, 9, 12, 25, 40, 70)]
+    texts = [mistyped(random, item, random.randint(0, len(item) // 3)) for item in items for _ in range(30)]
+    index, codes = _Index(items, search), _Folded(texts, 6 * search.step).codes
+
+    def aligned_and_found():
+        regions = list(index.regions(codes))
+        found = np.vstack([index.align(codes, *region) for region in regions])
+        return sum(len(passages) for passages, _ in regions), found.tolist()
+
+    aligned, found = aligned_and_found()
+    assert 0 < len(found) <= aligned < 1.05 * len(found)
+    monkeypatch.setattr(_Index, "_may_match", lambda *_: True)
+    candidates, expected = aligned_and_found()
+    assert found == expected and candidates > 1.3 * aligned
+
+
 def test_case_and_punctuation_hide_nothing_and_spans_are_those_of_the_original(documents, frame):
     loud = QUESTION.upper().replace(" ", "!!\n ")
     halves = [QUESTION[:46], QUESTION[46:]]
