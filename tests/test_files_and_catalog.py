@@ -2,8 +2,10 @@
 
 import csv
 import os
+from collections import Counter
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 from hypothesis import example, given, settings
@@ -103,6 +105,31 @@ def test_the_rows_of_a_single_foreign_file_are_spread_over_tasks(landing, tmp_pa
     assert rows_of(landing.read_text("country")) == rows
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_large_foreign_file_is_parsed_in_splits(landing, tmp_path, configure, line_end):
+    # A made-up file from another writer, with a value that spans several splits.
+    random = Random(1)
+    pieces = ['"', ",", "\\", "\r", "\n", "\r\n", " ", "NA", "é🎬", "#", "\0", "\uffff"]
+    texts = ["".join(random.choices(pieces, k=random.randint(1, 8))) for _ in range(400)] + ["a\r\n\r\n" * 900]
+    with open(tmp_path / "country.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, quoting=csv.QUOTE_NONNUMERIC, lineterminator=line_end)
+        writer.writerows([("note", "country_id", "country"), *[(text, n, text) for n, text in enumerate(texts)]])
+        file.write(f'{line_end}"",998{line_end},999,bare')
+    expected = [(None, "998", None), (None, "999", "bare"), *[(text, str(n), text) for n, text in enumerate(texts)]]
+    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    rows = landing.read_text("country")
+    assert rows.columns == ["note", "country_id", "country"] and len(rows.inputFiles()) > 5
+    assert Counter(map(tuple, rows.collect())) == Counter(expected)
+
+
+def test_stray_quotes_in_a_large_foreign_file_join_no_records(landing, tmp_path, configure):
+    # A made-up file from a writer that does not quote.
+    rows = [(str(number), f'{number}"') for number in range(100, 300)]
+    (tmp_path / "country.csv").write_text("\n".join(map(",".join, [("country_id", "country"), *rows])))
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    assert rows_of(landing.read_text("country")) == rows
+
+
 def test_landed_columns_are_found_by_their_header(landing, tmp_path):
     # A made-up file from another writer: other column order, a repeated id and an unreadable one.
     (tmp_path / "inventory").mkdir()
