@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
@@ -35,10 +35,12 @@ NEWER_CHANGE_WINS = OnMatch(version="change_id")
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str = "change_id") -> DataFrame:
     """One row per key: that with the highest ``version``. Rows that share a version must be copies.
 
-    This is an aggregation, so a much-edited key is reduced before the shuffle.
+    Each task keeps only its own latest rows, so a much-edited key is reduced before the shuffle. A key without any
+    version has no values.
     """
-    others = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*[F.max_by(name, version).alias(name) for name in others])
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(version)))
+    others = [F.when(F.col(version).isNotNull(), F.col(name)).alias(name) for name in rows.columns if name not in key]
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*key, *others)
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -79,6 +81,24 @@ def changed_rows(stored: DataFrame, arriving: DataFrame, key: Sequence[str], on_
     )
 
 
+def overlaid(
+    stored: DataFrame, key: Sequence[str], arriving: DataFrame | None = None, withdrawn: DataFrame | None = None
+) -> DataFrame:
+    """``arriving``, and the ``stored`` rows whose key neither arrives nor is ``withdrawn``, in key order.
+
+    Arriving rows take the columns that they lack from the stored row. Null keys match nothing. One shuffle both
+    brings the rows of a key together and orders them.
+    """
+    parts = enumerate([stored, arriving, withdrawn])
+    rows = union_all(part.withColumn("_part", F.lit(number)) for number, part in parts if part is not None)
+    is_stored, arrives, same_key = F.col("_part") == 0, F.col("_part") == 1, Window.partitionBy(*key)
+    has_no_key = F.array_contains(F.array(*map(F.isnull, key)), True)
+    lacking = [] if arriving is None else [name for name in stored.columns if name not in arriving.columns]
+    taken = {n: F.when(is_stored | has_no_key, F.col(n)).otherwise(F.max(n).over(same_key)) for n in lacking}
+    stays = arrives | (is_stored & (has_no_key | (F.max("_part").over(same_key) == 0)))
+    return rows.repartitionByRange(*key).withColumns({**taken, "_stays": stays}).where("_stays").select(stored.columns)
+
+
 def with_actions(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` with the ``action`` that ``changed`` has for their key; all others are unchanged."""
     return rows.join(changed.select(*key, "action"), list(key), "left").fillna(UNCHANGED, "action")

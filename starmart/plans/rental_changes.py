@@ -54,10 +54,9 @@ def merge_into_star(transaction: WarehouseTransaction, landed: DataFrame, copies
     version that is undated, or whose copy, film or customer is unknown, withdraws the fact and is listed in
     ``skipped_rentals``. Open rentals are facts.
     """
-    derived = {"date_key": date_key(F.col("rental_date")), "reject_reason": reject_reason("rental_date")}
     with (
         transaction.upserting(FACT_VERSIONS, latest_versions(landed), NEWER_CHANGE_WINS) as newer,
-        materialized(match_landed(newer, copies, *stored_members(transaction)).withColumns(derived)) as checked,
+        materialized(_as_facts(match_landed(newer, copies, *stored_members(transaction)))) as checked,
     ):
         rejected = checked.where(F.col("reject_reason").isNotNull())
         spark, days, ids = copies.sparkSession, rental_calendar(checked), checked.select("rental_id")
@@ -65,8 +64,16 @@ def merge_into_star(transaction: WarehouseTransaction, landed: DataFrame, copies
             meanwhile(spark, lambda: transaction.upsert(DIM_DATE, days, KEEP_STORED)),
             meanwhile(spark, lambda: transaction.replace_matching(SKIPPED_RENTALS, ids, rejected)),
         ):
-            transaction.replace_matching(STAR_FACT, rejected.select("rental_id"))
-            transaction.upsert(STAR_FACT, checked.where(F.col("reject_reason").isNull()))
+            transaction.merge(STAR_FACT, checked.where(F.col("reject_reason").isNull()), rejected.select("rental_id"))
+
+
+def _as_facts(matched: DataFrame) -> DataFrame:
+    """Only the columns that facts store, and the ``reject_reason``."""
+    return matched.select(
+        *[name for name in STAR_FACT.columns if name in matched.columns],
+        date_key(F.col("rental_date")).alias("date_key"),
+        reject_reason("rental_date").alias("reject_reason"),
+    )
 
 
 def append_completed(store: Store, landed: DataFrame, batch_month: date) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from starmart.files import Folder
 from starmart.model import Table
+from starmart.operators.changes import overlaid
 from starmart.operators.frames import empty_frame, union_all
-from starmart.runtime import scratch_folder
+from starmart.runtime import materialized, scratch_folder
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
 MAX_SMALL_FILES = 32
@@ -192,12 +193,31 @@ class WarehouseTransaction(Snapshot, Transaction):
         Only the files that hold a match are written again. ``keys`` is read repeatedly.
         """
         self.create(table)
-        origins = set()
-        if not self.is_empty(table):
-            matches = self._stored_near(table, keys).join(keys, keys.columns, "left_semi")
-            origins = {origin for (origin,) in matches.select(ORIGIN).distinct().collect()}
-        if origins or rows is not None:
-            self._rewrite(table, origins, keys, [] if rows is None else [rows])
+        if outdated := self._files_holding(table, keys):
+            kept = overlaid(self._scan(table, outdated), keys.columns, withdrawn=keys).sortWithinPartitions(*table.key)
+            self._rewrite(table, outdated, kept, None if rows is None else rows.orderBy(*table.key))
+        elif rows is not None:
+            self._rewrite(table, [], rows)
+
+    def merge(self, table: Table, rows: DataFrame, withdrawn: DataFrame) -> None:
+        """:meth:`upsert` ``rows`` and take out the other keys in ``withdrawn``, shuffling whole rows only once.
+
+        Rows are not compared with the stored ones, so every file that holds one of the keys is written again. That
+        suits rows that are known to be news. Both frames are read repeatedly.
+        """
+        self.create(table)
+        lacking = [name for name in table.columns if name not in rows.columns or name == table.surrogate]
+        arriving, key = table.conform(rows, without=lacking), list(table.key)
+        if outdated := self._files_holding(table, union_all([arriving.select(key), withdrawn])):
+            stored = self._scan(table, outdated)
+            with ExitStack() as scratch:
+                if table.surrogate:
+                    new_keys = scratch.enter_context(materialized(arriving.select(key).join(stored, key, "left_anti")))
+                    stored = union_all([stored, self._in_key_order(table, new_keys)])
+                self._rewrite(table, outdated, overlaid(stored, key, arriving, withdrawn))
+        elif not arriving.isEmpty():
+            new_rows = arriving.withColumns({name: F.lit(None) for name in lacking})
+            self._rewrite(table, [], self._in_key_order(table, new_rows))
 
     def turnover(self, table: Table) -> tuple[DataFrame, DataFrame]:
         """The rows that this transaction took out of a table and those it put in.
@@ -218,17 +238,24 @@ class WarehouseTransaction(Snapshot, Transaction):
         self._commit.file_lists[table.name] = NO_FILES
 
     def _write(self, table: Table, changes: Changes) -> None:
-        rows = [part for part in (changes.inserts, changes.updates) if part is not None]
-        keys = None if changes.updates is None else changes.updates.select(*table.key)
-        self._rewrite(table, changes.origins, keys, rows)
-
-    def _rewrite(self, table: Table, origins: Collection[str], keys: DataFrame | None, rows: list[DataFrame]) -> None:
-        """Write ``rows`` together with what stays of the files ``origins`` without ``keys``, back in key order."""
-        outdated = [path for path in self._files(table) if basename(path) in origins]
+        outdated, updated = self._paths_of(table, changes.origins), None
+        if changes.updates is not None:
+            updated = overlaid(self._scan(table, outdated), table.key, table.conform(changes.updates))
+        self._rewrite(table, outdated, updated, changes.inserts)
+
+    def _files_holding(self, table: Table, keys: DataFrame) -> list[str]:
+        if self.is_empty(table):
+            return []
+        matches = self._stored_near(table, keys).join(keys, keys.columns, "left_semi")
+        return self._paths_of(table, {origin for (origin,) in matches.select(ORIGIN).distinct().collect()})
+
+    def _paths_of(self, table: Table, origins: Collection[str]) -> list[str]:
+        return [path for path in self._files(table) if basename(path) in origins]
+
+    def _rewrite(self, table: Table, outdated: Collection[str], *parts: DataFrame | None) -> None:
+        """Write the rows of ``parts`` in place of the ``outdated`` files."""
         self._merge_small_files(table, but_for=outdated)
-        kept = [self._scan(table, outdated).join(keys, keys.columns, "left_anti")] if outdated else []
-        written = union_all(map(table.conform, kept + rows))
-        self._swap_files(table, outdated, written.orderBy(*table.key) if outdated else written)
+        self._swap_files(table, outdated, union_all(table.conform(part) for part in parts if part is not None))
 
     def _merge_small_files(self, table: Table, but_for: Collection[str]) -> None:
         """Keep frequent small writes, such as a stream's, from piling up files."""

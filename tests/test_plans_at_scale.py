@@ -5,11 +5,12 @@ import re
 import pytest
 
 from starmart.learning import tastes
+from starmart.operators.changes import latest_per_key, overlaid
 from starmart.plans import direct_load, facts, publishing, rental_changes, synthetic_rentals
 from starmart.plans.customer_changes import dim_customer_upsert, rental_customer_as_of
 from starmart.quality import integrity, landing
 from starmart.reports import customers, demand, films, loans, standard
-from tests.expected import assert_matches_sql
+from tests.expected import assert_matches_sql, rows_of
 from tests.test_queries_against_sql import SQL_OF
 
 PAIRWISE_OR_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
@@ -105,3 +106,16 @@ def test_a_report_reads_only_the_columns_it_needs_and_forces_no_broadcast(plan_o
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(films.top_films_per_category))
+
+
+def test_rows_are_replaced_and_ordered_in_one_shuffle(plan_of, frame):
+    stored = frame("id bigint, name string", [(None, "a"), (1, "b"), (1, "c"), (2, "d"), (3, "e")])
+    rows = overlaid(stored, ["id"], frame("id bigint, name string", [(2, "f")]), frame("id bigint", [(3,), (None,)]))
+    assert plan_of(lambda *_: rows).count("Exchange") == 1
+    assert rows_of(rows) == [(None, "a"), (1, "b"), (1, "c"), (2, "f")]
+
+
+def test_older_versions_are_dropped_before_the_shuffle(plan_of, frame):
+    edits = frame("id int, change_id int, name string", [(1, 1, "a"), (1, 2, None), (1, None, "b"), (None, None, "c")])
+    assert re.search("WindowGroupLimit .* Partial", plan_of(lambda *_: latest_per_key(edits, ["id"])))
+    assert rows_of(latest_per_key(edits, ["id"])) == [(None, None, None), (1, 2, None)]

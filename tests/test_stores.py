@@ -237,3 +237,13 @@ def test_mysql_statements():
         "CREATE TABLE `sales` (`sale_id` BIGINT NOT NULL, `item_key` BIGINT, PRIMARY KEY (`sale_id`), "
         "FOREIGN KEY (`item_key`) REFERENCES `items` (`item_key`))"
     )
+
+
+def test_a_merge_updates_inserts_and_withdraws_in_one_write(warehouse, upsert, frame):
+    upsert(warehouse, [(10, "a", 1), (20, "b", 2), (30, "c", 3), (40, "d", 4)])
+    with warehouse.transaction() as transaction:
+        arriving = frame("id bigint, name string", [(20, None), (50, "f"), (5, "e")])
+        transaction.merge(ITEMS, arriving, frame("id bigint", [(40,), (99,), (None,)]))
+    kept = [(1, 10, "a", 1), (2, 20, None, 2), (3, 30, "c", 3)]
+    assert rows_of(warehouse.read(ITEMS)) == [*kept, (5, 5, "e", None), (6, 50, "f", None)]
+    assert len((warehouse.root / ITEMS.name).folders()) == 2
