@@ -24,8 +24,9 @@ def match_rentals(
     stock = copies.select("inventory_id", "film_id", found.alias("has_copy"))
     stock = lookup(stock, films.withColumn("has_film", found), "film_id", "inventory_id", how)
     hot_keys = HotKeys(rentals, "inventory_id", "customer_id")
-    stocked = lookup(rentals, stock, "inventory_id", "rental_id", how, hot_keys)
-    return lookup(stocked, customers.withColumn("has_customer", found), "customer_id", "rental_id", how, hot_keys)
+    # What is joined first rides through the second shuffle, and names tend to be shorter than titles.
+    named = lookup(rentals, customers.withColumn("has_customer", found), "customer_id", "rental_id", how, hot_keys)
+    return lookup(named, stock, "inventory_id", "rental_id", how, hot_keys)
 
 
 def stored_members(tables: Readable) -> tuple[DataFrame, DataFrame]:

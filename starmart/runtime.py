@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.files import Folder
 
@@ -73,8 +73,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(_application_root(spark).temporary_child(label))
 
 
-def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet that compresses with Zstandard, unless the session names a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
+def _written_to(folder: Folder, rows: DataFrame, compact: bool = False) -> DataFrame:
+    (compact_writer(rows) if compact else rows.write).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -91,7 +96,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the files last only for the block, so a long-running job leaves none behind."""
     with _scratch_root(rows.sparkSession).child_for_block("step") as folder:
-        yield _written_to(folder, rows)
+        yield _written_to(folder, rows, compact=True)
 
 
 @contextmanager

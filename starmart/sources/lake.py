@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from starmart.files import Folder
 from starmart.functions.dates import day_of
 from starmart.operators.frames import empty_frame, small_frame, union_all
-from starmart.runtime import task_count
+from starmart.runtime import compact_writer, task_count
 
 DAY_PARTITION = "date_partition"
 MONTH_PARTITION = "month_partition"
@@ -71,7 +71,7 @@ def write_days(
             (folder / COMPACTIONS_FOLDER).add_record(compaction._replace(months=untouched))
     if not arranged:
         rows = _spread(rows, day_folder, _file_counts(spark, sizes, *DAILY_FILE_ROWS), F.xxhash64("*"))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = compact_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(DAY_PARTITION).parquet(location)
 
     retired = folder / f"{RETIRED_FOLDER}/{uuid4().hex}"
@@ -176,7 +176,7 @@ def compact_by_month(spark: SparkSession, location: str, ddl: str, successor: st
     wanted = _file_counts(spark, {m.month: m.bytes for m in months}, *MONTHLY_FILE_BYTES)
     files = {m.month: min(m.files, wanted[m.month]) for m in months}
     monthly = _spread(daily, folder_name, files, F.xxhash64("*")).withColumn(MONTH_PARTITION, month)
-    writer = monthly.sortWithinPartitions(MONTH_PARTITION, DAY_PARTITION).write.mode("overwrite")
+    writer = compact_writer(monthly.sortWithinPartitions(MONTH_PARTITION, DAY_PARTITION)).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_PARTITION).parquet(successor)
 
     written = read_months(spark, Compaction(successor, list(files)), ddl).fillna({MONTH_PARTITION: NULL_FOLDER})

@@ -23,7 +23,7 @@ from starmart.files import Folder
 from starmart.model import Table
 from starmart.operators.changes import overlaid
 from starmart.operators.frames import empty_frame, union_all
-from starmart.runtime import materialized, scratch_folder
+from starmart.runtime import compact_writer, materialized, scratch_folder
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
 MAX_SMALL_FILES = 32
@@ -270,7 +270,7 @@ class WarehouseTransaction(Snapshot, Transaction):
         """Write ``rows`` to a new folder and list its files in place of the ``outdated`` ones."""
         version, outdated = uuid4().hex, set(outdated)
         folder, list_name = f"{table.name}/{version}", f"{table.name}-{version}.json"
-        rows.write.parquet(f"{self._root}/{folder}")
+        compact_writer(rows).parquet(f"{self._root}/{folder}")
         written = {f"{folder}/{name}": size for name, size in (self._root / folder).files().items()}
         entries = [
             {"file": path, "bytes": size}

@@ -272,3 +272,12 @@ def test_intermediate_rows_live_in_the_shared_folder_only_while_needed(spark):
         shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
         assert stored.exists() and stored.is_relative_to(shared.removeprefix("file:"))
     assert not stored.exists()
+
+
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_tables_and_days_are_compressed_tightly_unless_a_codec_is_set(source, warehouse, tmp_path, configure, codec):
+    configure({"spark.sql.parquet.compression.codec": codec} if codec else {})
+    with warehouse.transaction() as transaction:
+        transaction.replace(FILM, source["film"])
+    write_days(warehouse.read(FILM), "last_update", str(tmp_path / "days"))
+    assert {path.suffixes[-2] for path in data_files(tmp_path)} == {f".{codec or 'zstd'}"}
