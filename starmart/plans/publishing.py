@@ -24,7 +24,7 @@ from starmart.sources.lake import (
     unread_folders,
     write_days,
 )
-from starmart.sources.landing import LandingArea
+from starmart.sources.landing import LandingArea, scratch_landing
 from starmart.sources.operational import parquet_source
 from starmart.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -112,7 +112,7 @@ def create_star_tables(catalog: Catalog, location: str) -> None:
 def lake_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the tables, with the rental feed as the rentals, run the lake load and return the published facts."""
     source = parquet_source(spark, source_dir)
-    landing, warehouse = LandingArea(spark, scratch_folder(spark, "landing")), scratch_warehouse(spark)
+    landing, warehouse = scratch_landing(spark), scratch_warehouse(spark)
     export_tables(source.with_tables(rental=source["landing_rental"]), SOURCE_TABLES, landing, count=False)
     load_lake(landing, warehouse)
     facts = read_published(warehouse, STAR_FACT).drop(DAY_PARTITION, "first_load")

@@ -20,7 +20,7 @@ from starmart.runtime import SCRATCH_SETTING, materialized, scratch_folder
 from starmart.sources import lake
 from starmart.sources.catalog import scratch_catalog
 from starmart.sources.lake import compact_by_month, read_dataset, read_declared, unread_folders, write_days
-from starmart.sources.landing import LandingArea
+from starmart.sources.landing import LandingArea, scratch_landing
 from starmart.sources.operational import database_source
 from tests.expected import rows_of
 
@@ -281,3 +281,11 @@ def test_tables_and_days_are_compressed_tightly_unless_a_codec_is_set(source, wa
         transaction.replace(FILM, source["film"])
     write_days(warehouse.read(FILM), "last_update", str(tmp_path / "days"))
     assert {path.suffixes[-2] for path in data_files(tmp_path)} == {f".{codec or 'zstd'}"}
+
+
+def test_a_scratch_landing_is_compressed_and_reads_like_a_plain_one(spark, source, landing):
+    compressed = scratch_landing(spark)
+    for area in (landing, compressed):
+        area.write("film", source["film"])
+    assert {Path(path).suffix for path in compressed.read_text("film").inputFiles()} == {".gz"}
+    assert rows_of(compressed.read_text("film")) == rows_of(landing.read_text("film"))
