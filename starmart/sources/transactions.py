@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Set
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # The column that says in which part of a table, such as a file, a stored row lies. Null if there are no parts.
 ORIGIN = "_origin"
+# More keys than this are too many to broadcast, so filtering by them first would save no shuffle.
+MAX_FILTER_KEYS = 2**22
 
 
 @dataclass
@@ -81,8 +83,7 @@ class Transaction(ABC):
                 self._write(table, Changes(inserts=self._in_key_order(table, new_rows)))
                 yield arriving.withColumn("action", F.lit(INSERTED))
             else:
-                stored = self._stored_near(table, arriving)
-                with materialized(changed_rows(stored, arriving, table.key, on_match)) as changed:
+                with self._changed(table, arriving, on_match) as changed:
                     self._apply(table, changed)
                     yield changed.select(*arriving.columns, "action")
 
@@ -96,6 +97,21 @@ class Transaction(ABC):
         low, high = rows.agg(F.min(leading), F.max(leading)).first()
         return self._stored(table).where(F.col(leading).between(F.lit(low), F.lit(high)))
 
+    @contextmanager
+    def _changed(self, table: Table, arriving: DataFrame, on_match: OnMatch) -> Iterator[DataFrame]:
+        """The :func:`changed_rows`. An update of a few columns first compares only those, to spare unchanged rows."""
+        stored, key = self._stored_near(table, arriving), list(table.key)
+        compared = [name for name in arriving.columns if name in (*key, *(on_match.update or ()), on_match.version)]
+        with ExitStack() as scratch:
+            if on_match.update and 2 * len(compared) <= len(table.columns):
+                narrow = changed_rows(stored.select(compared), arriving.select(compared), key, on_match)
+                keys = scratch.enter_context(materialized(narrow.select(key)))
+                count, *filled = keys.agg(F.count("*"), *map(F.count, key)).first()
+                # A join would lose the rows with a null key.
+                if count == min(filled) and count <= MAX_FILTER_KEYS:
+                    stored, arriving = stored.join(keys, key, "left_semi"), arriving.join(keys, key, "left_semi")
+            yield scratch.enter_context(materialized(changed_rows(stored, arriving, key, on_match)))
+
     def _apply(self, table: Table, changed: DataFrame) -> None:
         tally = changed.groupBy("action", ORIGIN).count().collect()
         inserted, updated = (sum(n for action, _, n in tally if action == kind) for kind in (INSERTED, UPDATED))

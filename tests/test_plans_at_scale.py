@@ -5,11 +5,13 @@ import re
 import pytest
 
 from starmart.learning import tastes
-from starmart.operators.changes import latest_per_key, overlaid
+from starmart.model import Table
+from starmart.operators.changes import OnMatch, changed_rows, latest_per_key, overlaid
 from starmart.plans import direct_load, facts, publishing, rental_changes, synthetic_rentals
 from starmart.plans.customer_changes import dim_customer_upsert, rental_customer_as_of
 from starmart.quality import integrity, landing
 from starmart.reports import customers, demand, films, loans, standard
+from starmart.sources import transactions
 from tests.expected import assert_matches_sql, rows_of
 from tests.test_queries_against_sql import SQL_OF
 
@@ -119,3 +121,20 @@ def test_older_versions_are_dropped_before_the_shuffle(plan_of, frame):
     edits = frame("id int, change_id int, name string", [(1, 1, "a"), (1, 2, None), (1, None, "b"), (None, None, "c")])
     assert re.search("WindowGroupLimit .* Partial", plan_of(lambda *_: latest_per_key(edits, ["id"])))
     assert rows_of(latest_per_key(edits, ["id"])) == [(None, None, None), (1, 2, None)]
+
+
+def test_only_changing_rows_are_compared_whole(warehouse, frame, monkeypatch):
+    table = Table("loans", "loan_key bigint, id bigint, days int, remark string", ("id",), surrogate="loan_key")
+    whole_rows, only_days = [], OnMatch(update=["days"])
+
+    def counting(stored, arriving, *rules):
+        if "remark" in stored.columns:
+            whole_rows.append((stored.count(), arriving.count()))
+        return changed_rows(stored, arriving, *rules)
+
+    monkeypatch.setattr(transactions, "changed_rows", counting)
+    with warehouse.transaction() as transaction:
+        transaction.replace(table, frame("id bigint, days int, remark string", [(1, 5, "a"), (2, 6, "b")]))
+        transaction.upsert(table, frame("id bigint, days int", [(1, 5), (2, None), (3, 7)]), only_days)
+        assert whole_rows == [(1, 2)]
+    assert rows_of(warehouse.read(table)) == [(1, 1, 5, "a"), (2, 2, None, "b"), (3, 3, 7, None)]
