@@ -8,11 +8,13 @@ list. Readers follow the latest commit. Files are never changed or removed, so a
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import ExitStack, contextmanager, suppress
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
+from itertools import accumulate
 from posixpath import basename
 from uuid import uuid4
 
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 from starmart.files import Folder
 from starmart.model import Table
 from starmart.operators.changes import overlaid
-from starmart.operators.frames import empty_frame, union_all
+from starmart.operators.frames import empty_frame, small_frame, union_all
+from starmart.operators.joins import fits_broadcast
+from starmart.operators.positions import POSITION, position_masks, without_positions
 from starmart.runtime import compact_writer, materialized, scratch_folder
 from starmart.sources.transactions import ORIGIN, Changes, Transaction
 
@@ -31,6 +35,9 @@ SMALL_FILE_BYTES = 8 * 1024**2
 MERGED_FILE_BYTES = 32 * 1024**2
 LISTS_FOLDER = "_lists"
 NO_FILES = ""
+POSITIONS_PER_FILE = 2**36
+# Files are copied in groups with about this many masks, so a broadcast is some 10 MB for a table of any size.
+MASKS_PER_COPY = 2**16
 
 
 class WriteConflict(RuntimeError):
@@ -200,22 +207,27 @@ class WarehouseTransaction(Snapshot, Transaction):
             self._rewrite(table, [], rows)
 
     def merge(self, table: Table, rows: DataFrame, withdrawn: DataFrame) -> None:
-        """:meth:`upsert` ``rows`` and take out the other keys in ``withdrawn``, shuffling whole rows only once.
+        """:meth:`upsert` ``rows`` and take out the other keys in ``withdrawn``. Only ``rows`` are shuffled whole.
 
-        Rows are not compared with the stored ones, so every file that holds one of the keys is written again. That
-        suits rows that are known to be news. Both frames are read repeatedly.
+        They go to new files in key order. Rows are not compared with the stored ones, so every file that holds one of
+        the keys is copied without them. That suits rows that are known to be news. Both frames are read repeatedly.
         """
         self.create(table)
         lacking = [name for name in table.columns if name not in rows.columns or name == table.surrogate]
         arriving, key = table.conform(rows, without=lacking), list(table.key)
-        if outdated := self._files_holding(table, union_all([arriving.select(key), withdrawn])):
-            stored = self._scan(table, outdated)
-            with ExitStack() as scratch:
-                if table.surrogate:
-                    new_keys = scratch.enter_context(materialized(arriving.select(key).join(stored, key, "left_anti")))
-                    stored = union_all([stored, self._in_key_order(table, new_keys)])
-                self._rewrite(table, outdated, overlaid(stored, key, arriving, withdrawn))
-        elif not arriving.isEmpty():
+        if not self.is_empty(table):
+            files = sorted(self._files(table))
+            keys = union_all([arriving.select(*key, F.lit(True).alias("_arrives")), withdrawn.select(key)])
+            with materialized(self._located(table, files, keys, lacking)) as located:
+                found, absent = located.dropna(subset=POSITION), located.where(F.col(POSITION).isNull())
+                if not found.isEmpty():
+                    inherited = [self._scan(table, []), found.where("_arrives").select(*key, *lacking)]
+                    # Numbered before any row is taken out, as that row may hold the highest surrogate key.
+                    if table.surrogate:
+                        inherited.append(self._in_key_order(table, absent.where("_arrives").select(key)))
+                    self._exchange(table, files, found, overlaid(union_all(inherited), key, arriving))
+                    return
+        if not arriving.isEmpty():
             new_rows = arriving.withColumns({name: F.lit(None) for name in lacking})
             self._rewrite(table, [], self._in_key_order(table, new_rows))
 
@@ -249,6 +261,41 @@ class WarehouseTransaction(Snapshot, Transaction):
         matches = self._stored_near(table, keys).join(keys, keys.columns, "left_semi")
         return self._paths_of(table, {origin for (origin,) in matches.select(ORIGIN).distinct().collect()})
 
+    def _positioned(self, stored: DataFrame, files: Mapping[int, str]) -> DataFrame:
+        """Add each stored row's ``POSITION``, made of the number of its file in ``files`` and its place there."""
+        starts = [{ORIGIN: basename(path), "_start": number * POSITIONS_PER_FILE} for number, path in files.items()]
+        # One row per file.
+        starts = F.broadcast(small_frame(self._spark, starts, f"{ORIGIN} string, _start bigint"))
+        placed = stored.withColumns({ORIGIN: F.col("_metadata.file_name"), POSITION: F.col("_metadata.row_index")})
+        return placed.join(starts, ORIGIN).withColumn(POSITION, F.col("_start") + F.col(POSITION))
+
+    def _located(self, table: Table, files: Sequence[str], keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``keys`` with the ``POSITION`` and the ``columns`` of each stored row that matches, or else with nulls."""
+        key = list(table.key)
+        stored = self._positioned(self._stored_near(table, keys), dict(enumerate(files)))
+        # A few keys can filter a large table without shuffling it; the outer join alone could not.
+        if fits_broadcast(keys):
+            stored = stored.join(keys, key, "left_semi")
+        return keys.join(stored.select(*key, *columns, POSITION), key, "left")
+
+    def _exchange(self, table: Table, files: Sequence[str], old: DataFrame, new: DataFrame) -> None:
+        """Copy the ``files`` that hold the ``POSITION`` of an ``old`` row without those rows, and add the ``new``."""
+        old = old.withColumn("_file", F.expr(f"{POSITION} div {POSITIONS_PER_FILE}"))
+        with materialized(position_masks(old, "_file")) as masks:
+
+            def kept(group: Mapping[int, str]) -> DataFrame:
+                stored = self._positioned(self._scan(table, group.values()), group)
+                return without_positions(stored, masks.where(F.col("_file").between(min(group), max(group))))
+
+            counts, groups = dict(sorted(masks.groupBy("_file").count().collect())), defaultdict(dict)
+            for number, masks_so_far in zip(counts, accumulate(counts.values())):
+                groups[masks_so_far // MASKS_PER_COPY][number] = files[number]
+            *earlier, last = groups.values()
+            for group in earlier:
+                self._swap_files(table, group.values(), table.conform(kept(group)))
+            # Only now may small files be merged, as that moves their rows to other positions.
+            self._rewrite(table, last.values(), kept(last), new)
+
     def _paths_of(self, table: Table, origins: Collection[str]) -> list[str]:
         return [path for path in self._files(table) if basename(path) in origins]
 

@@ -138,3 +138,32 @@ def test_only_changing_rows_are_compared_whole(warehouse, frame, monkeypatch):
         transaction.upsert(table, frame("id bigint, days int", [(1, 5), (2, None), (3, 7)]), only_days)
         assert whole_rows == [(1, 2)]
     assert rows_of(warehouse.read(table)) == [(1, 1, 5, "a"), (2, 2, None, "b"), (3, 3, 7, None)]
+
+
+@pytest.mark.parametrize("masks_per_copy", [4, 1000], ids=["in groups", "at once"])
+def test_a_merge_shuffles_no_stored_row_that_stays(warehouse, frame, configure, monkeypatch, masks_per_copy):
+    table = Table("loans", "loan_key bigint, id bigint, days int, remark string", ("id",), surrogate="loan_key")
+    stored = [(n + 1, n, n % 7, f"old {n}") for n in range(9000)] + [(9001, None, 1, "no id"), (9002, 64, 1, "twice")]
+    edited, withdrawn = {0, 63, 1023, 1024, 8999, *range(5, 9000, 11)}, {64, 1022, 2048, *range(7, 9000, 13)}
+    shuffled = []
+
+    def counting(stored, *others):
+        shuffled.append((stored.count(), stored.dropna(subset="remark").count()))
+        return overlaid(stored, *others)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "parquet.block.size": "8192"})
+    monkeypatch.setattr("starmart.sources.warehouse.overlaid", counting)
+    monkeypatch.setattr("starmart.sources.warehouse.MASKS_PER_COPY", masks_per_copy, raising=False)
+    with warehouse.transaction() as transaction:
+        transaction.replace(table, frame(table.ddl, stored).repartitionByRange(3, "loan_key"))
+        arriving = frame("id bigint, remark string", [(n, "new") for n in (*edited, 9500)])
+        transaction.merge(table, arriving, frame("id bigint", [(n,) for n in (*withdrawn, 64, None)]))
+        assert shuffled == [(len(edited) + 1, 0)]
+        # So narrow a range of keys skips row groups, which must not shift the positions in the others.
+        transaction.merge(table, arriving.limit(0), frame("id bigint", [(5900,)]))
+    expected = [
+        (key, n, days, "new" if n in edited else remark)
+        for key, n, days, remark in stored
+        if n != 5900 and (n in edited or n not in withdrawn)
+    ]
+    assert sorted(map(tuple, warehouse.read(table).collect())) == [*expected, (9003, 9500, None, "new")]
